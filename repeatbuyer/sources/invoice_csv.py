@@ -1,0 +1,157 @@
+"""Reading delivered invoice files: Latin-1 CSV, each with a header of its own.
+
+Spark's CSV reader maps fields by position, the same for all files, so it would mix up the columns of
+a file that orders them differently. The files are therefore read as numbered text fields, and each
+file's header says which field is which.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from repeatbuyer.operators.frames import local_frame
+from repeatbuyer.operators.joins import broadcast_if_small
+from repeatbuyer.session import pin, scratch_folder
+from repeatbuyer.sources.csv_pieces import cut_files
+from repeatbuyer.sources.deliveries import file_sizes
+from repeatbuyer.sources.folders import escape_glob
+from repeatbuyer.sources.schemas import SOURCE_COLUMNS
+
+FILE_REPORT_SCHEMA = "file_name string, status string, missing_columns string"
+
+# One task reads an even share of the bytes, within these bounds. A larger file is cut into pieces.
+MIN_TASK_BYTES = 16 * 1024**2
+MAX_TASK_BYTES = 128 * 1024**2
+
+_ENCODING = "ISO-8859-1"
+_CSV_OPTIONS = {
+    "encoding": _ENCODING,
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    # No Latin-1 text holds this character; the default would swallow NUL bytes in quoted fields.
+    "charToEscapeQuoteEscaping": "￿",
+    # Told to split at CRLF, the reader would also rewrite CRLF inside quotes. So it splits at LF,
+    # skips lines that hold only the CR, and the CR after a record's last field is cut off later.
+    "lineSep": "\n",
+    "comment": "\r",
+}
+
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_HEADER = rf"\A[\r\n]*+({_FIELD}(?:,{_FIELD})*+)"
+
+
+class InvoiceFiles(NamedTuple):
+    """What a set of delivered files holds.
+
+    Attributes:
+        report: One row per ``file_name`` with its ``status`` (``accepted``, ``empty`` or
+            ``missing_columns``) and, for the last, the ``missing_columns``.
+        records: One row per data record of the accepted files: ``file_name`` and the eight source
+            columns as text. Missing trailing fields are null; surplus fields are ignored.
+    """
+
+    report: DataFrame
+    records: DataFrame
+
+
+def read_invoice_folder(
+    spark: SparkSession, folder: str, *, allow_empty: bool = False, task_bytes: int | None = None
+) -> InvoiceFiles:
+    """Read all files of a folder. Unless ``allow_empty`` is set, there must be one."""
+    sizes = file_sizes(spark, folder)
+    if not sizes and not allow_empty:
+        raise FileNotFoundError(f"There is no source file in {folder}")
+    return _read(spark, folder, [escape_glob(folder)], sizes, task_bytes)
+
+
+def read_invoice_files(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> InvoiceFiles:
+    """Read those files of a folder whose names and sizes are given."""
+    return _read(spark, folder, [escape_glob(f"{folder}/{name}") for name in sizes], sizes, None)
+
+
+def empty_file_report(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """The report rows of the files that have no bytes."""
+    rows = [(name, "empty", None) for name, size in sizes.items() if size == 0]
+    return local_frame(spark, rows, FILE_REPORT_SCHEMA)
+
+
+def file_name() -> Column:
+    """The plain name of a file that the ``binaryFile`` source lists."""
+    return F.substring_index("path", "/", -1).alias("file_name")
+
+
+def _read(
+    spark: SparkSession,
+    folder: str,
+    paths: Sequence[str],
+    sizes: Mapping[str, int],
+    task_bytes: int | None,
+) -> InvoiceFiles:
+    scan = _even_scan(spark, folder, paths, sizes, task_bytes)
+    layouts = pin(_layouts(scan(spark.read.format("binaryFile"))))
+    report = layouts.select(
+        "file_name",
+        F.expr("if(missing_columns IS NULL, 'accepted', 'missing_columns')").alias("status"),
+        "missing_columns",
+    )
+
+    accepted = layouts.where("missing_columns IS NULL").drop("missing_columns")
+    width = accepted.agg(F.max(F.greatest(*SOURCE_COLUMNS))).first()[0] or len(SOURCE_COLUMNS)
+    # One more field than is needed shows whether the record goes on after the last needed one.
+    fields = [f"field_{number}" for number in range(1, width + 2)]
+    all_text = ", ".join(f"{field} string" for field in fields)
+    values = [
+        F.expr(f"if({after} IS NULL AND endswith({f}, '\\r'), left({f}, length({f}) - 1), {f})")
+        for f, after in zip(fields, fields[1:])
+    ]
+    records = (
+        scan(spark.read.format("csv").schema(all_text).options(**_CSV_OPTIONS))
+        .select("file_key", F.array(*values).alias("fields"))
+        .join(broadcast_if_small(accepted), "file_key")
+        .select("file_name", *(F.element_at("fields", F.col(n)).alias(n) for n in SOURCE_COLUMNS))
+    )
+    return InvoiceFiles(report.unionByName(empty_file_report(spark, sizes)), records)
+
+
+def _even_scan(
+    spark: SparkSession,
+    folder: str,
+    paths: Sequence[str],
+    sizes: Mapping[str, int],
+    task_bytes: int | None,
+) -> Callable[[DataFrameReader], DataFrame]:
+    """A function that has a reader scan the files, with oversized ones replaced by their pieces."""
+    if task_bytes is None:
+        even_share = sum(sizes.values()) // spark.sparkContext.defaultParallelism
+        task_bytes = min(max(even_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    oversized = {name: size for name, size in sizes.items() if size > task_bytes}
+    pieces = scratch_folder(spark, "csv-pieces")
+    if oversized:
+        cut_files(spark, folder, oversized, task_bytes // 2, pieces)
+
+    def scan(reader: DataFrameReader) -> DataFrame:
+        key = F.col("_metadata.file_name").alias("file_key")
+        whole = reader.load(list(paths)).where(F.col("_metadata.file_size") <= task_bytes)
+        parts = [whole, reader.load(f"{escape_glob(pieces)}/*")] if oversized else [whole]
+        return reduce(DataFrame.unionByName, (part.select("*", key) for part in parts))
+
+    return scan
+
+
+def _layouts(files: DataFrame) -> DataFrame:
+    """Per file, the position of each source column in its header, and those that are absent."""
+    header = F.regexp_extract(F.decode("content", _ENCODING), _HEADER, 1)
+    fields = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(f"({_FIELD}),"))
+    names = F.transform(fields, lambda field: F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
+    absent = F.concat_ws(",", *(F.when(F.col(name) == 0, name) for name in SOURCE_COLUMNS))
+    return (
+        files.select("file_key", file_name(), names.alias("names"))
+        .distinct()
+        .withColumns({name: F.array_position("names", name).cast("int") for name in SOURCE_COLUMNS})
+        .withColumn("missing_columns", F.nullif(absent, F.lit("")))
+        .drop("names")
+    )
