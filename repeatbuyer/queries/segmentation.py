@@ -75,3 +75,7 @@ def segment_history(spark: SparkSession, data_dir: str, settings: Settings = DEF
     if len(settings.month_ends) > 1:
         update_segment_history(lines, history, replace(settings, as_of=settings.month_ends[-2]))
     return update_segment_history(lines, history, settings)
+
+
+def _month_end_segments(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return snapshots.segment_snapshots(read_lines(spark, data_dir), settings.month_ends, settings)

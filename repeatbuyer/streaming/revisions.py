@@ -29,11 +29,11 @@ class LatestRevisions(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        stamp = batch_stamp()
         return (
             with_invoice_figures(valid_revisions(stream))
+            .withColumn("stamp", batch_stamp())
             .groupBy("invoice_no", *_STATE)
-            .agg((F.min(stamp) == F.max(stamp)).alias("is_new"))
+            .agg((F.min("stamp") == F.max("stamp")).alias("is_new"))
             .where("is_new")
             .select("invoice_no", *_STATE, F.lit(1).alias("revisions"))
         )
