@@ -13,8 +13,8 @@ from repeatbuyer.functions.lines import is_clean, is_clean_and_dated
 from repeatbuyer.functions.money import (
     from_ticks,
     line_revenue,
-    line_ticks,
     ratio_or_zero,
+    revenue_ticks,
     round_half_up,
 )
 from repeatbuyer.operators.joins import broadcast_if_small
@@ -156,28 +156,26 @@ def _fixed_windows(settings: Settings) -> dict[str, Column]:
 
 
 def _compare_windows(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Both windows side by side, by conditional sums per invoice and then per key; no join needed."""
-    per_invoice, per_key = [], []
+    """Both windows side by side, by conditional aggregates; no join is needed."""
+    totals, figures = [], []
     for window in WINDOWS:
-        inside = F.col(f"in_{window}")
-        per_invoice += [
-            F.count_if(inside).alias(f"{window}_lines"),
-            F.sum(F.when(inside, line_ticks())).alias(f"{window}_ticks"),
+        totals += [
+            F.expr(f"count(DISTINCT if(in_{window}, invoice_no, NULL)) AS {window}_orders"),
+            F.expr(f"count_if(in_{window}) AS {window}_lines"),
+            revenue_ticks(f"in_{window}").alias(f"{window}_ticks"),
         ]
-        revenue = F.zeroifnull(from_ticks(F.sum(f"{window}_ticks")))
-        per_line = ratio_or_zero(revenue, F.sum(f"{window}_lines"))
-        per_key += [
-            F.count(f"{window}_ticks").alias(f"{window}_orders"),
+        revenue = from_ticks(F.col(f"{window}_ticks"))
+        figures += [
+            f"{window}_orders",
             round_half_up(revenue).alias(f"{window}_revenue"),
-            round_half_up(per_line).alias(f"{window}_avg_order"),
+            round_half_up(ratio_or_zero(revenue, f"{window}_lines")).alias(f"{window}_avg_order"),
         ]
-    invoices = purchases.groupBy(*keys, "invoice_no").agg(*per_invoice)
     differences = {
         "order_uplift": F.expr("post_orders - pre_orders"),
         "revenue_uplift": F.expr("post_revenue - pre_revenue"),
-        "campaign_response": _response(F.col("pre_orders") > 0, F.col("post_orders") > 0),
+        "campaign_response": _response(F.expr("pre_orders > 0"), F.expr("post_orders > 0")),
     }
-    return invoices.groupBy(*keys).agg(*per_key).withColumns(differences)
+    return purchases.groupBy(*keys).agg(*totals).select(*keys, *figures).withColumns(differences)
 
 
 def _response(bought_before: Column, bought_after: Column) -> Column:

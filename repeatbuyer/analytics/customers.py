@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from repeatbuyer.functions.dates import days_between, month_start
 from repeatbuyer.functions.lines import is_clean
-from repeatbuyer.functions.money import from_ticks, line_ticks, round_half_up
+from repeatbuyer.functions.money import from_ticks, revenue_ticks, round_half_up
 from repeatbuyer.settings import DEFAULTS, Settings
 
 # The metrics that count distinct values, with the line column that each one counts.
@@ -55,7 +55,7 @@ def customer_metrics(
             F.min("invoice_date").alias("first_purchase_date"),
             F.max("invoice_date").alias("last_purchase_date"),
             F.count("*").alias("line_count"),
-            F.sum(line_ticks()).alias("spend_ticks"),
+            revenue_ticks().alias("spend_ticks"),
             *(count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()),
         )
     )

@@ -5,7 +5,6 @@ bounded size, is exact for small sets and can be merged with others. A merged sk
 the set of values, not on their order or on repeats.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +17,7 @@ from repeatbuyer.analytics.staging import invoice_totals
 from repeatbuyer.functions.dates import day_of, month_start
 from repeatbuyer.functions.lines import is_clean_and_dated
 from repeatbuyer.operators.frames import whole_report
-from repeatbuyer.operators.tiles import equal_tiles
+from repeatbuyer.operators.tiles import equal_tiles, nulls_last
 from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
 
@@ -46,10 +45,7 @@ def approx_rfm_scores(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     size = max(customers.count(), 1)
     # Aim at the middle of each tile's last row, so that rounding cannot pick its neighbour.
     shares = [(start - 0.5) / size for start in equal_tiles(rfm.SCORE_LEVELS)(size)]
-    values = {
-        score: F.coalesce(value.cast("double"), F.lit(math.inf))
-        for score, value in rfm.score_orders().items()
-    }
+    values = {score: F.expr(nulls_last(value)) for score, value in rfm.SCORE_ORDERS.items()}
     cuts = customers.agg(
         *(F.percentile_approx(v, shares, QUANTILE_ACCURACY).alias(s) for s, v in values.items())
     ).first()

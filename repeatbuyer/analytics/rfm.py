@@ -19,6 +19,9 @@ DIMENSIONS = {
     "monetary": ("m_score", "monetary"),
 }
 
+# For each score, the value that rises with it. Fewer idle days are better.
+SCORE_ORDERS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
+
 # The weight of each score in the combined score, in tenths.
 SCORE_WEIGHTS = {"r_score": 4, "f_score": 3, "m_score": 3}
 
@@ -41,18 +44,9 @@ SEGMENT_COLUMNS = (
 )
 
 
-def score_orders() -> dict[str, Column]:
-    """For each score, the value that rises with it. Fewer idle days are better."""
-    return {
-        "r_score": -F.col("recency_days"),
-        "f_score": F.col("frequency"),
-        "m_score": F.col("monetary"),
-    }
-
-
 def combined_score() -> Column:
     """The weighted mean of the three scores, summed in integers so that it is exact."""
-    return sum(F.col(score) * tenths for score, tenths in SCORE_WEIGHTS.items()) / 10
+    return F.expr(" + ".join(f"{tenths} * {score}" for score, tenths in SCORE_WEIGHTS.items())) / 10
 
 
 def segment() -> Column:
@@ -80,10 +74,10 @@ def with_segments(customers: DataFrame, group: str | None = None) -> DataFrame:
     Scores are exact quartiles. Ties go by customer id, so equal values can get different scores, and
     customers without a dated purchase come last, which gives them the highest recency score.
     """
-    scored = with_tiles(customers, score_orders(), equal_tiles(SCORE_LEVELS), "customer_id", group)
+    scored = with_tiles(customers, SCORE_ORDERS, equal_tiles(SCORE_LEVELS), "customer_id", group)
     return scored.withColumns(
         {
-            "rfm_cell": F.concat(*(F.col(score).cast("string") for score in SCORE_WEIGHTS)),
+            "rfm_cell": F.expr("concat(r_score, f_score, m_score)"),
             "rfm_score": combined_score(),
             "segment": segment(),
         }

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Moment = Column | str | date
 
+_EPOCH = date(1970, 1, 1)
+
 
 def day_of(moment: Moment) -> Column:
     """The date of a column (given as such or by name) or of a fixed day."""
@@ -36,6 +38,18 @@ def months_between(start: Moment, end: Moment) -> Column:
     return ((F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)).cast("bigint")
 
 
+def to_micros(moment: str) -> Column:
+    """A timestamp without time zone as microseconds since the start of 1970."""
+    # timestamp_diff would read both ends in the session's time zone, daylight saving included.
+    seconds = (F.col(moment) - midnight(_EPOCH)).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    """The reverse of ``to_micros``."""
+    return F.timestamp_add("MICROSECOND", micros, midnight(_EPOCH))
+
+
 def utc_time(instant: Column) -> Column:
     """What a clock in UTC shows at an instant, as a timestamp without time zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight(date(1970, 1, 1)))
+    return from_micros(F.unix_micros(instant))

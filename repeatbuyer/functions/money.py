@@ -1,8 +1,8 @@
 """Exact sums of money, rounding and ratios.
 
-Adding doubles gives a result that depends on the order of the rows, which can move a total across a
-half cent and a customer across a quartile. Totals that are rounded or ranked are therefore summed in
-*ticks*: whole ten-thousandths of the currency, held as 38-digit decimals.
+Adding doubles gives a result that depends on the order of the rows, which can move a total across
+a half cent and a customer across a quartile. Totals that are rounded or ranked are therefore
+summed in *ticks*: whole ten-thousandths of the currency.
 """
 
 from pyspark.sql import Column
@@ -12,12 +12,15 @@ TICKS_PER_UNIT = 10_000
 TICKS_TYPE = "decimal(38,0)"
 
 # From here on a double has no fraction left.
-_WHOLE_DOUBLES = float(2**52)
+_WHOLE_DOUBLES = 2**52
+
+# A total whose estimate lies below this is sure to fit a 64-bit integer.
+_SAFE_TOTAL = 2**62
 
 
 def line_revenue() -> Column:
     """Quantity times unit price as a plain double, for totals that are reported unrounded."""
-    return F.col("quantity") * F.col("unit_price")
+    return F.expr("quantity * unit_price")
 
 
 def ticks(quantity: Column, unit_price: Column) -> Column:
@@ -27,14 +30,24 @@ def ticks(quantity: Column, unit_price: Column) -> Column:
     return quantity.cast("decimal(19,0)") * price.cast("decimal(18,0)")
 
 
-def line_ticks() -> Column:
-    """The exact revenue of an invoice line."""
-    return ticks(F.col("quantity"), F.col("unit_price"))
+def revenue_ticks(where: str = "true") -> Column:
+    """Aggregate: the revenue, in ticks, of those clean lines that meet the SQL condition ``where``.
+
+    Summing decimals would make the largest shuffles a third dearer, so lines are summed as 64-bit
+    integers. Only a total of over 400 trillion, whose cents no double could show, is instead taken
+    from a sum of doubles.
+    """
+    price = f"if({where}, unit_price * {TICKS_PER_UNIT}, 0)"
+    line = f"try_multiply(quantity, try_cast({price} + 0.5 AS bigint))"
+    exact, estimate = f"CAST(try_sum({line}) AS {TICKS_TYPE})", f"sum(quantity * {price})"
+    return F.expr(f"if({estimate} < {_SAFE_TOTAL}, {exact}, CAST({estimate} AS {TICKS_TYPE}))")
 
 
 def from_ticks(amount: Column) -> Column:
     """The double that is nearest to an amount of ticks."""
-    return (amount / TICKS_PER_UNIT).cast("double")
+    # Both give the same for an amount that a double holds exactly, but the first is far cheaper.
+    by_doubles, by_decimals = amount.cast("double") / TICKS_PER_UNIT, amount / TICKS_PER_UNIT
+    return F.when(F.abs(amount) < _WHOLE_DOUBLES, by_doubles).otherwise(by_decimals.cast("double"))
 
 
 def round_half_up(value: Column, places: int = 2) -> Column:

@@ -55,7 +55,7 @@ def with_split(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """
     drawn = with_tiles(
         features,
-        {"split": F.xxhash64(F.lit(settings.seed), "customer_id")},
+        {"split": f"xxhash64({settings.seed}, customer_id)"},
         starts=lambda size: [int(size * settings.test_share + 0.5)],
         tie_break="customer_id",
         group="label",

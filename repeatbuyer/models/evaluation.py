@@ -113,7 +113,7 @@ def lift_deciles(predictions: DataFrame) -> DataFrame:
     """Predicted against actual churn in ten equal groups, riskiest first, with the lift of each and
     the share of all churned customers who are reached by then.
     """
-    riskiest_first = {"decile": -F.col("churn_probability")}
+    riskiest_first = {"decile": "-churn_probability"}
     all_churned = F.sum("churned").over(whole_report())
     base_rate = all_churned / F.sum("customers").over(whole_report())
     reached = F.sum("churned").over(whole_report().orderBy("decile"))

@@ -95,7 +95,7 @@ def uplift_scores(experience: Experience, campaign_days: int = NEXT_CAMPAIGN_DAY
     scores = _with_uplift(audience, experience.trials).select(
         "customer_id", "treatment_probability", "control_probability", "uplift"
     )
-    return with_tiles(scores, {"target_decile": -F.col("uplift")}, equal_tiles(10), "customer_id")
+    return with_tiles(scores, {"target_decile": "-uplift"}, equal_tiles(10), "customer_id")
 
 
 def uplift_validation(
@@ -120,7 +120,7 @@ def uplift_validation(
         return F.try_divide(F.sum(weight * F.col("label").cast("int")), F.sum(weight))
 
     return (
-        with_tiles(scored, {"uplift_group": -F.col("uplift")}, equal_tiles(groups), "trial")
+        with_tiles(scored, {"uplift_group": "-uplift"}, equal_tiles(groups), "trial")
         .groupBy("uplift_group")
         .agg(
             *(F.count_if(F.col("arm") == arm).alias(f"{arm}_members") for arm in ARMS),

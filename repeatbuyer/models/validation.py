@@ -13,7 +13,7 @@ from repeatbuyer.analytics.rfm import with_segments
 from repeatbuyer.analytics.snapshots import customer_snapshots
 from repeatbuyer.functions.dates import day_of
 from repeatbuyer.functions.lines import is_clean
-from repeatbuyer.functions.money import from_ticks, line_ticks
+from repeatbuyer.functions.money import from_ticks, revenue_ticks
 from repeatbuyer.models.churn import FEATURES, has_history, predictions
 from repeatbuyer.models.evaluation import roc_auc
 from repeatbuyer.models.linear import LinearModel, Scaler, fit_classifier, fit_logistic
@@ -86,7 +86,7 @@ def past_snapshots(lines: DataFrame, settings: Settings = DEFAULTS) -> Snapshots
     futures = (
         lines.where(is_clean() & (sale_day > earlier) & (sale_day <= settings.as_of))
         .groupBy("customer_id", follows.alias("as_of_date"))
-        .agg(from_ticks(F.sum(line_ticks())).alias("future_spend"))
+        .agg(from_ticks(revenue_ticks()).alias("future_spend"))
     )
     labelled = metrics.join(futures, ["customer_id", "as_of_date"], "left").select(
         "customer_id",

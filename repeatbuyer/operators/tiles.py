@@ -1,17 +1,17 @@
 """Exact NTILE over a whole table, without sorting or shuffling the table.
 
-``ntile() OVER (ORDER BY ...)`` sends every row through one task. A row's tile, however, depends only
-on how its key compares with the few keys at which tiles start. Those keys are found by selection in
-the manner of Floyd and Rivest (1975): each pass scans the table, counts exactly how many keys lie
-below and inside a bracket, and narrows the bracket with a fixed-size sample of the keys inside. Once
-a bracket holds no more than a sample, the key is read off. Sampling decides only how many passes are
-needed (one up to 50,000 rows, five for a hundred billion), never the answer.
+``ntile() OVER (ORDER BY ...)`` sends every row through one task. A row's tile, however, depends
+only on how its key compares with the few keys at which tiles start. Those keys are found by
+selection in the manner of Floyd and Rivest (1975): each pass scans the table, counts exactly how
+many keys lie below and inside a bracket, and narrows the bracket with a fixed-size sample of the
+keys inside. Once a bracket holds no more than a sample, the key is read off. Sampling decides only
+how many passes are needed (one up to 50,000 rows, five for a hundred billion), never the answer.
 """
 
 import json
-import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -36,9 +36,14 @@ def equal_tiles(tiles: int) -> TileStarts:
     return starts
 
 
+def nulls_last(value: str) -> str:
+    """A numeric SQL expression as a double, with null standing above every number."""
+    return f"coalesce(double({value}), double('Infinity'))"
+
+
 def with_tiles(
     rows: DataFrame,
-    orders: Mapping[str, Column],
+    orders: Mapping[str, str],
     starts: TileStarts,
     tie_break: str,
     group: str | None = None,
@@ -48,37 +53,33 @@ def with_tiles(
 
     Args:
         rows: A stored or pinned frame; it is scanned once per pass.
-        orders: For each new column, the number to sort by, ascending with nulls last.
+        orders: For each new column, a numeric SQL expression to sort by, ascending with nulls last.
         starts: Given a number of rows, how many of them precede the second, third... tile.
         tie_break: A text or integer column that is unique within a group and settles ties.
-        group: A column with a handful of values, each of which is tiled on its own.
+        group: A column with a handful of non-null values, each of which is tiled on its own.
         sample_size: The number of keys per bracket that one task is expected to hold.
     """
-    if group is None:
-        sizes, slot = [rows.count()], F.lit(0)
-    else:
-        counted = rows.groupBy(group).count().collect()
-        sizes = [size for _, size in counted]
-        slots = (F.when(F.col(group).eqNullSafe(value), i) for i, (value, _) in enumerate(counted))
-        slot = F.coalesce(*slots, F.lit(0))
-
-    values = [F.coalesce(value.cast("double"), F.lit(math.inf)) for value in orders.values()]
-    keyed = rows.select(
-        slot.alias("slot"), F.array(*values).alias("values"), F.col(tie_break).alias("tie")
-    )
+    sizes, slot = _numbered_groups(rows, group)
     positions = [[start for start in starts(size) if start < size] for size in sizes]
-    found = _select_keys(keyed, sizes, len(values), positions, sample_size)
+    values = [nulls_last(value) for value in orders.values()]
+    slotted = rows.withColumn("_slot", slot)
+    keyed = slotted.selectExpr(
+        "_slot AS slot", f"array({', '.join(values)}) AS values", f"{tie_break} AS tie"
+    )
+    first_keys = _select_keys(keyed, sizes, len(values), positions, sample_size)
 
-    tiles = {}
-    for order, (name, value) in enumerate(zip(orders, values)):
-        by_slot = [[found[i, order, p] for p in wanted] for i, wanted in enumerate(positions)]
-        first_keys = F.get(_constant(by_slot, f"array<array<{_key_type(keyed)}>>"), slot)
-        key = F.struct(value.alias("value"), F.col(tie_break).alias("tie"))
-        tile = F.lit(1)
-        for passed in range(max(map(len, positions), default=0)):
-            tile = F.when(key >= F.get(first_keys, passed), passed + 2).otherwise(tile)
-        tiles[name] = tile.cast("bigint")
-    return rows.withColumns(tiles)
+    def tile(order: int, value: str) -> Column:
+        key = f"struct({value} AS value, {tie_break} AS tie)"
+        cuts = range(max(map(len, positions), default=0))
+        passed = (f"if({key} >= get(_first_keys[_slot][{order}], {cut}), 1, 0)" for cut in cuts)
+        return F.expr(" + ".join(["1L", *passed]))
+
+    constant = _constant(first_keys, f"array<array<array<{_key_type(keyed)}>>>")
+    return (
+        slotted.withColumn("_first_keys", constant)
+        .withColumns({name: tile(order, values[order]) for order, name in enumerate(orders)})
+        .drop("_slot", "_first_keys")
+    )
 
 
 class _Bracket(NamedTuple):
@@ -91,14 +92,23 @@ class _Bracket(NamedTuple):
     high: Row | None = None
 
 
+def _numbered_groups(rows: DataFrame, group: str | None) -> tuple[list[int], Column]:
+    """The sizes of the groups, and each row's *slot*: the index of its group among them."""
+    if group is None:
+        return [rows.count()], F.lit(0)
+    sizes = dict(rows.groupBy(group).count().collect())
+    groups = _constant(list(sizes), f"array<{rows.schema[group].dataType.simpleString()}>")
+    return list(sizes.values()), (F.array_position(groups, F.col(group)) - 1).cast("int")
+
+
 def _select_keys(
     keyed: DataFrame,
     sizes: Sequence[int],
     order_count: int,
     positions: Sequence[Sequence[int]],
     sample_size: int,
-) -> dict[tuple[int, int, int], dict]:
-    """The key at each position (from 0) of each ordering, by slot, ordering and position."""
+) -> list[list[list[dict]]]:
+    """For each slot and ordering, the keys at the slot's ``positions``, which count from 0."""
     found = {}
     searches = {
         _Bracket(slot, order, size): positions[slot]
@@ -106,11 +116,11 @@ def _select_keys(
         for order in range(order_count)
         if positions[slot]
     }
-    seed = 0
+    seeds = count()
     while searches:
         brackets = list(searches)
         narrowed = defaultdict(list)
-        for probe in _probe(keyed, searches, sample_size, seed).collect():
+        for probe in _probe(keyed, searches, sample_size, next(seeds)).collect():
             old = brackets[probe.bracket]
             if probe.key is not None:
                 found[old.slot, old.order, probe.position] = probe.key.asDict()
@@ -121,45 +131,20 @@ def _select_keys(
                 bracket = _Bracket(old.slot, old.order, probe.expected_rows, low, high)
                 narrowed[bracket].append(probe.position)
         searches = narrowed
-        seed += 1
-    return found
+    return [
+        [[found[slot, order, position] for position in wanted] for order in range(order_count)]
+        for slot, wanted in enumerate(positions)
+    ]
 
 
 def _probe(
     keyed: DataFrame, searches: Mapping[_Bracket, Sequence[int]], sample_size: int, seed: int
 ) -> DataFrame:
-    """One pass. A row per wanted position has its key, or a narrower bracket, or reports a miss."""
-    by_slot = [[] for _ in range(max(bracket.slot for bracket in searches) + 1)]
-    for number, bracket in enumerate(searches):
-        by_slot[bracket.slot].append(
-            {
-                "bracket": number,
-                "order": bracket.order,
-                "rate": sample_size / bracket.expected_rows,
-                "low": bracket.low and bracket.low.asDict(),
-                "high": bracket.high and bracket.high.asDict(),
-            }
-        )
-    key_type = _key_type(keyed)
-    bracket_type = f"struct<bracket:int, order:int, rate:double, low:{key_type}, high:{key_type}>"
-    brackets = F.get(_constant(by_slot, f"array<array<{bracket_type}>>"), "slot")
+    """One pass. A row per wanted position has its key, a narrower bracket, or reports a miss."""
     wanted = F.get(_constant(list(searches.values()), "array<array<bigint>>"), "bracket")
-
-    drawn = F.expr(f"pmod(xxhash64('tiles', {seed}, tie), {_DRAWS}) < rate * {_DRAWS}")
-    is_below = F.expr("coalesce(key < low, false)")
-    tallies = (
-        keyed.select("values", "tie", F.inline(brackets))
-        .withColumn("key", F.expr("struct(values[order] AS value, tie)"))
-        .where("high IS NULL OR key <= high")
-        .groupBy("bracket")
-        .agg(
-            F.count_if(is_below).alias("below"),
-            F.count_if(~is_below).alias("inside"),
-            F.sort_array(F.collect_list(F.when(~is_below & drawn, F.col("key")))).alias("sample"),
-        )
-    )
     return (
-        tallies.withColumn("position", F.explode(wanted))
+        _tally(keyed, list(searches), sample_size, seed)
+        .withColumn("position", F.explode(wanted))
         .selectExpr(
             "*",
             "position - below AS rank",
@@ -179,10 +164,52 @@ def _probe(
     )
 
 
+def _tally(
+    keyed: DataFrame, brackets: Sequence[_Bracket], sample_size: int, seed: int
+) -> DataFrame:
+    """Per bracket: how many keys lie ``below`` and ``inside``, and a sorted ``sample`` of these."""
+    by_slot = [[] for _ in range(max(bracket.slot for bracket in brackets) + 1)]
+    for number, bracket in enumerate(brackets):
+        by_slot[bracket.slot].append(
+            {
+                "bracket": number,
+                "order": bracket.order,
+                "rate": sample_size / bracket.expected_rows,
+                "low": bracket.low and bracket.low.asDict(),
+                "high": bracket.high and bracket.high.asDict(),
+            }
+        )
+    key_type = _key_type(keyed)
+    bracket_type = f"struct<bracket:int, order:int, rate:double, low:{key_type}, high:{key_type}>"
+    own_brackets = F.get(_constant(by_slot, f"array<array<{bracket_type}>>"), "slot")
+    return (
+        keyed.select("values", "tie", F.inline(own_brackets))
+        .selectExpr("*", "values[order] AS value")
+        .where("high IS NULL OR value < high.value OR value = high.value AND tie <= high.tie")
+        .selectExpr(
+            "bracket",
+            "(value < low.value OR value = low.value AND tie < low.tie) IS TRUE AS is_below",
+            f"NOT is_below AND pmod(xxhash64('tiles', {seed}, tie), {_DRAWS}) < rate * {_DRAWS} "
+            "AS is_drawn",
+            "if(is_drawn, value, NULL) AS value",
+            "if(is_drawn, tie, NULL) AS tie",
+        )
+        # All keys that were not drawn collapse here, so that only the sample is ever collected.
+        .groupBy("bracket", "is_below", "value", "tie")
+        .count()
+        .groupBy("bracket")
+        .agg(
+            F.expr("sum(if(is_below, count, 0)) AS below"),
+            F.expr("sum(if(is_below, 0, count)) AS inside"),
+            F.expr("sort_array(collect_list(if(value IS NULL, NULL, (value, tie)))) AS sample"),
+        )
+    )
+
+
 def _key_type(keyed: DataFrame) -> str:
     return f"struct<value:double, tie:{keyed.schema['tie'].dataType.simpleString()}>"
 
 
 def _constant(value: Any, schema: str) -> Column:
     """Nested lists and dicts as one literal of the given type."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
+    return F.from_json(F.lit(json.dumps(value, default=str)), schema)

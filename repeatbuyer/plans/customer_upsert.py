@@ -1,15 +1,16 @@
 """Keeping a stored customer table current by merging in new loads instead of rebuilding it."""
 
 import logging
-from datetime import datetime, timedelta
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repeatbuyer.analytics.customers import CUSTOMER_COLUMNS, with_derived_metrics
 from repeatbuyer.analytics.increments import SIGHTING_KEYS, accumulated, increments, sightings
-from repeatbuyer.functions.dates import month_start
+from repeatbuyer.functions.dates import from_micros, month_start, to_micros
 from repeatbuyer.functions.money import TICKS_TYPE
+from repeatbuyer.operators.joins import having_keys
 from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable
@@ -22,74 +23,79 @@ _TOTALS = (
 )
 _CUSTOMERS = (
     f"customer_id string, {_TOTALS}, frequency bigint, unique_products bigint, "
-    "countries_count bigint, first_batch timestamp_ntz, last_batch timestamp_ntz"
+    "countries_count bigint, first_batch bigint, last_batch bigint"
 )
-_SIGHTINGS = f"customer_id string, metric string, value string, period timestamp_ntz, {_TOTALS}"
-
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
+_SIGHTINGS = f"customer_id string, metric string, value string, period bigint, {_TOTALS}"
 
 
 class CustomerTable(KeyedTable):
-    """Every customer's running totals.
+    """Every customer's running totals, in ``<folder>/customers``.
+
+    An invoice, product or country must count once however many batches show it, so a ledger of
+    those already counted lies beside the table. It has a row per value rather than a set per
+    customer, which spreads the largest customer over all tasks.
 
-    Recency, age and the churn label are derived when the table is read. They change with the day even
-    for customers who do nothing, so storing them would mean rewriting every row.
+    Recency, age and the churn label are derived when the table is read. They change with the day
+    even for customers who do nothing, so storing them would mean rewriting every row.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, _CUSTOMERS, keys=["customer_id"])
-        self._totals = [
-            *(total.alias(name) for name, total in accumulated().items()),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        ]
-
-    def merge(self, batch: int, changes: DataFrame) -> None:
-        """Insert the new and update the touched customers, from a batch's pinned ``increments``."""
-        month = month_start("period")
-        added = changes.withColumns({"first_batch": month, "last_batch": month}).drop("period")
-        merged = self.read(changes).unionByName(added).groupBy("customer_id").agg(*self._totals)
-        self.commit(batch, merged)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, f"{folder}/customers", _CUSTOMERS, keys=["customer_id"])
+        self._ledger = AppendTable(spark, f"{folder}/sightings", _SIGHTINGS)
+
+    def merge(self, lines: DataFrame, batch_of_line: Column, batches: Sequence[int]) -> None:
+        """Insert the new and update the touched customers of each of ``batches`` in turn.
+
+        The batches must follow those already applied. Their lines are read once for all of them.
+        """
+        changes = increments(self._first_sightings(lines, batch_of_line.cast("bigint")))
+        steps = changes.selectExpr("*", "period AS first_batch", "period AS last_batch")
+        if self.batches():
+            steps = pin(steps)
+            steps = steps.unionByName(self.read(steps), allowMissingColumns=True)
+
+        so_far = Window.partitionBy("customer_id").orderBy("last_batch")
+        totals = {**accumulated(), "first_batch": F.min("first_batch")}
+        states = steps.withColumns({name: total.over(so_far) for name, total in totals.items()})
+        if len(batches) > 1:
+            states = pin(states)
+        for batch in sorted(batches):
+            self.commit(batch, states.where(f"last_batch = {batch}"))
+            log.info("Merged batch %d into %s", batch, self.folder.path)
 
     def metrics(self, settings: Settings = DEFAULTS) -> DataFrame:
-        """The customer table, with the months of the first and last batch that touched each row."""
+        """The customer table, with the first and the last batch that touched each row."""
         described = with_derived_metrics(self.read(), settings.as_of, settings)
         return described.select(*CUSTOMER_COLUMNS, "first_batch", "last_batch")
 
+    def _first_sightings(self, lines: DataFrame, batch_of_line: Column) -> DataFrame:
+        """Enter what the lines show for the first time in the ledger, and return that entry."""
+        seen = sightings(lines, batch_of_line)
+        if applied := self.batches():
+            seen = pin(seen)
+            # A stopped run may have entered batches in the ledger that it never merged.
+            counted = self._ledger.read().where(f"period <= {applied[-1]}")
+            seen = seen.join(having_keys(counted, seen, SIGHTING_KEYS), list(SIGHTING_KEYS), "anti")
+        entry = len(self._ledger.batches())
+        self._ledger.commit(entry, seen)
+        return self._ledger.read_batches([entry])
+
 
 def upsert_customers(lines: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the loads that are new since the last run into the customer table in ``folder``.
 
     Loads are merged in batches of one calendar month of ``loaded_at``, oldest first. A batch is
-    numbered by the time of its last load, so the table itself records how far it has got, and the rest
-    of a month that was merged early is simply a later batch.
-
-    An invoice, product or country must count once however many batches show it. Beside the table lies
-    a ledger of those already counted; it is consulted once per run, for all new batches together.
+    numbered by the time of its last load, so the table itself records how far it has got, and the
+    rest of a month that was merged early is simply a later batch.
     """
-    customers = CustomerTable(lines.sparkSession, f"{folder}/customers")
-    ledger = AppendTable(lines.sparkSession, f"{folder}/sightings", _SIGHTINGS)
-    applied = customers.batches()
-    merged_until = _moment(_EPOCH + applied[-1] * _MICROSECOND if applied else datetime.min)
-
-    pending = lines.where(F.col("loaded_at") > merged_until)
-    months = pending.groupBy(month_start("loaded_at")).agg(F.max("loaded_at").alias("last_load"))
-    batch_ends = sorted(month.last_load for month in months.collect())
-    if batch_ends:
-        ends = map(_moment, batch_ends)
-        period = F.coalesce(*(F.when(F.col("loaded_at") <= end, end) for end in ends))
-        # A stopped run may have entered batches in the ledger that it never merged.
-        counted = ledger.read().where(F.col("period") <= merged_until)
-        entry = len(ledger.batches())
-        ledger.commit(entry, sightings(pending, period).join(counted, list(SIGHTING_KEYS), "anti"))
-        changes = pin(increments(ledger.read_batches([entry])))
-        for end in batch_ends:
-            batch = (end - _EPOCH) // _MICROSECOND
-            customers.merge(batch, changes.where(F.col("period") == _moment(end)))
-            log.info("Merged the loads up to %s", end)
-    return customers.metrics(settings)
-
-
-def _moment(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    customers = CustomerTable(lines.sparkSession, folder)
+    if applied := customers.batches():
+        lines = lines.where(F.col("loaded_at") > from_micros(F.lit(applied[-1])))
+    months = lines.groupBy(month_start("loaded_at")).agg(F.max("loaded_at").alias("last_load"))
+    last_loads = dict(sorted(months.select(to_micros("last_load"), "last_load").collect()))
+    if last_loads:
+        cases = (f"WHEN loaded_at <= TIMESTAMP_NTZ '{t}' THEN {n}" for n, t in last_loads.items())
+        customers.merge(lines, F.expr(f"CASE {' '.join(cases)} END"), list(last_loads))
+    return customers.metrics(settings).withColumns(
+        {name: month_start(from_micros(F.col(name))) for name in ("first_batch", "last_batch")}
+    )

@@ -5,31 +5,22 @@ from pyspark.sql import functions as F
 
 from repeatbuyer.analytics import activity, cohorts
 from repeatbuyer.analytics.customers import CUSTOMER_COLUMNS
-from repeatbuyer.analytics.increments import increments, sightings
 from repeatbuyer.plans.customer_upsert import CustomerTable
 from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import KeyedTable, SnapshotTable
-from repeatbuyer.streaming.job import StreamJob, batch_stamp
+from repeatbuyer.streaming.job import StreamJob
 
 
 class CustomerMetrics(StreamJob):
-    """Keeps the customer table current.
-
-    Spark's state has one small entry per invoice, product and country of a customer, rather than sets
-    per customer, so the largest customer is spread over all partitions. Only what a batch shows for
-    the first time is added to the stored rows.
-    """
+    """Keeps the customer table current, writing only the customers that a batch touches."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.customers = self.last_table = CustomerTable(spark, f"{self.folder}/customers")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return sightings(stream, batch_stamp()).where("period = last_period")
+        self.customers = self.last_table = CustomerTable(spark, self.folder)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.customers.merge(batch, pin(increments(rows)))
+        self.customers.merge(rows, F.lit(batch), [batch])
 
     def read(self) -> DataFrame:
         return self.customers.metrics(self.settings).select(*CUSTOMER_COLUMNS)
