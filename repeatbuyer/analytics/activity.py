@@ -18,6 +18,9 @@ from repeatbuyer.settings import DEFAULTS, Settings
 
 IDLE_LIMITS = (30, 60, 90)
 
+# A product of fractions that equals one half may come out this much above it in doubles.
+_PRODUCT_NOISE = 1e-12
+
 
 def trading_calendar(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per ``as_of_date`` of the trading period."""
@@ -152,6 +155,29 @@ def survival_by_segment(segments: DataFrame) -> DataFrame:
     return kaplan_meier(lifetimes, "segment").withColumnRenamed("ended", "churned")
 
 
+def segment_lifetimes(curves: DataFrame, horizon_days: int = 365) -> DataFrame:
+    """Sum each curve of ``survival_by_segment`` up as a median and a mean lifetime.
+
+    The median is null while more than half survive. The mean counts only the first ``horizon_days``
+    of a life, so that segments compare fairly; a curve that ends sooner is taken to stay level.
+    """
+    before = F.lag("survival", default=1.0).over(
+        Window.partitionBy("segment").orderBy("duration_days")
+    )
+    days_left = F.greatest(horizon_days - F.col("duration_days"), F.lit(0))
+    is_half_gone = F.col("survival") <= 0.5 + _PRODUCT_NOISE
+    return (
+        curves.withColumn("days_lost", (before - F.col("survival")) * days_left)
+        .groupBy("segment")
+        .agg(
+            F.max("at_risk").alias("customers"),
+            F.sum("churned").alias("churned"),
+            F.min(F.when(is_half_gone, F.col("duration_days"))).alias("median_lifetime_days"),
+            (horizon_days - F.sum("days_lost")).alias("mean_lifetime_days"),
+        )
+    )
+
+
 def kaplan_meier(durations: DataFrame, group: str) -> DataFrame:
     """The survival curve of each group, from rows that ``ended`` or were censored after
     ``duration_days``. Rows censored on a day are still at risk on it.

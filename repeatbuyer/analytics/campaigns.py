@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repeatbuyer.functions.dates import Moment, day_of, days_between, midnight, months_between
+from repeatbuyer.functions.dates import Moment, days_between, midnight, months_between, on_days
 from repeatbuyer.functions.lines import is_clean, is_clean_and_dated
 from repeatbuyer.functions.money import (
     from_ticks,
@@ -141,10 +141,9 @@ def pull_forward(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def _in_window(start: Moment, end: Moment, settings: Settings) -> Column:
-    moment = F.col("invoice_date")
     if settings.whole_end_days:
-        return (moment >= midnight(start)) & (moment < midnight(day_of(end) + 1))
-    return moment.between(midnight(start), midnight(end))
+        return on_days("invoice_date", start, end)
+    return F.col("invoice_date").between(midnight(start), midnight(end))
 
 
 def _fixed_windows(settings: Settings) -> dict[str, Column]:

@@ -1,11 +1,13 @@
 """Cheaper, approximate versions of the costliest tables.
 
-Distinct counts use theta sketches. A sketch keeps the smallest hashes of its values, so it has a
-bounded size, is exact for small sets and can be merged with others. A merged sketch depends only on
-the set of values, not on their order or on repeats.
+Distinct counts use HyperLogLog sketches. A sketch has a bounded size, is all but exact for small
+sets and can be merged with others. Its estimate depends only on the set of values, not on their
+order or on repeats.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,14 +16,14 @@ from repeatbuyer.analytics import cohorts, rfm
 from repeatbuyer.analytics.activity import IDLE_LIMITS, trading_calendar
 from repeatbuyer.analytics.customers import customer_metrics
 from repeatbuyer.analytics.staging import invoice_totals
-from repeatbuyer.functions.dates import day_of, month_start
-from repeatbuyer.functions.lines import is_clean_and_dated
+from repeatbuyer.functions.dates import day_of, month_start, on_days
+from repeatbuyer.functions.lines import is_clean
 from repeatbuyer.operators.frames import whole_report
 from repeatbuyer.operators.tiles import equal_tiles, nulls_last
 from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
 
-# A sketch keeps 2**SKETCH_BITS hashes, which gives a relative standard error of 0.8 percent.
+# A sketch has 2**SKETCH_BITS registers, which gives a relative standard error of 0.8 percent.
 SKETCH_BITS = 14
 
 # An estimated quantile is off by at most one in this many positions.
@@ -84,26 +86,35 @@ def approx_rolling_active_customers(
 ) -> DataFrame:
     """For every trading day and limit, how many customers bought at most that many days before.
 
-    The lines are reduced to one sketch per day; only those are shuffled and merged.
+    The lines are reduced to one sketch per day, and only those are shuffled. Days are merged into
+    spans of 2, 4, 8... days, and two such spans cover any window. They may overlap, since a customer
+    who is merged in twice still counts once.
     """
+    period = replace(settings, trading_start=settings.trading_start - timedelta(days=max(limits)))
     daily = (
-        lines.where(is_clean_and_dated())
-        .groupBy(day_of("invoice_date").alias("as_of_date"))
-        .agg(_sketch("customer_id").alias("sketch"))
-        .unionByName(trading_calendar(lines.sparkSession, settings), allowMissingColumns=True)
+        lines.where(is_clean() & on_days("invoice_date", period.trading_start, period.as_of))
+        .select(day_of("invoice_date").alias("as_of_date"), "customer_id")
+        .unionByName(trading_calendar(lines.sparkSession, period), allowMissingColumns=True)
+        .groupBy("as_of_date")
+        .agg(_sketch("customer_id").alias("last_1"))
     )
-    calendar = whole_report().orderBy(F.unix_date("as_of_date"))
-    merged = F.theta_union_agg("sketch", SKETCH_BITS)
-    windows = [
-        F.struct(
+    calendar = whole_report().orderBy("as_of_date")
+
+    def two_spans(span: int, days: int) -> Column:
+        return F.hll_union(f"last_{span}", F.lag(f"last_{span}", days - span).over(calendar))
+
+    def window(limit: int) -> Column:
+        span = 2 ** (max(limit, 1).bit_length() - 1)
+        return F.struct(
             F.lit(limit).cast("bigint").alias("window_days"),
-            _estimate(merged.over(calendar.rangeBetween(-limit, 0))).alias("active_customers"),
+            F.hll_sketch_estimate(two_spans(span, limit + 1)).alias("active_customers"),
         )
-        for limit in limits
-    ]
+
+    for span in (2**power for power in range(max(limits).bit_length() - 1)):
+        daily = daily.withColumn(f"last_{2 * span}", two_spans(span, 2 * span))
     return (
-        daily.withColumn("windows", F.array(*windows))
-        .where("sketch IS NULL")
+        daily.withColumn("windows", F.array(*map(window, limits)))
+        .where(F.col("as_of_date") >= settings.trading_start)
         .select("as_of_date", F.inline("windows"))
     )
 
@@ -126,8 +137,9 @@ def approx_order_value_quantiles(lines: DataFrame) -> DataFrame:
 def _sketch(column: str) -> Column:
     # Sketches skip empty text, which is a value here, so they are given hashes.
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.theta_sketch_agg(hashed, SKETCH_BITS)
+    return F.hll_sketch_agg(hashed, SKETCH_BITS)
 
 
 def _estimate(sketch: Column) -> Column:
-    return F.theta_sketch_estimate(sketch)
+    # A sketch that was never merged estimates from the order of its updates; a merged one cannot.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -8,6 +8,17 @@ from repeatbuyer.settings import DEFAULTS, Settings
 
 ARMS = ("treatment", "control")
 
+_ARM_FIGURES = {
+    "customers": "count(*)",
+    "conversion": "avg(int(post_orders > 0))",
+    "revenue": "avg(post_revenue)",
+    "variance": "var_samp(post_revenue)",
+    "change": "avg(revenue_uplift)",
+    "pre_revenue": "avg(pre_revenue)",
+    "pre_variance": "var_samp(pre_revenue)",
+    "covariance": "covar_samp(pre_revenue, post_revenue)",
+}
+
 
 def arm_members(assignments: DataFrame) -> DataFrame:
     """One row per campaign and customer who is listed under exactly one of its two arms."""
@@ -29,36 +40,67 @@ def ab_test_uplift(
     Members who bought nothing count with zeros. ``diff_in_diff`` first takes each member's revenue
     before the launch away, which corrects for arms that were unequal from the start.
     """
-    outcomes = (
-        arm_members(assignments)
-        .join(all_campaigns_uplift(lines, campaigns, settings), ["campaign_id", "customer_id"], "left")
-        .fillna(0, ["post_orders", "post_revenue", "revenue_uplift"])
+    return _arm_figures(lines, campaigns, assignments, settings).select(
+        "campaign_id",
+        *(f"{arm}_{name}" for name in ("customers", "conversion", "revenue") for arm in ARMS),
+        _difference("revenue").alias("revenue_uplift"),
+        F.sqrt(_both_arms("try_divide({arm}_variance, {arm}_customers)")).alias("standard_error"),
+        _difference("change").alias("diff_in_diff"),
     )
 
-    def arm_figures(arm: str) -> list[Column]:
-        figures = {
-            "customers": "count(*)",
-            "conversion": "avg(int(post_orders > 0))",
-            "revenue": "avg(post_revenue)",
-            "variance": "var_samp(post_revenue)",
-            "change": "avg(revenue_uplift)",
-        }
-        return [
-            F.expr(f"{figure} FILTER (WHERE arm = '{arm}')").alias(f"{arm}_{name}")
-            for name, figure in figures.items()
-        ]
 
+def adjusted_uplift(
+    lines: DataFrame, campaigns: DataFrame, assignments: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``ab_test_uplift`` without the part of the revenue that earlier spend predicts, which narrows
+    the standard error and corrects for a lucky draw (CUPED; Deng et al., 2013).
+
+    ``head_start`` is how much more a treated member spent before the launch. ``carry_over`` is how
+    much of a unit of earlier spend recurs afterwards, within the arms.
+    """
+    slope = F.try_divide(
+        _both_arms("zeroifnull({arm}_covariance * ({arm}_customers - 1))"),
+        _both_arms("zeroifnull({arm}_pre_variance * ({arm}_customers - 1))"),
+    )
+    rest = "{arm}_variance + carry_over * (carry_over * {arm}_pre_variance - 2 * {arm}_covariance)"
+    variance = _both_arms("try_divide(abs(" + rest + "), {arm}_customers)")
     return (
-        outcomes.groupBy("campaign_id")
-        .agg(*arm_figures("treatment"), *arm_figures("control"))
-        .join(fully_dated(campaigns), "campaign_id", "left_semi")
+        _arm_figures(lines, campaigns, assignments, settings)
+        .withColumns({"head_start": _difference("pre_revenue"), "carry_over": F.zeroifnull(slope)})
         .select(
             "campaign_id",
-            *(f"{arm}_{name}" for name in ("customers", "conversion", "revenue") for arm in ARMS),
-            F.expr("treatment_revenue - control_revenue").alias("revenue_uplift"),
-            F.sqrt(sum(F.try_divide(f"{arm}_variance", f"{arm}_customers") for arm in ARMS)).alias(
-                "standard_error"
-            ),
-            F.expr("treatment_change - control_change").alias("diff_in_diff"),
+            "head_start",
+            "carry_over",
+            (_difference("revenue") - F.expr("carry_over * head_start")).alias("revenue_uplift"),
+            F.sqrt(variance).alias("standard_error"),
         )
     )
+
+
+def _arm_figures(
+    lines: DataFrame, campaigns: DataFrame, assignments: DataFrame, settings: Settings
+) -> DataFrame:
+    """One row per fully dated campaign that has members, with ``<arm>_<figure>`` for both arms."""
+    purchases = all_campaigns_uplift(lines, campaigns, settings)
+    figures = (
+        F.expr(f"{figure} FILTER (WHERE arm = '{arm}') AS {arm}_{name}")
+        for arm in ARMS
+        for name, figure in _ARM_FIGURES.items()
+    )
+    return (
+        arm_members(assignments)
+        .join(purchases, ["campaign_id", "customer_id"], "left")
+        .fillna(0, ["pre_revenue", "post_orders", "post_revenue", "revenue_uplift"])
+        .groupBy("campaign_id")
+        .agg(*figures)
+        .join(fully_dated(campaigns), "campaign_id", "left_semi")
+    )
+
+
+def _difference(figure: str) -> Column:
+    return F.expr(f"treatment_{figure} - control_{figure}")
+
+
+def _both_arms(template: str) -> Column:
+    """The sum of an SQL expression over the arms, each of which takes the place of ``{arm}``."""
+    return F.expr(" + ".join(template.format(arm=arm) for arm in ARMS))

@@ -72,13 +72,13 @@ def _present_values(export: DataFrame) -> DataFrame:
     """The export under its staging names, still as text, with null for every missing value."""
     known = {header.lower(): name for header, name in SOURCE_COLUMNS.items()}
     named = export.toDF(*(known.get(column.lower(), column) for column in export.columns))
-    return named.withColumns({n: parsing.null_if_marker(F.col(n)) for n in STAGING_COLUMNS})
+    return named.withColumns({n: parsing.null_if_marker(n) for n in STAGING_COLUMNS})
 
 
 def _typed_values(settings: Settings) -> dict[str, Column]:
     return {
         "quantity": parsing.parse_whole_number(F.col("quantity")),
-        "invoice_date": parsing.parse_moment(F.col("invoice_date"), settings.date_format),
+        "invoice_date": parsing.parse_moment(F.col("invoice_date"), settings.date_formats),
         "unit_price": parsing.parse_double(F.col("unit_price")),
         "customer_id": parsing.strip_white_space(F.col("customer_id")),
     }

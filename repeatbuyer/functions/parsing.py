@@ -1,5 +1,7 @@
 """Typing exported text. What cannot be read becomes null; nothing raises."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,9 +40,10 @@ _PADDING = r"\A\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 _BIGINT_DIGITS = 19
 
 
-def null_if_marker(text: Column) -> Column:
-    """The text, or null if it stands for a missing value."""
-    return F.when(~text.isin(*NULL_MARKERS), text)
+def null_if_marker(column: str) -> Column:
+    """A text column, with null where it stands for a missing value."""
+    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
+    return F.expr(f"if({column} IN ({markers}), NULL, {column})")
 
 
 def strip_white_space(text: Column) -> Column:
@@ -66,12 +69,12 @@ def has_fraction(text: Column) -> Column:
     return ~text.rlike(_INTEGER) & fraction.rlike("[1-9]")
 
 
-def parse_moment(text: Column, pattern: str | None = None) -> Column:
-    """A timestamp without time zone, written like ``2011-03-07 09:05:00`` or as ``pattern`` says."""
-    if pattern is None:
-        return F.when(text.rlike(_MOMENT), text.try_cast("timestamp_ntz"))
+def parse_moment(text: Column, patterns: Sequence[str] = ()) -> Column:
+    """A timestamp without time zone, written like ``2011-03-07 09:05:00`` or one of ``patterns``."""
+    standard = F.when(text.rlike(_MOMENT), text.try_cast("timestamp_ntz"))
     # Read as UTC, so that an hour which the session's time zone skips still exists.
-    return utc_time(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")))
+    in_utc = (F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{p} X")) for p in patterns)
+    return F.coalesce(standard, *map(utc_time, in_utc))
 
 
 def _split_at_point(number: Column) -> tuple[Column, Column]:

@@ -109,6 +109,25 @@ def holdout_metrics(split_predictions: DataFrame) -> DataFrame:
     )
 
 
+def cutoff_scores(predictions: DataFrame, steps: int = 20) -> DataFrame:
+    """How many customers would be flagged, and how rightly, if the probability had to exceed
+    ``1 / steps``, ``2 / steps`` and so on instead of one half.
+    """
+    tallies = (
+        f"struct({step / steps}D AS cutoff, count_if(churn_actual) AS churned, "
+        f"count_if(churn_probability > {step / steps}D) AS flagged, "
+        f"count_if(churn_probability > {step / steps}D AND churn_actual) AS true_positives)"
+        for step in range(1, steps)
+    )
+    cutoffs = predictions.agg(F.array(*map(F.expr, tallies)).alias("all")).select(F.inline("all"))
+    scores = {
+        "precision_score": ratio_or_zero("true_positives", "flagged"),
+        "recall_score": ratio_or_zero("true_positives", "churned"),
+        "f1_score": ratio_or_zero(F.expr("2 * true_positives"), F.expr("flagged + churned")),
+    }
+    return cutoffs.withColumns(scores).drop("churned")
+
+
 def lift_deciles(predictions: DataFrame) -> DataFrame:
     """Predicted against actual churn in ten equal groups, riskiest first, with the lift of each and
     the share of all churned customers who are reached by then.

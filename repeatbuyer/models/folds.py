@@ -1,0 +1,117 @@
+"""Fitting the logistic models of a whole cross-validation together.
+
+MLlib fits one model at a time, with some forty passes over the data for each. The models of a
+cross-validation differ only in their penalty and in the fold they leave out, so here one pass
+gathers the gradient and curvature of all of them, and Newton's method needs about ten in total.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from repeatbuyer.models.linear import MAX_ITERATIONS, LinearModel, Scaler
+
+# The summing code travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Newton's method squares its error, so a step this small ends far closer still to the minimum.
+_LAST_STEP = 1e-5
+
+# A loss that rises by less than this share has only been summed in another order.
+_LOSS_NOISE = 1e-10
+
+
+class Trial(NamedTuple):
+    """One model: the ``fold`` it must not see, its penalty, and the scaler of the other folds."""
+
+    fold: int
+    c_value: float
+    scaler: Scaler
+
+
+def fit_trials(folded: DataFrame, trials: Sequence[Trial]) -> list[LinearModel]:
+    """The model that ``fit_logistic`` would give for each trial.
+
+    ``folded`` is a stored or pinned frame with ``fold``, ``label`` and the features. Every trial's
+    training rows must show both labels.
+    """
+    searches = [_Search(trial) for trial in trials]
+    for _ in range(MAX_ITERATIONS):
+        unfinished = [search for search in searches if not search.is_done]
+        if not unfinished:
+            break
+        for search, sums in zip(unfinished, _loss_sums(folded, unfinished)):
+            search.advance(sums)
+    return [s.trial.scaler.model(s.weights[0], s.weights[1:]) for s in searches]
+
+
+class _Search:
+    """Newton's method for one trial. The first of the ``weights`` is the intercept."""
+
+    def __init__(self, trial: Trial) -> None:
+        self.trial = trial
+        self.penalty = np.array([0.0] + [1 / trial.c_value] * len(trial.scaler.scales))
+        self.weights = self.step = np.zeros_like(self.penalty)
+        self.loss = np.inf
+        self.is_done = False
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take the next step, or take back half of the last one if it raised the loss."""
+        size = len(self.weights)
+        (loss,), gradient, curvature = np.split(sums, [1, 1 + size])
+        loss += self.penalty @ self.weights**2 / 2
+        if loss > self.loss * (1 + _LOSS_NOISE):
+            self.step = self.step / 2
+            self.weights = self.weights - self.step
+            return
+        curvature = curvature.reshape(size, size) + np.diag(self.penalty)
+        self.step = -np.linalg.solve(curvature, gradient + self.penalty * self.weights)
+        self.weights, self.loss = self.weights + self.step, loss
+        self.is_done = np.abs(self.step).max() < _LAST_STEP
+
+
+def _loss_sums(folded: DataFrame, searches: Sequence[_Search]) -> np.ndarray:
+    """One pass. For each search: log loss, gradient and curvature at its weights, as a flat row."""
+    models = []
+    for search in searches:
+        features, centers, spreads = zip(*search.trial.scaler.scales)
+        models.append((search.trial.fold, centers, spreads, search.weights))
+    values = (f"coalesce(double({name}), 0) AS {name}" for name in ("fold", "label", *features))
+    totals = (
+        folded.selectExpr(*values)
+        .mapInArrow(partial(_partition_sums, models), "position bigint, value double")
+        .groupBy("position")
+        .sum("value")
+    )
+    return np.reshape([value for _, value in sorted(totals.collect())], (len(searches), -1))
+
+
+def _partition_sums(
+    models: Sequence[tuple], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    total = 0.0
+    for batch in batches:
+        rows = batch.to_tensor().to_numpy()
+        total += np.concatenate([_batch_sums(rows, *model) for model in models])
+    if np.ndim(total):
+        yield pa.record_batch({"position": np.arange(total.size), "value": total})
+
+
+def _batch_sums(
+    rows: np.ndarray, fold: int, centers: tuple, spreads: tuple, weights: np.ndarray
+) -> np.ndarray:
+    training = rows[rows[:, 0] != fold]
+    labels = training[:, 1]
+    inputs = np.column_stack([np.ones_like(labels), (training[:, 2:] - centers) / spreads])
+    log_odds = inputs @ weights
+    surprise = np.logaddexp(0, log_odds)
+    chance = np.exp(log_odds - surprise)
+    curvature = (inputs.T * (chance * (1 - chance))) @ inputs
+    loss = np.sum(surprise - labels * log_odds)
+    return np.concatenate([[loss], (chance - labels) @ inputs, curvature.ravel()])

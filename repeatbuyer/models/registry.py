@@ -21,11 +21,15 @@ MODELS_PER_SCAN = 16
 _BY_MODEL = ["model_id"]
 
 
+class NoModelError(LookupError):
+    """There is no saved model to score with."""
+
+
 def latest_model(saved_models: DataFrame) -> LinearModel:
     """The model that was saved last; ties go to the highest id."""
     newest = _newest(saved_models)
     if newest is None:
-        raise LookupError("No churn model has been saved yet")
+        raise NoModelError("No churn model has been saved yet")
     return _to_model(newest)
 
 
@@ -35,6 +39,7 @@ def save_model(spark: SparkSession, model: LinearModel, path: str) -> int:
     Saving the latest model again adds nothing, so a restarted job leaves the same table.
     """
     model_id, saved = 1, local_frame(spark, [], SAVED_MODELS)
+    saved_at = datetime.now(UTC).replace(tzinfo=None)
     if table_exists(spark, path):
         saved = read_table(spark, path, SAVED_MODELS)
         newest = _newest(saved)
@@ -42,8 +47,9 @@ def save_model(spark: SparkSession, model: LinearModel, path: str) -> int:
             if _to_model(newest) == model:
                 return newest.model_id
             model_id += saved.agg(F.max("model_id")).first()[0]
-    now = datetime.now(UTC).replace(tzinfo=None)
-    row = (model_id, now, model.intercept, [term._asdict() for term in model.terms])
+            # Another machine's clock may have been ahead of this one.
+            saved_at = max(saved_at, newest.saved_at)
+    row = (model_id, saved_at, model.intercept, [term._asdict() for term in model.terms])
     replace_table(saved.unionByName(local_frame(spark, [row], SAVED_MODELS)), path)
     return model_id
 

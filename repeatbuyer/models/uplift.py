@@ -6,6 +6,7 @@ those who will not buy either way, both come out near zero.
 """
 
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from repeatbuyer.models.churn import held_out_rows, training_rows
 from repeatbuyer.models.linear import chance_of_label
 from repeatbuyer.operators.joins import broadcast_if_small
 from repeatbuyer.operators.tiles import equal_tiles, with_tiles
-from repeatbuyer.session import pin
+from repeatbuyer.session import concurrently, pin
 from repeatbuyer.settings import DEFAULTS, Settings
 
 BEHAVIOUR = ("recency_days", "frequency", "monetary", "customer_age_days")
@@ -134,9 +135,9 @@ def uplift_validation(
 def _with_uplift(rows: DataFrame, trials: DataFrame) -> DataFrame:
     logs = {f"log_{name}": F.log1p(name) for name in _INPUTS}
     examples = trials.withColumns(logs)
-    chances = {
-        f"{arm}_probability": chance_of_label(examples.where(f"arm = '{arm}'"), list(logs), "weight")
-        for arm in ARMS
-    }
+    by_arm = (examples.where(F.col("arm") == arm) for arm in ARMS)
+    fits = (partial(chance_of_label, members, list(logs), "weight") for members in by_arm)
+    learnt = concurrently(rows.sparkSession, *fits)
+    chances = {f"{arm}_probability": chance for arm, chance in zip(ARMS, learnt)}
     uplift = F.expr("treatment_probability - control_probability")
     return rows.withColumns(logs).withColumns(chances).withColumn("uplift", uplift)

@@ -1,33 +1,30 @@
 """Harder tests of the churn model than one holdout: across folds and across time."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repeatbuyer.analytics.rfm import with_segments
 from repeatbuyer.analytics.snapshots import customer_snapshots
-from repeatbuyer.functions.dates import day_of
+from repeatbuyer.functions.dates import day_of, on_days
 from repeatbuyer.functions.lines import is_clean
 from repeatbuyer.functions.money import from_ticks, revenue_ticks
 from repeatbuyer.models.churn import FEATURES, has_history, predictions
 from repeatbuyer.models.evaluation import roc_auc
-from repeatbuyer.models.linear import LinearModel, Scaler, fit_classifier, fit_logistic
+from repeatbuyer.models.folds import Trial, fit_trials
+from repeatbuyer.models.linear import LinearModel, Scaler, fit_classifier
 from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.operators.running import with_running_sums
-from repeatbuyer.session import pin
+from repeatbuyer.session import concurrently, pin
 from repeatbuyer.settings import DEFAULTS, Settings
 
 FOLDS = (1, 2, 3, 4, 5)
 C_VALUES = (0.01, 0.1, 1.0, 10.0)
 
-# A fit is a long chain of short jobs, so several are kept going at once.
-CONCURRENT_FITS = 10
-
 
 def cross_validate(features: DataFrame) -> DataFrame:
     """Brier score and ROC-AUC of every fold under every penalty; a larger ``c_value`` is weaker.
@@ -81,10 +78,10 @@ def past_snapshots(lines: DataFrame, settings: Settings = DEFAULTS) -> Snapshots
     counts = ("frequency", "unique_products")
     metrics = customer_snapshots(lines, [earlier, later], settings, counts)
 
-    sale_day = day_of("invoice_date")
-    follows = F.when(sale_day <= later, earlier).otherwise(later)
+    follows = F.when(day_of("invoice_date") <= later, earlier).otherwise(later)
+    is_future = on_days("invoice_date", earlier + timedelta(days=1), settings.as_of)
     futures = (
-        lines.where(is_clean() & (sale_day > earlier) & (sale_day <= settings.as_of))
+        lines.where(is_clean() & is_future)
         .groupBy("customer_id", follows.alias("as_of_date"))
         .agg(from_ticks(revenue_ticks()).alias("future_spend"))
     )
@@ -109,22 +106,11 @@ def backtest(snapshots: Snapshots) -> DataFrame:
 
 
 def _fit_folds(folded: DataFrame, folds: list[int]) -> dict[tuple[float, int], LinearModel]:
-    training = {fold: folded.where(F.col("fold") != fold) for fold in folds}
-    in_thread = inheritable_thread_target(folded.sparkSession)
-
-    @in_thread
-    def scale(fold: int) -> Scaler:
-        return Scaler.fit(training[fold], FEATURES)
-
-    @in_thread
-    def fit(trial: tuple[float, int]) -> LinearModel:
-        c_value, fold = trial
-        return fit_logistic(training[fold], scalers[fold], c_value)
-
-    trials = list(product(C_VALUES, folds))
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        scalers = dict(zip(folds, pool.map(scale, folds)))
-        return dict(zip(trials, pool.map(fit, trials)))
+    """The model of every penalty and fold."""
+    scalings = (partial(Scaler.fit, folded.where(f"fold != {fold}"), FEATURES) for fold in folds)
+    scalers = dict(zip(folds, concurrently(folded.sparkSession, *scalings)))
+    trials = {(c, fold): Trial(fold, c, scalers[fold]) for c, fold in product(C_VALUES, folds)}
+    return dict(zip(trials, fit_trials(folded, list(trials.values()))))
 
 
 def _score_folds(folded: DataFrame, models: dict[tuple[float, int], LinearModel]) -> DataFrame:

@@ -36,6 +36,9 @@ def with_running_sums(
     )
     so_far = _within_slice(groups, order)
     sums = {name: F.col(name) + F.sum(value).over(so_far) for name, value in amounts.items()}
+    # Hashing the few slice numbers would give some tasks several slices and others none.
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+    sliced, carried = (side.repartitionById(slices, _SLICE) for side in (sliced, carried))
     return sliced.join(carried, keys).withColumns(sums).drop(_SLICE)
 
 

@@ -174,7 +174,7 @@ def _tally(
             {
                 "bracket": number,
                 "order": bracket.order,
-                "rate": sample_size / bracket.expected_rows,
+                "rate": _sampling_rate(bracket.expected_rows, sample_size),
                 "low": bracket.low and bracket.low.asDict(),
                 "high": bracket.high and bracket.high.asDict(),
             }
@@ -206,6 +206,13 @@ def _tally(
     )
 
 
+def _sampling_rate(rows: float, sample_size: int) -> float:
+    """All keys if they fit. Otherwise no more of them than the next pass will be left with."""
+    if rows <= sample_size:
+        return 1.0
+    return min(sample_size, (_MARGIN_DEVIATIONS * rows) ** (2 / 3)) / rows
+
+
 def _key_type(keyed: DataFrame) -> str:
     return f"struct<value:double, tie:{keyed.schema['tie'].dataType.simpleString()}>"
 

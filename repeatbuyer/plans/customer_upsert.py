@@ -10,10 +10,9 @@ from repeatbuyer.analytics.customers import CUSTOMER_COLUMNS, with_derived_metri
 from repeatbuyer.analytics.increments import SIGHTING_KEYS, accumulated, increments, sightings
 from repeatbuyer.functions.dates import from_micros, month_start, to_micros
 from repeatbuyer.functions.money import TICKS_TYPE
-from repeatbuyer.operators.joins import having_keys
 from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
-from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable
+from repeatbuyer.sources.batch_tables import KeyedTable, Ledger
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +40,7 @@ class CustomerTable(KeyedTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, f"{folder}/customers", _CUSTOMERS, keys=["customer_id"])
-        self._ledger = AppendTable(spark, f"{folder}/sightings", _SIGHTINGS)
+        self._ledger = Ledger(spark, f"{folder}/sightings", _SIGHTINGS, SIGHTING_KEYS)
 
     def merge(self, lines: DataFrame, batch_of_line: Column, batches: Sequence[int]) -> None:
         """Insert the new and update the touched customers of each of ``batches`` in turn.
@@ -74,8 +73,8 @@ class CustomerTable(KeyedTable):
         if applied := self.batches():
             seen = pin(seen)
             # A stopped run may have entered batches in the ledger that it never merged.
-            counted = self._ledger.read().where(f"period <= {applied[-1]}")
-            seen = seen.join(having_keys(counted, seen, SIGHTING_KEYS), list(SIGHTING_KEYS), "anti")
+            counted = self._ledger.read(seen).where(f"period <= {applied[-1]}")
+            seen = seen.join(counted, list(SIGHTING_KEYS), "anti")
         entry = len(self._ledger.batches())
         self._ledger.commit(entry, seen)
         return self._ledger.read_batches([entry])

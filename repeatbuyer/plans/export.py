@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.plans.marts import RETENTION_TABLE, SEGMENTS_TABLE, UPLIFT_TABLE
 from repeatbuyer.plans.training import PREDICTIONS_TABLE
+from repeatbuyer.session import concurrently
 from repeatbuyer.sources.extracts import read_extract, write_extract
 from repeatbuyer.sources.tables import Warehouse
 
@@ -34,14 +36,16 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], exports:
 
     Returns each extract's row count, header and check total, as read back from its files.
     """
-    manifest = []
-    for name, rows in tables.items():
+
+    def export(name: str) -> tuple[str, int, str, float]:
         path = f"{exports.rstrip('/')}/{name}"
-        write_extract(rows, path)
+        write_extract(tables[name], path)
         written = read_extract(spark, path)
         total = F.zeroifnull(F.sum(F.col(CHECK_COLUMNS[name]).cast("double")))
         row_count, check_total = written.agg(F.count("*"), total).first()
         log.info("Exported %d rows to %s", row_count, path)
-        manifest.append((name, row_count, ",".join(written.columns), check_total))
+        return name, row_count, ",".join(written.columns), check_total
+
+    manifest = concurrently(spark, *(partial(export, name) for name in tables))
     schema = "table_name string, row_count bigint, header string, check_total double"
     return local_frame(spark, manifest, schema)

@@ -1,6 +1,8 @@
 """A dated history of every customer's segment (a slowly changing dimension of type 2)."""
 
 import logging
+from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +17,36 @@ HISTORY_SCHEMA = (
     "customer_id string, valid_from date, valid_to date, segment string, is_current boolean"
 )
 
+# A long backlog is stored in several batches, so that a stop does not lose all of it.
+MONTHS_PER_BATCH = 6
+
 
 def update_segment_history(lines: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the month ends up to ``as_of`` that the history at ``path`` lacks, and return it.
 
     Where a customer's segment has changed, their current row is closed and a new one opened; only
-    those rows are written. Missing month ends are scored together and stored as one batch, numbered
-    like ``20111130`` by the last of them, so none can be merged twice.
+    those rows are written. All missing month ends are scored in one pass over the lines. A batch is
+    numbered like ``20111130`` by its last month end, so none can be merged twice.
     """
     history = KeyedTable(lines.sparkSession, path, HISTORY_SCHEMA, ["customer_id", "valid_from"])
     merged_until = max(history.batches(), default=0)
-    pending = [day for day in settings.month_ends if int(f"{day:%Y%m%d}") > merged_until]
+    pending = [day for day in settings.month_ends if _batch_number(day) > merged_until]
     if pending:
         scorings = segment_snapshots(lines, pending, settings)
-        current = history.read().where("is_current").withColumnRenamed("valid_from", "as_of_date")
-        columns = ["customer_id", "as_of_date", "segment"]
-        runs = segment_runs(current.select(*columns).unionByName(scorings.select(*columns)))
-        closed_or_opened = ~F.col("is_current") | (F.col("valid_from") >= pending[0])
-        history.commit(int(f"{pending[-1]:%Y%m%d}"), runs.where(closed_or_opened))
-        log.info("Merged %d month end(s) up to %s", len(pending), pending[-1])
+        for days in batched(pending, MONTHS_PER_BATCH):
+            _merge(history, scorings, days[0], days[-1])
+            log.info("Merged %d month end(s) up to %s", len(days), days[-1])
     return history.read()
+
+
+def _merge(history: KeyedTable, scorings: DataFrame, first_day: date, last_day: date) -> None:
+    columns = ["customer_id", "as_of_date", "segment"]
+    current = history.read().where("is_current").withColumnRenamed("valid_from", "as_of_date")
+    new = scorings.where(F.col("as_of_date").between(first_day, last_day))
+    runs = segment_runs(current.select(*columns).unionByName(new.select(*columns)))
+    closed_or_opened = ~F.col("is_current") | (F.col("valid_from") >= first_day)
+    history.commit(_batch_number(last_day), runs.where(closed_or_opened))
+
+
+def _batch_number(day: date) -> int:
+    return int(f"{day:%Y%m%d}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from repeatbuyer.models import churn, evaluation
 from repeatbuyer.models.linear import LinearModel
 from repeatbuyer.models.registry import latest_model, save_model
+from repeatbuyer.session import concurrently
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.schemas import SAVED_MODELS
 from repeatbuyer.sources.tables import Warehouse, read_table
@@ -40,24 +41,30 @@ def train_churn_model(
 
     Replaces the tables ``churn_predictions`` and ``churn_split``, the record of who was held out.
     """
-    population = churn.churn_rate(segments).first()
-    log.info("Modelling %d customers, of whom %d have churned (rate %s)", *population)
     features = churn.with_split(churn.churn_features(segments), settings)
     model = churn.fit_churn_model(features)
 
     held_out = churn.predictions(churn.held_out_rows(features), model)
-    class_scores = evaluation.classification_report(evaluation.confusion_counts(held_out)).collect()
-    roc_auc = evaluation.roc_auc(held_out).first().roc_auc
+    population, class_scores, roc_auc, model_id = concurrently(
+        warehouse.spark,
+        lambda: churn.churn_rate(segments).first(),
+        lambda: evaluation.classification_report(evaluation.confusion_counts(held_out)).collect(),
+        lambda: evaluation.roc_auc(held_out).first().roc_auc,
+        lambda: save_model(warehouse.spark, model, models),
+    )
+    log.info("Modelled %d customers, of whom %d have churned (rate %s)", *population)
     for scores in class_scores:
         log.info("%s: precision %.3f, recall %.3f, F1 %.3f, support %d, accuracy %.3f", *scores)
     log.info("ROC-AUC on the held-out customers: %s", roc_auc)
     for term in churn.ranked_terms(model):
         log.info("Coefficient of %s: %+.4f", term.feature, term.coefficient)
-
-    model_id = save_model(warehouse.spark, model, models)
     log.info("Saved as model %d in %s", model_id, models)
-    split = warehouse.replace(SPLIT_TABLE, features.select("customer_id", "split"))
-    predictions = warehouse.replace(PREDICTIONS_TABLE, churn.predictions(features, model))
+
+    split, predictions = concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace(SPLIT_TABLE, features.select("customer_id", "split")),
+        lambda: warehouse.replace(PREDICTIONS_TABLE, churn.predictions(features, model)),
+    )
     return TrainingResult(
         model_id, model, population, class_scores, roc_auc, predictions.join(split, "customer_id")
     )

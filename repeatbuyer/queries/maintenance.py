@@ -8,7 +8,7 @@ from repeatbuyer.analytics.cohorts import cohort_retention
 from repeatbuyer.analytics.rfm import rfm_segments
 from repeatbuyer.models import churn
 from repeatbuyer.models.registry import latest_model
-from repeatbuyer.plans import corrections, customer_upsert, export, marts, refresh
+from repeatbuyer.plans import checks, corrections, customer_upsert, export, marts, refresh
 from repeatbuyer.plans.load import STAGING_TABLE
 from repeatbuyer.plans.training import PREDICTIONS_TABLE
 from repeatbuyer.queries.common import landed_files, new_warehouse, read_lines
@@ -23,6 +23,13 @@ def build_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return marts.build_marts(input_path(data_dir, "invoice_lines"), new_warehouse(spark), settings)
 
 
+def reconcile_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rebuild the six analytics tables, and check that they agree with each other."""
+    warehouse = new_warehouse(spark)
+    marts.build_marts(input_path(data_dir, "invoice_lines"), warehouse, settings)
+    return checks.reconcile_marts(warehouse)
+
+
 def export_dashboard_csv(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

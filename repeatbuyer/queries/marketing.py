@@ -52,6 +52,13 @@ def ab_test_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return experiments.ab_test_uplift(*_experiment_tables(spark, data_dir), settings)
 
 
+def ab_test_adjusted_uplift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each campaign's causal uplift, made more precise by what members spent before it."""
+    return experiments.adjusted_uplift(*_experiment_tables(spark, data_dir), settings)
+
+
 def campaign_uplift_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatbuyer.analytics.customers import customer_metrics
-from repeatbuyer.models import churn, evaluation, forest, spend, validation
+from repeatbuyer.models import churn, diagnostics, evaluation, forest, spend, validation
 from repeatbuyer.plans import training
 from repeatbuyer.queries.common import full_segments, new_warehouse, read_lines
 from repeatbuyer.session import pin
@@ -72,7 +72,7 @@ def churn_cross_validation(
 
 def churn_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The churn model tested out of time: learnt on one snapshot, applied to a later one."""
-    return validation.backtest(validation.past_snapshots(read_lines(spark, data_dir), settings))
+    return validation.backtest(_snapshots(spark, data_dir, settings))
 
 
 def churn_forest_comparison(
@@ -93,7 +93,32 @@ def future_spend_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each customer's predicted and actual spend over the following quarter."""
-    return spend.future_spend(validation.past_snapshots(read_lines(spark, data_dir), settings))
+    return spend.future_spend(_snapshots(spark, data_dir, settings))
+
+
+def churn_leakage_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Which columns of the feature table give the churn label away."""
+    return diagnostics.leakage_audit(churn_features(spark, data_dir, settings))
+
+
+def churn_feature_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far each input of the churn model shifts within one churn period."""
+    return diagnostics.feature_drift(_snapshots(spark, data_dir, settings))
+
+
+def rfm_weight_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How well the configured RFM weights, and others, tell who will buy again."""
+    return diagnostics.rfm_weight_backtest(_snapshots(spark, data_dir, settings))
+
+
+def _snapshots(spark: SparkSession, data_dir: str, settings: Settings) -> validation.Snapshots:
+    return validation.past_snapshots(read_lines(spark, data_dir), settings)
 
 
 def _split_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -75,3 +75,10 @@ def survival_by_segment(
 ) -> DataFrame:
     """Kaplan-Meier curves of customer lifetime per segment."""
     return activity.survival_by_segment(segments(spark, data_dir, settings))
+
+
+def segment_lifetimes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The median and the mean customer lifetime of each segment."""
+    return activity.segment_lifetimes(survival_by_segment(spark, data_dir, settings))

@@ -36,8 +36,12 @@ def churn_lift_deciles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The latest model's predicted against actual churn, by risk decile."""
-    predictions = churn.predictions(_features(spark, data_dir, settings), _latest(spark, data_dir))
-    return evaluation.lift_deciles(predictions)
+    return evaluation.lift_deciles(_predictions(spark, data_dir, settings))
+
+
+def churn_cutoffs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Precision and recall of the latest model at other cutoffs than one half."""
+    return evaluation.cutoff_scores(_predictions(spark, data_dir, settings))
 
 
 def churn_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,6 +77,10 @@ def _features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFra
     return churn.churn_features(full_segments(spark, data_dir, settings))
 
 
+def _predictions(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return churn.predictions(_features(spark, data_dir, settings), _latest(spark, data_dir))
+
+
 def _scored_customers(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     customers = full_segments(spark, data_dir, settings)
     return churn.with_predictions(customers, _latest(spark, data_dir))

@@ -1,7 +1,5 @@
 """Queries on customers, their RFM scores and their segments."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatbuyer.analytics import rfm, snapshots
@@ -70,11 +68,9 @@ def segment_forecast(
 
 
 def segment_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each customer's dated segments: backfill earlier month ends, then merge in the latest."""
-    lines, history = read_lines(spark, data_dir), scratch_folder(spark, "segment-history")
-    if len(settings.month_ends) > 1:
-        update_segment_history(lines, history, replace(settings, as_of=settings.month_ends[-2]))
-    return update_segment_history(lines, history, settings)
+    """Each customer's dated segments, after every month-end scoring has been merged in."""
+    history = scratch_folder(spark, "segment-history")
+    return update_segment_history(read_lines(spark, data_dir), history, settings)
 
 
 def _month_end_segments(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

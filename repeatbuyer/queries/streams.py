@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repeatbuyer.plans.load import report_rejections
 from repeatbuyer.queries.common import landed_files
 from repeatbuyer.session import scratch_folder
 from repeatbuyer.settings import DEFAULTS, Settings
@@ -23,9 +22,7 @@ def stream_load_files(
     landing = landed_files(spark, data_dir)
     loader = FileLoader(spark, scratch_folder(spark, "stream"), landing, settings)
     files_per_batch = min(len(file_sizes(spark, landing)) // 2 + 1, FILES_PER_BATCH)
-    staging = loader.catch_up(loader.watch(files_per_batch))
-    report_rejections(loader.rejected_files())
-    return staging
+    return loader.catch_up(loader.watch(files_per_batch))
 
 
 def stream_quality_monitor(

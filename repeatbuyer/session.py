@@ -1,45 +1,69 @@
 """Starting a session, and keeping intermediate results where a lost executor cannot take them."""
 
-import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
+# Shuffled rows take several times the bytes of the Parquet files they come from.
+INPUT_BYTES_PER_PARTITION = 64 * 1024**2
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+MAX_CONCURRENT_STEPS = 10
+
+_choosing_folder = Lock()
 
 
 def start_session(local_cores: int | None = None, local_memory: str = "4g") -> SparkSession:
     """Start a session on ``local_cores`` of this machine, or wherever spark-submit points."""
     builder = (
         SparkSession.builder.appName("repeatbuyer")
+        .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The jobs repeat the same steps; code that stays compiled also stays optimised by the JVM.
+        .config("spark.sql.codegen.cache.maxEntries", 2_000)
     )
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.driver.memory", local_memory)
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.ui.enabled", "false")
+            .config(SHUFFLE_SETTING, local_cores)
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions from the size of the input, unless it has been set.
+
+    Adaptive execution merges partitions that turn out too small, but never splits an aggregation.
+    """
+    if spark.conf.get(SHUFFLE_SETTING, None) is None:
+        by_size = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_SETTING, max(by_size, 2 * spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder inside the one that ``spark.checkpoint.dir`` names.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(CHECKPOINT_SETTING, None)
+            if not folder and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="repeatbuyer-")
-        context.setCheckpointDir(folder)
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="repeatbuyer-"))
     return context.getCheckpointDir()
 
 
@@ -52,3 +76,14 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that are read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps side by side, and return their results in order.
+
+    One step's tasks then fill the executors that another leaves idle at the end of a stage. If one
+    fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -27,8 +27,8 @@ class Settings:
             at 00:00 of that day.
         test_share: Share of each class that is held out when a model is trained.
         seed: Seed of the train/test split and of randomised models.
-        date_format: Spark datetime pattern of delivered invoice dates, where they are not written
-            like ``2011-03-07 09:05:00``.
+        date_formats: Spark datetime patterns that are tried in turn on a delivered invoice date
+            that is not written like ``2011-03-07 09:05:00``.
     """
 
     trading_start: date = date(2010, 12, 1)
@@ -38,7 +38,7 @@ class Settings:
     whole_end_days: bool = False
     test_share: float = 0.2
     seed: int = 42
-    date_format: str | None = None
+    date_formats: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.as_of < self.trading_start:

@@ -19,7 +19,7 @@ _FORMAT = {
 
 # Unless null goes by another name, the reader also takes a quoted empty field for it. This one is
 # made of noncharacters, which no text holds.
-_NULL_NAME = "￾￿"
+_NULL_NAME = chr(0xFFFE) + chr(0xFFFF)
 
 
 def write_extract(rows: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from repeatbuyer.functions.money import line_revenue
 from repeatbuyer.operators.joins import having_keys
 from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
-from repeatbuyer.sources.batch_tables import AppendTable, SnapshotTable
+from repeatbuyer.sources.batch_tables import Ledger, SnapshotTable
 from repeatbuyer.streaming.job import StreamJob
 
 _MEMBER = ["campaign_id", "customer_id"]
@@ -41,8 +41,11 @@ class CampaignTracker(StreamJob):
             "campaign_id bigint, arm string, sale_date date, "
             "buyers bigint, line_count bigint, revenue double",
         )
-        self.visits = self.last_table = AppendTable(
-            spark, f"{self.folder}/visits", "campaign_id bigint, customer_id string, sale_date date"
+        self.visits = self.last_table = Ledger(
+            spark,
+            f"{self.folder}/visits",
+            "campaign_id bigint, customer_id string, sale_date date",
+            keys=_VISIT,
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -52,8 +55,7 @@ class CampaignTracker(StreamJob):
             .groupBy(*_MEMBER, day_of("invoice_date").alias("sale_date"))
             .agg(F.count("*").alias("line_count"), F.sum(line_revenue()).alias("revenue"))
         )
-        days = [row.sale_date for row in arrived.select("sale_date").distinct().collect()]
-        known = having_keys(self.visits.read().where(F.col("sale_date").isin(days)), arrived, _VISIT)
+        known = self.visits.read(arrived)
         visits = pin(
             arrived.join(known.withColumn("buyers", F.lit(0)), _VISIT, "left")
             .join(arm_members(having_keys(self.assignments, arrived, _MEMBER)), _MEMBER, "left")
@@ -66,7 +68,7 @@ class CampaignTracker(StreamJob):
             .agg(*(F.sum(name).alias(name) for name in ("buyers", "line_count", "revenue")))
         )
         self.figures.commit(batch, figures)
-        self.visits.commit(batch, visits.where("buyers = 1").sortWithinPartitions("sale_date"))
+        self.visits.commit(batch, visits.where("buyers = 1"))
 
     def read(self) -> DataFrame:
         return self.figures.read()

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from repeatbuyer.analytics.staging import normalise
 from repeatbuyer.functions.dates import day_of
 from repeatbuyer.functions.lines import quality_status
+from repeatbuyer.operators.frames import local_frame
+from repeatbuyer.plans.load import report_rejections
 from repeatbuyer.settings import DEFAULTS, Settings
-from repeatbuyer.sources import invoice_csv
 from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable
 from repeatbuyer.sources.deliveries import file_sizes, landed_file_id
+from repeatbuyer.sources.invoice_files import FILE_REPORT_SCHEMA, read_invoice_files
 from repeatbuyer.sources.schemas import STAGING, STAGING_COLUMNS
 from repeatbuyer.streaming.job import StreamJob
 
@@ -20,14 +22,14 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 
 class FileLoader(StreamJob):
-    """Appends the records of each CSV file that lands in a folder to a staging table, once."""
+    """Appends the records of each invoice file that lands in a folder to a staging table, once."""
 
     def __init__(
         self, spark: SparkSession, folder: str, landing: str, settings: Settings = DEFAULTS
     ) -> None:
         super().__init__(spark, folder, settings)
         self.landing = landing.rstrip("/")
-        self.files = AppendTable(spark, f"{self.folder}/files", invoice_csv.FILE_REPORT_SCHEMA)
+        self.files = AppendTable(spark, f"{self.folder}/files", FILE_REPORT_SCHEMA)
         self.last_table = AppendTable(
             spark, f"{self.folder}/stg_transactions", f"file_id bigint, {STAGING}"
         )
@@ -36,20 +38,27 @@ class FileLoader(StreamJob):
         """The stream of the names and sizes of landed files, which is this job's input."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         arrivals = reader.option("maxFilesPerTrigger", files_per_batch).load(self.landing)
-        return arrivals.select(invoice_csv.file_name(), "length")
+        return arrivals.select(F.substring_index("path", "/", -1).alias("file_name"), "length")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         sizes = dict(rows.collect())
         if sizes:
-            files = invoice_csv.read_invoice_files(self.spark, self.landing, sizes)
+            files = read_invoice_files(self.spark, self.landing, sizes)
             self.files.commit(batch, files.report)
             typed = normalise(files.records, self.settings)
             self.last_table.commit(batch, typed.withColumn("file_id", landed_file_id()))
 
     def rejected_files(self) -> DataFrame:
         """The files that were not loaded, and why. Empty ones never reach a micro-batch."""
-        empty = invoice_csv.empty_file_report(self.spark, file_sizes(self.spark, self.landing))
-        return self.files.read().where("status != 'accepted'").unionByName(empty)
+        sizes = file_sizes(self.spark, self.landing)
+        empty = [(name, "empty", None) for name, size in sizes.items() if size == 0]
+        seen = self.files.read().where("status != 'accepted'")
+        return seen.unionByName(local_frame(self.spark, empty, FILE_REPORT_SCHEMA))
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        staging = super().catch_up(stream)
+        report_rejections(self.rejected_files())
+        return staging
 
 
 class QualityMonitor(StreamJob):
