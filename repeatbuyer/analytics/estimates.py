@@ -107,7 +107,7 @@ def approx_rolling_active_customers(
         span = 2 ** (max(limit, 1).bit_length() - 1)
         return F.struct(
             F.lit(limit).cast("bigint").alias("window_days"),
-            F.hll_sketch_estimate(two_spans(span, limit + 1)).alias("active_customers"),
+            _estimate(two_spans(span, limit + 1)).alias("active_customers"),
         )
 
     for span in (2**power for power in range(max(limits).bit_length() - 1)):
@@ -141,5 +141,5 @@ def _sketch(column: str) -> Column:
 
 
 def _estimate(sketch: Column) -> Column:
-    # A sketch that was never merged estimates from the order of its updates; a merged one cannot.
+    # Merged with itself, a sketch forgets the order of its updates, which would sway the estimate.
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from repeatbuyer.models.linear import MAX_ITERATIONS, LinearModel, Scaler
+from repeatbuyer.models.linear import MAX_ITERATIONS, LinearModel, Scaler, feature_sql
 
 # The summing code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +36,7 @@ class Trial(NamedTuple):
 
 
 def fit_trials(folded: DataFrame, trials: Sequence[Trial]) -> list[LinearModel]:
-    """The model that ``fit_logistic`` would give for each trial.
+    """For each trial, the model of ``fit_classifier`` with its penalty divided by ``c_value``.
 
     ``folded`` is a stored or pinned frame with ``fold``, ``label`` and the features. Every trial's
     training rows must show both labels.
@@ -82,7 +82,7 @@ def _loss_sums(folded: DataFrame, searches: Sequence[_Search]) -> np.ndarray:
     for search in searches:
         features, centers, spreads = zip(*search.trial.scaler.scales)
         models.append((search.trial.fold, centers, spreads, search.weights))
-    values = (f"coalesce(double({name}), 0) AS {name}" for name in ("fold", "label", *features))
+    values = (f"{feature_sql(name)} AS {name}" for name in ("fold", "label", *features))
     totals = (
         folded.selectExpr(*values)
         .mapInArrow(partial(_partition_sums, models), "position bigint, value double")

@@ -7,10 +7,8 @@ expression, so scoring needs no vectors and fuses with the scan.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -26,9 +24,6 @@ STABLE_DECIMALS = 8
 
 _TOLERANCE = 1e-8
 
-# Along an axis with less variance than this, standardised features differ only by rounding.
-_NO_VARIANCE = 1e-13
-
 
 class OneClassError(ValueError):
     """A classifier cannot be trained because its rows do not show both outcomes."""
@@ -57,7 +52,7 @@ class LinearModel:
     def value(self) -> Column:
         """The weighted sum; for a logistic model, the log-odds."""
         parts = [
-            f"{coefficient!r}D * ({_value_sql(feature)} - {center!r}D) / {spread or 1.0!r}D"
+            f"{coefficient!r}D * ({feature_sql(feature)} - {center!r}D) / {spread or 1.0!r}D"
             for feature, center, spread, coefficient in sorted(self.terms)
         ]
         return F.expr(" + ".join([f"{self.intercept!r}D", *parts]))
@@ -68,116 +63,72 @@ class LinearModel:
         return F.when(probability < SMALLEST_PROBABILITY, 0.0).otherwise(probability)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Scaler:
-    """The mean and population standard deviation (1 if zero) of features. Null counts as 0.
-
-    Attributes:
-        rows: The number of rows that were measured.
-        covariances: The covariance matrix of the standardised features.
-    """
+    """The mean and population standard deviation (1 if zero) of features. Null counts as 0."""
 
     scales: tuple[Scale, ...]
     rows: int
-    covariances: np.ndarray
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
-        """Measure the features in one pass."""
-        values = [_value_sql(feature) for feature in features]
-        singles = (f"array(avg({v}), stddev_pop({v}), min({v}), max({v}))" for v in values)
-        pairs = (f"sum({first} * {second})" for first, second in combinations(values, 2))
-        count, moments, products = rows.selectExpr(
-            "count(*)", f"array({', '.join(singles)}) AS moments", f"array({', '.join(pairs)}) sums"
-        ).first()
-
-        scales = [_scale(feature, *measured) for feature, measured in zip(features, moments)]
-        covariances = np.diag([float(least != greatest) for *_, least, greatest in moments])
-        for (i, j), product in zip(combinations(range(len(features)), 2), products):
-            if covariances[i, i] and covariances[j, j]:
-                means, deviations, *_ = np.multiply(moments[i], moments[j])
-                covariances[i, j] = covariances[j, i] = (product / count - means) / deviations
-        return cls(tuple(scales), count, covariances)
+        """Measure the features, and count the rows, in one pass."""
+        values = map(feature_sql, features)
+        statistics = (f"array(avg({v}), stddev_pop({v}), min({v}), max({v}))" for v in values)
+        count, *measured = rows.selectExpr("count(*)", *statistics).first()
+        return cls(tuple(_scale(name, *own) for name, own in zip(features, measured)), count)
 
     def standardised(self) -> dict[str, Column]:
         """Each feature in standard deviations from its mean."""
         return {
-            feature: F.expr(f"({_value_sql(feature)} - {center!r}D) / {spread!r}D")
+            feature: F.expr(f"({feature_sql(feature)} - {center!r}D) / {spread!r}D")
             for feature, center, spread in self.scales
         }
 
-    def model(self, intercept: float, coefficients: np.ndarray) -> LinearModel:
+    def vector(self) -> Column:
+        """The standardised features as the ``features`` column that MLlib expects."""
+        return array_to_vector(F.array(*self.standardised().values())).alias("features")
+
+    def model(self, intercept: float, coefficients: Sequence[float]) -> LinearModel:
         """The linear model with these weights on the standardised features."""
-        intercept, *weights = np.round([intercept, *coefficients], STABLE_DECIMALS).tolist()
+        weights = (round(float(weight), STABLE_DECIMALS) for weight in coefficients)
         terms = tuple(Term(*scale, weight) for scale, weight in zip(self.scales, weights))
-        return LinearModel(intercept, terms)
-
+        return LinearModel(round(float(intercept), STABLE_DECIMALS), terms)
 
-class _PrincipalAxes:
-    """The standardised features, rotated until they are uncorrelated.
 
-    One huge customer makes orders, spend and variety almost collinear, which costs an optimiser
-    several times as many passes over the data. A rotation changes neither predictions nor the sum of
-    squared coefficients, so fitting along these axes and rotating back gives the same model sooner.
-    """
-
-    def __init__(self, scaler: Scaler) -> None:
-        self.scaler = scaler
-        variances, axes = np.linalg.eigh(scaler.covariances)
-        self.axes = axes * (variances > _NO_VARIANCE)
-
-    def examples(self, rows: DataFrame, **others: Column) -> DataFrame:
-        """The ``features`` vector that MLlib expects, beside the named ``others``."""
-        standardised = self.scaler.standardised()
-        along = (
-            " + ".join(f"{share!r}D * {feature}" for share, feature in zip(axis, standardised))
-            for axis in self.axes.T.tolist()
-        )
-        vector = array_to_vector(F.expr(f"array({', '.join(along)})")).alias("features")
-        return rows.withColumns(standardised | others).select(vector, *others)
-
-    def model(self, intercept: float, weights: np.ndarray) -> LinearModel:
-        """The model over the original features that has these weights along the axes."""
-        return self.scaler.model(intercept, self.axes @ weights)
-
-
-def fit_logistic(
-    rows: DataFrame, scaler: Scaler, c_value: float = 1.0, weight: str | None = None
+def fit_classifier(
+    rows: DataFrame, features: Sequence[str], weight: str | None = None
 ) -> LinearModel:
-    """The logistic regression of the boolean ``label`` on the rows that ``scaler`` was fitted on.
+    """Standardise the features, and fit a logistic regression of the boolean ``label`` on them.
 
-    It minimises the summed log loss plus ``1 / (2 * c_value)`` times the squared coefficients; the
-    intercept is free.
+    It minimises the summed log loss plus half the squared coefficients; the intercept is free.
 
     Raises:
         OneClassError: If the rows lack one of the two labels.
     """
+    scaler = Scaler.fit(rows, features)
     if not scaler.rows:
         raise OneClassError("Training needs both classes, but there are no training rows")
-    axes = _PrincipalAxes(scaler)
-    label, weights = F.col("label").cast("double"), F.col(weight) if weight else F.lit(1.0)
+    examples = rows.select(
+        scaler.vector(),
+        F.col("label").cast("double"),
+        (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
+    )
     fitted = LogisticRegression(
         family="binomial",
         # MLlib averages the loss, so the penalty has to shrink with the number of rows.
-        regParam=1 / (c_value * scaler.rows),
+        regParam=1 / scaler.rows,
         standardization=False,
         weightCol="weight",
         maxIter=MAX_ITERATIONS,
         tol=_TOLERANCE,
-    ).fit(axes.examples(rows, label=label, weight=weights))
+    ).fit(examples)
     if math.isinf(fitted.intercept):
         raise OneClassError(
             f"Training needs both classes, but all {scaler.rows} training rows "
             f"have the label {fitted.intercept > 0}"
         )
-    return axes.model(fitted.intercept, fitted.coefficients.toArray())
-
-
-def fit_classifier(
-    rows: DataFrame, features: Sequence[str], weight: str | None = None
-) -> LinearModel:
-    """Fit scaler and logistic regression."""
-    return fit_logistic(rows, Scaler.fit(rows, features), weight=weight)
+    return scaler.model(fitted.intercept, fitted.coefficients)
 
 
 def chance_of_label(rows: DataFrame, features: Sequence[str], weight: str | None = None) -> Column:
@@ -193,10 +144,14 @@ def fit_ridge(rows: DataFrame, features: Sequence[str], target: Column) -> Linea
     scaler = Scaler.fit(rows, features)
     if not scaler.rows:
         return LinearModel(0.0)
-    axes = _PrincipalAxes(scaler)
-    ridge = LinearRegression(regParam=1 / scaler.rows, standardization=False, solver="normal")
-    fitted = ridge.fit(axes.examples(rows, label=target))
-    return axes.model(fitted.intercept, fitted.coefficients.toArray())
+    examples = rows.select(scaler.vector(), target.alias("label"))
+    fitted = LinearRegression(regParam=1 / scaler.rows, solver="normal").fit(examples)
+    return scaler.model(fitted.intercept, fitted.coefficients)
+
+
+def feature_sql(feature: str) -> str:
+    """A feature as every model sees it: a double, with 0 for null."""
+    return f"coalesce(double({feature}), 0)"
 
 
 def _scale(feature: str, mean: float, deviation: float, least: float, greatest: float) -> Scale:
@@ -204,7 +159,3 @@ def _scale(feature: str, mean: float, deviation: float, least: float, greatest:
         return Scale(feature, least or 0.0, 1.0)
     decimals = STABLE_DECIMALS + 2 - math.floor(math.log10(deviation))
     return Scale(feature, round(mean, decimals), round(deviation, decimals))
-
-
-def _value_sql(feature: str) -> str:
-    return f"coalesce(double({feature}), 0)"

@@ -6,7 +6,7 @@ Null is an empty field and empty text a quoted one, so an extract reads back as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from repeatbuyer.sources.folders import Folder
+from repeatbuyer.sources.folders import Folder, escape_glob
 
 _FORMAT = {
     "header": True,
@@ -30,4 +30,4 @@ def write_extract(rows: DataFrame, path: str) -> None:
 def read_extract(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read an extract with its table's schema, or else as text under the names in its header."""
     reader = spark.read.options(**_FORMAT, multiLine=True, nullValue=_NULL_NAME, mode="FAILFAST")
-    return reader.csv(path, schema)
+    return reader.csv(escape_glob(path), schema)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from repeatbuyer.sources.folders import Folder
+from repeatbuyer.sources.folders import Folder, escape_glob
 from repeatbuyer.sources.schemas import INPUT_TABLES
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,8 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     folder = Folder(spark, path).published()
     if folder is None:
         raise FileNotFoundError(f"There is no table at {path}")
-    stored = spark.read.parquet(folder.path)
+    files = escape_glob(folder.path)
+    stored = spark.read.parquet(files)
     if schema is None:
         return stored
     declared = StructType.fromDDL(schema)
@@ -36,7 +37,7 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     missing = [name for name in declared.names if name not in present]
     if missing:
         raise MissingColumnsError(f"The table at {path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(declared).parquet(folder.path).select(*declared.names)
+    return spark.read.schema(declared).parquet(files).select(*declared.names)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -46,7 +47,7 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     Folder(spark, path).publish(rows.write.parquet)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def input_path(data_dir: str, name: str) -> str:

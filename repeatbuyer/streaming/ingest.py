@@ -11,6 +11,7 @@ from repeatbuyer.plans.load import report_rejections
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable
 from repeatbuyer.sources.deliveries import file_sizes, landed_file_id
+from repeatbuyer.sources.folders import escape_glob
 from repeatbuyer.sources.invoice_files import FILE_REPORT_SCHEMA, read_invoice_files
 from repeatbuyer.sources.schemas import STAGING, STAGING_COLUMNS
 from repeatbuyer.streaming.job import StreamJob
@@ -37,7 +38,7 @@ class FileLoader(StreamJob):
     def watch(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The stream of the names and sizes of landed files, which is this job's input."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        arrivals = reader.option("maxFilesPerTrigger", files_per_batch).load(self.landing)
+        arrivals = reader.load(escape_glob(self.landing), maxFilesPerTrigger=files_per_batch)
         return arrivals.select(F.substring_index("path", "/", -1).alias("file_name"), "length")
 
     def apply(self, rows: DataFrame, batch: int) -> None:

@@ -1,6 +1,5 @@
 """What all streaming jobs share: how they read, start, and survive a restart."""
 
-import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from repeatbuyer.functions.dates import utc_time
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import AppendTable
+from repeatbuyer.sources.folders import escape_glob
 from repeatbuyer.sources.tables import read_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -34,9 +34,8 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path has to be a folder; written as a pattern it may be a single file too.
-    parent, name = posixpath.split(path.rstrip("/"))
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    # A plain path has to be a folder. Empty braces make it a pattern, which may be a single file.
+    return reader.parquet(escape_glob(path.rstrip("/")) + "{}")
 
 
 def batch_stamp() -> Column:

@@ -1,8 +1,13 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from repeatbuyer.session import start_session
+from repeatbuyer.sources.folders import Folder
+from repeatbuyer.sources.schemas import INPUT_TABLES
+from repeatbuyer.sources.tables import Warehouse
+from tests.builders import add_file, dirty_shop
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +29,58 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def shop():
+    return dirty_shop()
+
+
+@pytest.fixture(scope="session")
+def dirty_data(spark, shop, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("dirty")
+    for table, rows in shop.items():
+        add_file(folder, table, rows[::2])
+        add_file(folder, table, rows[1::2])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def idle_data(spark, shop, tmp_path_factory):
+    """A shop that has plans and models, but has not sold anything yet."""
+    folder = tmp_path_factory.mktemp("idle")
+    for table in INPUT_TABLES:
+        is_filled = table in ("campaigns", "campaign_assignments", "saved_models")
+        add_file(folder, table, shop[table] if is_filled else [])
+    return str(folder)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stopping_at():
+    """A context in which the job dies after writing, but before publishing, a matching folder."""
+
+    @contextmanager
+    def stop(path_part):
+        publish = Folder.publish
+
+        def interrupted(folder, write):
+            def write_and_die(draft):
+                write(draft)
+                raise OSError("stopped by the test")
+
+            publish(folder, write_and_die if path_part in folder.path else write)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Folder, "publish", interrupted)
+            with pytest.raises(Exception, match="stopped by the test"):
+                yield
+
+    return stop
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
