@@ -155,14 +155,21 @@ def _fixed_windows(settings: Settings) -> dict[str, Column]:
 
 
 def _compare_windows(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Both windows side by side, by conditional aggregates; no join is needed."""
-    totals, figures = [], []
+    """Both windows side by side, by conditional aggregates; no join is needed.
+
+    Lines are summed per invoice first. Two distinct counts would instead triple every line.
+    """
+    per_invoice, totals, figures = [], [], []
     for window in WINDOWS:
-        totals += [
-            F.expr(f"count(DISTINCT if(in_{window}, invoice_no, NULL)) AS {window}_orders"),
+        per_invoice += [
             F.expr(f"count_if(in_{window}) AS {window}_lines"),
             revenue_ticks(f"in_{window}").alias(f"{window}_ticks"),
         ]
+        totals += [
+            F.expr(f"count_if({window}_lines > 0) AS {window}_orders"),
+            F.expr(f"sum({window}_lines) AS {window}_lines"),
+            F.expr(f"sum({window}_ticks) AS {window}_ticks"),
+        ]
         revenue = from_ticks(F.col(f"{window}_ticks"))
         figures += [
             f"{window}_orders",
@@ -174,7 +181,8 @@ def _compare_windows(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
         "revenue_uplift": F.expr("post_revenue - pre_revenue"),
         "campaign_response": _response(F.expr("pre_orders > 0"), F.expr("post_orders > 0")),
     }
-    return purchases.groupBy(*keys).agg(*totals).select(*keys, *figures).withColumns(differences)
+    invoices = purchases.groupBy(*keys, "invoice_no").agg(*per_invoice)
+    return invoices.groupBy(*keys).agg(*totals).select(*keys, *figures).withColumns(differences)
 
 
 def _response(bought_before: Column, bought_after: Column) -> Column:

@@ -9,8 +9,9 @@ from repeatbuyer.functions.money import ratio_or_zero
 from repeatbuyer.models.churn import FEATURES, fit_churn_model, held_out_rows, training_rows
 from repeatbuyer.models.evaluation import roc_auc
 from repeatbuyer.models.layout import repeatable_layout
+from repeatbuyer.models.linear import LinearModel
 from repeatbuyer.operators.frames import local_frame, whole_report
-from repeatbuyer.session import pin
+from repeatbuyer.session import concurrently, pin
 from repeatbuyer.settings import DEFAULTS, Settings
 
 TREES = 40
@@ -33,8 +34,7 @@ def fit_forest(
 
 def forest_comparison(split_features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Both models' probabilities for every held-out customer, and their ROC-AUC over all of them."""
-    logistic = fit_churn_model(split_features)
-    forest = fit_forest(split_features, settings)
+    logistic, forest = _fit_both(split_features, settings)
     scored = pin(
         forest.transform(_with_vector(held_out_rows(split_features))).select(
             "customer_id",
@@ -60,8 +60,8 @@ def importance_agreement(split_features: DataFrame, settings: Settings = DEFAULT
     forest's is its share of the impurity reduction. ``rank_correlation``, equal in all rows, is
     Spearman's correlation of the two rankings.
     """
-    terms = fit_churn_model(split_features).terms
-    importances = fit_forest(split_features, settings).featureImportances.toArray()
+    logistic, forest = _fit_both(split_features, settings)
+    terms, importances = logistic.terms, forest.featureImportances.toArray()
     features = local_frame(
         split_features.sparkSession,
         [(term.feature, term.coefficient, share) for term, share in zip(terms, importances)],
@@ -84,6 +84,16 @@ def importance_agreement(split_features: DataFrame, settings: Settings = DEFAULT
     )
 
 
+def _fit_both(
+    split_features: DataFrame, settings: Settings
+) -> list[LinearModel | RandomForestClassificationModel]:
+    return concurrently(
+        split_features.sparkSession,
+        lambda: fit_churn_model(split_features),
+        lambda: fit_forest(split_features, settings),
+    )
+
+
 def _with_vector(customers: DataFrame) -> DataFrame:
     values = (F.zeroifnull(F.col(feature).cast("double")) for feature in FEATURES)
     return customers.withColumn("features", array_to_vector(F.array(*values)))

@@ -13,6 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs repeat the same steps; code that stays compiled also stays optimised by the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Invoice lines compress so well that one megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Lets a task keep one sketch for each day of a few years, instead of sorting its lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+}
+
 # Shuffled rows take several times the bytes of the Parquet files they come from.
 INPUT_BYTES_PER_PARTITION = 64 * 1024**2
 MAX_SHUFFLE_PARTITIONS = 50_000
@@ -24,14 +36,7 @@ _choosing_folder = Lock()
 
 def start_session(local_cores: int | None = None, local_memory: str = "4g") -> SparkSession:
     """Start a session on ``local_cores`` of this machine, or wherever spark-submit points."""
-    builder = (
-        SparkSession.builder.appName("repeatbuyer")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # The jobs repeat the same steps; code that stays compiled also stays optimised by the JVM.
-        .config("spark.sql.codegen.cache.maxEntries", 2_000)
-    )
+    builder = SparkSession.builder.appName("repeatbuyer").config(map=SESSION_SETTINGS)
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")

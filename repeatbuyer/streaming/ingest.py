@@ -44,7 +44,7 @@ class FileLoader(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         sizes = dict(rows.collect())
         if sizes:
-            files = read_invoice_files(self.spark, self.landing, sizes)
+            files = read_invoice_files(rows.sparkSession, self.landing, sizes)
             self.files.commit(batch, files.report)
             typed = normalise(files.records, self.settings)
             self.last_table.commit(batch, typed.withColumn("file_id", landed_file_id()))

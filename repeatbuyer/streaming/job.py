@@ -15,7 +15,6 @@ from repeatbuyer.sources.batch_tables import AppendTable
 from repeatbuyer.sources.folders import escape_glob
 from repeatbuyer.sources.tables import read_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -88,7 +87,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
-        with _state_on_disk(stream.sparkSession):
+        with _stream_defaults(stream.sparkSession):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -105,12 +104,20 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream to copy as it starts, where the session does not have its own."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        # Spark would otherwise start one task for each file of a batch, just to look it up.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in missing:
+            spark.conf.unset(key)

@@ -39,11 +39,13 @@ class LatestRevisions(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = pin(rows)
-        winners = (
-            self.invoices.read(arrived)
-            .unionByName(arrived)
-            .groupBy("invoice_no")
-            .agg(winning(*_STATE).alias("winner"), F.sum("revisions").alias("revisions"))
-        )
-        self.invoices.commit(batch, winners.select("invoice_no", "winner.*", "revisions"))
+        arrived = pin(_per_invoice(rows))
+        self.invoices.commit(batch, _per_invoice(self.invoices.read(arrived).unionByName(arrived)))
+
+
+def _per_invoice(states: DataFrame) -> DataFrame:
+    return (
+        states.groupBy("invoice_no")
+        .agg(winning(*_STATE).alias("winner"), F.sum("revisions").alias("revisions"))
+        .select("invoice_no", "winner.*", "revisions")
+    )

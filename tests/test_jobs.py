@@ -51,53 +51,56 @@ def test_a_build_stops_before_writing_if_a_column_is_missing(lines, warehouse):
     assert not any(map(warehouse.has, marts.MARTS))
 
 
-class TestFullRefresh:
-    @pytest.fixture(scope="class")
-    def source(self, spark, tiny_data):
-        return landed_files(spark, tiny_data)
-
-    @pytest.fixture(scope="class")
-    def undisturbed(self, spark, source, tmp_path_factory):
-        warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("refresh")))
-        return warehouse, full_refresh(source, warehouse, warehouse.path("exports"))
-
-    def test_the_tables_follow_from_the_delivered_files(self, undisturbed, tiny_data, tmp_path):
-        warehouse, overview = undisturbed
-        for (content,) in run_sql(tiny_data, "SELECT file_bytes FROM source_files").fetchall():
-            add_file(tmp_path, "invoice_lines", brute_force.read_file(content)[1])
-        for table in marts.MARTS:
-            assert_matches_definition(warehouse.read(table), tmp_path, table)
-
-        scored = overview.select("customer_id", "split", "churn_probability").dropna().toPandas()
-        features = defined_frame(tmp_path, "churn_features").merge(scored, how="outer")
-        exact = brute_force.logistic_probabilities(features.query("split == 'train'"), features)
-        assert features["churn_probability"].tolist() == pytest.approx(exact, abs=1e-4)
-        assert overview.count() == warehouse.row_counts[marts.CUSTOMERS_TABLE]
-
-    def test_the_saved_model_gives_the_stored_predictions(self, undisturbed, warehouse):
-        trained, _ = undisturbed
-        segments, models = trained.read(marts.SEGMENTS_TABLE), trained.path(training.MODELS_TABLE)
-        rescored = training.score_customers(segments, models, warehouse)
-        assert_same_rows(rescored, trained.read(training.PREDICTIONS_TABLE))
-
-    def test_stops_in_every_stage_change_nothing(
-        self, spark, source, undisturbed, warehouse, stopping_at
-    ):
-        expected, overview = undisturbed
-        exports = warehouse.path("exports")
-        for stage, next_stop in [
-            ("load", STAGING_TABLE),
-            ("load", marts.RETENTION_TABLE),
-            ("build", training.PREDICTIONS_TABLE),
-            ("train", f"exports/{marts.UPLIFT_TABLE}"),
-        ]:
-            with stopping_at(next_stop):
-                full_refresh(source, warehouse, exports, start_at=stage)
-        assert_same_rows(full_refresh(source, warehouse, exports, start_at="export"), overview)
-        assert warehouse.read(training.MODELS_TABLE).count() == 1
-        for name in export.CHECK_COLUMNS:
-            table = expected.read(name)
-            assert_same_rows(read_extract(spark, f"{exports}/{name}", table.schema), table)
+@pytest.fixture(scope="module")
+def source(spark, tiny_data):
+    return landed_files(spark, tiny_data)
+
+
+@pytest.fixture(scope="module")
+def undisturbed(spark, source, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("refresh")))
+    return warehouse, full_refresh(source, warehouse, warehouse.path("exports"))
+
+
+def test_a_refresh_follows_from_the_delivered_files(undisturbed, tiny_data, tmp_path):
+    warehouse, overview = undisturbed
+    for (content,) in run_sql(tiny_data, "SELECT file_bytes FROM source_files").fetchall():
+        add_file(tmp_path, "invoice_lines", brute_force.read_file(content)[1])
+    for table in marts.MARTS:
+        assert_matches_definition(warehouse.read(table), tmp_path, table)
+
+    scored = overview.select("customer_id", "split", "churn_probability").dropna().toPandas()
+    features = defined_frame(tmp_path, "churn_features").merge(scored, how="outer")
+    exact = brute_force.logistic_probabilities(features.query("split == 'train'"), features)
+    assert features["churn_probability"].tolist() == pytest.approx(exact, abs=1e-4)
+    assert overview.count() == warehouse.row_counts[marts.CUSTOMERS_TABLE]
+
+
+def test_the_saved_model_gives_the_stored_predictions(undisturbed, warehouse):
+    trained, _ = undisturbed
+    segments, models = trained.read(marts.SEGMENTS_TABLE), trained.path(training.MODELS_TABLE)
+    rescored = training.score_customers(segments, models, warehouse)
+    assert_same_rows(rescored, trained.read(training.PREDICTIONS_TABLE))
+
+
+def test_stops_in_every_stage_of_a_refresh_change_nothing(
+    spark, source, undisturbed, warehouse, stopping_at
+):
+    expected, overview = undisturbed
+    exports = warehouse.path("exports")
+    for stage, next_stop in [
+        ("load", STAGING_TABLE),
+        ("load", marts.RETENTION_TABLE),
+        ("build", training.PREDICTIONS_TABLE),
+        ("train", f"exports/{marts.UPLIFT_TABLE}"),
+    ]:
+        with stopping_at(next_stop):
+            full_refresh(source, warehouse, exports, start_at=stage)
+    assert_same_rows(full_refresh(source, warehouse, exports, start_at="export"), overview)
+    assert warehouse.read(training.MODELS_TABLE).count() == 1
+    for name in export.CHECK_COLUMNS:
+        table = expected.read(name)
+        assert_same_rows(read_extract(spark, f"{exports}/{name}", table.schema), table)
 
 
 def test_revisions_merge_whole_or_not_at_all_and_only_once(
