@@ -30,8 +30,8 @@ def trading_calendar(spark: SparkSession, settings: Settings = DEFAULTS) -> Data
 def purchase_days(lines: DataFrame) -> DataFrame:
     """One row per customer and ``day`` with a purchase.
 
-    ``is_first`` marks the customer's first such day, and ``gap`` counts the days to their next, null
-    after the last.
+    ``is_first`` marks the customer's first such day, and ``gap`` counts the days to their next,
+    null after the last.
     """
     timeline = Window.partitionBy("customer_id").orderBy("day")
     return (

@@ -27,8 +27,8 @@ def campaign_uplift(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """Each customer's orders and revenue in the two windows of ``settings.campaign``.
 
     One row per customer who bought in either. A window without purchases gives zeros, and
-    ``avg_order`` is the mean revenue of a line. ``new_post`` means only that the customer did not buy
-    in the pre window, not that they never bought before.
+    ``avg_order`` is the mean revenue of a line. ``new_post`` means only that the customer did not
+    buy in the pre window, not that they never bought before.
     """
     purchases = lines.where(is_clean()).withColumns(_fixed_windows(settings))
     return _compare_windows(purchases.where("in_pre OR in_post"), ["customer_id"])
@@ -102,7 +102,7 @@ def uplift_by_segment(
 
 
 def pull_forward(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Weekly spend of each response group over the whole history, with week 0 starting at the launch.
+    """Weekly spend of each response group over the whole history; week 0 starts at the launch.
 
     A peak after the launch that is followed by a dip means that spend moved rather than grew.
     """

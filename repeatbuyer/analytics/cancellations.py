@@ -16,10 +16,10 @@ _ACCOUNT = ["customer_id", "stock_code"]
 
 
 def net_purchases(lines: DataFrame) -> DataFrame:
-    """One row per customer, invoice and product, with the units and revenue left after cancellations.
+    """One row per customer, invoice and product, with what is left of it after cancellations.
 
-    Cancellations do not name their original. Each takes its units from what remains of the customer's
-    earlier purchases of the product, newest first; units it cannot find are discarded.
+    Cancellations do not name their original. Each takes its units from what remains of the
+    customer's earlier purchases of the product, newest first; units it cannot find are discarded.
 
     Read backwards in time, this is an account per customer and product: cancellations raise a claim
     and purchases pay it off as far as they can. That is a running balance, so no purchase is ever

@@ -1,7 +1,7 @@
 """Monthly acquisition cohorts: who comes back, when, and what they spend.
 
-Lines are always reduced to one row per customer and month before a window looks for the first month,
-so no window holds more rows than the calendar has months.
+Lines are always reduced to one row per customer and month before a window looks for the first
+month, so no window holds more rows than the calendar has months.
 """
 
 from collections.abc import Sequence
@@ -35,13 +35,13 @@ def cohort_orders(lines: DataFrame) -> DataFrame:
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
-    """The share of each cohort that buys in each month since acquisition. Idle months have no row."""
+    """The share of each cohort that buys in each later month. Idle months have no row."""
     months = with_cohort(active_months(lines))
     return retention_table(months.groupBy(*CELL_KEYS).agg(F.count("*").alias("active_customers")))
 
 
 def retention_from_orders(orders: DataFrame) -> DataFrame:
-    """``cohort_retention`` from a stored ``cohort_orders`` table, which is smaller than the lines."""
+    """``cohort_retention`` from a stored ``cohort_orders`` table, instead of from all lines."""
     active = F.count_distinct("customer_id").alias("active_customers")
     return retention_table(orders.where("order_month IS NOT NULL").groupBy(*CELL_KEYS).agg(active))
 
@@ -114,7 +114,7 @@ def retention_curve(retention: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def cohort_revenue(lines: DataFrame) -> DataFrame:
-    """Orders and revenue per cohort and period, against the first month and per acquired customer."""
+    """Orders and revenue per cohort and period, against the first month and per customer."""
     cells = (
         _monthly_orders(lines.where(is_clean_and_dated()))
         .groupBy(*CELL_KEYS)
@@ -138,7 +138,8 @@ def cohort_revenue(lines: DataFrame) -> DataFrame:
 def retention_by_country(lines: DataFrame) -> DataFrame:
     """Cohort retention per country of acquisition, wherever the customer bought later.
 
-    That is the country of the customer's earliest lines: the least if they differ, null if none has one.
+    That is the country of the customer's earliest lines: the least if they differ, null if none has
+    one.
     """
     earliest = F.min(F.struct("first_seen", F.col("country").isNull(), "country"))
     customers = (
@@ -185,9 +186,10 @@ def monthly_customer_flows(lines: DataFrame) -> DataFrame:
         )
     )
     active_before = F.lag("active_customers", default=0).over(calendar)
+    returning = F.col("active_customers") - F.col("new_customers")
     return every_month.withColumns(
         {
-            "reactivated_customers": F.expr("active_customers - new_customers - retained_customers"),
+            "reactivated_customers": returning - F.col("retained_customers"),
             "lost_customers": active_before - F.col("retained_customers"),
         }
     )

@@ -1,7 +1,7 @@
 """Dashboard views that put churn predictions beside segments and campaign responses.
 
-``scored`` is the segment table with the columns that ``models.churn.with_predictions`` adds, which are
-null for customers without history.
+``scored`` is the segment table with the columns that ``models.churn.with_predictions`` adds, which
+are null for customers without history.
 """
 
 from pyspark.sql import DataFrame

@@ -87,8 +87,8 @@ def approx_rolling_active_customers(
     """For every trading day and limit, how many customers bought at most that many days before.
 
     The lines are reduced to one sketch per day, and only those are shuffled. Days are merged into
-    spans of 2, 4, 8... days, and two such spans cover any window. They may overlap, since a customer
-    who is merged in twice still counts once.
+    spans of 2, 4, 8... days, and two such spans cover any window. They may overlap, since a
+    customer who is merged in twice still counts once.
     """
     period = replace(settings, trading_start=settings.trading_start - timedelta(days=max(limits)))
     daily = (

@@ -71,8 +71,8 @@ def segment() -> Column:
 def with_segments(customers: DataFrame, group: str | None = None) -> DataFrame:
     """Add scores and segment to a stored or pinned customer table, within each ``group`` if given.
 
-    Scores are exact quartiles. Ties go by customer id, so equal values can get different scores, and
-    customers without a dated purchase come last, which gives them the highest recency score.
+    Scores are exact quartiles. Ties go by customer id, so equal values can get different scores,
+    and customers without a dated purchase come last, which gives them the highest recency score.
     """
     scored = with_tiles(customers, SCORE_ORDERS, equal_tiles(SCORE_LEVELS), "customer_id", group)
     return scored.withColumns(

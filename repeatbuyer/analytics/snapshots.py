@@ -27,9 +27,9 @@ def customer_snapshots(
 ) -> DataFrame:
     """Customer metrics at the end of each of ``days``, from the lines dated by then.
 
-    One row per ``as_of_date`` and customer known on it. The lines are read and shuffled once, however
-    many days there are: each falls into the period that ends with the next snapshot, and a window
-    over a customer's periods (at most one row per day) adds them up.
+    One row per ``as_of_date`` and customer known on it. The lines are read and shuffled once,
+    however many days there are: each falls into the period that ends with the next snapshot, and a
+    window over a customer's periods (at most one row per day) adds them up.
     """
     if not days:
         raise ValueError("There is no day to take a snapshot on")
@@ -89,11 +89,12 @@ def segment_forecast(snapshots: DataFrame, last_day: date, months: int = 12) ->
     A segment that nobody was ever seen to start a month in keeps its customers.
     """
     on_last_day = F.when(F.col("as_of_date") == last_day, F.col("customers")).otherwise(0)
-    pooled = _moves(snapshots).groupBy("from_segment", "to_segment")
+    routes = _moves(snapshots).groupBy("from_segment", "to_segment")
+    pooled = routes.agg(F.sum("customers"), F.sum(on_last_day))
 
     moved = np.zeros((len(SEGMENTS), len(SEGMENTS)))
     mix = np.zeros(len(SEGMENTS))
-    for origin, target, total, latest in pooled.agg(F.sum("customers"), F.sum(on_last_day)).collect():
+    for origin, target, total, latest in pooled.collect():
         mix[SEGMENTS.index(target)] += latest
         if origin != NOT_YET_ACQUIRED:
             moved[SEGMENTS.index(origin), SEGMENTS.index(target)] = total

@@ -21,7 +21,8 @@ def normalise(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def coercion_audit(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Count for each column how many values ``normalise`` finds missing, loses or alters.
 
-    A value is altered if it is a quantity whose fraction is cut off or a customer id that is trimmed.
+    A value is altered if it is a quantity whose fraction is cut off or a customer id that is
+    trimmed.
     """
     typed = _typed_values(settings)
     altered = {

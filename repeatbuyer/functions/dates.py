@@ -25,7 +25,8 @@ def midnight(moment: Moment) -> Column:
 def on_days(moment: str, first: Moment, last: Moment) -> Column:
     """Whether a timestamp column lies on one of the days from ``first`` to ``last``.
 
-    The column is compared as it is, so that a scan can skip files by their least and greatest value.
+    The column is compared as it is, so that a scan can skip files by their least and greatest
+    value.
     """
     return (F.col(moment) >= midnight(first)) & (F.col(moment) < midnight(day_of(last) + 1))
 

@@ -70,7 +70,7 @@ def has_fraction(text: Column) -> Column:
 
 
 def parse_moment(text: Column, patterns: Sequence[str] = ()) -> Column:
-    """A timestamp without time zone, written like ``2011-03-07 09:05:00`` or one of ``patterns``."""
+    """A timestamp without time zone, written like ``2011-03-07 09:05:00`` or by ``patterns``."""
     standard = F.when(text.rlike(_MOMENT), text.try_cast("timestamp_ntz"))
     # Read as UTC, so that an hour which the session's time zone skips still exists.
     in_utc = (F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{p} X")) for p in patterns)

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatbuyer.models.linear import LinearModel, Scaler, Term, fit_classifier
+from repeatbuyer.models.linear import LinearModel, Scaler, Term
+from repeatbuyer.models.logistic import fit_classifier
 from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.operators.tiles import with_tiles
 from repeatbuyer.settings import DEFAULTS, Settings
 
-# The model's inputs. The label is a threshold on recency, so neither recency nor a score made from it
+# The model's inputs. The label is a threshold on recency, so neither recency nor its scores
 # may be among them.
 FEATURES = (
     "frequency",
@@ -47,8 +48,8 @@ def churn_rate(customers: DataFrame) -> DataFrame:
 
 
 def with_split(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``split``: ``test`` for exactly ``test_share`` of each label, to the nearest customer, and
-    ``train`` for the rest.
+    """Add ``split``: ``test`` for exactly ``test_share`` of each label, to the nearest customer,
+    and ``train`` for the rest.
 
     The test customers are those with the lowest seeded hash of their id, so neither row order nor
     partitioning matters, and few customers change sides when the base grows.
@@ -102,7 +103,7 @@ def predictions(features: DataFrame, model: LinearModel, *keep: str) -> DataFram
 
 
 def ranked_terms(model: LinearModel) -> list[Term]:
-    """The terms from the one that raises the odds of churn most to the one that lowers them most."""
+    """The terms by how much they raise the odds of churn, in descending order."""
     return sorted(model.terms, key=lambda term: (-term.coefficient, term.feature))
 
 

@@ -12,7 +12,7 @@ from repeatbuyer.models.layout import repeatable_layout
 from repeatbuyer.models.linear import Scaler
 from repeatbuyer.settings import DEFAULTS, Settings
 
-# The clustering is accepted once at most this share of customers is nearer to another cluster's mean.
+# A clustering is accepted once at most this share of customers is nearer to another mean.
 MAX_MISPLACED = 0.005
 
 _AXES = ("log_recency", "log_frequency", "log_monetary")
@@ -25,12 +25,15 @@ def rfm_clusters(
 ) -> DataFrame:
     """Cluster dated customers by the standardised logarithms of recency, frequency and spend.
 
-    Clusters are numbered from 1 by falling mean spend, and ``distance`` is measured to the cluster's
-    mean. There are fewer than ``clusters`` only if there are fewer distinct points.
+    Clusters are numbered from 1 by falling mean spend, and ``distance`` is measured to the
+    cluster's mean. There are fewer than ``clusters`` only if there are fewer distinct points.
     """
     measures = (F.greatest("recency_days", F.lit(0)), F.col("frequency"), F.col("monetary"))
     logs = segments.where("recency_days IS NOT NULL").select(
-        "customer_id", "segment", "monetary", *(F.log1p(m).alias(a) for m, a in zip(measures, _AXES))
+        "customer_id",
+        "segment",
+        "monetary",
+        *(F.log1p(measure).alias(axis) for measure, axis in zip(measures, _AXES)),
     )
     scaler = Scaler.fit(logs, _AXES)
     points = repeatable_layout(logs.withColumns(scaler.standardised()), scaler.rows)
@@ -45,10 +48,10 @@ def rfm_clusters(
 
 
 def _settle(points: DataFrame, centres: Sequence[Sequence[float]], clusters: int) -> DataFrame:
-    """Assign the points, going on with Lloyd's steps if MLlib stopped early or left a cluster empty.
+    """Assign the points, with more of Lloyd's steps if MLlib stopped early or left a cluster empty.
 
-    A missing cluster is started at the point that lies farthest from its mean. Every step lowers the
-    sum of squared distances, so the loop ends; usually the first assignment is accepted.
+    A missing cluster is started at the point that lies farthest from its mean. Every step lowers
+    the sum of squared distances, so the loop ends; usually the first assignment is accepted.
     """
     mean_point = F.array(*(F.round(F.avg(axis), _MEAN_DECIMALS) for axis in _AXES))
     while True:

@@ -1,4 +1,4 @@
-"""Checks on what the models are fed: leakage of the label, drift, and the weights of the RFM score."""
+"""Checks on what the models are fed: leakage of the label, drift, and the RFM weights."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repeatbuyer.analytics.rfm import SCORE_WEIGHTS
 from repeatbuyer.models.churn import FEATURES
 from repeatbuyer.models.evaluation import roc_auc
-from repeatbuyer.models.linear import fit_classifier
+from repeatbuyer.models.logistic import fit_classifier
 from repeatbuyer.models.validation import Snapshots
 from repeatbuyer.operators.frames import local_frame
 
@@ -22,8 +22,8 @@ DRIFTED_INDEX = 0.25
 def leakage_audit(features: DataFrame) -> DataFrame:
     """How well each column of the feature table tells churned from active customers on its own.
 
-    ``separation`` is the column's ROC-AUC, whichever way it points. Recency defines the label and so
-    reaches 1; a model input that ``leaks`` like that makes the model's test scores meaningless.
+    ``separation`` is the column's ROC-AUC, whichever way it points. Recency defines the label and
+    so reaches 1; a model input that ``leaks`` like that makes the model's test scores meaningless.
     """
     candidates = [name for name in features.columns if name not in ("customer_id", "label")]
     separation = F.greatest("roc_auc", 1 - F.col("roc_auc"))

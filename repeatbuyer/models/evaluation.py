@@ -35,7 +35,8 @@ def classification_report(confusion: DataFrame, groups: Sequence[str] = ()) -> D
     """
 
     def class_scores(hits: str, false_alarms: str, misses: str) -> Column:
-        right, predicted, actual = map(F.expr, (hits, f"{hits} + {false_alarms}", f"{hits} + {misses}"))
+        right = F.col(hits)
+        predicted, actual = right + F.col(false_alarms), right + F.col(misses)
         return F.struct(
             ratio_or_zero(right, predicted).alias("precision_score"),
             ratio_or_zero(right, actual).alias("recall_score"),
@@ -95,7 +96,7 @@ def roc_auc(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def holdout_metrics(split_predictions: DataFrame) -> DataFrame:
-    """One row with the size of both splits, and confusion counts, accuracy and ROC-AUC of the test."""
+    """The size of both splits, and the test split's confusion counts, accuracy and ROC-AUC."""
     is_test = F.col("split") == "test"
     is_right = F.expr("churn_actual = (churn_predicted = 1)")
     area = roc_auc(split_predictions.where(is_test)).first().roc_auc

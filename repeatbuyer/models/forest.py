@@ -33,7 +33,7 @@ def fit_forest(
 
 
 def forest_comparison(split_features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Both models' probabilities for every held-out customer, and their ROC-AUC over all of them."""
+    """Both models' probabilities for every held-out customer, and their ROC-AUC on these."""
     logistic, forest = _fit_both(split_features, settings)
     scored = pin(
         forest.transform(_with_vector(held_out_rows(split_features))).select(

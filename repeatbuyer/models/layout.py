@@ -13,8 +13,8 @@ ROWS_PER_PARTITION = 250_000
 def repeatable_layout(customers: DataFrame, row_count: int) -> DataFrame:
     """Arrange customers in a way that depends on nothing but their ids.
 
-    Random forests and k-means draw from one generator per partition, so the same seed gives the same
-    model only if every partition holds the same rows in the same order, on any cluster.
+    Random forests and k-means draw from one generator per partition, so the same seed gives the
+    same model only if every partition holds the same rows in the same order, on any cluster.
     """
     partitions = MIN_PARTITIONS + math.floor(row_count / ROWS_PER_PARTITION)
     return pin(customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))

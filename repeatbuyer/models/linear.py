@@ -1,7 +1,7 @@
 """Standardising features, and linear models over them.
 
-MLlib does the fitting. The result is a handful of numbers that score rows as a plain column
-expression, so scoring needs no vectors and fuses with the scan.
+A fitted model is a handful of numbers that score rows as a plain column expression, so scoring
+stays in the JVM and fuses with the scan.
 """
 
 import math
@@ -9,25 +9,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITERATIONS = 1000
 SMALLEST_PROBABILITY = 1e-300
 
 # Partial sums arrive in any order, which disturbs the last bits of whatever is fitted. Parameters
 # are kept to this many decimals of a standard deviation, so that a rerun gives the same model.
 STABLE_DECIMALS = 8
 
-_TOLERANCE = 1e-8
-
-
-class OneClassError(ValueError):
-    """A classifier cannot be trained because its rows do not show both outcomes."""
-
 
 class Scale(NamedTuple):
     feature: str
@@ -85,10 +77,6 @@ class Scaler:
             for feature, center, spread in self.scales
         }
 
-    def vector(self) -> Column:
-        """The standardised features as the ``features`` column that MLlib expects."""
-        return array_to_vector(F.array(*self.standardised().values())).alias("features")
-
     def model(self, intercept: float, coefficients: Sequence[float]) -> LinearModel:
         """The linear model with these weights on the standardised features."""
         weights = (round(float(weight), STABLE_DECIMALS) for weight in coefficients)
@@ -96,55 +84,13 @@ class Scaler:
         return LinearModel(round(float(intercept), STABLE_DECIMALS), terms)
 
 
-def fit_classifier(
-    rows: DataFrame, features: Sequence[str], weight: str | None = None
-) -> LinearModel:
-    """Standardise the features, and fit a logistic regression of the boolean ``label`` on them.
-
-    It minimises the summed log loss plus half the squared coefficients; the intercept is free.
-
-    Raises:
-        OneClassError: If the rows lack one of the two labels.
-    """
-    scaler = Scaler.fit(rows, features)
-    if not scaler.rows:
-        raise OneClassError("Training needs both classes, but there are no training rows")
-    examples = rows.select(
-        scaler.vector(),
-        F.col("label").cast("double"),
-        (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
-    )
-    fitted = LogisticRegression(
-        family="binomial",
-        # MLlib averages the loss, so the penalty has to shrink with the number of rows.
-        regParam=1 / scaler.rows,
-        standardization=False,
-        weightCol="weight",
-        maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    ).fit(examples)
-    if math.isinf(fitted.intercept):
-        raise OneClassError(
-            f"Training needs both classes, but all {scaler.rows} training rows "
-            f"have the label {fitted.intercept > 0}"
-        )
-    return scaler.model(fitted.intercept, fitted.coefficients)
-
-
-def chance_of_label(rows: DataFrame, features: Sequence[str], weight: str | None = None) -> Column:
-    """The learnt probability of ``label``; a constant where the rows show only one outcome."""
-    try:
-        return fit_classifier(rows, features, weight).probability()
-    except OneClassError:
-        return F.lit(0.0 if rows.where("label").isEmpty() else 1.0)
-
-
 def fit_ridge(rows: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
     """The least-squares fit of ``target``, lightly penalised so that it always exists."""
     scaler = Scaler.fit(rows, features)
     if not scaler.rows:
         return LinearModel(0.0)
-    examples = rows.select(scaler.vector(), target.alias("label"))
+    vector = array_to_vector(F.array(*scaler.standardised().values()))
+    examples = rows.select(vector.alias("features"), target.alias("label"))
     fitted = LinearRegression(regParam=1 / scaler.rows, solver="normal").fit(examples)
     return scaler.model(fitted.intercept, fitted.coefficients)
 

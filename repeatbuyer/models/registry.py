@@ -84,7 +84,8 @@ def _predictions_of_all(features: DataFrame, saved_models: DataFrame) -> DataFra
             )
             for model_id, model in models
         ]
-        scans.append(features.select(F.col("label").alias("churn_actual"), F.inline(F.array(scores))))
+        actual = F.col("label").alias("churn_actual")
+        scans.append(features.select(actual, F.inline(F.array(scores))))
     scored = reduce(DataFrame.unionByName, scans)
     return scored.withColumn("churn_predicted", predicted_class(F.col("churn_probability")))
 

@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repeatbuyer.models.linear import STABLE_DECIMALS, chance_of_label, fit_ridge
+from repeatbuyer.models.linear import STABLE_DECIMALS, fit_ridge
+from repeatbuyer.models.logistic import chance_of_label
 from repeatbuyer.models.validation import Snapshots
 
 BEHAVIOUR = (
@@ -38,7 +39,8 @@ def future_spend(snapshots: Snapshots) -> DataFrame:
         F.zeroifnull(F.var_pop(log_spend - typical)), F.zeroifnull(F.max(log_spend))
     ).first()
     log_mean = typical + round(variance / 2, STABLE_DECIMALS)
-    amount = F.expm1(F.greatest(F.lit(0.0), F.least(log_mean, F.lit(largest + math.log(MAX_GROWTH)))))
+    ceiling = F.lit(largest + math.log(MAX_GROWTH))
+    amount = F.expm1(F.greatest(F.lit(0.0), F.least(log_mean, ceiling)))
 
     return snapshots.later.withColumns(logs).select(
         "customer_id",

@@ -1,8 +1,8 @@
 """Which customers a campaign actually moves, learnt from past treatment and control groups.
 
-Two logistic regressions estimate the chance of buying during a campaign: one from treated customers,
-one from controls. Their difference is the customer's uplift. Customers who would buy anyway, and
-those who will not buy either way, both come out near zero.
+Two logistic regressions estimate the chance of buying during a campaign: one from treated
+customers, one from controls. Their difference is the customer's uplift. Customers who would buy
+anyway, and those who will not buy either way, both come out near zero.
 """
 
 from datetime import timedelta
@@ -17,7 +17,7 @@ from repeatbuyer.analytics.experiments import ARMS, arm_members
 from repeatbuyer.analytics.snapshots import customer_snapshots
 from repeatbuyer.functions.dates import days_between
 from repeatbuyer.models.churn import held_out_rows, training_rows
-from repeatbuyer.models.linear import chance_of_label
+from repeatbuyer.models.logistic import chance_of_label
 from repeatbuyer.operators.joins import broadcast_if_small
 from repeatbuyer.operators.tiles import equal_tiles, with_tiles
 from repeatbuyer.session import concurrently, pin

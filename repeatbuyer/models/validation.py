@@ -15,8 +15,8 @@ from repeatbuyer.functions.lines import is_clean
 from repeatbuyer.functions.money import from_ticks, revenue_ticks
 from repeatbuyer.models.churn import FEATURES, has_history, predictions
 from repeatbuyer.models.evaluation import roc_auc
-from repeatbuyer.models.folds import Trial, fit_trials
-from repeatbuyer.models.linear import LinearModel, Scaler, fit_classifier
+from repeatbuyer.models.linear import LinearModel, Scaler
+from repeatbuyer.models.logistic import Trial, fit_classifier, fit_trials
 from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.operators.running import with_running_sums
 from repeatbuyer.session import concurrently, pin
@@ -70,8 +70,8 @@ class Snapshots(NamedTuple):
 def past_snapshots(lines: DataFrame, settings: Settings = DEFAULTS) -> Snapshots:
     """The snapshots two churn periods and one churn period before ``as_of``.
 
-    The earlier one's future ends on the later one's day, so a model learnt from it knows nothing that
-    happened afterwards.
+    The earlier one's future ends on the later one's day, so a model learnt from it knows nothing
+    that happened afterwards.
     """
     horizon = timedelta(days=settings.churn_days + 1)
     earlier, later = settings.as_of - 2 * horizon, settings.as_of - horizon
@@ -109,7 +109,10 @@ def _fit_folds(folded: DataFrame, folds: list[int]) -> dict[tuple[float, int], L
     """The model of every penalty and fold."""
     scalings = (partial(Scaler.fit, folded.where(f"fold != {fold}"), FEATURES) for fold in folds)
     scalers = dict(zip(folds, concurrently(folded.sparkSession, *scalings)))
-    trials = {(c, fold): Trial(fold, c, scalers[fold]) for c, fold in product(C_VALUES, folds)}
+    trials = {
+        (c_value, fold): Trial(scalers[fold], c_value, weight=f"fold != {fold}")
+        for c_value, fold in product(C_VALUES, folds)
+    }
     return dict(zip(trials, fit_trials(folded, list(trials.values()))))
 
 
@@ -122,7 +125,7 @@ def _score_folds(folded: DataFrame, models: dict[tuple[float, int], LinearModel]
             for (c, fold), model in models.items()
             if c == c_value
         ]
-        probability = F.coalesce(*by_fold, F.lit(None).cast("double"))
-        scores.append(F.struct(F.lit(c_value).alias("c_value"), probability.alias("churn_probability")))
+        probability = F.coalesce(*by_fold, F.lit(None).cast("double")).alias("churn_probability")
+        scores.append(F.struct(F.lit(c_value).alias("c_value"), probability))
     scored = folded.select("fold", F.col("label").alias("churn_actual"), F.inline(F.array(scores)))
     return scored.where("churn_probability IS NOT NULL")

@@ -1,8 +1,8 @@
 """Running sums and minima over groups of any size.
 
 A window gives each group to one task. Here the rows are first cut into slices of similar size along
-the sort order, so a huge group spans many slices. Each slice is scanned on its own and then corrected
-by what the group's earlier slices carry over, which takes one row per group and slice.
+the sort order, so a huge group spans many slices. Each slice is scanned on its own and then
+corrected by what the group's earlier slices carry over, which takes one row per group and slice.
 
 Group columns must not be null, and the order must be unique within a group.
 """
@@ -26,7 +26,7 @@ def with_running_sums(
     """Add each amount summed up to and including the row, as ``<name>``, and summed over the
     whole group, as ``<name>_total``.
     """
-    sliced = _slice(rows, groups, order)
+    sliced, slices = _slice(rows, groups, order)
     keys = [*groups, _SLICE]
     totals = sliced.groupBy(*keys).agg(*(F.sum(value).alias(n) for n, value in amounts.items()))
     carried = totals.select(
@@ -36,8 +36,6 @@ def with_running_sums(
     )
     so_far = _within_slice(groups, order)
     sums = {name: F.col(name) + F.sum(value).over(so_far) for name, value in amounts.items()}
-    # Hashing the few slice numbers would give some tasks several slices and others none.
-    slices = max(sliced.rdd.getNumPartitions(), 1)
     sliced, carried = (side.repartitionById(slices, _SLICE) for side in (sliced, carried))
     return sliced.join(carried, keys).withColumns(sums).drop(_SLICE)
 
@@ -52,7 +50,8 @@ def with_floored_balance(
     """
     keys = [*groups, _SLICE]
     so_far, earlier = _within_slice(groups, order), _earlier_slices(groups)
-    scanned = _slice(rows, groups, order).withColumn("_sum", F.sum(amount).over(so_far))
+    sliced, slices = _slice(rows, groups, order)
+    scanned = sliced.repartitionById(slices, _SLICE).withColumn("_sum", F.sum(amount).over(so_far))
     carried = (
         scanned.groupBy(*keys)
         .agg(F.sum(amount).alias("_total"), F.min("_sum").alias("_low"))
@@ -61,12 +60,22 @@ def with_floored_balance(
     )
     before = F.col("_start") + F.col("_sum") - F.col(amount)
     lowest = F.least(F.lit(0), F.col("_earlier_low"), F.min(before).over(so_far))
-    return scanned.join(carried, keys).select(*rows.columns, (before - lowest).alias(name))
+    corrected = scanned.join(carried.repartitionById(slices, _SLICE), keys)
+    return corrected.select(*rows.columns, (before - lowest).alias(name))
 
 
-def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    # Range bounds come from a random sample, so both readers must see the same stored result.
-    return pin(rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
+def _slice(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, int]:
+    """The rows with their slice number, and how many slices there are.
+
+    Shuffle them with ``repartitionById``: hashing the few slice numbers would give some tasks
+    several slices and others none.
+    """
+    # Range bounds come from a random sample, so all readers must see the same stored result.
+    ranges = rows.repartitionByRange(*groups, *order)
+    sliced = pin(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return sliced, max(sliced.rdd.getNumPartitions(), 1)
 
 
 def _within_slice(groups: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:

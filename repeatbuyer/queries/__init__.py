@@ -1,7 +1,8 @@
 """Every analysis and job as a function ``(spark, data_dir)`` that returns its result.
 
-``data_dir`` holds the input tables as ``<name>.parquet``. A query that runs a job gives it a new folder
-inside ``spark.checkpoint.dir``; call the job in ``plans`` or ``streaming`` to choose the location.
+``data_dir`` holds the input tables as ``<name>.parquet``. A query that runs a job gives it a new
+folder inside ``spark.checkpoint.dir``; call the job in ``plans`` or ``streaming`` to choose the
+location.
 """
 
 import inspect

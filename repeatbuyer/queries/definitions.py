@@ -1,8 +1,8 @@
 """The queries' results stated in plain SQL, for DuckDB.
 
-The files in ``sql/`` say what a query returns in the most direct way, with no regard for scale. They
-document the queries, and the tests hold the Spark code to them. A file may select from an input table
-or from any other file by name.
+The files in ``sql/`` say what a query returns in the most direct way, with no regard for scale.
+They document the queries, and the tests hold the Spark code to them. A file may select from an
+input table or from any other file by name.
 """
 
 import re
@@ -17,7 +17,7 @@ def exists(name: str) -> bool:
 
 
 def sql(name: str) -> str:
-    """One statement over the input tables, with the files it builds on as common table expressions."""
+    """One statement over the input tables, with the files it builds on in its WITH clause."""
     texts, needs, pending = {}, {}, [name]
     while pending:
         current = pending.pop()

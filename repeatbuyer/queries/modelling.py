@@ -23,7 +23,8 @@ def churn_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def churn_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The repeatable, stratified split into training and test customers."""
     customers = customer_metrics(read_lines(spark, data_dir), settings).where(churn.has_history())
-    return churn.with_split(pin(customers.selectExpr("customer_id", "is_churned AS label")), settings)
+    labelled = pin(customers.selectExpr("customer_id", "is_churned AS label"))
+    return churn.with_split(labelled, settings)
 
 
 def scaled_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,7 +14,8 @@ from repeatbuyer.sources.tables import input_path, read_input
 
 def score_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the predictions table with the latest saved model."""
-    customers, models = full_segments(spark, data_dir, settings), input_path(data_dir, "saved_models")
+    customers = full_segments(spark, data_dir, settings)
+    models = input_path(data_dir, "saved_models")
     return training.score_customers(customers, models, new_warehouse(spark))
 
 

@@ -1,9 +1,9 @@
 """Cutting oversized CSV files into pieces that many tasks can read.
 
-Spark gives a file with quoted line breaks to a single task, because a line break in the middle of it
-may or may not end a record. Here every block of the file is scanned in parallel under both
-assumptions; chaining the blocks' answers then tells which one is true for each, and so where its first
-record starts (the two-pass method of Ge et al., 2019).
+Spark gives a file with quoted line breaks to a single task, because a line break in the middle of
+it may or may not end a record. Here every block of the file is scanned in parallel under both
+assumptions; chaining the blocks' answers then tells which one is true for each, and so where its
+first record starts (the two-pass method of Ge et al., 2019).
 """
 
 import re

@@ -11,10 +11,11 @@ from repeatbuyer.sources.folders import Folder
 
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
-    """Write each row's ``file_bytes``, unchanged, to ``<folder>/<file_id>.csv``, from the executors.
+    """Have the executors write each row's ``file_bytes``, unchanged, to ``<folder>/<file_id>.csv``.
 
-    Files are named by id because the names that senders choose repeat. A file appears only when it is
-    complete, and one that has landed before is left alone, so tasks and whole runs can be repeated.
+    Files are named by id because the names that senders choose repeat. A file appears only when it
+    is complete, and one that has landed before is left alone, so tasks and whole runs can be
+    repeated.
     """
     landing = Folder(deliveries.sparkSession, folder)
     landing.create()

@@ -20,8 +20,8 @@ _VISIT = [*_MEMBER, "sale_date"]
 class CampaignTracker(StreamJob):
     """Keeps daily buyers, lines and revenue of each campaign's post window current, by test arm.
 
-    Customers in neither arm, or in both, are ``unassigned``. A ledger of who has bought on which day
-    makes a buyer count once per day, whichever batches bring their lines.
+    Customers in neither arm, or in both, are ``unassigned``. A ledger of who has bought on which
+    day makes a buyer count once per day, whichever batches bring their lines.
     """
 
     def __init__(
@@ -55,7 +55,9 @@ class CampaignTracker(StreamJob):
             .groupBy(*_MEMBER, day_of("invoice_date").alias("sale_date"))
             .agg(F.count("*").alias("line_count"), F.sum(line_revenue()).alias("revenue"))
         )
-        known = self.visits.read(arrived)
+        # The ledger is sorted by day, so naming the days lets its scan skip finished campaigns.
+        days = [row.sale_date for row in arrived.select("sale_date").distinct().collect()]
+        known = self.visits.read(arrived).where(F.col("sale_date").isin(days))
         visits = pin(
             arrived.join(known.withColumn("buyers", F.lit(0)), _VISIT, "left")
             .join(arm_members(having_keys(self.assignments, arrived, _MEMBER)), _MEMBER, "left")
@@ -68,7 +70,7 @@ class CampaignTracker(StreamJob):
             .agg(*(F.sum(name).alias(name) for name in ("buyers", "line_count", "revenue")))
         )
         self.figures.commit(batch, figures)
-        self.visits.commit(batch, visits.where("buyers = 1"))
+        self.visits.commit(batch, visits.where("buyers = 1").sortWithinPartitions("sale_date"))
 
     def read(self) -> DataFrame:
         return self.figures.read()

@@ -29,8 +29,9 @@ class CustomerMetrics(StreamJob):
 class CohortRetention(StreamJob):
     """Keeps the retention table current, beside each customer's list of active months.
 
-    A customer who gains a month is taken out of all their old cells and put into their new ones. That
-    also moves them when a late line reveals an earlier cohort, and drops the cells that this empties.
+    A customer who gains a month is taken out of all their old cells and put into their new ones.
+    That also moves them when a late line reveals an earlier cohort, and drops the cells that this
+    empties.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -76,8 +77,8 @@ class CohortRetention(StreamJob):
 class ChurnSpells(StreamJob):
     """Keeps each customer's spells of activity current: when they fell silent, and came back.
 
-    A batch's purchase days are joined with the stored spells of the same customers, so a late line can
-    bridge two spells. Session windows cannot do that without a watermark that drops late lines.
+    A batch's purchase days are joined with the stored spells of the same customers, so a late line
+    can bridge two spells. Session windows cannot do that without a watermark that drops late lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:

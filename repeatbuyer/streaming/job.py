@@ -41,21 +41,21 @@ def batch_stamp() -> Column:
     """A value that tells micro-batches apart: the time at which Spark planned this one.
 
     Spark logs it with the batch's offsets, so a replayed batch has the same. A key whose least and
-    greatest stamp are equal is new in this batch. Finding new keys by such an aggregation, unlike by
-    ``dropDuplicates``, collapses copies before the shuffle, so a hot key cannot overload a task.
+    greatest stamp are equal is new in this batch. Finding new keys by such an aggregation, unlike
+    by ``dropDuplicates``, collapses copies before the shuffle, so a hot key cannot overload a task.
     """
     return utc_time(F.current_timestamp())
 
 
 class StreamJob(ABC):
-    """A stream that keeps stored tables in ``folder`` current, with each input applied exactly once.
+    """A stream that keeps stored tables in ``folder`` current, applying each input exactly once.
 
     Spark's checkpoint, which lies in the same folder, replays a stopped micro-batch with the same
     number and rows, and a table skips a number it already has. A job with several tables commits
     ``last_table`` after all others, so they can be computed from its state before the batch.
 
-    There is no watermark: a line counts however late it is. State therefore grows with the history and
-    is kept in RocksDB, off the heap, unless the session names another store.
+    There is no watermark: a line counts however late it is. State therefore grows with the history
+    and is kept in RocksDB, off the heap, unless the session names another store.
     """
 
     last_table: AppendTable

@@ -87,7 +87,8 @@ def logistic_probabilities(training, scored, c_value=1.0, features=FEATURES):
     for _ in range(100):
         chance = chances(inputs)
         gradient = inputs.T @ (chance - labels) + penalty @ weights
-        weights -= np.linalg.solve(inputs.T * chance * (1 - chance) @ inputs + penalty, gradient) / 2
+        curvature = inputs.T * chance * (1 - chance) @ inputs + penalty
+        weights -= np.linalg.solve(curvature, gradient) / 2
     assert np.abs(gradient).max() < 1e-8
     return chances(design(scored))
 

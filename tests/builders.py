@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from repeatbuyer.models.linear import Term
 from repeatbuyer.sources.schemas import INPUT_TABLES, INVOICE_LINES, SOURCE_COLUMNS
 
 WHOLESALER = "7"
+RARE_COUNTRIES = ["norland", "Norland ", "Sudia", "Ostia", ""]
 
 # Ids that differ only in case, padding or Unicode form, or that sort differently in UTF-16.
-ODD_CUSTOMERS = ("", " 9", "9", "10", "a", "A", "é", "é", "～", "\U0001f600", 'x,"y"')
+ODD_CUSTOMERS = ("", " 9", "9", "10", "a", "A", "\u00e9", "e\u0301", "\uff5e", "\U0001f600", ',"')
 
 # Moments at the edges of months, campaign windows, the churn limit and daylight saving time.
 EDGE_MOMENTS = (
@@ -121,7 +123,7 @@ def _dirty_lines(draw, customers):
                 quantity=draw.choice([-2, 0, 1, 1, 2, 3, 5, 12, 40]) * (-1 if prefix == "C" else 1),
                 price=draw.choice([-1.0, 0.0, 0.001, 0.1, 1.005, 2.55, 2.55, 4.35, 19.99, 250.0]),
                 stock_code=draw.choice(["P", "p", "Q", "R", ""]),
-                country=draw.choice(["Norland"] * 6 + ["norland", "Norland ", "Sudia", "Ostia", ""]),
+                country=draw.choice(["Norland"] * 6 + RARE_COUNTRIES),
             )
             row |= {name: None for name in row if draw.random() < 0.03}
             for delay in draw.choice([[0]] * 8 + [[24], [25], [2500], [0, 0], [3, 3, 900]]):
@@ -200,7 +202,7 @@ def _campaigns():
 
 def _saved_models():
     def terms(*rows):
-        return [row and dict(zip(("feature", "center", "spread", "coefficient"), row)) for row in rows]
+        return [row and Term(*row)._asdict() for row in rows]
 
     unusable = [None, ("recency_days", 0.0, 1.0, 9.0), ("m_score", None, 1.0, 9.0)]
     latest = [("customer_age_days", 250.0, 80.0, 1.5), ("frequency", 3.0, 0.0, -0.125), *unusable]

@@ -1,4 +1,4 @@
-"""The rules that are easy to get subtly wrong, each on a few lines with an answer worked by hand."""
+"""The rules that are easy to get wrong, each on a few lines with an answer worked by hand."""
 
 from datetime import date
 from itertools import product
@@ -49,7 +49,9 @@ def test_settings_move_the_day_of_analysis_and_the_churn_limit(spark):
     assert by_customer(customers, "recency_days", "is_churned") == {"1": (31, True)}
 
 
-@pytest.mark.parametrize("wrong", [{"as_of": date(2001, 1, 1)}, {"churn_days": -1}, {"test_share": 1}])
+@pytest.mark.parametrize(
+    "wrong", [{"as_of": date(2001, 1, 1)}, {"churn_days": -1}, {"test_share": 1}]
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Settings(**wrong)
@@ -121,7 +123,7 @@ def test_a_campaign_window_ends_at_the_start_of_its_last_day_unless_told_otherwi
 
 
 def test_a_line_counts_in_both_windows_where_they_overlap(spark):
-    windows = CampaignWindows(date(2011, 5, 1), date(2011, 7, 1), date(2011, 6, 1), date(2011, 8, 1))
+    windows = CampaignWindows(*(date(2011, month, 1) for month in (5, 7, 6, 8)))
     uplift = campaigns.campaign_uplift(frame(spark, [line(price=2.5)]), Settings(campaign=windows))
     assert uplift.collect() == [("1", 1, 2.5, 2.5, 1, 2.5, 2.5, 0, 0.0, "retained")]
 

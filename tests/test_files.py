@@ -42,7 +42,9 @@ def write_workbook(path, rows, shared_texts=(), properties=""):
     sheet = "".join(f"<row>{cells}</row>" for cells in (header, *rows))
     items = "".join(f"<si>{text}</si>" for text in shared_texts)
     sheets = '<sheets><sheet name="Sales" r:id="b"/><sheet name="Notes" r:id="a"/></sheets>'
-    links = '<Relationship Id="a" Target="notes.xml"/><Relationship Id="b" Target="sheets/sales.xml"/>'
+    links = (
+        '<Relationship Id="a" Target="notes.xml"/><Relationship Id="b" Target="sheets/sales.xml"/>'
+    )
     parts = {
         "workbook.xml": f'<workbook xmlns="main" xmlns:r="links">{properties}{sheets}</workbook>',
         "_rels/workbook.xml.rels": f'<Relationships xmlns="package">{links}</Relationships>',
@@ -158,13 +160,13 @@ def test_a_workbook_loads_like_its_csv_export(source, warehouse):
         '<c r="G2"><v>1.2E1</v></c><c r="H2" t="str"><f>A9</f><v>Norland</v></c>'
     )
     sparse = '<c r="D4" t="e"><v>#N/A</v></c><c r="G4" t="s"><v>2</v></c><c r="AA4"><v>9</v></c>'
-    texts = ["<t>P</t>", "<r><t>th</t></r><r><t>ing</t></r>", "<t>客</t>"]
+    texts = ["<t>P</t>", "<r><t>th</t></r><r><t>ing</t></r>", "<t>\u5ba2</t>"]
     write_workbook(source / "sales.xlsx", [sale, '<c r="A3"/>', sparse], texts)
     from_1904 = '<workbookPr date1904="1"/>'
     write_workbook(source / "older.XLSX", ['<c r="E2"><v>1.5</v></c>'], properties=from_1904)
     assert_same_rows(
         load_transactions(str(source), warehouse).staging,
-        [STAGED, (*[None] * 6, "客", None), (*[None] * 4, at("1904-01-02 12:00"), *[None] * 3)],
+        [STAGED, (*[None] * 6, "\u5ba2", None), (*[None] * 4, at("1904-01-02 12:00"), *[None] * 3)],
     )
 
 

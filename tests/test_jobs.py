@@ -41,7 +41,8 @@ def test_a_stopped_build_is_exposed_by_the_checks_and_mended_by_a_rerun(
 
 
 def test_empty_tables_agree_with_each_other(spark, idle_data):
-    assert [row.passed for row in maintenance.reconcile_marts(spark, idle_data).collect()] == [True] * 7
+    findings = maintenance.reconcile_marts(spark, idle_data).collect()
+    assert [finding.passed for finding in findings] == [True] * 7
 
 
 def test_a_build_stops_before_writing_if_a_column_is_missing(lines, warehouse):
@@ -164,10 +165,12 @@ def test_upserts_resume_after_a_stop_and_within_a_month(
 
 def test_an_upsert_writes_only_the_customers_it_touches(spark, tmp_path):
     january, february = at("2011-01-31 23:00"), at("2011-02-01")
-    loads = [line("a", loaded_at=january), line("b", loaded_at=january), line("b", loaded_at=february)]
+    arrivals = [("a", january), ("b", january), ("b", february)]
+    loads = [line(customer, loaded_at=moment) for customer, moment in arrivals]
     upsert_customers(frame(spark, loads), str(tmp_path))
     table = CustomerTable(spark, str(tmp_path))
-    written = table.read_batches(table.batches()[1:]).select("customer_id", "line_count", "frequency")
+    latest = table.read_batches(table.batches()[1:])
+    written = latest.select("customer_id", "line_count", "frequency")
     assert written.collect() == [("b", 2, 1)]
 
 
@@ -180,4 +183,5 @@ def test_the_segment_history_grows_month_by_month_as_it_would_at_once(
     with stopping_at("batch=20111130"):
         update_segment_history(lines, path)
     for _ in range(2):
-        assert_matches_definition(update_segment_history(lines, path), dirty_data, "segment_history")
+        history = update_segment_history(lines, path)
+        assert_matches_definition(history, dirty_data, "segment_history")

@@ -1,16 +1,28 @@
-"""The learnt models against an exact single-machine fit, and against customers they have not seen."""
+"""The learnt models against an exact single-machine fit, and against unseen customers."""
 
 import random
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from repeatbuyer import Settings
-from repeatbuyer.models import churn, clusters, diagnostics, forest, registry, spend, uplift, validation
+from repeatbuyer.models import (
+    churn,
+    clusters,
+    diagnostics,
+    forest,
+    registry,
+    spend,
+    uplift,
+    validation,
+)
 from repeatbuyer.models.churn import FEATURES
-from repeatbuyer.models.linear import LinearModel, OneClassError, Term, fit_classifier
+from repeatbuyer.models.linear import LinearModel, Scaler, Term
+from repeatbuyer.models.logistic import OneClassError, fit_classifier
 from repeatbuyer.queries import marketing, modelling, segmentation
 from repeatbuyer.queries.common import read_lines
 from repeatbuyer.sources import schemas
@@ -90,6 +102,15 @@ def test_training_finds_the_true_minimiser(spark, data_dir, exact):
     assert scored["churn_actual"].equals(exact["label"]) and scored["split"].equals(exact["split"])
 
 
+def test_the_fit_agrees_with_mllib_and_is_the_same_on_any_partitioning(split_features):
+    model, scaler = fit_classifier(split_features, FEATURES), Scaler.fit(split_features, FEATURES)
+    vector = array_to_vector(F.array(*scaler.standardised().values())).alias("features")
+    mllib = LogisticRegression(regParam=1 / scaler.rows, standardization=False, tol=1e-7)
+    fitted = mllib.fit(split_features.select(vector, F.col("label").cast("double")))
+    assert_close([term.coefficient for term in model.terms], fitted.coefficients)
+    assert fit_classifier(split_features.repartition(7), FEATURES) == model
+
+
 def test_the_coefficient_table_is_the_whole_model(spark, data_dir, exact):
     terms = modelling.feature_importance(spark, data_dir).toPandas().set_index("feature")
     scaled = (exact[terms.index] - terms["center"]) / terms["spread"]
@@ -105,7 +126,8 @@ def test_holdout_figures_count_only_the_held_out_customers(spark, data_dir, exac
     sizes = [len(exact) - len(test), len(test), actual.sum(), *map(sum, cases)]
     scores = [actual.eq(flagged).mean(), pairwise_auc(test["probability"], actual)]
     assert_close(modelling.churn_holdout_metrics(spark, data_dir).first(), sizes + scores)
-    churned = modelling.churn_holdout_report(spark, data_dir).where("class_name = 'Churned'").first()
+    report = modelling.churn_holdout_report(spark, data_dir)
+    churned = report.where("class_name = 'Churned'").first()
     assert_close(churned[1:3], [actual[flagged].mean(), flagged[actual].mean()])
 
 
@@ -135,8 +157,9 @@ def test_folds_that_cannot_be_judged_have_null_scores(spark):
         lambda x, y: (x, 2 * x, -x, y, x + y, 4.0, 0.1),
         lambda x, y: (x, y, *[1e9 if x > 2.5 else x * y] * 3, 1e9 + y, 1e-9 * x),
         lambda x, y: (1.0,) * 7,
+        lambda x, y: tuple(10 ** (power * x + y) for power in range(-3, 4)),
     ],
-    ids=["collinear", "outliers", "constant"],
+    ids=["collinear", "outliers", "constant", "heavy tails"],
 )
 def test_the_fit_copes_with_degenerate_features(spark, features_of):
     draw = random.Random(4)
@@ -157,7 +180,8 @@ def test_training_without_both_classes_stops_clearly(spark, labels):
 def test_a_saved_model_comes_back_unchanged_and_is_not_saved_twice(spark, tmp_path):
     path = str(tmp_path / "models")
     first, second = LinearModel(0.5), LinearModel(-0.1, (Term("monetary", 1 / 3, 2.0, -0.7),))
-    assert [registry.save_model(spark, model, path) for model in (first, second, second)] == [1, 2, 2]
+    ids = [registry.save_model(spark, model, path) for model in (first, second, second)]
+    assert ids == [1, 2, 2]
     assert registry.latest_model(read_table(spark, path)) == second
     with pytest.raises(registry.NoModelError):
         registry.latest_model(frame(spark, [], schemas.SAVED_MODELS))
@@ -176,7 +200,8 @@ def test_predicted_spend_beats_the_mean_and_ranks_as_well_as_past_spend(snapshot
     actual, predicted = scored["actual_spend"], scored["predicted_spend"]
     assert_close(scored[["monetary", "actual_spend"]], later[["monetary", "future_spend"]], 1e-9)
     assert np.isfinite(predicted).all() and predicted.min() >= 0
-    assert (predicted - actual).abs().median() < (earlier.future_spend.mean() - actual).abs().median()
+    mean_spend = earlier["future_spend"].mean()
+    assert (predicted - actual).abs().median() < (mean_spend - actual).abs().median()
     agreement = scored.rank().corr()["actual_spend"]
     assert agreement["predicted_spend"] > agreement["monetary"] - 0.05
 
@@ -185,14 +210,16 @@ def test_later_lines_change_no_prediction(spark, small_data, snapshots):
     blind = validation.past_snapshots(
         read_lines(spark, small_data).where("invoice_date < TIMESTAMP_NTZ '2011-09-10'")
     )
-    for predict, outcome in (validation.backtest, "churn_actual"), (spend.future_spend, "actual_spend"):
+    outcomes = {validation.backtest: "churn_actual", spend.future_spend: "actual_spend"}
+    for predict, outcome in outcomes.items():
         assert_same_rows(predict(blind).drop(outcome), predict(snapshots).drop(outcome))
 
 
 def test_every_rfm_weighting_is_judged_on_the_later_snapshot(snapshots, exact_snapshots):
     earlier, later = (rows.assign(label=~rows["label"]) for rows in exact_snapshots)
     scores = ["r_score", "f_score", "m_score"]
-    judged = {row.weighting: row[1:] for row in diagnostics.rfm_weight_backtest(snapshots).collect()}
+    weightings = diagnostics.rfm_weight_backtest(snapshots).collect()
+    judged = {row.weighting: row[1:] for row in weightings}
     configured = pairwise_auc(later[scores] @ [4, 3, 3], later["label"])
     learnt = pairwise_auc(logistic_probabilities(earlier, later, features=scores), later["label"])
     assert_close(judged["configured"], [0.4, 0.3, 0.3, configured])
@@ -216,7 +243,8 @@ def test_both_models_find_the_feature_that_decides(spark):
     rows = [(str(number), point[4] > 0.5, *point) for number, point in enumerate(points)]
     examples = frame(spark, rows, EXAMPLES).withColumn("split", F.lit("train"))
     table = forest.importance_agreement(examples).toPandas().set_index("feature")
-    assert table.loc[FEATURES[4], ["forest_rank", "logistic_rank", "rank_gap"]].tolist() == [1, 1, 0]
+    decisive = table.loc[FEATURES[4]]
+    assert decisive[["forest_rank", "logistic_rank", "rank_gap"]].tolist() == [1, 1, 0]
     assert_close(table[["forest_importance", "logistic_importance"]].sum(), 1)
     assert_close(table["rank_correlation"], table["forest_rank"].corr(table["logistic_rank"]))
 
@@ -225,7 +253,8 @@ def test_clusters_are_settled_tighter_than_segments_and_repeatable(spark, small_
     clustered = segmentation.rfm_clusters(spark, small_data)
     found = by_customer(clustered)
     customers = by_customer(defined_frame(small_data, "rfm_segments")).dropna(subset="recency_days")
-    logs = np.log1p(customers[["recency_days", "frequency", "monetary"]].astype(float).clip(lower=0))
+    measures = customers[["recency_days", "frequency", "monetary"]].astype(float)
+    logs = np.log1p(measures.clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(found["cluster_number"]).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
@@ -253,7 +282,8 @@ def test_the_uplift_model_finds_the_customers_whom_a_campaign_moves(spark):
     for number in range(1_500):
         is_small, arm = number % 2 == 0, draw.choice(["treatment", "treatment", "control"])
         customer = f"{'small' if is_small else 'large'} {number}"
-        lines.append(line(customer, when="2011-03-01", price=draw.uniform(1, 2) * 100 ** (1 - is_small)))
+        price = draw.uniform(1, 2) * (1 if is_small else 100)
+        lines.append(line(customer, when="2011-03-01", price=price))
         assignments.append((1, customer, arm, None))
         if draw.random() < (0.7 if is_small and arm == "treatment" else 0.2):
             lines.append(line(customer, when="2011-06-15", price=0.01))

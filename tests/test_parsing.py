@@ -33,7 +33,8 @@ def test_quantities_are_cut_toward_zero_and_keep_all_their_digits(spark):
 
 
 def test_anything_but_a_finite_decimal_number_is_null(spark):
-    texts = ["1,200", "6d", "6f", "0x10", "inf", "Infinity", "1e999", "\xa06", "٦", ".", "1e", "-"]
+    texts = ["1,200", "6d", "6f", "0x10", "inf", "Infinity", "1e999", ".", "1e", "-"]
+    texts += ["\N{NO-BREAK SPACE}6", "\N{ARABIC-INDIC DIGIT SIX}"]
     for source, target in (("quantity", "quantity"), ("unitprice", "unit_price")):
         assert typed_values(spark, source, target, texts) == dict.fromkeys(texts)
 
@@ -66,7 +67,7 @@ def test_further_date_layouts_are_tried_in_turn(spark):
 
 
 def test_customer_ids_are_trimmed_after_markers_are_nulled(spark):
-    expected = {"\xa0 12\t　": "12", "  ": "", " NA": "NA", "NA": None, "9.0": "9.0", "1 2": "1 2"}
+    expected = {"\xa0 1 2\t\u3000": "1 2", "  ": "", " NA": "NA", "NA": None, "9.0": "9.0"}
     assert typed_values(spark, "customerid", "customer_id", expected) == expected
 
 

@@ -75,7 +75,8 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins.broadcast_if_small, "__defaults__", (-1,))
-    calendar, corrected = (read_input(spark, dirty_data, t) for t in ("campaigns", "invoice_revisions"))
+    calendar = read_input(spark, dirty_data, "campaigns")
+    corrected = read_input(spark, dirty_data, "invoice_revisions")
     results = {
         "net_cancellations": cancellations.net_purchases(lines),
         "merge_invoice_revisions": revisions.apply_revisions(lines, corrected),

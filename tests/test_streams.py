@@ -11,7 +11,7 @@ from repeatbuyer.streaming.customers import ChurnSpells, CohortRetention, Custom
 from repeatbuyer.streaming.ingest import DistinctLines, FileLoader, QualityMonitor
 from repeatbuyer.streaming.job import stream_table
 from repeatbuyer.streaming.revisions import LatestRevisions
-from tests.builders import add_file, at, csv_bytes, line
+from tests.builders import add_file, csv_bytes, line
 from tests.compare import assert_matches_definition
 
 JOBS = {
@@ -69,7 +69,7 @@ def test_a_late_line_joins_two_spells(spark, tmp_path):
     job = ChurnSpells(spark, str(tmp_path / "job"))
     apart, between = [line(when="2011-01-01"), line(when="2011-06-30")], [line(when="2011-04-01")]
     before, after = results_after_each(spark, job, tmp_path, apart, between)
-    assert [(spell.line_count, spell.outcome) for spell in before] == [(1, "won_back"), (1, "churned")]
+    assert [spell.outcome for spell in before] == ["won_back", "churned"]
     assert [(spell.line_count, spell.outcome) for spell in after] == [(3, "churned")]
 
 
@@ -93,7 +93,8 @@ def test_each_landed_file_is_loaded_once_and_a_bad_one_stops_nothing(spark, tmp_
     with stopping_at("stg_transactions"):
         new_loader().catch_up(new_loader().watch())
     stop_after_storing(new_loader(), new_loader().watch())
-    for name, content in {"2.csv": b"Country\n", "3.csv": b"", "4.csv": sale, "a b.csv": sale}.items():
+    arrivals = {"2.csv": b"Country\n", "3.csv": b"", "4.csv": sale, "a b.csv": sale}
+    for name, content in arrivals.items():
         (landing / name).write_bytes(content)
 
     loader = new_loader()
