@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatbuyer.models.linear import LinearModel, Scaler, feature_sql
+from repeatbuyer.session import pin
 
 # The summing code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,12 +51,13 @@ class Trial(NamedTuple):
 
 def fit_classifier(rows: DataFrame, features: Sequence[str], weight: str = "1") -> LinearModel:
     """Standardise the features and fit one model, after making sure that both labels occur."""
-    positives, total = rows.agg(F.count_if("label"), F.count("label")).first()
+    examples = pin(rows.selectExpr("label", *features, f"{weight} AS weight"))
+    positives, total = examples.agg(F.count_if("label"), F.count("label")).first()
     if not 0 < positives < total:
         raise OneClassError(
             f"Training needs both classes, but {positives} of {total} training rows are positive"
         )
-    return fit_trials(rows, [Trial(Scaler.fit(rows, features), weight=weight)])[0]
+    return fit_trials(examples, [Trial(Scaler.fit(examples, features), weight="weight")])[0]
 
 
 def chance_of_label(rows: DataFrame, features: Sequence[str], weight: str = "1") -> Column:

@@ -2,7 +2,8 @@ WITH placed AS (
     SELECT *, invoice_date BETWEEN pre_start AND pre_end AS early,
            invoice_date BETWEEN post_start AND post_end AS late
     FROM clean_lines
-    JOIN campaigns ON invoice_date BETWEEN least(pre_start, post_start) AND greatest(pre_end, post_end)
+    JOIN campaigns ON invoice_date BETWEEN least(pre_start, post_start)
+        AND greatest(pre_end, post_end)
     WHERE pre_start IS NOT NULL AND pre_end IS NOT NULL
       AND post_start IS NOT NULL AND post_end IS NOT NULL
 ), totals AS (

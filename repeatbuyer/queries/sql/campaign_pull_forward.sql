@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT campaign_response, CAST(floor((sale_date - DATE '2011-11-01') / 7) AS BIGINT) AS week_offset,
+    SELECT campaign_response, CAST(floor((sale_date - DATE '2011-11-01') / 7) AS BIGINT)
+               AS week_offset,
            count(DISTINCT customer_id) AS buyers,
            count(DISTINCT (customer_id, invoice_no)) AS order_count, sum(revenue) AS revenue
     FROM clean_lines

@@ -12,7 +12,8 @@ WITH classes AS (
 ), scores AS (
     SELECT model_id, class_name, hits / greatest(predicted, 1) AS precision_score,
            hits / greatest(support, 1) AS recall_score,
-           if(hits = 0, 0, 2 / (1 / precision_score + 1 / recall_score)) AS f1_score, support, accuracy
+           if(hits = 0, 0, 2 / (1 / precision_score + 1 / recall_score)) AS f1_score, support,
+           accuracy
     FROM counted
 )
 SELECT * FROM scores
@@ -24,6 +25,7 @@ GROUP BY model_id
 UNION ALL
 SELECT model_id, 'weighted avg', sum(support * precision_score) / greatest(sum(support), 1),
        sum(support * recall_score) / greatest(sum(support), 1),
-       sum(support * f1_score) / greatest(sum(support), 1), CAST(sum(support) AS BIGINT), min(accuracy)
+       sum(support * f1_score) / greatest(sum(support), 1), CAST(sum(support) AS BIGINT),
+       min(accuracy)
 FROM scores
 GROUP BY model_id

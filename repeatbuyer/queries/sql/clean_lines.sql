@@ -5,4 +5,5 @@ SELECT *,
        CAST(invoice_date AS DATE) AS sale_date,
        CAST(date_trunc('month', invoice_date) AS TIMESTAMP) AS order_month
 FROM invoice_lines
-WHERE customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C') AND quantity > 0 AND unit_price > 0
+WHERE customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C') AND quantity > 0
+  AND unit_price > 0

@@ -3,9 +3,11 @@ WITH tallies AS (
            unnest(['invoice_no', 'stock_code', 'description', 'quantity', 'invoice_date',
                    'unit_price', 'customer_id', 'country']) AS column_name,
            unnest([count(invoiceno), count(stockcode), count(description), count(quantity),
-                   count(invoicedate), count(unitprice), count(customerid), count(country)]) AS given,
+                   count(invoicedate), count(unitprice), count(customerid), count(country)])
+                       AS given,
            unnest([count(invoiceno), count(stockcode), count(description), count(typed_quantity),
-                   count(typed_date), count(typed_price), count(customerid), count(country)]) AS kept,
+                   count(typed_date), count(typed_price), count(customerid), count(country)])
+                       AS kept,
            unnest([0, 0, 0, count(typed_quantity) FILTER (units <> trunc(units)), 0, 0,
                    count(*) FILTER (typed_customer <> customerid), 0]) AS altered_values
     FROM typed_export

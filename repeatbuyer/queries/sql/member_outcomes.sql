@@ -5,4 +5,5 @@ SELECT campaign_id, arm = 'treatment' AS treated, coalesce(pre_orders, 0) AS ord
 FROM arm_members
 JOIN campaigns USING (campaign_id)
 LEFT JOIN all_campaigns_uplift USING (campaign_id, customer_id)
-WHERE pre_start IS NOT NULL AND pre_end IS NOT NULL AND post_start IS NOT NULL AND post_end IS NOT NULL
+WHERE pre_start IS NOT NULL AND pre_end IS NOT NULL AND post_start IS NOT NULL
+  AND post_end IS NOT NULL

@@ -1,6 +1,7 @@
 -- Every customer's segment at each month end, from the lines dated by then.
 WITH month_ends AS (
-    SELECT last_day(DATE '2010-12-01' + to_months(CAST(n AS INT))) AS as_of_date FROM range(12) months(n)
+    SELECT last_day(DATE '2010-12-01' + to_months(CAST(n AS INT))) AS as_of_date
+    FROM range(12) months(n)
 ), metrics AS (
     SELECT as_of_date, customer_id, max(sale_date) AS last_sale,
            count(DISTINCT invoice_no) AS frequency,

@@ -1,5 +1,5 @@
--- Purchases pile up and cancellations take from the top, so a purchase loses as many units as the pile
--- later falls below the level at which the purchase left it.
+-- Purchases pile up and cancellations take from the top, so a purchase loses as many units as the
+-- pile later falls below the level at which the purchase left it.
 WITH movements AS (
     SELECT customer_id, invoice_no, stock_code, min(invoice_date) AS moment,
            CAST(sum(quantity) AS BIGINT) AS units, sum(revenue) AS gross_revenue
@@ -16,7 +16,8 @@ WITH movements AS (
     WINDOW pile AS (PARTITION BY customer_id, stock_code
                     ORDER BY moment NULLS LAST, invoice_no NULLS LAST ROWS UNBOUNDED PRECEDING)
 ), falls AS (
-    SELECT *, level - min(level) OVER (PARTITION BY customer_id, stock_code ORDER BY step DESC) AS fall
+    SELECT *, level - min(level) OVER (PARTITION BY customer_id, stock_code ORDER BY step DESC)
+               AS fall
     FROM levels
 )
 SELECT customer_id, invoice_no, stock_code, moment AS purchase_date, units AS gross_units,

@@ -1,5 +1,6 @@
 WITH early AS (
-    SELECT customer_id, order_month, min(order_month) OVER (PARTITION BY customer_id) AS cohort_month
+    SELECT customer_id, order_month, min(order_month) OVER (PARTITION BY customer_id)
+               AS cohort_month
     FROM clean_lines
     WHERE invoice_date IS NOT NULL AND loaded_at < TIMESTAMP '2011-12-10'
 ), published AS (

@@ -14,7 +14,8 @@ WITH versions AS (
 ), scored AS (
     SELECT *, frequency > 2 AS has_many_orders,
            coalesce(DATE '2011-12-09' - last_sale > 90, false) AS is_churned,
-           ntile(4) OVER (PARTITION BY version ORDER BY last_sale NULLS LAST, customer_id) AS r_score,
+           ntile(4) OVER (PARTITION BY version ORDER BY last_sale NULLS LAST, customer_id)
+               AS r_score,
            ntile(4) OVER (PARTITION BY version ORDER BY frequency, customer_id) AS f_score,
            ntile(4) OVER (PARTITION BY version ORDER BY monetary, customer_id) AS m_score
     FROM metrics

@@ -1,4 +1,5 @@
-SELECT dimension, score, count(*) AS customers, min(reading) AS min_value, max(reading) AS max_value,
+SELECT dimension, score, count(*) AS customers, min(reading) AS min_value,
+       max(reading) AS max_value,
        avg(reading) AS mean_value
 FROM (
     SELECT unnest(['recency', 'frequency', 'monetary']) AS dimension,

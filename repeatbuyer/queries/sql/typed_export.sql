@@ -1,4 +1,5 @@
--- The all-text export with null for missing values, beside the typed form of each column that has one.
+-- The all-text export with null for missing values, beside the typed form of each column that has
+-- one.
 WITH present AS (
     SELECT CASE WHEN COLUMNS(*) NOT IN (
                '', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',

@@ -36,9 +36,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_REPORT_SCHEMA = "file_name string, status string, missing_columns string"
 
-# One task reads an even share of the bytes, within these bounds. A larger file is cut into pieces.
+# One task may read an even share of the bytes, within these bounds. Only a larger file is worth
+# copying into pieces.
 MIN_TASK_BYTES = 16 * 1024**2
-MAX_TASK_BYTES = 128 * 1024**2
+MAX_TASK_BYTES = 1024**3
+MAX_PIECE_BYTES = 64 * 1024**2
 
 _HEADERS_PER_TASK = 500
 _ROWS_PER_BATCH = 10_000
@@ -163,7 +165,7 @@ def _csv_fields(
     oversized = {n: size for n, size in sizes.items() if size > task_bytes and not is_workbook(n)}
     if oversized:
         pieces = scratch_folder(spark, "csv-pieces")
-        cut_files(spark, folder, oversized, task_bytes // 2, pieces)
+        cut_files(spark, folder, oversized, min(task_bytes // 2, MAX_PIECE_BYTES), pieces)
         scans.append(reader.csv(f"{escape_glob(pieces)}/*"))
 
     values = (
