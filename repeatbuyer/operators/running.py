@@ -12,9 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from repeatbuyer.session import pin
+from repeatbuyer.operators.joins import broadcast_if_small
+from repeatbuyer.session import SHUFFLE_SETTING, pin
 
 _SLICE = "_slice"
+_CARRY = "_carry"
 
 
 def with_running_sums(
@@ -26,18 +28,18 @@ def with_running_sums(
     """Add each amount summed up to and including the row, as ``<name>``, and summed over the
     whole group, as ``<name>_total``.
     """
-    sliced, slices = _slice(rows, groups, order)
-    keys = [*groups, _SLICE]
-    totals = sliced.groupBy(*keys).agg(*(F.sum(value).alias(n) for n, value in amounts.items()))
-    carried = totals.select(
-        *keys,
-        *(F.zeroifnull(F.sum(n).over(_earlier_slices(groups))).alias(n) for n in amounts),
-        *(F.sum(n).over(Window.partitionBy(*groups)).alias(f"{n}_total") for n in amounts),
-    )
-    so_far = _within_slice(groups, order)
-    sums = {name: F.col(name) + F.sum(value).over(so_far) for name, value in amounts.items()}
-    sliced, carried = (side.repartitionById(slices, _SLICE) for side in (sliced, carried))
-    return sliced.join(carried, keys).withColumns(sums).drop(_SLICE)
+    keys, so_far = [*groups, _SLICE], _within_slice(groups, order)
+    own_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local, carries = {}, {}
+    for name, amount in amounts.items():
+        total = f"{name}_total"
+        local |= {name: F.sum(amount).over(so_far), total: F.sum(amount).over(own_slice)}
+        carries[name] = F.sum(total).over(_earlier_slices(groups))
+        carries[total] = F.sum(total).over(Window.partitionBy(*groups)) - F.col(total)
+    scanned = pin(_slice(rows, groups, order).withColumns(local))
+    totals = scanned.select(*keys, *(f"{name}_total" for name in amounts)).distinct()
+    corrected = {name: F.col(name) + F.zeroifnull(F.col(_CARRY)[name]) for name in carries}
+    return _with_carry(scanned, totals, groups, carries).withColumns(corrected).drop(_SLICE, _CARRY)
 
 
 def with_floored_balance(
@@ -48,34 +50,47 @@ def with_floored_balance(
     The recurrence ``balance = max(0, balance + amount)`` needs no loop: the balance is the plain
     running sum minus the lowest value, zero included, that this sum has had.
     """
-    keys = [*groups, _SLICE]
     so_far, earlier = _within_slice(groups, order), _earlier_slices(groups)
-    sliced, slices = _slice(rows, groups, order)
-    scanned = sliced.repartitionById(slices, _SLICE).withColumn("_sum", F.sum(amount).over(so_far))
-    carried = (
-        scanned.groupBy(*keys)
-        .agg(F.sum(amount).alias("_total"), F.min("_sum").alias("_low"))
+    scanned = pin(
+        _slice(rows, groups, order)
+        .withColumn("_before", F.sum(amount).over(so_far) - F.col(amount))
+        .withColumn("_low", F.min("_before").over(so_far))
+    )
+    totals = (
+        scanned.groupBy(*groups, _SLICE)
+        .agg(F.sum(amount).alias("_total"), F.min(F.col("_before") + F.col(amount)).alias("_low"))
         .withColumn("_start", F.zeroifnull(F.sum("_total").over(earlier)))
-        .select(*keys, "_start", F.min(F.expr("_start + _low")).over(earlier).alias("_earlier_low"))
     )
-    before = F.col("_start") + F.col("_sum") - F.col(amount)
-    lowest = F.least(F.lit(0), F.col("_earlier_low"), F.min(before).over(so_far))
-    corrected = scanned.join(carried.repartitionById(slices, _SLICE), keys)
-    return corrected.select(*rows.columns, (before - lowest).alias(name))
+    carries = {"start": F.col("_start"), "low": F.min(F.expr("_start + _low")).over(earlier)}
+    start = F.zeroifnull(F.col(_CARRY)["start"])
+    lowest = F.least(F.lit(0), F.col(_CARRY)["low"], start + F.col("_low"))
+    balance = start + F.col("_before") - lowest
+    return _with_carry(scanned, totals, groups, carries).select(*rows.columns, balance.alias(name))
+
 
+def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number the slices. Their bounds come from a random sample, so pin before reading twice."""
+    sliced = rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id())
+    # Hashing the few slice numbers would give some tasks several slices and others none.
+    return sliced.repartitionById(int(rows.sparkSession.conf.get(SHUFFLE_SETTING)), _SLICE)
 
-def _slice(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
-) -> tuple[DataFrame, int]:
-    """The rows with their slice number, and how many slices there are.
 
-    Shuffle them with ``repartitionById``: hashing the few slice numbers would give some tasks
-    several slices and others none.
+def _with_carry(
+    scanned: DataFrame, totals: DataFrame, groups: Sequence[str], carries: Mapping[str, Column]
+) -> DataFrame:
+    """Add a struct of ``carries``, which are computed on ``totals``: one row per group and slice.
+
+    It is null for a group that lies in one slice. A slice shares at most two groups with others,
+    so there are few carries however many groups there are.
     """
-    # Range bounds come from a random sample, so all readers must see the same stored result.
-    ranges = rows.repartitionByRange(*groups, *order)
-    sliced = pin(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return sliced, max(sliced.rdd.getNumPartitions(), 1)
+    keys = [*groups, _SLICE]
+    carried = totals.select(
+        *keys,
+        F.struct(*(carry.alias(name) for name, carry in carries.items())).alias(_CARRY),
+        F.count("*").over(Window.partitionBy(*groups)).alias("_slices"),
+    )
+    divided = pin(carried.where("_slices > 1").drop("_slices"))
+    return scanned.join(broadcast_if_small(divided), keys, "left")
 
 
 def _within_slice(groups: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:

@@ -1,4 +1,3 @@
 SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id,
-       country,
-       revenue
+       country, revenue
 FROM clean_lines

@@ -10,9 +10,11 @@ WITH active AS (
                 ELSE 'reactivated' END AS flow
     FROM active this
     FULL JOIN active last
-      ON this.customer_id = last.customer_id AND this.order_month = last.order_month + INTERVAL 1 MONTH
+      ON this.customer_id = last.customer_id
+     AND this.order_month = last.order_month + INTERVAL 1 MONTH
 ), calendar AS (
-    SELECT unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH)) AS order_month
+    SELECT unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))
+               AS order_month
     FROM active
 )
 SELECT order_month, count(*) FILTER (flow <> 'lost') AS active_customers,

@@ -1,8 +1,7 @@
 WITH placed AS (
     SELECT customer_id, cohort_month, period_number,
-           first_value(country) OVER (PARTITION BY customer_id ORDER BY invoice_date,
-           country NULLS LAST)
-               AS home
+           first_value(country)
+               OVER (PARTITION BY customer_id ORDER BY invoice_date, country NULLS LAST) AS home
     FROM cohort_lines
     WHERE invoice_date IS NOT NULL
 ), sized AS (

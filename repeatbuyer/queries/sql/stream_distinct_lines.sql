@@ -3,8 +3,7 @@ SELECT * EXCLUDE (loaded_at), count(*) AS copies,
 FROM (
     SELECT *, min(loaded_at) OVER (
                   PARTITION BY invoice_no, stock_code, description, quantity, invoice_date,
-                               unit_price,
-                               customer_id, country
+                               unit_price, customer_id, country
               ) AS first_loaded_at
     FROM invoice_lines
 )
