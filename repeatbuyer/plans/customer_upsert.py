@@ -1,6 +1,5 @@
 """Keeping a stored customer table current by merging in new loads instead of rebuilding it."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,8 +13,6 @@ from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import KeyedTable, Ledger
 
-log = logging.getLogger(__name__)
-
 _TOTALS = (
     "first_purchase_date timestamp_ntz, last_purchase_date timestamp_ntz, "
     f"line_count bigint, spend_ticks {TICKS_TYPE}"
@@ -56,11 +53,7 @@ class CustomerTable(KeyedTable):
         so_far = Window.partitionBy("customer_id").orderBy("last_batch")
         totals = {**accumulated(), "first_batch": F.min("first_batch")}
         states = steps.withColumns({name: total.over(so_far) for name, total in totals.items()})
-        if len(batches) > 1:
-            states = pin(states)
-        for batch in sorted(batches):
-            self.commit(batch, states.where(f"last_batch = {batch}"))
-            log.info("Merged batch %d into %s", batch, self.folder.path)
+        self.commit_each(batches, states.where(f"last_batch >= {min(batches)}"), "last_batch")
 
     def metrics(self, settings: Settings = DEFAULTS) -> DataFrame:
         """The customer table, with the first and the last batch that touched each row."""

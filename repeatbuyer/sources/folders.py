@@ -34,6 +34,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -52,15 +55,25 @@ class Folder:
         """The bytes of all files in and below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path that is still free."""
+        target = Folder(self.spark, path)
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"Could not rename {self.path} to {path}")
+
+    def draft(self) -> "Folder":
+        """An unused place, hidden from readers, in which to prepare this folder's content."""
+        return self._beside("_unfinished", suffix=f"-{uuid.uuid4().hex}")
+
     def publish(self, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a new path, then put the result in this folder's place."""
-        draft = self._beside("_unfinished", suffix=f"-{uuid.uuid4().hex}")
+        draft = self.draft()
         write(draft.path)
         if self.exists():
             previous = self._beside("_previous")
             previous.create()
-            self._rename(previous.child(f"{max(map(int, previous.names()), default=0) + 1:06d}"))
-        draft._rename(self)
+            self.move_to(f"{previous.path}/{max(map(int, previous.names()), default=0) + 1:06d}")
+        draft.move_to(self.path)
 
     def published(self) -> "Folder | None":
         """Where the last complete version is, if there is one.
@@ -76,7 +89,3 @@ class Folder:
     def _beside(self, area: str, suffix: str = "") -> "Folder":
         parent, name = posixpath.split(self.path)
         return Folder(self.spark, posixpath.join(parent, area, name + suffix))
-
-    def _rename(self, target: "Folder") -> None:
-        if target.exists() or not self._files.rename(self._location, target._location):
-            raise OSError(f"Could not rename {self.path} to {target.path}")

@@ -81,7 +81,14 @@ class InvoiceFiles(NamedTuple):
 def read_invoice_folder(
     spark: SparkSession, folder: str, *, allow_empty: bool = False, task_bytes: int | None = None
 ) -> InvoiceFiles:
-    """Read all files of a folder. Unless ``allow_empty`` is set, there must be one."""
+    """Read all files of a folder, or the one file that the path names.
+
+    Unless ``allow_empty`` is set, there must be a file.
+    """
+    source = Folder(spark, folder)
+    if source.is_file():
+        parent, name = posixpath.split(folder)
+        return _read(spark, parent or ".", [escape_glob(folder)], {name: source.size()}, task_bytes)
     sizes = file_sizes(spark, folder)
     if not sizes and not allow_empty:
         raise FileNotFoundError(f"There is no source file in {folder}")

@@ -106,10 +106,13 @@ class DistinctLines(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        per_load = rows.groupBy(*STAGING_COLUMNS, F.col("loaded_at").alias("first_loaded_at")).agg(
-            F.count("*").alias("copies"), F.lit(0).alias("resent_copies")
+        per_load = rows.groupBy(*STAGING_COLUMNS, "loaded_at").count()
+        tallies = per_load.groupBy(*STAGING_COLUMNS).agg(
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.sum("count").alias("copies"),
+            (F.sum("count") - F.min_by("count", "loaded_at")).alias("resent_copies"),
         )
-        self.last_table.commit(batch, _add_tallies(per_load))
+        self.last_table.commit(batch, tallies)
 
 
 def _add_tallies(tallies: DataFrame) -> DataFrame:

@@ -147,6 +147,12 @@ def test_a_load_reports_what_it_loaded_and_what_it_rejected(source, warehouse, c
     assert "InvoiceNo,Country" in caplog.text
 
 
+def test_a_single_file_is_loaded_without_its_neighbours(source, warehouse):
+    for name in ("wanted.csv", "other.csv"):
+        (source / name).write_bytes(csv_bytes([RECORD]))
+    assert_same_rows(load_transactions(str(source / "wanted.csv"), warehouse).staging, [STAGED])
+
+
 @pytest.mark.parametrize("name", [".", "absent"])
 def test_a_load_without_files_stops_clearly(source, warehouse, name):
     with pytest.raises(FileNotFoundError, match="no source file"):

@@ -174,6 +174,13 @@ def test_an_upsert_writes_only_the_customers_it_touches(spark, tmp_path):
     assert written.collect() == [("b", 2, 1)]
 
 
+def test_a_month_without_purchases_is_recorded_as_applied(spark, tmp_path):
+    guests = [line(None, loaded_at=at(day)) for day in ("2011-01-05", "2011-02-05")]
+    assert upsert_customers(frame(spark, guests), str(tmp_path)).isEmpty()
+    assert upsert_customers(frame(spark, [*guests, line()]), str(tmp_path)).count() == 1
+    assert len(CustomerTable(spark, str(tmp_path)).batches()) == 3
+
+
 def test_the_segment_history_grows_month_by_month_as_it_would_at_once(
     lines, dirty_data, tmp_path, stopping_at
 ):

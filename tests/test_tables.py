@@ -32,7 +32,7 @@ def test_a_stopped_write_leaves_the_old_table(spark, warehouse, stopping_at):
 
 def test_a_stop_between_the_two_renames_leaves_the_old_table(spark, warehouse, monkeypatch):
     warehouse.replace("numbers", spark.range(5))
-    rename = Folder._rename
+    rename = Folder.move_to
 
     def only_set_aside(folder, target):
         if "_unfinished" in folder.path:
@@ -40,7 +40,7 @@ def test_a_stop_between_the_two_renames_leaves_the_old_table(spark, warehouse, m
         rename(folder, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Folder, "_rename", only_set_aside)
+        patch.setattr(Folder, "move_to", only_set_aside)
         warehouse.replace("numbers", spark.range(9))
     assert warehouse.read("numbers").count() == 5
     assert warehouse.replace("numbers", spark.range(9)).count() == 9
