@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repeatbuyer.functions.dates import Moment, days_between, midnight, months_between, on_days
+from repeatbuyer.functions.dates import Moment, days_between, midnight, months_between
 from repeatbuyer.functions.lines import is_clean, is_clean_and_dated
 from repeatbuyer.functions.money import (
     from_ticks,
@@ -64,8 +64,9 @@ def campaign_purchases(
         return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
     months = F.array_distinct(F.concat(*map(months_of, windows)))
-    calendar = campaigns.drop("campaign_name").withColumn("month", F.explode(months))
-    inside = {f"in_{w}": _in_window(f"{w}_start", f"{w}_end", settings) for w in windows}
+    bounds = (F.array(*_bounds(f"{w}_start", f"{w}_end", settings)).alias(w) for w in windows)
+    calendar = campaigns.select("campaign_id", *bounds, F.explode(months).alias("month"))
+    inside = {f"in_{w}": F.expr(f"invoice_date BETWEEN {w}[0] AND {w}[1]") for w in windows}
     return (
         lines.where(is_clean_and_dated())
         .withColumn("month", month("invoice_date"))
@@ -140,17 +141,18 @@ def pull_forward(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     ).drop("newcomers")
 
 
-def _in_window(start: Moment, end: Moment, settings: Settings) -> Column:
+def _bounds(start: Moment, end: Moment, settings: Settings) -> tuple[Column, Column]:
+    """The first and the last moment that lie inside a window."""
     if settings.whole_end_days:
-        return on_days("invoice_date", start, end)
-    return F.col("invoice_date").between(midnight(start), midnight(end))
+        return midnight(start), midnight(end) + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND")
+    return midnight(start), midnight(end)
 
 
 def _fixed_windows(settings: Settings) -> dict[str, Column]:
-    campaign = settings.campaign
+    campaign, moment = settings.campaign, F.col("invoice_date")
     return {
-        "in_pre": _in_window(campaign.pre_start, campaign.pre_end, settings),
-        "in_post": _in_window(campaign.post_start, campaign.post_end, settings),
+        "in_pre": moment.between(*_bounds(campaign.pre_start, campaign.pre_end, settings)),
+        "in_post": moment.between(*_bounds(campaign.post_start, campaign.post_end, settings)),
     }
 
 

@@ -8,8 +8,10 @@ import pytest
 from repeatbuyer import CampaignWindows, Settings
 from repeatbuyer.analytics import activity, campaigns, cancellations, cohorts, quality, rfm, staging
 from repeatbuyer.analytics.customers import customer_metrics
+from repeatbuyer.sources.schemas import CAMPAIGNS
 from tests import brute_force
 from tests.builders import at, frame, line
+from tests.compare import assert_same_rows
 
 
 def by_customer(rows, *columns):
@@ -122,6 +124,14 @@ def test_a_campaign_window_ends_at_the_start_of_its_last_day_unless_told_otherwi
     assert by_customer(whole_days, "campaign_response")["b"] == ("lapsed_post",)
 
 
+@pytest.mark.parametrize("whole_end_days", [False, True])
+def test_the_calendar_gives_the_holiday_campaign_the_same_rows(spark, shop, whole_end_days):
+    lines, settings = frame(spark, shop["invoice_lines"]), Settings(whole_end_days=whole_end_days)
+    calendar = frame(spark, shop["campaigns"], CAMPAIGNS).where("campaign_name = 'holiday'")
+    uplift = campaigns.all_campaigns_uplift(lines, calendar, settings)
+    assert_same_rows(uplift.drop("campaign_id"), campaigns.campaign_uplift(lines, settings))
+
+
 def test_a_line_counts_in_both_windows_where_they_overlap(spark):
     windows = CampaignWindows(*(date(2011, month, 1) for month in (5, 7, 6, 8)))
     uplift = campaigns.campaign_uplift(frame(spark, [line(price=2.5)]), Settings(campaign=windows))

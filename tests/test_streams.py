@@ -1,6 +1,7 @@
 """Streams end with the batch result, however the input is divided and wherever they are stopped."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -83,6 +84,22 @@ def test_a_late_line_empties_the_cohort_that_its_customer_leaves(spark, tmp_path
     assert cells == [[("Mar 2011", 0)], [("Mar 2011", 0)], [("Jan 2011", 0), ("Jan 2011", 2)]]
 
 
+def test_a_running_stream_picks_new_files_up(spark, tmp_path):
+    job = CustomerMetrics(spark, str(tmp_path / "job"))
+    path = add_file(tmp_path, "invoice_lines", [line(invoice="1")])
+    running = job.start(stream_table(spark, path, INVOICE_LINES), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        # Written elsewhere and moved in, so that the stream cannot meet half a file.
+        elsewhere = add_file(tmp_path / "new", "invoice_lines", [line(invoice="2")])
+        (arrival,) = Path(elsewhere).iterdir()
+        arrival.rename(Path(path, "arrival.parquet"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert job.read().first().frequency == 2
+
+
 def test_each_landed_file_is_loaded_once_and_a_bad_one_stops_nothing(spark, tmp_path, stopping_at):
     landing = tmp_path / "landing [1]"
     landing.mkdir()
