@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from repeatbuyer.operators.joins import broadcast_if_small
-from repeatbuyer.session import SHUFFLE_SETTING, pin
+from repeatbuyer.session import pin
 
 _SLICE = "_slice"
 _CARRY = "_carry"
@@ -69,10 +69,12 @@ def with_floored_balance(
 
 
 def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number the slices. Their bounds come from a random sample, so pin before reading twice."""
-    sliced = rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id())
+    """Number the slices and give each a task. Adaptive execution decides how many there are."""
+    # Range bounds come from a random sample, so the numbers are fixed by storing them.
+    ranges = rows.repartitionByRange(*groups, *order)
+    sliced = pin(ranges.withColumn(_SLICE, F.spark_partition_id()))
     # Hashing the few slice numbers would give some tasks several slices and others none.
-    return sliced.repartitionById(int(rows.sparkSession.conf.get(SHUFFLE_SETTING)), _SLICE)
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
 
 
 def _with_carry(

@@ -65,6 +65,8 @@ class FileLoader(StreamJob):
 class QualityMonitor(StreamJob):
     """Counts each day's incoming lines by quality status, and how many are late or undated."""
 
+    state_partitions = 4
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         self.last_table = KeyedTable(

@@ -1,8 +1,9 @@
 """What all streaming jobs share: how they read, start, and survive a restart."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repeatbuyer.functions.dates import utc_time
+from repeatbuyer.session import SHUFFLE_SETTING
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import AppendTable
 from repeatbuyer.sources.folders import escape_glob
@@ -17,6 +19,8 @@ from repeatbuyer.sources.tables import read_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting_stream = Lock()
+
 
 def stream_table(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -60,6 +64,9 @@ class StreamJob(ABC):
 
     last_table: AppendTable
 
+    # Spark opens a state store per shuffle partition. A job whose state is small asks for fewer.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -87,7 +94,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
-        with _stream_defaults(stream.sparkSession):
+        with _stream_settings(stream.sparkSession, self.state_partitions):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -104,8 +111,8 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream to copy as it starts, where the session does not have its own."""
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Change the session just long enough for a stream to copy its settings as it starts."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         # Spark would otherwise start one task for each file of a batch, just to look it up.
@@ -113,11 +120,21 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.sparkContext.defaultParallelism
         ),
     }
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
+    with _starting_stream:
+        changes = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+        if state_partitions:
+            changes[SHUFFLE_SETTING] = state_partitions
+        before = {key: spark.conf.get(key, None) for key in changes}
+        _configure(spark, changes)
+        try:
+            yield
+        finally:
+            _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | int | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
             spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -153,8 +153,11 @@ def test_upserts_resume_after_a_stop_and_within_a_month(
         return lines.where(f"loaded_at < TIMESTAMP_NTZ '{day}'")
 
     upsert_customers(loaded_by("2011-03-15"), folder)
-    with stopping_at("customers/batch="):
+    # Batches are numbered in microseconds; the one that ends in late May starts with these digits.
+    with stopping_at("customers/batch=1306"):
         upsert_customers(loaded_by("2011-08-10"), folder)
+    stored = upsert_customers(loaded_by("2011-03-15"), folder)
+    assert max(row.last_batch for row in stored.collect()) == at("2011-04-01")
     upsert_customers(loaded_by("2011-05-20"), folder)
     assert_matches_definition(upsert_customers(lines, folder), dirty_data, "upsert_customers")
 

@@ -83,6 +83,12 @@ def test_running_sums_spread_a_hot_group_evenly_over_tasks(entries):
     assert max(loads.values()) < loads.total() / 4
 
 
+def test_a_small_input_is_not_cut_into_many_empty_slices(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    summed = with_running_sums(spark.range(1_000), {"so_far": F.col("id")}, ["id"])
+    assert summed.rdd.getNumPartitions() == 1
+
+
 def test_a_floored_balance_follows_its_recurrence(entries, amounts):
     def balances(own):
         return accumulate(own[:-1], lambda balance, amount: max(0, balance + amount), initial=0)

@@ -84,6 +84,16 @@ def test_a_late_line_empties_the_cohort_that_its_customer_leaves(spark, tmp_path
     assert cells == [[("Mar 2011", 0)], [("Mar 2011", 0)], [("Jan 2011", 0), ("Jan 2011", 2)]]
 
 
+def test_small_state_gets_few_stores_and_leaves_the_session_as_it_was(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "300"})
+    before = spark.conf.getAll
+    job = QualityMonitor(spark, str(tmp_path / "job"))
+    (counts,) = results_after_each(spark, job, tmp_path, [line(), line()])
+    assert [row.n for row in counts] == [2]
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == job.state_partitions
+    assert spark.conf.getAll == before
+
+
 def test_a_running_stream_picks_new_files_up(spark, tmp_path):
     job = CustomerMetrics(spark, str(tmp_path / "job"))
     path = add_file(tmp_path, "invoice_lines", [line(invoice="1")])
