@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatbuyer.analytics.revisions import valid_revisions, winning, with_invoice_figures
-from repeatbuyer.session import pin
+from repeatbuyer.session import SHUFFLE_SETTING, pin
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import KeyedTable
 from repeatbuyer.streaming.job import StreamJob, batch_stamp
@@ -27,6 +27,8 @@ class LatestRevisions(StreamJob):
             "customer_id string, line_count bigint, invoice_value double, revisions bigint",
             keys=["invoice_no"],
         )
+        if spark.conf.get(SHUFFLE_SETTING, None) is None:
+            self.state_partitions = spark.sparkContext.defaultParallelism
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
