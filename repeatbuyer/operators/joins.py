@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_BYTES = 64 * 1024**2
 
@@ -11,15 +12,12 @@ _FIELD_BYTES = 16
 
 
 def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a frame of flat columns for broadcast if it measures at most ``max_bytes``.
+    """Mark a frame for broadcast if it measures at most ``max_bytes``.
 
     A larger one is returned as it is. It is then joined by shuffle, where adaptive execution splits
     the partitions of hot keys. Measuring is an action, so pass a stored or pinned frame.
     """
-    row_bytes = F.lit(_FIELD_BYTES * len(side.columns))
-    for name, kind in side.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.zeroifnull(F.octet_length(name))
+    row_bytes = sum(_bytes(side[field.name], field.dataType) for field in side.schema)
     measured = side.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
     return F.broadcast(side) if measured <= max_bytes else side
 
@@ -27,3 +25,20 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys occur in the stored or pinned frame ``wanted``."""
     return rows.join(broadcast_if_small(wanted.select(*keys)), list(keys), "left_semi")
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """The memory that a value takes, with all that is nested in it."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("bigint")
+        content = F.aggregate(value, nothing, lambda n, item: n + _bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes(F.map_entries(value), ArrayType(entry))
+    else:
+        content = F.lit(0)
+    return F.zeroifnull(content).cast("bigint") + _FIELD_BYTES
