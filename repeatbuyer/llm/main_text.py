@@ -75,9 +75,8 @@ def main_text(source: str, threshold: float = THRESHOLD) -> str:
     """The article of one page."""
     page = Page(source)
     in_article = _within(page, {element for element in page.elements if element.tag == "article"})
-    blocks = _without_furniture(page, in_article)
+    blocks = _without_link_lists(_without_furniture(page, in_article))
     path_scores = _path_scores(blocks)
-    blocks = [block for block in blocks if block.element.path in path_scores]
     own = {
         block.element: path_scores[block.element.path]
         * (ARTICLE_WEIGHT if block.element in in_article else 1)
@@ -93,24 +92,35 @@ def _main_texts(threshold: float, sources: pa.Array) -> pa.Array:
 
 
 def _path_scores(blocks: list[Block]) -> dict[int, float]:
-    """The geometric mean of each path's text and punctuation ratios. Lists of links get none."""
+    """The geometric mean of each path's text and punctuation ratios. Links are not text."""
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.element.path].append(block)
     scores = {}
     for path, own in by_path.items():
         text = "".join(block.text for block in own)
-        link_chars = sum(block.link_chars for block in own)
-        element = own[0].element
-        is_heading = element.tag in HEADINGS or (element.parent and element.parent.tag in HEADINGS)
-        if link_chars <= MAX_LINK_SHARE * len(text) or is_heading:
-            n_holders = len({block.element.parent for block in own})
-            text_ratio = (len(text) - link_chars) / n_holders
-            punctuation_ratio = (1 + sum(map(text.count, PUNCTUATION))) / n_holders
-            scores[path] = math.sqrt(text_ratio * punctuation_ratio)
+        n_holders = len({block.element.parent for block in own})
+        text_ratio = (len(text) - sum(block.link_chars for block in own)) / n_holders
+        punctuation_ratio = (1 + sum(map(text.count, PUNCTUATION))) / n_holders
+        scores[path] = math.sqrt(text_ratio * punctuation_ratio)
     return scores
 
 
+def _without_link_lists(blocks: list[Block]) -> list[Block]:
+    """Leave out siblings that together are mostly links. A heading may be a link."""
+
+    def siblings(block: Block) -> tuple:
+        return block.element.parent, block.element.path
+
+    def is_heading(element: Element) -> bool:
+        return element.tag in HEADINGS or (element.parent or element).tag in HEADINGS
+
+    excess = Counter()
+    for block in blocks:
+        excess[siblings(block)] += block.link_chars - MAX_LINK_SHARE * len(block.text)
+    return [block for block in blocks if excess[siblings(block)] <= 0 or is_heading(block.element)]
+
+
 def _smoothed(page: Page, own: dict[Element, float]) -> dict[Element, float]:
     """Each element's score, raised to that of its best neighbour less the way to it.
 
