@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repeatbuyer.functions.dates import Moment, days_between, midnight, months_between
+from repeatbuyer.functions.dates import Moment, days_between, midnight, months_between, on_days
 from repeatbuyer.functions.lines import is_clean, is_clean_and_dated
 from repeatbuyer.functions.money import (
     from_ticks,
@@ -54,6 +54,7 @@ def campaign_purchases(
     columns ``in_<window>`` name.
 
     Campaigns are listed under the months they touch, which turns the range join into an equi-join.
+    The first and last day of the whole calendar are handed to the scan.
     """
 
     def month(moment: str) -> Column:
@@ -67,8 +68,11 @@ def campaign_purchases(
     bounds = (F.array(*_bounds(f"{w}_start", f"{w}_end", settings)).alias(w) for w in windows)
     calendar = campaigns.select("campaign_id", *bounds, F.explode(months).alias("month"))
     inside = {f"in_{w}": F.expr(f"invoice_date BETWEEN {w}[0] AND {w}[1]") for w in windows}
+    moments = F.concat(*windows)
+    first, last = calendar.agg(F.min(F.array_min(moments)), F.max(F.array_max(moments))).first()
+    in_calendar = on_days("invoice_date", first.date(), last.date()) if first else F.lit(False)
     return (
-        lines.where(is_clean_and_dated())
+        lines.where(is_clean() & in_calendar)
         .withColumn("month", month("invoice_date"))
         .join(broadcast_if_small(calendar), "month")
         .withColumns(inside)
@@ -172,7 +176,7 @@ def _compare_windows(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr(f"sum({window}_lines) AS {window}_lines"),
             F.expr(f"sum({window}_ticks) AS {window}_ticks"),
         ]
-        revenue = from_ticks(F.col(f"{window}_ticks"))
+        revenue = from_ticks(F.zeroifnull(f"{window}_ticks"))
         figures += [
             f"{window}_orders",
             round_half_up(revenue).alias(f"{window}_revenue"),

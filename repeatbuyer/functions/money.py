@@ -5,6 +5,9 @@ a half cent and a customer across a quartile. Totals that are rounded or ranked
 summed in *ticks*: whole ten-thousandths of the currency.
 """
 
+from decimal import MAX_PREC, Decimal, localcontext
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +17,8 @@ TICKS_TYPE = "decimal(38,0)"
 # From here on a double has no fraction left.
 _WHOLE_DOUBLES = 2**52
 
-# A total whose estimate lies below this is sure to fit a 64-bit integer.
-_SAFE_TOTAL = 2**62
+# Below this, a double holds a price's ticks with room to spare for rounding.
+_PLAIN_PRICES = 1e9
 
 
 def line_revenue() -> Column:
@@ -23,24 +26,37 @@ def line_revenue() -> Column:
     return F.expr("quantity * unit_price")
 
 
-def ticks(quantity: Column, unit_price: Column) -> Column:
-    """Quantity times price in ticks, with the price taken to four decimals."""
-    # Going through an integer avoids Spark's double-to-decimal cast, which formats every value.
-    price = F.floor(unit_price * TICKS_PER_UNIT + 0.5)
-    return quantity.cast("decimal(19,0)") * price.cast("decimal(18,0)")
-
-
 def revenue_ticks(where: str = "true") -> Column:
     """Aggregate: the revenue, in ticks, of those clean lines that meet the SQL condition ``where``.
 
-    Summing decimals would make the largest shuffles a third dearer, so lines are summed as 64-bit
-    integers. Only a total of over 400 trillion, whose cents no double could show, is instead taken
-    from a sum of doubles.
+    Prices are taken to four decimals, and everything after that is exact. The sum is null if no
+    line meets the condition; one beyond 38 digits is an error, never an estimate.
+    """
+    # Spark's cast from double to decimal formats the value, so it is left to prices that need it.
+    price = (
+        f"if(unit_price < {_PLAIN_PRICES}, floor(unit_price * {TICKS_PER_UNIT} + 0.5), "
+        f"CAST(CAST(unit_price AS decimal(32,4)) * {TICKS_PER_UNIT} AS {TICKS_TYPE}))"
+    )
+    return F.expr(f"sum(if({where}, quantity * {price}, NULL))")
+
+
+def exact_value(quantities: Column, unit_prices: Column) -> Column:
+    """The double nearest to the sum of quantity times price over two arrays, skipping nulls.
+
+    A price counts with all of its decimal digits. No SQL decimal has room for those of every
+    double, so this is summed in Python.
     """
-    price = f"if({where}, unit_price * {TICKS_PER_UNIT}, 0)"
-    line = f"try_multiply(quantity, try_cast({price} + 0.5 AS bigint))"
-    exact, estimate = f"CAST(try_sum({line}) AS {TICKS_TYPE})", f"sum(quantity * {price})"
-    return F.expr(f"if({estimate} < {_SAFE_TOTAL}, {exact}, CAST({estimate} AS {TICKS_TYPE}))")
+
+    def total(own_quantities: list | None, own_prices: list | None) -> float:
+        pairs = zip(own_quantities or (), own_prices or ())
+        return float(sum(n * Decimal(repr(price)) for n, price in pairs if None not in (n, price)))
+
+    def totals(all_quantities: pa.Array, all_prices: pa.Array) -> pa.Array:
+        with localcontext(prec=MAX_PREC):
+            values = map(total, all_quantities.to_pylist(), all_prices.to_pylist())
+            return pa.array(values, pa.float64())
+
+    return F.arrow_udf(totals, "double")(quantities, unit_prices)
 
 
 def from_ticks(amount: Column) -> Column:

@@ -1,7 +1,7 @@
 SELECT invoice_no, revision_id, revised_at, change_type, customer_id,
        coalesce(len(kept), 0) AS line_count,
        CAST(coalesce(list_sum([
-           CAST(line.quantity AS DECIMAL(19, 0)) * CAST(line.unit_price AS DECIMAL(18, 4))
+           line.quantity * CAST(line.unit_price::VARCHAR AS DECIMAL(38, 12))
            FOR line IN kept
        ]), 0) AS DOUBLE) AS invoice_value,
        revisions
