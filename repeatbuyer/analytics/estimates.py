@@ -17,7 +17,7 @@ from repeatbuyer.analytics.activity import IDLE_LIMITS, trading_calendar
 from repeatbuyer.analytics.customers import customer_metrics
 from repeatbuyer.analytics.staging import invoice_totals
 from repeatbuyer.functions.dates import day_of, month_start, on_days
-from repeatbuyer.functions.lines import is_clean
+from repeatbuyer.functions.lines import is_clean, is_clean_and_dated
 from repeatbuyer.operators.frames import whole_report
 from repeatbuyer.operators.tiles import equal_tiles, nulls_last
 from repeatbuyer.session import pin
@@ -55,16 +55,20 @@ def approx_rfm_scores(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         score: sum(((value > cut).cast("bigint") for cut in cuts[score] or ()), F.expr("1L"))
         for score, value in values.items()
     }
-    return customers.withColumns(scores).withColumn("rfm_score", rfm.combined_score())
+    combined = rfm.combined_score(settings.rfm_weights)
+    return customers.withColumns(scores).withColumn("rfm_score", combined)
 
 
 def cohort_sketches(lines: DataFrame) -> DataFrame:
     """A ``sketch`` of the active customers of each cohort and period, and their number in period 0.
 
     Unlike counts, stored sketches can be merged into quarters or other spans without the lines.
+    Only one row per customer is shuffled, with their months, where the exact table shuffles one
+    per customer and month twice.
     """
+    months = F.collect_set(month_start("invoice_date")).alias("months")
     return (
-        cohorts.with_cohort(cohorts.active_months(lines))
+        cohorts.explode_months(lines.where(is_clean_and_dated()).groupBy("customer_id").agg(months))
         .groupBy(*cohorts.CELL_KEYS)
         .agg(
             _sketch("customer_id").alias("sketch"),

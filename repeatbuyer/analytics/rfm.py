@@ -1,5 +1,7 @@
 """Recency, frequency and monetary (RFM) scores, and the marketing segments they lead to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,13 @@ DIMENSIONS = {
 # For each score, the value that rises with it. Fewer idle days are better.
 SCORE_ORDERS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
 
-# The weight of each score in the combined score, in tenths.
-SCORE_WEIGHTS = {"r_score": 4, "f_score": 3, "m_score": 3}
+# Weights are dealt out in this many whole parts, so that equal combined scores tie exactly.
+_WEIGHT_PARTS = 10**9
 
 # The segment labels.
 SEGMENTS = ("High Value", "Loyal", "At-Risk", "Lapsed", "Promising", "New", "Needs Attention")
 
-_SCORED_COLUMNS = ("customer_id", "recency_days", "frequency", "monetary", *SCORE_WEIGHTS)
+_SCORED_COLUMNS = ("customer_id", "recency_days", "frequency", "monetary", *SCORE_ORDERS)
 SCORE_COLUMNS = (*_SCORED_COLUMNS, "rfm_cell", "rfm_score")
 SEGMENT_COLUMNS = (
     *_SCORED_COLUMNS,
@@ -44,31 +46,30 @@ SEGMENT_COLUMNS = (
 )
 
 
-def combined_score() -> Column:
+def combined_score(weights: Sequence[float]) -> Column:
     """The weighted mean of the three scores, summed in integers so that it is exact."""
-    return F.expr(" + ".join(f"{tenths} * {score}" for score, tenths in SCORE_WEIGHTS.items())) / 10
+    parts = [round(_WEIGHT_PARTS * weight / sum(map(abs, weights))) for weight in weights]
+    weighted = F.expr(" + ".join(f"{part}L * {score}" for part, score in zip(parts, SCORE_ORDERS)))
+    return weighted / sum(map(abs, parts))
 
 
 def segment() -> Column:
-    """The segment: which halves of the base a customer is in by recency and by frequency, refined
-    by spend for the best customers, and by silence and order count for the weakest.
-    """
-    recent, frequent = F.col("r_score") >= 3, F.col("f_score") >= 3
-    best = F.when(F.col("m_score") >= 3, "High Value").otherwise("Loyal")
-    weakest = (
-        F.when(F.col("r_score") == 1, "Lapsed")
+    """The segment: the first whose rule applies."""
+    r_score, f_score, m_score = map(F.col, SCORE_ORDERS)
+    return (
+        F.when((r_score >= 3) & (f_score >= 3) & (m_score >= 3), "High Value")
+        .when((r_score >= 3) & (f_score >= 3), "Loyal")
+        .when((r_score <= 2) & (f_score >= 3), "At-Risk")
+        .when(r_score == 1, "Lapsed")
+        .when((r_score >= 3) & (f_score <= 2), "Promising")
         .when(F.col("frequency") <= 2, "New")
         .otherwise("Needs Attention")
     )
-    return (
-        F.when(recent & frequent, best)
-        .when(recent, "Promising")
-        .when(frequent, "At-Risk")
-        .otherwise(weakest)
-    )
 
 
-def with_segments(customers: DataFrame, group: str | None = None) -> DataFrame:
+def with_segments(
+    customers: DataFrame, settings: Settings = DEFAULTS, group: str | None = None
+) -> DataFrame:
     """Add scores and segment to a stored or pinned customer table, within each ``group`` if given.
 
     Scores are exact quartiles. Ties go by customer id, so equal values can get different scores,
@@ -78,7 +79,7 @@ def with_segments(customers: DataFrame, group: str | None = None) -> DataFrame:
     return scored.withColumns(
         {
             "rfm_cell": F.expr("concat(r_score, f_score, m_score)"),
-            "rfm_score": combined_score(),
+            "rfm_score": combined_score(settings.rfm_weights),
             "segment": segment(),
         }
     )
@@ -92,7 +93,7 @@ def segmented_customers(
     ``unique_products`` costs more than all other metrics together, so it is there only on request.
     """
     unused = ["countries_count"] if count_products else ["countries_count", "unique_products"]
-    return with_segments(pin(customer_metrics(lines, settings).drop(*unused)))
+    return with_segments(pin(customer_metrics(lines, settings).drop(*unused)), settings)
 
 
 def rfm_scores(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

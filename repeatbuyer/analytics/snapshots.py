@@ -57,7 +57,7 @@ def segment_snapshots(
     metrics = customer_snapshots(lines, days, settings).select(
         "as_of_date", "customer_id", "recency_days", "frequency", "monetary"
     )
-    return with_segments(pin(metrics), group="as_of_date")
+    return with_segments(pin(metrics), settings, group="as_of_date")
 
 
 def segment_trends(snapshots: DataFrame) -> DataFrame:

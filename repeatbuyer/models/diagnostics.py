@@ -1,22 +1,25 @@
 """Checks on what the models are fed: leakage of the label, drift, and the RFM weights."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repeatbuyer.analytics.rfm import SCORE_WEIGHTS
+from repeatbuyer.analytics.rfm import SCORE_LEVELS, SCORE_ORDERS, combined_score
 from repeatbuyer.models.churn import FEATURES
 from repeatbuyer.models.evaluation import roc_auc
 from repeatbuyer.models.logistic import fit_classifier
 from repeatbuyer.models.validation import Snapshots
 from repeatbuyer.operators.frames import local_frame
+from repeatbuyer.operators.tiles import equal_tiles, with_tiles
+from repeatbuyer.settings import DEFAULTS, Settings
 
 # A single column that orders this share of churned and active pairs gives the label away.
 LEAKING_SEPARATION = 0.95
 
 # By custom, a population stability index above this calls for retraining.
 DRIFTED_INDEX = 0.25
+DRIFT_BINS = 10
 
 
 def leakage_audit(features: DataFrame) -> DataFrame:
@@ -39,15 +42,34 @@ def leakage_audit(features: DataFrame) -> DataFrame:
 def feature_drift(snapshots: Snapshots) -> DataFrame:
     """How far each model input has shifted between two snapshots: its population stability index.
 
-    Values are binned by powers of two, which suits counts and money and needs no ranking. Every bin
-    that either snapshot fills gets half a customer more in both, so that no share is zero.
+    Values are binned by the earlier snapshot's deciles, with a bin each for what lies below and
+    above all of them. Every bin that either snapshot fills gets half a customer more in both, so
+    that no share is zero. Scores are quartiles and could hardly move if each snapshot were ranked
+    on its own, so both are scored by the earlier one's cut points.
     """
-    both = snapshots.earlier.selectExpr("*", "false AS is_later").unionByName(
-        snapshots.later.selectExpr("*", "true AS is_later")
+    scores = {name: SCORE_ORDERS[name] for name in FEATURES if name in SCORE_ORDERS}
+    cut_points = _tile_tops(snapshots.earlier, scores, SCORE_LEVELS - 1)
+    rescored = {name: 1 + _exceeded(metric, cut_points[name]) for name, metric in scores.items()}
+    earlier, later = (rows.withColumns(rescored) for rows in snapshots)
+
+    deciles = {f"{name}_decile": name for name in FEATURES}
+    tiled = with_tiles(earlier, deciles, equal_tiles(DRIFT_BINS), "customer_id")
+    tops = _tile_tops(tiled, deciles, DRIFT_BINS)
+    bottoms = earlier.agg(*map(F.min, FEATURES)).first()
+    readings = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.col(name).cast("double").alias("value"),
+            F.when(F.col(name) < bottom, -1).otherwise(_exceeded(name, own_tops)).alias("bin"),
+        )
+        for name, own_tops, bottom in zip(FEATURES, tops.values(), bottoms)
+    )
+    both = earlier.selectExpr("*", "false AS is_later").unionByName(
+        later.selectExpr("*", "true AS is_later")
     )
     bins = (
-        both.unpivot("is_later", list(FEATURES), "feature", "value")
-        .groupBy("feature", F.length(F.bin(F.ceil("value"))))
+        both.select("is_later", F.inline(F.array(*readings)))
+        .groupBy("feature", "bin")
         .agg(
             F.expr("count_if(NOT is_later) AS earlier"),
             F.expr("count_if(is_later) AS later"),
@@ -69,37 +91,48 @@ def feature_drift(snapshots: Snapshots) -> DataFrame:
     )
 
 
-def rfm_weight_backtest(snapshots: Snapshots) -> DataFrame:
+def rfm_weight_backtest(snapshots: Snapshots, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the combined RFM score has good weights for telling who will buy again.
 
     One row per ``weighting``: the configured one, an equal one, each score alone, and one learnt by
-    logistic regression on the earlier snapshot. Each has its ROC-AUC on the later snapshot.
+    logistic regression on the earlier snapshot. Each has its ROC-AUC on the later snapshot, and
+    its three weights can be put to use as ``Settings.rfm_weights``.
     """
     earlier, later = (rows.withColumn("label", ~F.col("label")) for rows in snapshots)
-    terms = fit_classifier(earlier, list(SCORE_WEIGHTS)).terms
-    per_point = [term.coefficient / term.spread for term in terms]
-    # In whole parts, so that customers whose weighted scores are equal tie exactly.
-    parts = {
-        "configured": list(SCORE_WEIGHTS.values()),
-        "equal": [1, 1, 1],
-        "recency_only": [1, 0, 0],
-        "frequency_only": [0, 1, 0],
-        "monetary_only": [0, 0, 1],
-        "learnt": [round(1000 * log_odds) for log_odds in per_point],
-    }
-    scores = {
-        name: F.expr(" + ".join(f"{part} * {score}" for part, score in zip(mix, SCORE_WEIGHTS)))
-        for name, mix in parts.items()
+    terms = fit_classifier(earlier, list(SCORE_ORDERS)).terms
+    learnt = [round(term.coefficient / term.spread, 3) for term in terms]
+    mixes = {
+        "configured": settings.rfm_weights,
+        "equal": (1, 1, 1),
+        "recency_only": (1, 0, 0),
+        "frequency_only": (0, 1, 0),
+        "monetary_only": (0, 0, 1),
+        "learnt": learnt if any(learnt) else (1, 1, 1),
     }
+    scores = {name: combined_score(mix) for name, mix in mixes.items()}
     weights = local_frame(
         later.sparkSession,
-        [(name, *(p / max(sum(map(abs, mix)), 1) for p in mix)) for name, mix in parts.items()],
+        [(name, *(part / sum(map(abs, mix)) for part in mix)) for name, mix in mixes.items()],
         "weighting string, r_weight double, f_weight double, m_weight double",
     )
     areas = _column_areas(later.withColumns(scores), list(scores), "weighting")
     return weights.join(areas, "weighting", "left")
 
 
+def _tile_tops(tiled: DataFrame, tiles: Mapping[str, str], count: int) -> dict[str, list[float]]:
+    """For each column of tile numbers, the greatest value in each of its first ``count`` tiles."""
+    tops = (
+        f"array({', '.join(f'max(if({tile} = {n + 1}, {value}, NULL))' for n in range(count))})"
+        for tile, value in tiles.items()
+    )
+    found = tiled.selectExpr(*tops).first()
+    return {tile: [top for top in own if top is not None] for tile, own in zip(tiles, found)}
+
+
+def _exceeded(column: str, limits: Sequence[float]) -> Column:
+    return sum(((F.col(column) > limit).cast("int") for limit in limits), F.lit(0))
+
+
 def _column_areas(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """The ROC-AUC with which each of ``columns`` ranks the rows by ``label``."""
     labelled = rows.withColumnRenamed("label", "churn_actual")

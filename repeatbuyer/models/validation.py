@@ -96,7 +96,7 @@ def past_snapshots(lines: DataFrame, settings: Settings = DEFAULTS) -> Snapshots
         F.col("future_spend").isNull().alias("label"),
         F.zeroifnull("future_spend").alias("future_spend"),
     )
-    features = with_segments(pin(labelled), group="as_of_date").where(has_history())
+    features = with_segments(pin(labelled), settings, group="as_of_date").where(has_history())
     return Snapshots(*(features.where(F.col("as_of_date") == day) for day in (earlier, later)))
 
 

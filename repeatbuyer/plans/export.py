@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repeatbuyer.analytics.cohorts import CELL_KEYS
 from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.plans.marts import RETENTION_TABLE, SEGMENTS_TABLE, UPLIFT_TABLE
 from repeatbuyer.plans.training import PREDICTIONS_TABLE
@@ -34,12 +35,16 @@ def export_dashboard(warehouse: Warehouse, exports: str) -> DataFrame:
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], exports: str) -> DataFrame:
     """Replace the extract ``<exports>/<name>`` of each dashboard table.
 
-    Returns each extract's row count, header and check total, as read back from its files.
+    That of the retention table is one file, in order of cohort and period. Returns each extract's
+    row count, header and check total, as read back from its files.
     """
 
     def export(name: str) -> tuple[str, int, str, float]:
         path = f"{exports.rstrip('/')}/{name}"
-        write_extract(tables[name], path)
+        rows = tables[name]
+        if name == RETENTION_TABLE:
+            rows = rows.coalesce(1).sortWithinPartitions(*CELL_KEYS)
+        write_extract(rows, path)
         written = read_extract(spark, path)
         total = F.zeroifnull(F.sum(F.col(CHECK_COLUMNS[name]).cast("double")))
         row_count, check_total = written.agg(F.count("*"), total).first()

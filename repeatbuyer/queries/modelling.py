@@ -115,7 +115,7 @@ def rfm_weight_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How well the configured RFM weights, and others, tell who will buy again."""
-    return diagnostics.rfm_weight_backtest(_snapshots(spark, data_dir, settings))
+    return diagnostics.rfm_weight_backtest(_snapshots(spark, data_dir, settings), settings)
 
 
 def _snapshots(spark: SparkSession, data_dir: str, settings: Settings) -> validation.Snapshots:

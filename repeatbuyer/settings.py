@@ -1,8 +1,11 @@
 """The business parameters of an analysis."""
 
+import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+SOURCE_FORMATS = ("csv", "xlsx", "both")
+
 
 @dataclass(frozen=True)
 class CampaignWindows:
@@ -22,6 +25,8 @@ class Settings:
         trading_start: First day of daily and monthly reports.
         as_of: The day from which recency, age and churn are measured. The wall clock is never used.
         churn_days: A customer who has been silent for more days than this has churned.
+        rfm_weights: How much the recency, frequency and monetary scores count in the combined
+            score, relative to each other.
         campaign: The windows of the single-campaign comparison.
         whole_end_days: Whether a campaign window includes all of its last day. By default it ends
             at 00:00 of that day.
@@ -29,16 +34,20 @@ class Settings:
         seed: Seed of the train/test split and of randomised models.
         date_formats: Spark datetime patterns that are tried in turn on a delivered invoice date
             that is not written like ``2011-03-07 09:05:00``.
+        source_format: Which delivered files a load takes: ``xlsx`` for workbooks, ``csv`` for all
+            others, or ``both``. The rest are reported, so a converted copy is not loaded twice.
     """
 
     trading_start: date = date(2010, 12, 1)
     as_of: date = date(2011, 12, 9)
     churn_days: int = 90
+    rfm_weights: tuple[float, float, float] = (0.4, 0.3, 0.3)
     campaign: CampaignWindows = CampaignWindows()
     whole_end_days: bool = False
     test_share: float = 0.2
     seed: int = 42
     date_formats: tuple[str, ...] = ()
+    source_format: str = "csv"
 
     def __post_init__(self) -> None:
         if self.as_of < self.trading_start:
@@ -47,6 +56,10 @@ class Settings:
             raise ValueError(f"churn_days must not be negative, got {self.churn_days}")
         if not 0 <= self.test_share < 1:
             raise ValueError(f"test_share must be at least 0 and below 1, got {self.test_share}")
+        if len(self.rfm_weights) != 3 or not 0 < sum(map(abs, self.rfm_weights)) < math.inf:
+            raise ValueError(f"rfm_weights must be three numbers, not all 0: {self.rfm_weights}")
+        if self.source_format not in SOURCE_FORMATS:
+            raise ValueError(f"source_format must be one of {', '.join(SOURCE_FORMATS)}")
 
     @property
     def trading_days(self) -> list[date]:

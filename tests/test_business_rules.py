@@ -52,7 +52,14 @@ def test_settings_move_the_day_of_analysis_and_the_churn_limit(spark):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"as_of": date(2001, 1, 1)}, {"churn_days": -1}, {"test_share": 1}]
+    "wrong",
+    [
+        {"as_of": date(2001, 1, 1)},
+        {"churn_days": -1},
+        {"test_share": 1},
+        {"rfm_weights": (0, 0, 0)},
+        {"source_format": "pdf"},
+    ],
 )
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
@@ -72,7 +79,16 @@ def test_money_is_summed_exactly_and_averaged_over_lines(spark):
     assert money["half cent"] == (2.01, 1.0)
     assert money["crumbs"] == (0.02, 0.0)
     assert money["huge"][0] == 10_000_000_000_000.02
-    assert money["beyond 64 bits"][0] == pytest.approx(100 * 2**62)
+    assert money["beyond 64 bits"][0] == 100 * 2**62
+
+
+@pytest.mark.parametrize("order", [1, -1])
+@pytest.mark.parametrize("fortune", [{"quantity": 5 * 10**14}, {"price": 5e14}])
+def test_cents_beside_a_fortune_count_in_any_order(spark, fortune, order):
+    rows = [line(when="2011-11-05", **fortune), *[line(when="2011-11-05", price=0.01)] * 1_000]
+    lines = frame(spark, rows[::order]).coalesce(1)
+    assert customer_metrics(lines).first().monetary == 500_000_000_000_010
+    assert campaigns.campaign_uplift(lines).first().post_revenue == 500_000_000_000_010
 
 
 def test_an_invoice_across_midnight_is_one_order_in_two_periods(spark):
@@ -101,6 +117,15 @@ def test_tied_customers_are_split_by_id_as_text_with_larger_quartiles_first(spar
     }
 
 
+def test_other_weights_change_the_combined_score(spark):
+    lines = frame(spark, [line("early", when="2011-01-01", price=9.0), line("late")])
+    scores = rfm.rfm_scores(lines, Settings(rfm_weights=(1, 0, 3)))
+    assert by_customer(scores, "rfm_cell", "rfm_score") == {
+        "early": ("112", 1.75),
+        "late": ("221", 1.25),
+    }
+
+
 def test_every_combination_of_scores_has_its_segment(spark):
     combinations = list(product((1, 2, 3, 4), (1, 2, 3, 4), (1, 2, 3, 4), (2, 3)))
     scores = frame(spark, combinations, "r_score int, f_score int, m_score int, frequency int")
