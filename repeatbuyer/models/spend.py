@@ -1,7 +1,5 @@
 """Forward-looking customer value: the spend to expect over the next quarter."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +16,8 @@ BEHAVIOUR = (
     "customer_age_days",
 )
 
-# No buyer is expected to spend more than this many times what the largest one did in training.
-MAX_GROWTH = 10
+# The exponential of anything larger is not a finite double.
+_LARGEST_LOG = 709.0
 
 
 def future_spend(snapshots: Snapshots) -> DataFrame:
@@ -35,12 +33,9 @@ def future_spend(snapshots: Snapshots) -> DataFrame:
 
     buyers, log_spend = training.where("label"), F.log1p("future_spend")
     typical = fit_ridge(buyers, list(logs), log_spend).value()
-    variance, largest = buyers.agg(
-        F.zeroifnull(F.var_pop(log_spend - typical)), F.zeroifnull(F.max(log_spend))
-    ).first()
+    (variance,) = buyers.agg(F.zeroifnull(F.var_pop(log_spend - typical))).first()
     log_mean = typical + round(variance / 2, STABLE_DECIMALS)
-    ceiling = F.lit(largest + math.log(MAX_GROWTH))
-    amount = F.expm1(F.greatest(F.lit(0.0), F.least(log_mean, ceiling)))
+    amount = F.expm1(F.greatest(F.lit(0.0), F.least(log_mean, F.lit(_LARGEST_LOG))))
 
     return snapshots.later.withColumns(logs).select(
         "customer_id",

@@ -48,13 +48,15 @@ def past_experience(
 ) -> Experience:
     """Gather the members of the campaigns launched in the trading period that had both arms.
 
-    Members who had never bought have no behaviour to learn from. The weights make both arms of each
-    campaign equally heavy, so that a lopsided campaign in a good season is not taken for an effect.
+    A campaign that is still running counts as far as it has come by ``as_of``. Members who had
+    never bought have no behaviour to learn from. The weights make both arms of each campaign
+    equally heavy, so that a lopsided campaign in a good season is not taken for an effect.
     """
     launched = fully_dated(campaigns).where(
         F.col("post_start").between(settings.trading_start, settings.as_of)
         & (F.col("post_start") <= F.col("post_end"))
     )
+    launched = launched.withColumn("post_end", F.least("post_end", F.lit(settings.as_of)))
     launch_days = launched.select("post_start").distinct().collect()
     eves = [row.post_start - timedelta(days=1) for row in launch_days]
     behaviour = pin(

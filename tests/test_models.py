@@ -26,7 +26,7 @@ from repeatbuyer.models.logistic import OneClassError, fit_classifier
 from repeatbuyer.queries import marketing, modelling, segmentation
 from repeatbuyer.queries.common import read_lines
 from repeatbuyer.sources import schemas
-from repeatbuyer.sources.tables import read_table
+from repeatbuyer.sources.tables import read_input, read_table
 from tests.brute_force import logistic_probabilities, pairwise_auc
 from tests.builders import frame, line
 from tests.compare import assert_same_rows, defined_frame
@@ -307,3 +307,13 @@ def test_the_uplift_model_scores_every_customer_known_by_then(spark, data_dir):
     customers = by_customer(defined_frame(data_dir, "int_customers"))
     assert scores.index.equals(customers.index[customers["customer_age_days"].fillna(-1) >= 0])
     assert scores["uplift"].abs().lt(1).all() and scores["target_decile"].nunique() == 10
+
+
+def test_lines_after_the_day_of_analysis_change_no_uplift_score(spark, dirty_data):
+    lines, settings = read_lines(spark, dirty_data), Settings(as_of=date(2011, 11, 10))
+    tables = [read_input(spark, dirty_data, name) for name in ("campaigns", "campaign_assignments")]
+    knowing, blind = (
+        uplift.uplift_scores(uplift.past_experience(known, *tables, settings))
+        for known in (lines, lines.where("date(invoice_date) <= DATE '2011-11-10'"))
+    )
+    assert_same_rows(knowing, blind)
