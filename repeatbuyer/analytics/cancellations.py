@@ -23,7 +23,7 @@ def net_purchases(lines: DataFrame) -> DataFrame:
 
     Read backwards in time, this is an account per customer and product: cancellations raise a claim
     and purchases pay it off as far as they can. That is a running balance, so no purchase is ever
-    paired with a cancellation, and only accounts with a cancellation need to be sorted at all.
+    paired with a cancellation, and only accounts with a cancellation are stored and sorted at all.
     """
     purchases = (
         lines.where(is_clean())
@@ -40,11 +40,11 @@ def net_purchases(lines: DataFrame) -> DataFrame:
         .groupBy(*_ACCOUNT, F.col("invoice_date").alias("moment"))
         .agg((-F.sum("quantity")).alias("units"))
     )
-    accounts = pin(claims.select(*_ACCOUNT).distinct()).withColumn("has_claims", F.lit(True))
-    marked = pin(purchases.join(broadcast_if_small(accounts), _ACCOUNT, "left"))
-    is_exposed = F.expr("has_claims IS NOT NULL AND purchase_date IS NOT NULL")
+    accounts = broadcast_if_small(pin(claims.select(*_ACCOUNT).distinct()))
+    claimed = pin(purchases.join(accounts, _ACCOUNT, "semi"))
+    is_exposed = F.col("purchase_date").isNotNull()
 
-    payments = marked.where(is_exposed).withColumns(
+    payments = claimed.where(is_exposed).withColumns(
         {"moment": F.col("purchase_date"), "units": -F.col("gross_units")}
     )
     # Claims have no invoice number, so they precede the purchases of the same moment.
@@ -55,8 +55,10 @@ def net_purchases(lines: DataFrame) -> DataFrame:
         .where("invoice_no IS NOT NULL")
         .select(*purchases.columns, F.least("open_claim", "gross_units").alias("cancelled_units"))
     )
-    untouched = marked.where(~is_exposed).select(
-        *purchases.columns, F.lit(0).alias("cancelled_units")
+    untouched = (
+        purchases.join(accounts, _ACCOUNT, "anti")
+        .unionByName(claimed.where(~is_exposed))
+        .withColumn("cancelled_units", F.lit(0))
     )
     return (
         exposed.unionByName(untouched)

@@ -6,12 +6,11 @@ evaluate each combination of ``groups`` on its own.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repeatbuyer.functions.money import ratio_or_zero
 from repeatbuyer.operators.frames import whole_report
-from repeatbuyer.operators.running import with_running_sums
 from repeatbuyer.operators.tiles import equal_tiles, with_tiles
 
 _CONFUSION = {
@@ -80,18 +79,33 @@ def roc_auc(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
     It is the share of (churned, active) pairs in which the churned customer scores higher, ties
     counting half. No pair is formed: each distinct score needs only the number of active customers
-    below it, which is a running sum.
+    below it. The scores are cut into ranges, pairs within a range are counted there, and the same
+    count over the ranges' totals adds the pairs between them.
     """
-    scores = predictions.groupBy(*groups, "churn_probability").agg(
-        F.count_if("churn_actual").alias("churned"),
-        F.count_if(~F.col("churn_actual")).alias("active"),
-    )
-    ranked = with_running_sums(scores, {"reached": F.col("active")}, ["churn_probability"], groups)
-    wins = F.expr("sum(churned * (reached - active / 2))")
-    return ranked.groupBy(*groups).agg(
-        F.zeroifnull(F.sum("churned")).alias("churned"),
-        F.zeroifnull(F.sum("active")).alias("active"),
-        F.try_divide(wins, F.expr("double(sum(churned)) * sum(active)")).alias("roc_auc"),
+
+    def wins_by(order: str, within: Sequence[str], ties: Column) -> Column:
+        ordered = Window.partitionBy(*within).orderBy(order)
+        lower = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return F.col("churned").cast("double") * F.zeroifnull(F.sum("active").over(lower)) + ties
+
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("churned", "active", "wins")]
+    in_range = [*groups, "range"]
+    return (
+        predictions.groupBy(*groups, "churn_probability")
+        .agg(
+            F.count_if("churn_actual").alias("churned"),
+            F.count_if(~F.col("churn_actual")).alias("active"),
+        )
+        .repartitionByRange(*groups, "churn_probability")
+        .withColumn("range", F.spark_partition_id())
+        .withColumn("wins", wins_by("churn_probability", in_range, F.expr("churned / 2 * active")))
+        .groupBy(*in_range)
+        .agg(*totals)
+        .withColumn("wins", wins_by("range", groups, F.col("wins")))
+        .groupBy(*groups)
+        .agg(*totals)
+        .withColumn("roc_auc", F.expr("try_divide(wins, double(churned) * active)"))
+        .drop("wins")
     )
 
 

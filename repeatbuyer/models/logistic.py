@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ITERATIONS = 1000
 
+# Each task sends back under a kilobyte per model, so this bounds what a pass collects.
+_MAX_TASKS = 4000
+
 # Newton's method squares its error, so a step this small ends far closer still to the minimum.
 _LAST_STEP = 1e-4
 
@@ -52,12 +55,14 @@ class Trial(NamedTuple):
 def fit_classifier(rows: DataFrame, features: Sequence[str], weight: str = "1") -> LinearModel:
     """Standardise the features and fit one model, after making sure that both labels occur."""
     examples = pin(rows.selectExpr("label", *features, f"{weight} AS weight"))
-    positives, total = examples.agg(F.count_if("label"), F.count("label")).first()
+    measured = Scaler.fit(examples, [*features, "label"])
+    *scales, label = measured.scales
+    positives, total = round(label.center * measured.rows), measured.rows
     if not 0 < positives < total:
         raise OneClassError(
             f"Training needs both classes, but {positives} of {total} training rows are positive"
         )
-    return fit_trials(examples, [Trial(Scaler.fit(examples, features), weight="weight")])[0]
+    return fit_trials(examples, [Trial(Scaler(tuple(scales), total), weight="weight")])[0]
 
 
 def chance_of_label(rows: DataFrame, features: Sequence[str], weight: str = "1") -> Column:
@@ -119,11 +124,10 @@ def _loss_sums(rows: DataFrame, searches: Sequence[_Search]) -> np.ndarray:
         models.append((weights.index(search.trial.weight), centers, spreads, search.point))
     totals = (
         rows.selectExpr(*map(feature_sql, ["label", *features, *weights]))
-        .mapInArrow(partial(_partition_sums, models), "position bigint, value double")
-        .groupBy("position")
-        .sum("value")
+        .coalesce(_MAX_TASKS)
+        .mapInArrow(partial(_partition_sums, models), "sums binary")
     )
-    return np.reshape([value for _, value in sorted(totals.collect())], (len(searches), -1))
+    return sum(np.frombuffer(task.sums) for task in totals.collect()).reshape(len(searches), -1)
 
 
 def _partition_sums(
@@ -134,7 +138,7 @@ def _partition_sums(
         rows = batch.to_tensor().to_numpy()
         total += np.concatenate([_batch_sums(rows, *model) for model in models])
     if np.ndim(total):
-        yield pa.record_batch({"position": np.arange(total.size), "value": total})
+        yield pa.record_batch({"sums": [total.tobytes()]})
 
 
 def _batch_sums(
