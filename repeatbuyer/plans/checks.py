@@ -1,50 +1,46 @@
 """Reconciling the stored analytics tables with each other.
 
 Each table is replaced as a whole, but a stopped build can leave tables of two different runs side
-by side. These checks count the same thing in two places, which exposes such a mix.
+by side. These checks expose such a mix in three ways: by the build that each table says it is from,
+by counting the same thing in two places, and by hashing the columns that two tables share.
 """
 
-from pyspark.sql import DataFrame, Row
+from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from repeatbuyer.analytics.cohorts import retention_from_orders
 from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.plans import marts
 from repeatbuyer.session import concurrently
 from repeatbuyer.sources.tables import Warehouse
 
-_CUSTOMER_TOTALS = ("count(*) AS customers", "coalesce(sum(frequency), 0) AS orders")
-
 
 class ReconciliationError(RuntimeError):
     """Stored tables contradict each other."""
 
 
 def reconcile_marts(warehouse: Warehouse) -> DataFrame:
-    """One row per check: the ``actual`` figure of a table, what the customer table leads one to
-    expect, and whether the check ``passed``.
+    """One row per check: the ``actual`` figure of a table, what the table that it is built from
+    leads one to expect, and whether the check ``passed``.
     """
-    customers = warehouse.read(marts.CUSTOMERS_TABLE)
-
-    def measure(table: str, *figures: str) -> Row:
-        return warehouse.read(table).selectExpr(*figures).first()
-
-    base, scores, segments, orders, retention, strangers = concurrently(
-        warehouse.spark,
-        lambda: measure(marts.CUSTOMERS_TABLE, *_CUSTOMER_TOTALS, "count(cohort_month) AS dated"),
-        lambda: measure(marts.SCORES_TABLE, *_CUSTOMER_TOTALS),
-        lambda: measure(marts.SEGMENTS_TABLE, *_CUSTOMER_TOTALS),
-        lambda: measure(marts.COHORT_ORDERS_TABLE, "count(DISTINCT customer_id) AS customers"),
-        lambda: measure(marts.RETENTION_TABLE, "sum(if(period_number = 0, cohort_size, 0)) size"),
-        lambda: warehouse.read(marts.UPLIFT_TABLE).join(customers, "customer_id", "anti").count(),
-    )
-    findings = [
-        (marts.SCORES_TABLE, "customers", base.customers, scores.customers),
-        (marts.SCORES_TABLE, "orders", base.orders, scores.orders),
-        (marts.SEGMENTS_TABLE, "customers", base.customers, segments.customers),
-        (marts.SEGMENTS_TABLE, "orders", base.orders, segments.orders),
-        (marts.COHORT_ORDERS_TABLE, "customers", base.customers, orders.customers),
-        (marts.RETENTION_TABLE, "dated_customers", base.dated, retention.size or 0),
-        (marts.UPLIFT_TABLE, "unknown_customers", 0, strangers),
+    customers, orders, scores, retention, uplift, segments = map(warehouse.read, marts.MARTS)
+    cohorts = orders.select("customer_id", "cohort_month").distinct()
+    buyers = uplift.select("customer_id")
+    comparisons = [
+        (marts.SCORES_TABLE, "customers", customers, scores),
+        (marts.SEGMENTS_TABLE, "customers", customers, segments),
+        (marts.SEGMENTS_TABLE, "scores", scores, segments),
+        (marts.COHORT_ORDERS_TABLE, "customers", customers, cohorts),
+        (marts.RETENTION_TABLE, "cells", retention_from_orders(orders), retention),
+        (marts.UPLIFT_TABLE, "customers", buyers.join(customers, "customer_id", "semi"), buyers),
     ]
+    compared = concurrently(warehouse.spark, *(partial(_compare, *pair) for pair in comparisons))
+    findings = [finding for pair in compared for finding in pair]
+    build = warehouse.build_of(marts.CUSTOMERS_TABLE)
+    for table in marts.MARTS[1:]:
+        findings.append((table, "other_builds", 0, int(warehouse.build_of(table) != build)))
     schema = "table_name string, figure string, expected bigint, actual bigint"
     report = local_frame(warehouse.spark, findings, schema)
     return report.selectExpr("*", "actual = expected AS passed")
@@ -53,8 +49,17 @@ def reconcile_marts(warehouse: Warehouse) -> DataFrame:
 def require_passed(findings: DataFrame) -> None:
     """Raise ``ReconciliationError`` if any check of ``reconcile_marts`` has failed."""
     failures = [
-        f"{row.table_name} has {row.actual} {row.figure} instead of {row.expected}"
+        f"{row.table_name} has {row.figure} {row.actual} instead of {row.expected}"
         for row in findings.where("NOT passed").collect()
     ]
     if failures:
         raise ReconciliationError("; ".join(failures))
+
+
+def _compare(table: str, figure: str, source: DataFrame, rows: DataFrame) -> list[tuple]:
+    """The row counts of both, and a hash of their shared columns that ignores the order of rows."""
+    shared = [name for name in rows.columns if name in source.columns]
+    total = F.zeroifnull(F.sum(F.xxhash64(*shared).cast("decimal(28,0)")))
+    measures = (F.count("*"), F.pmod(total, F.lit(2**62)).cast("bigint"))
+    expected, actual = (side.agg(*measures).first() for side in (source, rows))
+    return [(table, *finding) for finding in zip([figure, f"{figure}_hash"], expected, actual)]

@@ -2,14 +2,15 @@
 
 Output is written under ``_unfinished`` beside its destination and renamed into place when complete,
 so no reader sees half of it. The version it replaces is kept under ``_previous``, from where it can
-be restored. Nothing is ever deleted. Like Spark's streaming checkpoints, this counts on folder
-renames being atomic.
+be restored; single files that are exchanged are kept under ``_replaced``. Nothing is ever deleted.
+Like Spark's streaming checkpoints, this counts on renames being atomic.
 """
 
+import json
 import posixpath
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,30 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def write_text(self, text: str = "") -> None:
+        """Make a small file at the path."""
+        stream = self._files.create(self._location)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._location)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def holds(self, pattern: str) -> bool:
+        """Whether a name in the folder matches a glob pattern."""
+        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return len(self._files.listStatus(self._location, matching)) > 0
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's file sources give it."""
+        return self._files.makeQualified(self._location).toString()
+
     def arrow_uri(self) -> str:
         """The absolute address under which ``pyarrow.fs`` finds the folder, also on an executor."""
         uri = self._files.makeQualified(self._location).toUri().toASCIIString()
@@ -75,17 +100,55 @@ class Folder:
             self.move_to(f"{previous.path}/{max(map(int, previous.names()), default=0) + 1:06d}")
         draft.move_to(self.path)
 
+    def exchange(self, name: str, leaving: Sequence[str], write: Callable[[str], None]) -> None:
+        """Put the files that ``write`` makes in the place of those ``leaving``, and keep the rest.
+
+        That takes many renames, so the whole change is first published as ``_pending/<name>``. From
+        then on it holds: if this run is stopped, the next one to use the folder completes it.
+        """
+
+        def prepare(draft: str) -> None:
+            write(f"{draft}/new")
+            Folder(self.spark, draft).child("leaving").write_text(json.dumps(list(leaving)))
+
+        self.child(f"_pending/{name}").publish(prepare)
+        self._complete_exchange()
+
     def published(self) -> "Folder | None":
         """Where the last complete version is, if there is one.
 
         That is the folder itself, unless ``publish`` was stopped between its two renames.
         """
         if self.exists():
+            if not self.is_file():
+                self._complete_exchange()
             return self
         previous = self._beside("_previous")
         versions = previous.names()
         return previous.child(versions[-1]) if versions else None
 
+    def _complete_exchange(self) -> None:
+        def move(source: Folder, target: Folder) -> None:
+            Folder(self.spark, posixpath.dirname(target.path)).create()
+            source.move_to(target.path)
+
+        for name in set(self.child("_pending").names()) - {"_unfinished"}:
+            change = self.child(f"_pending/{name}")
+            for file in json.loads(change.child("leaving").read_text()):
+                if not change.child(f"old/{file}").exists():
+                    move(self.child(file), change.child(f"old/{file}"))
+            for entry in change.child("new")._absent_from(self):
+                change.child(f"new/{entry}").move_to(self.child(entry).path)
+            move(change, self._beside("_replaced", suffix=f"-{uuid.uuid4().hex}"))
+
+    def _absent_from(self, other: "Folder") -> Iterator[str]:
+        """The files and whole subfolders of this folder that the other one lacks."""
+        for name in self.names():
+            if not other.child(name).exists():
+                yield name
+            elif not other.child(name).is_file():
+                yield from (f"{name}/{n}" for n in self.child(name)._absent_from(other.child(name)))
+
     def _beside(self, area: str, suffix: str = "") -> "Folder":
         parent, name = posixpath.split(self.path)
         return Folder(self.spark, posixpath.join(parent, area, name + suffix))

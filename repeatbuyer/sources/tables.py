@@ -1,8 +1,12 @@
 """Parquet tables that are read against a declared schema and replaced as a whole."""
 
 import logging
+import re
+from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repeatbuyer.sources.folders import Folder, escape_glob
@@ -10,6 +14,8 @@ from repeatbuyer.sources.schemas import INPUT_TABLES
 
 log = logging.getLogger(__name__)
 
+_BUILD_PREFIX = "_build-"
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that its schema declares."""
@@ -40,16 +46,37 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return spark.read.schema(declared).parquet(files).select(*declared.names)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, build: str | None = None) -> DataFrame:
     """Make ``rows`` the content of a table, all at once, and return the stored table.
 
-    ``rows`` may be derived from the table that they replace.
+    ``rows`` may be derived from the table that they replace. The id of the ``build`` that made
+    them is kept in the name of an empty file, which readers pass over.
     """
     spark = rows.sparkSession
-    Folder(spark, path).publish(rows.write.parquet)
+
+    def write(draft: str) -> None:
+        rows.write.parquet(draft)
+        if build:
+            Folder(spark, draft).child(_BUILD_PREFIX + build).write_text()
+
+    Folder(spark, path).publish(write)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def files_with(
+    table: DataFrame, affected: Callable[[DataFrame], DataFrame], depth: int = 1
+) -> tuple[list[str], DataFrame]:
+    """The files of a table that hold an ``affected`` row, and all rows of those files.
+
+    ``affected`` picks rows, which come with the size of their file as ``file_bytes``. A file is
+    named by the last ``depth`` parts of its path, as ``Folder.exchange`` takes it.
+    """
+    file = F.substring_index("_metadata.file_path", "/", -depth)
+    located = table.withColumns({"file": file, "file_bytes": F.col("_metadata.file_size")})
+    names = [row.file for row in affected(located).select("file").distinct().collect()]
+    return list(map(unquote, names)), table.where(file.isin(names))
+
+
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps one of the input tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -77,9 +104,32 @@ class Warehouse:
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         return read_table(self.spark, self.path(name), schema)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, build: str | None = None) -> DataFrame:
         """Replace a table, report its row count and return the stored table."""
-        stored = replace_table(rows, self.path(name))
-        self.row_counts[name] = stored.count()
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("n"))
+        stored = replace_table(counted, self.path(name), build)
+        self.row_counts[name] = written.get["n"]
         log.info("%s holds %d rows", name, self.row_counts[name])
         return stored
+
+    def build_of(self, name: str) -> str | None:
+        """The id of the build that stored a table, if a build did."""
+        entries = Folder(self.spark, self.path(name)).published().names()
+        marks = (entry for entry in entries if entry.startswith(_BUILD_PREFIX))
+        return next((mark.removeprefix(_BUILD_PREFIX) for mark in marks), None)
+
+    def register(self) -> list[str]:
+        """Put the tables as they are now into the session's catalog, and return their names.
+
+        ``spark.sql`` and ``spark.table`` then find them by name. Other folders are passed over.
+        """
+        root = Folder(self.spark, self.root)
+        names = [
+            name
+            for name in root.names()
+            if re.fullmatch(r"[A-Za-z]\w*", name) and root.child(name).holds("*.parquet")
+        ]
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names
