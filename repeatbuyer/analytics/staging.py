@@ -1,6 +1,6 @@
 """From an all-text export to typed staging rows, and from those to clean purchases."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from repeatbuyer.functions import parsing
@@ -10,12 +10,20 @@ from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.schemas import SOURCE_COLUMNS, STAGING_COLUMNS
 
 
-def normalise(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def normalise(
+    export: DataFrame, settings: Settings = DEFAULTS, unreadable: Observation | None = None
+) -> DataFrame:
     """Give the eight text columns of an export their staging names and types.
 
     Missing and unreadable values become null. No row is dropped, and other columns pass through.
+    ``unreadable`` learns how many values each typed column lost, once the result has been written.
     """
-    return _present_values(export).withColumns(_typed_values(settings))
+    present, typed = _present_values(export), _typed_values(settings)
+    if unreadable is None:
+        return present.withColumns(typed)
+    texts = {f"_{name}": F.col(name) for name in typed}
+    losses = (F.expr(f"count(_{name}) - count({name}) AS {name}") for name in typed)
+    return present.withColumns(texts | typed).observe(unreadable, *losses).drop(*texts)
 
 
 def coercion_audit(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

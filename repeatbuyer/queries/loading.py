@@ -15,7 +15,7 @@ def load_transactions(
 ) -> DataFrame:
     """Land and load the delivered CSV files, and return the staging table."""
     landing = landed_files(spark, data_dir)
-    return load.load_transactions(landing, new_warehouse(spark), settings).staging
+    return load.load_transactions(landing, new_warehouse(spark), settings).staging.drop("loaded_at")
 
 
 def source_file_audit(

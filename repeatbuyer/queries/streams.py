@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from repeatbuyer.queries.common import landed_files
 from repeatbuyer.session import scratch_folder
 from repeatbuyer.settings import DEFAULTS, Settings
-from repeatbuyer.sources.deliveries import file_sizes
 from repeatbuyer.sources.schemas import INPUT_TABLES
 from repeatbuyer.sources.tables import input_path, read_input
 from repeatbuyer.streaming.campaigns import CampaignTracker
@@ -21,8 +20,8 @@ def stream_load_files(
     """The staging table after the landed files have been loaded, half a backlog at a time."""
     landing = landed_files(spark, data_dir)
     loader = FileLoader(spark, scratch_folder(spark, "stream"), landing, settings)
-    files_per_batch = min(len(file_sizes(spark, landing)) // 2 + 1, FILES_PER_BATCH)
-    return loader.catch_up(loader.watch(files_per_batch))
+    backlog = read_input(spark, data_dir, "source_files").count()
+    return loader.catch_up(loader.watch(min(backlog // 2 + 1, FILES_PER_BATCH)))
 
 
 def stream_quality_monitor(

@@ -1,4 +1,4 @@
-"""Cutting oversized CSV files into pieces that many tasks can read.
+"""Finding where records start in a CSV file, so that many tasks can each read a piece of it.
 
 Spark gives a file with quoted line breaks to a single task, because a line break in the middle of
 it may or may not end a record. Here every block of the file is scanned in parallel under both
@@ -8,108 +8,94 @@ first record starts (the two-pass method of Ge et al., 2019).
 
 import re
 import sys
-import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby, pairwise
-from operator import attrgetter
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Row, SparkSession
-
-from repeatbuyer.operators.frames import local_frame
-from repeatbuyer.sources.folders import Folder
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 # The scanning code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A quote opens a field only as its first character. Anywhere else outside quotes it is plain text.
-_QUOTED = rb'(?<![^,\n])"(?:[^"]++|"")*+"'
-_PLAIN_QUOTE = rb'(?<=[^,\n])"'
-_RECORD = re.compile(rb'(?:[^"\n]++|%b|%b)*+\n' % (_QUOTED, _PLAIN_QUOTE))
-_CLOSED_TEXT = re.compile(rb'(?:[^"]++|%b|%b)*+' % (_QUOTED, _PLAIN_QUOTE))
-
-_READ_BYTES = 64 * 1024
-_RANGES = "name string, start bigint, stop bigint"
-_SCANS = (
-    "name string, start bigint, line_start bigint, record_start_if_quoted bigint, "
+QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+_PLAIN_QUOTE = r'(?<=[^,\n])"'
+_RECORD = re.compile(rf'(?:[^"\n]++|{QUOTED}|{_PLAIN_QUOTE})*+\n'.encode())
+_HEADER = re.compile(rb"(?:\r?\n)*+" + _RECORD.pattern)
+_CLOSED_TEXT = re.compile(f'(?:[^"]++|{QUOTED}|{_PLAIN_QUOTE})*+'.encode())
+
+_READ_BYTES = 4096
+_SCAN = (
+    "line_start bigint, record_start_if_quoted bigint, "
     "ends_quoted boolean, ends_quoted_if_quoted boolean"
 )
 
 
-def cut_files(
-    spark: SparkSession, folder: str, sizes: Mapping[str, int], block_bytes: int, target: str
-) -> None:
-    """Copy the files named in ``sizes`` to ``<target>/<offset>/<name>``, in pieces of whole records
-    that are about ``block_bytes`` long and each start with the file's header.
+def cut_files(files: DataFrame, uri: str, block_bytes: int, n_tasks: int) -> DataFrame:
+    """A row for each piece of whole records, about ``block_bytes`` long, of the listed files.
+
+    ``files`` has each one's ``file_name`` under ``uri`` and its ``bytes``. Added are the ``start``
+    and ``stop`` of the piece.
     """
-    source_uri, target_uri = Folder(spark, folder).arrow_uri(), Folder(spark, target).arrow_uri()
-    blocks = [
-        (name, start, start + block_bytes)
-        for name, size in sizes.items()
-        for start in range(0, size, block_bytes)
-    ]
-    scans = (
-        local_frame(spark, blocks, _RANGES)
-        .repartition(len(blocks))
-        .mapInArrow(lambda batches: _scan_blocks(source_uri, batches), _SCANS)
+    offsets = F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(block_bytes))
+    blocks = files.withColumn("offset", F.explode(offsets)).repartition(n_tasks)
+    scans = blocks.mapInArrow(
+        partial(_scan_blocks, uri, block_bytes), f"{blocks.schema.toDDL()}, {_SCAN}"
     )
-    # One short row per block comes back: as many as Spark plans splits for any file it can split.
-    pieces = [
-        (name, start, stop)
-        for name, file_scans in groupby(sorted(scans.collect()), attrgetter("name"))
-        for start, stop in pairwise(sorted({0, *_record_starts(file_scans), sizes[name]}))
-    ]
-    local_frame(spark, pieces, _RANGES).repartition(len(pieces)).foreach(
-        lambda piece: _copy_piece(source_uri, target_uri, *piece)
+    # A block either keeps the state in which it starts, swaps it, or ends alike from both states.
+    in_file = Window.partitionBy("file_name").orderBy("offset")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.count_if(F.expr("ends_quoted AND NOT ends_quoted_if_quoted")).over(before)
+    settled = F.expr("if(ends_quoted = ends_quoted_if_quoted, int(ends_quoted) + swaps, NULL)")
+    last_settled = F.zeroifnull(F.last(settled, ignorenulls=True).over(before))
+    is_quoted = (last_settled + F.col("swaps")) % 2 == 1
+    start = F.when(is_quoted, F.col("record_start_if_quoted")).otherwise(F.col("line_start"))
+    return (
+        scans.withColumn("swaps", swaps)
+        .withColumn("start", start)
+        .where("start >= 0")
+        .withColumn("stop", F.coalesce(F.lead("start").over(in_file), "bytes"))
+        .select(*files.columns, "start", "stop")
     )
 
 
-def _scan_blocks(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_header(source: pa.NativeFile) -> bytes:
+    """The bytes up to the end of the first record that is not an empty line."""
+    length = _READ_BYTES
+    while True:
+        head = source.read_at(length, 0)
+        record = _HEADER.match(head)
+        if record or len(head) == source.size():
+            return record[0] if record else head
+        length *= 2
+
+
+def _scan_blocks(
+    uri: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Describe each block, moved to the next line breaks; -1 says that no record starts in it."""
     files, root = fs.FileSystem.from_uri(uri)
-    for block in (row for batch in batches for row in batch.to_pylist()):
-        with files.open_input_file(f"{root}/{block['name']}") as source:
-            first, last = _line_start(source, block["start"]), _line_start(source, block["stop"])
+
+    def scan(block: dict) -> dict:
+        with files.open_input_file(f"{root}/{block['file_name']}") as source:
+            first, last = (_line_start(source, block["offset"] + n) for n in (0, block_bytes))
             text = source.read_at(last - first, first)
         in_quotes = b'"' + text
         record = _RECORD.match(in_quotes)
-        scan = {
-            "name": block["name"],
-            "start": block["start"],
+        return {
             "line_start": first,
             "record_start_if_quoted": first + record.end() - 1 if record else -1,
             "ends_quoted": not _CLOSED_TEXT.fullmatch(text),
             "ends_quoted_if_quoted": not _CLOSED_TEXT.fullmatch(in_quotes),
         }
-        yield pa.RecordBatch.from_pylist([scan])
-
-
-def _record_starts(scans: Iterable[Row]) -> Iterator[int]:
-    """Where the first record of each of a file's blocks starts."""
-    quoted = False
-    for scan in scans:
-        start = scan.record_start_if_quoted if quoted else scan.line_start
-        if start >= 0:
-            yield start
-        quoted = scan.ends_quoted_if_quoted if quoted else scan.ends_quoted
-
-
-def _copy_piece(source_uri: str, target_uri: str, name: str, start: int, stop: int) -> None:
-    sources, source_root = fs.FileSystem.from_uri(source_uri)
-    targets, target_root = fs.FileSystem.from_uri(target_uri)
-    targets.create_dir(f"{target_root}/{start}")
-    hidden = f"{target_root}/{start}/.{uuid.uuid4().hex}"
-    with (
-        sources.open_input_file(f"{source_root}/{name}") as source,
-        targets.open_output_stream(hidden) as piece,
-    ):
-        header = _header(source)
-        piece.write(header)
-        records_start = max(start, len(header))
-        piece.write(source.read_at(max(stop - records_start, 0), records_start))
-    targets.move(hidden, f"{target_root}/{start}/{name}")
+
+    for blocks in batches:
+        scans = pa.RecordBatch.from_pylist(list(map(scan, blocks.to_pylist())))
+        names = blocks.column_names + scans.column_names
+        yield pa.record_batch(blocks.columns + scans.columns, names)
 
 
 def _line_start(source: pa.NativeFile, offset: int) -> int:
@@ -121,14 +107,3 @@ def _line_start(source: pa.NativeFile, offset: int) -> int:
         if line_break >= 0:
             return position + line_break + 1
     return source.size()
-
-
-def _header(source: pa.NativeFile) -> bytes:
-    """The bytes up to the end of the first record that is not an empty line."""
-    length = _READ_BYTES
-    while True:
-        head = source.read_at(length, 0)
-        record = _RECORD.match(head, len(head) - len(head.lstrip(b"\r\n")))
-        if record or len(head) == source.size():
-            return head[: record.end()] if record else head
-        length *= 2

@@ -1,21 +1,31 @@
 """The landing folder, into which delivered invoice files are put."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.sources.folders import Folder
 
+# A file's path within the folder, its size, and when it landed, in microseconds since 1970.
+MANIFEST = "file_name string, bytes bigint, landed bigint"
+
+FILES_PER_FOLDER = 10_000
+
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
-    """Have the executors write each row's ``file_bytes``, unchanged, to ``<folder>/<file_id>.csv``.
+    """Have the executors write each row's ``file_bytes``, unchanged, to a file ``<file_id>.csv``.
 
-    Files are named by id because the names that senders choose repeat. A file appears only when it
-    is complete, and one that has landed before is left alone, so tasks and whole runs can be
-    repeated.
+    Files are named by id because the names that senders choose repeat, and lie in numbered
+    subfolders so that no listing grows without end. A file appears only when it is complete, and
+    one that has landed before is left alone, so tasks and whole runs can be repeated.
     """
     landing = Folder(deliveries.sparkSession, folder)
     landing.create()
@@ -24,9 +34,10 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     def write(rows: Iterator[Row]) -> None:
         files, root = fs.FileSystem.from_uri(uri)
         for file_id, file_bytes in rows:
-            target = f"{root}/{file_id:d}.csv"
+            subfolder = f"{root}/{file_id // FILES_PER_FOLDER}"
+            target, hidden = f"{subfolder}/{file_id:d}.csv", f"{subfolder}/.{uuid.uuid4().hex}"
             if files.get_file_info(target).type == fs.FileType.NotFound:
-                hidden = f"{root}/.{uuid.uuid4().hex}"
+                files.create_dir(subfolder)
                 with files.open_output_stream(hidden) as output:
                     output.write(file_bytes)
                 files.move(hidden, target)
@@ -36,17 +47,50 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
 
 def landed_file_id() -> Column:
     """The id in a ``file_name`` that ``land_files`` gave; null for any other name."""
-    return F.regexp_extract("file_name", r"\A(-?\d+)\.csv\z", 1).try_cast("bigint")
+    return F.regexp_extract("file_name", r"(?<![^/])(-?\d+)\.csv\z", 1).try_cast("bigint")
+
 
+def is_hidden() -> Column:
+    """Whether a ``file_name`` is of the kind that writers give to markers and unfinished work."""
+    return F.col("file_name").rlike("(?<![^/])[._]")
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The bytes of each visible file directly in a folder, by name; nothing if it is absent.
 
-    Spark's own listing passes over empty files, which have to be reported.
+def list_files(spark: SparkSession, folder: str, only: str = "") -> DataFrame:
+    """The manifest of all files in and below a folder, or ``only`` of one; empty if it is absent.
+
+    Tasks list the subfolders side by side, one at a time each. Spark's own listing would gather all
+    names in one process, and pass over the empty and hidden files that have to be reported.
     """
-    files, root = fs.FileSystem.from_uri(Folder(spark, folder).arrow_uri())
-    return {
-        entry.base_name: entry.size
-        for entry in files.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        if entry.is_file and not entry.base_name.startswith((".", "_"))
-    }
+    uri = Folder(spark, folder).arrow_uri()
+
+    def open_folders(is_deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(uri)
+
+        def described(name: str, entry: fs.FileInfo) -> dict:
+            landed = entry.mtime_ns and entry.mtime_ns // 1000
+            return {"file_name": name, "bytes": entry.size, "landed": landed}
+
+        def opened(name: str) -> Iterator[dict]:
+            path = posixpath.join(root, name)
+            if (own := files.get_file_info(path)).is_file:
+                yield described(name, own)
+                return
+            for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                inner = posixpath.join(name, entry.base_name)
+                if is_deep and not entry.is_file:
+                    yield from opened(inner)
+                else:
+                    yield described(inner, entry)
+
+        for batch in batches:
+            yield batch.filter(batch["bytes"].is_valid())
+            for name in batch["file_name"].filter(batch["bytes"].is_null()).to_pylist():
+                for entries in batched(opened(name), FILES_PER_FOLDER):
+                    yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+    return (
+        local_frame(spark, [(only, None, None)], MANIFEST)
+        .mapInArrow(partial(open_folders, False), MANIFEST)
+        .repartition(spark.sparkContext.defaultParallelism)
+        .mapInArrow(partial(open_folders, True), MANIFEST)
+    )

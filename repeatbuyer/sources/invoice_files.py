@@ -1,17 +1,17 @@
 """Reading delivered invoice files: Latin-1 CSV or ``.xlsx``, each with a header of its own.
 
 Spark's CSV reader maps fields by position, the same for all files, so it would mix up the columns
-of a file that orders them differently. The files are therefore read as numbered text fields, and
-each file's header, which is fetched without the rest of the file, says which field is which.
+of a file that orders them differently. Nor can it tell a carriage return in a field from one that
+ends a line. So tasks fetch the bytes of the files that a manifest lists, and SQL expressions split
+those into records and text fields. Each piece of a file travels with the positions of the columns
+in its header, so that no record is ever shuffled or joined.
 """
 
-import csv
-import io
 import posixpath
 import sys
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial, reduce
-from itertools import batched, islice, pairwise
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched, islice
 from typing import NamedTuple
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
@@ -19,198 +19,190 @@ from zipfile import BadZipFile
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatbuyer.operators.frames import local_frame
-from repeatbuyer.operators.joins import broadcast_if_small
-from repeatbuyer.session import pin, scratch_folder
-from repeatbuyer.sources.csv_pieces import cut_files
-from repeatbuyer.sources.deliveries import file_sizes
-from repeatbuyer.sources.folders import Folder, escape_glob
+from repeatbuyer.functions.dates import from_micros
+from repeatbuyer.session import pin
+from repeatbuyer.settings import DEFAULTS, Settings
+from repeatbuyer.sources.csv_pieces import QUOTED, cut_files, read_header
+from repeatbuyer.sources.deliveries import is_hidden, list_files
+from repeatbuyer.sources.folders import Folder
 from repeatbuyer.sources.schemas import SOURCE_COLUMNS
-from repeatbuyer.sources.workbooks import WORKBOOK_SUFFIX, is_workbook, sheet_rows
+from repeatbuyer.sources.workbooks import WORKBOOK_SUFFIX, sheet_rows
 
 # The code that opens files travels with its tasks, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_REPORT_SCHEMA = "file_name string, status string, missing_columns string"
 
-# One task may read an even share of the bytes, within these bounds. Only a larger file is worth
-# copying into pieces.
-MIN_TASK_BYTES = 16 * 1024**2
-MAX_TASK_BYTES = 1024**3
-MAX_PIECE_BYTES = 64 * 1024**2
+# A larger file is read in pieces of about this size, which bounds the memory of a task.
+PIECE_BYTES = 8 * 1024**2
 
-_HEADERS_PER_TASK = 500
+_TASK_BYTES = 256 * 1024**2
+_TASK_FILES = 2_000
 _ROWS_PER_BATCH = 10_000
 _DATE_COLUMN = "InvoiceDate"
 _ENCODING = "ISO-8859-1"
-_CSV_OPTIONS = {
-    "encoding": _ENCODING,
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    # No Latin-1 text holds this character; the default would swallow NUL bytes in quoted fields.
-    "charToEscapeQuoteEscaping": chr(0xFFFF),
-    # Told to split at CRLF, the reader would also rewrite CRLF inside quotes. So it splits at LF,
-    # skips lines that hold only the CR, and the CR after a record's last field is cut off later.
-    "lineSep": "\n",
-    "comment": "\r",
-    # The reader allocates this anew for every file; its default dwarfs a typical delivery.
-    "inputBufferSize": 64 * 1024,
-}
-_FIELDS = "file_name string, fields array<string>"
+
+# A record runs up to a LF or CRLF outside quotes, and a field up to a comma outside quotes.
+_RECORD = rf'(?:[^"\r\n]++|{QUOTED}|"|\r(?!\n))++'
+_FIELD = f"((?:{QUOTED})?+[^,]*+),"
+
+_ORIGIN = ["file_name", "landed", "positions"]
 
 
 class InvoiceFiles(NamedTuple):
     """What a set of delivered files holds.
 
     Attributes:
-        report: One row per ``file_name`` with its ``status``: ``accepted``, ``empty``,
-            ``converted`` (a workbook whose CSV copy is read instead) or ``missing_columns``, which
+        report: One row per ``file_name`` with its ``status``: ``accepted``, ``hidden``, ``empty``,
+            ``other_format``, ``unreadable`` (a workbook that is none) or ``missing_columns``, which
             the column of that name then lists.
-        records: One row per data record of the accepted files: ``file_name`` and the eight source
-            columns as text. Missing trailing fields are null; surplus fields are ignored.
+        records: One row per data record of the accepted files: ``file_name``, the eight source
+            columns as text, and as ``loaded_at`` the time in UTC at which the file landed. Missing
+            trailing fields are null; surplus fields are ignored.
+        n_files: How many files there are that are not hidden.
     """
 
     report: DataFrame
     records: DataFrame
+    n_files: int
 
 
 def read_invoice_folder(
-    spark: SparkSession, folder: str, *, allow_empty: bool = False, task_bytes: int | None = None
-) -> InvoiceFiles:
-    """Read all files of a folder, or the one file that the path names.
-
-    Unless ``allow_empty`` is set, there must be a file.
-    """
-    source = Folder(spark, folder)
-    if source.is_file():
-        parent, name = posixpath.split(folder)
-        return _read(spark, parent or ".", [escape_glob(folder)], {name: source.size()}, task_bytes)
-    sizes = file_sizes(spark, folder)
-    if not sizes and not allow_empty:
-        raise FileNotFoundError(f"There is no source file in {folder}")
-    return _read(spark, folder, [escape_glob(folder)], sizes, task_bytes)
-
-
-def read_invoice_files(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> InvoiceFiles:
-    """Read those files of a folder whose names and sizes are given."""
-    return _read(spark, folder, [escape_glob(f"{folder}/{name}") for name in sizes], sizes, None)
-
-
-def _read(
-    spark: SparkSession,
-    folder: str,
-    paths: Sequence[str],
-    sizes: Mapping[str, int],
-    task_bytes: int | None,
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, piece_bytes: int = PIECE_BYTES
 ) -> InvoiceFiles:
-    uri = Folder(spark, folder).arrow_uri()
-    layouts = pin(_layouts(spark, uri, sizes))
-    accepted = layouts.where("status = 'accepted'").select("file_name", "positions")
+    """Read all files in and below a folder, or the one file that the path names."""
+    parent, only = posixpath.split(folder) if Folder(spark, folder).is_file() else (folder, "")
+    parent = parent or "."
+    return read_invoice_files(list_files(spark, parent, only), parent, settings, piece_bytes)
 
-    width = accepted.agg(F.max(F.array_max("positions"))).first()[0] or len(SOURCE_COLUMNS)
-    rows = _csv_fields(spark, folder, paths, sizes, width, task_bytes)
-    if workbook_count := sum(map(is_workbook, sizes)):
-        workbooks = accepted.where(F.lower("file_name").endswith(WORKBOOK_SUFFIX))
-        sheets = workbooks.repartition(workbook_count)
-        rows = rows.unionByName(sheets.mapInArrow(partial(_workbook_fields, uri), _FIELDS))
 
-    columns = (f"get(fields, positions[{i}] - 1) AS {n}" for i, n in enumerate(SOURCE_COLUMNS))
-    records = rows.join(broadcast_if_small(accepted), "file_name").selectExpr("file_name", *columns)
-    return InvoiceFiles(layouts.drop("positions"), records)
+def read_invoice_files(
+    manifest: DataFrame, folder: str, settings: Settings = DEFAULTS, piece_bytes: int = PIECE_BYTES
+) -> InvoiceFiles:
+    """Read those files of a folder that a manifest lists."""
+    uri = Folder(manifest.sparkSession, folder).arrow_uri()
+    n_cores = manifest.sparkSession.sparkContext.defaultParallelism
+    layouts = pin(_layouts(manifest.repartition(n_cores), uri, settings))
+    n_files, n_bytes, largest, n_workbooks = layouts.selectExpr(
+        "count_if(status != 'hidden')",
+        "zeroifnull(sum(bytes))",
+        "zeroifnull(max(bytes))",
+        "count_if(status = 'accepted' AND format = 'xlsx')",
+    ).first()
+    n_tasks = max(n_bytes // _TASK_BYTES + n_files // _TASK_FILES, n_cores)
+    accepted = layouts.where("status = 'accepted'")
+    origin = layouts.select(_ORIGIN).schema.toDDL()
+
+    texts, fits = accepted.where("format = 'csv'"), F.col("bytes") <= piece_bytes
+    pieces = texts.where(fits).selectExpr("*", "0L AS start", "bytes AS stop")
+    if largest > piece_bytes:
+        pieces = pieces.union(cut_files(texts.where(~fits), uri, piece_bytes, n_tasks))
+    split = (
+        pieces.repartition(n_tasks)
+        .mapInArrow(partial(_contents, uri), f"{origin}, content binary")
+        .select(*_ORIGIN, F.explode_outer(_records("content")).alias("record"))
+        .where("record IS NOT NULL")
+        .withColumn("fields", _fields(F.col("record")))
+    )
+    records = _source_columns(split, _unquoted)
+    if n_workbooks:
+        workbooks = accepted.where("format = 'xlsx'").repartition(n_workbooks)
+        cells = workbooks.mapInArrow(partial(_sheet_fields, uri), f"{origin}, fields array<string>")
+        records = records.union(_source_columns(cells, lambda cell: cell))
+    return InvoiceFiles(layouts.select("file_name", "status", "missing_columns"), records, n_files)
 
 
-def _layouts(spark: SparkSession, uri: str, sizes: Mapping[str, int]) -> DataFrame:
+def _layouts(manifest: DataFrame, uri: str, settings: Settings) -> DataFrame:
     """The report on each file, with the ``positions`` of the source columns in its header."""
-    csv_stems = {_stem(name) for name, size in sizes.items() if size and not is_workbook(name)}
-    listing = local_frame(
-        spark,
-        [(n, size, is_workbook(n) and _stem(n) in csv_stems) for n, size in sizes.items()],
-        "file_name string, bytes bigint, is_converted boolean",
+    own_format = F.when(F.lower("file_name").endswith(WORKBOOK_SUFFIX), "xlsx").otherwise("csv")
+    unopened = (
+        F.when(is_hidden(), "hidden")
+        .when(F.col("bytes") == 0, "empty")
+        .when(~F.lit(settings.source_format).isin(own_format, "both"), "other_format")
     )
-    headers = listing.coalesce(len(sizes) // _HEADERS_PER_TASK + 1).mapInArrow(
-        partial(_with_headers, uri), f"{listing.schema.toDDL()}, header array<string>"
+    listed = manifest.withColumns({"format": own_format, "unopened": unopened})
+    opened = listed.mapInArrow(
+        partial(_with_headers, uri), f"{listed.schema.toDDL()}, head binary, cells array<string>"
     )
+    first_record = F.coalesce(F.get(_records("head"), 0), F.lit(""))
+    names = F.transform(_fields(first_record), _unquoted)
+    header = F.when(F.col("format") == "csv", names).otherwise(F.col("cells"))
     positions = (f"int(array_position(header, '{name}'))" for name in SOURCE_COLUMNS)
     absent = (f"if(array_contains(header, '{name}'), NULL, '{name}')" for name in SOURCE_COLUMNS)
-    return headers.selectExpr(
-        "file_name",
+    return opened.withColumn("header", header).selectExpr(
+        *manifest.columns,
+        "format",
+        "length(head) AS header_bytes",
         f"array({', '.join(positions)}) AS positions",
-        "CASE WHEN bytes = 0 THEN 'empty' WHEN is_converted THEN 'converted' "
+        "CASE WHEN unopened IS NOT NULL THEN unopened WHEN header IS NULL THEN 'unreadable' "
         "WHEN array_contains(positions, 0) THEN 'missing_columns' ELSE 'accepted' END AS status",
         f"if(status = 'missing_columns', concat_ws(',', {', '.join(absent)}), NULL) "
         "AS missing_columns",
     )
 
 
-def _stem(file_name: str) -> str:
-    """What a workbook and its CSV copy share, as in ``May Sales.xlsx`` and ``may_sales.csv``."""
-    return posixpath.splitext(file_name)[0].lower().replace(" ", "_")
-
-
-def _csv_fields(
-    spark: SparkSession,
-    folder: str,
-    paths: Sequence[str],
-    sizes: Mapping[str, int],
-    width: int,
-    task_bytes: int | None,
-) -> DataFrame:
-    """The first ``width`` fields of every CSV record. Oversized files are read in pieces."""
-    if task_bytes is None:
-        even_share = sum(sizes.values()) // spark.sparkContext.defaultParallelism
-        task_bytes = min(max(even_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
-
-    # One more field than is needed shows whether the record goes on after the last needed one.
-    fields = [f"field_{number}" for number in range(1, width + 2)]
-    reader = spark.read.schema(", ".join(f"{f} string" for f in fields)).options(**_CSV_OPTIONS)
-    is_csv = ~F.lower("_metadata.file_name").endswith(WORKBOOK_SUFFIX)
-    scans = [reader.csv(list(paths)).where(is_csv & (F.col("_metadata.file_size") <= task_bytes))]
-    oversized = {n: size for n, size in sizes.items() if size > task_bytes and not is_workbook(n)}
-    if oversized:
-        pieces = scratch_folder(spark, "csv-pieces")
-        cut_files(spark, folder, oversized, min(task_bytes // 2, MAX_PIECE_BYTES), pieces)
-        scans.append(reader.csv(f"{escape_glob(pieces)}/*"))
-
-    values = (
-        f"if({after} IS NULL AND endswith({f}, '\\r'), left({f}, length({f}) - 1), {f})"
-        for f, after in pairwise(fields)
-    )
+def _records(content: str) -> Column:
+    return F.regexp_extract_all(F.decode(content, _ENCODING), F.lit(_RECORD), 0)
+
+
+def _fields(record: Column) -> Column:
+    """The fields of a record, still in their quotes. Most records have none and are just split."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _source_columns(rows: DataFrame, text_of: Callable[[Column], Column]) -> DataFrame:
     columns = (
-        "_metadata.file_name AS escaped",
-        "if(contains(escaped, '%'), url_decode(replace(escaped, '+', '%2B')), escaped) file_name",
-        f"array({', '.join(values)}) AS fields",
+        text_of(F.expr(f"get(fields, positions[{number}] - 1)")).alias(name)
+        for number, name in enumerate(SOURCE_COLUMNS)
     )
-    return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans)).drop("escaped")
+    return rows.select("file_name", *columns, from_micros(F.col("landed")).alias("loaded_at"))
 
 
 def _with_headers(uri: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = fs.FileSystem.from_uri(uri)
+
+    def header(entry: dict) -> tuple[bytes | None, list[str | None] | None]:
+        if entry["unopened"]:
+            return None, None
+        with files.open_input_file(f"{root}/{entry['file_name']}") as file:
+            if entry["format"] == "csv":
+                return read_header(file), None
+            try:
+                return None, next(sheet_rows(file, _DATE_COLUMN), [])
+            except (BadZipFile, KeyError, ParseError):
+                return None, None
+
     for listing in listings:
-        headers = [_header(files, f"{root}/{name}") for name in listing["file_name"].to_pylist()]
-        yield listing.append_column("header", pa.array(headers, pa.list_(pa.string())))
+        heads, cells = zip(*map(header, listing.to_pylist()))
+        listing = listing.append_column("head", pa.array(heads, pa.binary()))
+        yield listing.append_column("cells", pa.array(cells, pa.list_(pa.string())))
 
 
-def _header(files: fs.FileSystem, path: str) -> list[str | None]:
-    """The names in a file's first record; none if the file is not of the format it claims."""
-    with files.open_input_file(path) as file:
-        if is_workbook(path):
-            records = sheet_rows(file, _DATE_COLUMN)
-        else:
-            records = csv.reader(io.TextIOWrapper(file, _ENCODING, newline=""))
-        try:
-            return next(filter(None, records), [])
-        except (csv.Error, BadZipFile, KeyError, ParseError):
-            return []
+def _contents(uri: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = fs.FileSystem.from_uri(uri)
+    for listing in listings:
+        for row, piece in enumerate(listing.to_pylist()):
+            start = max(piece["start"], piece["header_bytes"])
+            with files.open_input_file(f"{root}/{piece['file_name']}") as file:
+                content = file.read_at(max(piece["stop"] - start, 0), start)
+            yield listing.select(_ORIGIN).take([row]).append_column("content", pa.array([content]))
 
 
-def _workbook_fields(uri: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sheet_fields(uri: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = fs.FileSystem.from_uri(uri)
-    for name in (name for listing in listings for name in listing["file_name"].to_pylist()):
-        with files.open_input_file(f"{root}/{name}") as file:
-            for rows in batched(islice(sheet_rows(file, _DATE_COLUMN), 1, None), _ROWS_PER_BATCH):
-                fields = pa.array(rows, pa.list_(pa.string()))
-                yield pa.record_batch({"file_name": [name] * len(rows), "fields": fields})
+    for listing in listings:
+        for row, name in enumerate(listing["file_name"].to_pylist()):
+            with files.open_input_file(f"{root}/{name}") as file:
+                records = islice(sheet_rows(file, _DATE_COLUMN), 1, None)
+                for some in batched(records, _ROWS_PER_BATCH):
+                    origins = listing.select(_ORIGIN).take([row] * len(some))
+                    yield origins.append_column("fields", pa.array(some, pa.list_(pa.string())))

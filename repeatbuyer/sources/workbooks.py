@@ -24,10 +24,6 @@ _EPOCH_1900 = datetime(1899, 12, 30)
 _EPOCH_1904 = datetime(1904, 1, 1)
 
 
-def is_workbook(file_name: str) -> bool:
-    return file_name.lower().endswith(WORKBOOK_SUFFIX)
-
-
 def sheet_rows(file: IO[bytes], date_column: str) -> Iterator[list[str | None]]:
     """The rows that hold anything, header first, as the text that a CSV export would show.
 

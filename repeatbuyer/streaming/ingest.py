@@ -1,17 +1,21 @@
 """Streams at the door: loading files, watching quality and collapsing repeated lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import operator
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repeatbuyer.analytics.staging import normalise
-from repeatbuyer.functions.dates import day_of
+from repeatbuyer.functions.dates import day_of, on_days
 from repeatbuyer.functions.lines import quality_status
-from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.plans.load import report_rejections
+from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
-from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable
-from repeatbuyer.sources.deliveries import file_sizes, landed_file_id
-from repeatbuyer.sources.folders import escape_glob
+from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable, MergedTable
+from repeatbuyer.sources.deliveries import is_hidden, landed_file_id, list_files
+from repeatbuyer.sources.folders import Folder, escape_glob
 from repeatbuyer.sources.invoice_files import FILE_REPORT_SCHEMA, read_invoice_files
 from repeatbuyer.sources.schemas import STAGING, STAGING_COLUMNS
 from repeatbuyer.streaming.job import StreamJob
@@ -36,25 +40,28 @@ class FileLoader(StreamJob):
         )
 
     def watch(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The stream of the names and sizes of landed files, which is this job's input."""
+        """The manifest of the files that land, as a stream, which is this job's input."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        arrivals = reader.load(escape_glob(self.landing), maxFilesPerTrigger=files_per_batch)
-        return arrivals.select(F.substring_index("path", "/", -1).alias("file_name"), "length")
+        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+        name_start = len(Folder(self.spark, self.landing).qualified()) + 2
+        return reader.load(escape_glob(self.landing), **options).selectExpr(
+            f"substring(path, {name_start}) AS file_name",
+            "length AS bytes",
+            "unix_micros(modificationTime) AS landed",
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sizes = dict(rows.collect())
-        if sizes:
-            files = read_invoice_files(rows.sparkSession, self.landing, sizes)
-            self.files.commit(batch, files.report)
-            typed = normalise(files.records, self.settings)
-            self.last_table.commit(batch, typed.withColumn("file_id", landed_file_id()))
+        files = read_invoice_files(rows, self.landing, self.settings)
+        self.files.commit(batch, files.report)
+        typed = normalise(files.records, self.settings)
+        self.last_table.commit(batch, typed.withColumn("file_id", landed_file_id()))
 
     def rejected_files(self) -> DataFrame:
-        """The files that were not loaded, and why. Empty ones never reach a micro-batch."""
-        sizes = file_sizes(self.spark, self.landing)
-        empty = [(name, "empty", None) for name, size in sizes.items() if size == 0]
-        seen = self.files.read().where("status != 'accepted'")
-        return seen.unionByName(local_frame(self.spark, empty, FILE_REPORT_SCHEMA))
+        """The files that were not loaded, and why. Hidden and empty ones never reach a batch."""
+        status = F.when(is_hidden(), "hidden").when(F.col("bytes") == 0, "empty").alias("status")
+        unseen = list_files(self.spark, self.landing).select("file_name", status)
+        reports = self.files.read().unionByName(unseen, allowMissingColumns=True)
+        return reports.where("status != 'accepted'")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         staging = super().catch_up(stream)
@@ -93,18 +100,18 @@ class QualityMonitor(StreamJob):
 class DistinctLines(StreamJob):
     """Keeps one row per distinct line, with its first load and its repeated and re-sent copies.
 
-    This table is as large as the history, so a batch must not look anything up in it. Each batch
-    stores the tally of its own copies, and tallies are added up on reading and on compaction.
+    The table is as large as the history. It is laid out by the time of sale, which all copies of a
+    line share, so a batch looks only at its own days and rewrites only files that hold a copy.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.last_table = KeyedTable(
+        self.last_table = MergedTable(
             spark,
             f"{self.folder}/distinct_lines",
             f"{STAGING}, first_loaded_at timestamp_ntz, copies bigint, resent_copies bigint",
-            keys=STAGING_COLUMNS,
-            combine=_add_tallies,
+            keys=["invoice_date", *(name for name in STAGING_COLUMNS if name != "invoice_date")],
+            partition=F.nvl(F.date_format(day_of("invoice_date"), "yyyy-MM"), F.lit("undated")),
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -114,14 +121,22 @@ class DistinctLines(StreamJob):
             F.sum("count").alias("copies"),
             (F.sum("count") - F.min_by("count", "loaded_at")).alias("resent_copies"),
         )
-        self.last_table.commit(batch, tallies)
+        arrived = pin(tallies)
+        self.last_table.merge(batch, arrived, _on_days_of(arrived), _add_tallies)
 
 
-def _add_tallies(tallies: DataFrame) -> DataFrame:
-    """One tally per line from several. All copies of a tally that starts later were re-sent.
+def _on_days_of(lines: DataFrame) -> Column:
+    """Whether a line is undated or of a day that ``lines`` have, as a range per run of days."""
+    found = lines.select(day_of("invoice_date")).dropna().distinct().collect()
+    days = {row[0].toordinal() for row in found}
+    firsts = map(date.fromordinal, sorted(day for day in days if day - 1 not in days))
+    lasts = map(date.fromordinal, sorted(day for day in days if day + 1 not in days))
+    runs = (on_days("invoice_date", *run) for run in zip(firsts, lasts))
+    return reduce(operator.or_, runs, F.col("invoice_date").isNull())
 
-    A line has one tally per load or batch, however many copies it has.
-    """
+
+def _add_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per line from several. All copies of a tally that starts later were re-sent."""
     earliest = F.min("first_loaded_at").over(Window.partitionBy(*STAGING_COLUMNS))
     resent = F.expr("if(first_loaded_at = earliest, resent_copies, copies)")
     return (

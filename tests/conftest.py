@@ -63,7 +63,7 @@ def stopping_at():
     """A context in which the job dies after writing, but before publishing, a matching folder."""
 
     @contextmanager
-    def stop(path_part):
+    def stop(*path_parts):
         publish = Folder.publish
 
         def interrupted(folder, write):
@@ -71,7 +71,8 @@ def stopping_at():
                 write(draft)
                 raise OSError("stopped by the test")
 
-            publish(folder, write_and_die if path_part in folder.path else write)
+            matches = all(part in folder.path for part in path_parts)
+            publish(folder, write_and_die if matches else write)
 
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(Folder, "publish", interrupted)
@@ -108,3 +109,13 @@ def many_partitions(configure):
             "spark.sql.shuffle.partitions": "7",
         }
     )
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        capsys.readouterr()
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

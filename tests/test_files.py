@@ -1,17 +1,20 @@
 """Delivered CSV files and workbooks. The broken files in here are made up for the tests."""
 
 import csv
+import os
 import random
 from pathlib import Path
 from zipfile import ZipFile
 
 import pytest
 
+from repeatbuyer import Settings
 from repeatbuyer.plans.load import load_transactions
 from repeatbuyer.queries import loading, streams
 from repeatbuyer.sources.deliveries import land_files
 from repeatbuyer.sources.invoice_files import read_invoice_folder
 from repeatbuyer.sources.schemas import SOURCE_COLUMNS, SOURCE_FILES
+from repeatbuyer.streaming.ingest import FileLoader
 from tests import brute_force
 from tests.builders import at, csv_bytes, frame
 from tests.compare import assert_same_rows, run_sql
@@ -90,12 +93,12 @@ def test_an_audit_of_no_deliveries_is_empty(spark, idle_data):
 def test_landed_files_are_unchanged_also_when_landed_twice(spark, shop, source):
     for _ in range(2):
         land_files(frame(spark, shop["source_files"], SOURCE_FILES), str(source))
-    landed = {path.name: path.read_bytes() for path in source.iterdir()}
+    landed = {path.name: path.read_bytes() for path in source.rglob("*") if path.is_file()}
     assert landed == {f"{row[0]}.csv": row[3] for row in shop["source_files"]}
 
 
-@pytest.mark.parametrize("task_bytes", [None, 3_000])
-def test_awkward_quoting_survives_whether_or_not_files_are_cut(spark, source, task_bytes):
+@pytest.mark.parametrize("piece_bytes", [10**6, 1_500, 37])
+def test_awkward_quoting_survives_whether_or_not_files_are_cut(spark, source, piece_bytes):
     draw = random.Random(3)
     scraps = ['"', '""', ",", "\n", "\r\n", "\\", " ", "a", "#", "\xe9", '",\n"']
     expected = []
@@ -109,15 +112,15 @@ def test_awkward_quoting_survives_whether_or_not_files_are_cut(spark, source, ta
         content = csv_bytes(records, lineterminator=line_end, quoting=quoting)
         (source / f"{number}.csv").write_bytes(content)
         expected += records
-    files = read_invoice_folder(spark, str(source), task_bytes=task_bytes)
-    assert_same_rows(files.records.drop("file_name"), expected)
+    files = read_invoice_folder(spark, str(source), piece_bytes=piece_bytes)
+    assert_same_rows(files.records.drop("file_name", "loaded_at"), expected)
 
 
 def test_an_inch_mark_inside_a_field_opens_no_quotes(spark, source):
     record = (*RECORD[:2], '9" rack', *RECORD[3:])
     (source / "a.csv").write_bytes(csv_bytes([]) + (",".join(record) + "\n").encode() * 41)
-    files = read_invoice_folder(spark, str(source), task_bytes=1_000)
-    assert_same_rows(files.records.drop("file_name"), [record] * 41)
+    files = read_invoice_folder(spark, str(source), piece_bytes=1_000)
+    assert_same_rows(files.records.drop("file_name", "loaded_at"), [record] * 41)
 
 
 def test_file_and_folder_names_may_hold_any_character(spark, tmp_path):
@@ -126,7 +129,7 @@ def test_file_and_folder_names_may_hold_any_character(spark, tmp_path):
     names = ["a b.csv", "a+b.csv", "a%20b.csv", "a+ b.csv", "caf\xe9 {2}.csv", "no extension"]
     for name in names:
         (folder / name).write_bytes(csv_bytes([RECORD]))
-    records = read_invoice_folder(spark, str(folder)).records
+    records = read_invoice_folder(spark, str(folder)).records.drop("loaded_at")
     assert_same_rows(records, [(name, *RECORD) for name in names])
 
 
@@ -136,7 +139,7 @@ def test_a_load_reports_what_it_loaded_and_what_it_rejected(source, warehouse, c
     (source / "nothing.csv").touch()
     for _ in range(2):
         result = load_transactions(str(source), warehouse)
-    assert_same_rows(result.staging, [STAGED, ("C2", *STAGED[1:])])
+    assert_same_rows(result.staging.drop("loaded_at"), [STAGED, ("C2", *STAGED[1:])])
     assert sorted(result.rejected_files.collect()) == [
         ("narrow.csv", "missing_columns", "InvoiceNo,Country"),
         ("nothing.csv", "empty", None),
@@ -150,7 +153,56 @@ def test_a_load_reports_what_it_loaded_and_what_it_rejected(source, warehouse, c
 def test_a_single_file_is_loaded_without_its_neighbours(source, warehouse):
     for name in ("wanted.csv", "other.csv"):
         (source / name).write_bytes(csv_bytes([RECORD]))
-    assert_same_rows(load_transactions(str(source / "wanted.csv"), warehouse).staging, [STAGED])
+        os.utime(source / name, (0, 90_000))
+    staging = load_transactions(str(source / "wanted.csv"), warehouse).staging
+    assert_same_rows(staging, [(*STAGED, at("1970-01-02 01:00"))])
+
+
+def test_carriage_returns_surplus_fields_and_long_names_lose_nothing(spark, source):
+    header, plain = ",".join(SOURCE_COLUMNS), ",".join(RECORD)
+    contents = {
+        "leading": f"{header}\r\n\r{plain}\r\n\r\n",
+        "quoted": f'{header}\n{",".join(RECORD[:7])},"UK\r"\n',
+        "surplus": f"{header}\n{plain}{',x' * 21_000}\n{plain}" + ',"x"' * 21_000,
+        "long name": f"{'x' * 200_000},{header}\n,{plain}",
+    }
+    for name, content in contents.items():
+        (source / name).write_bytes(content.encode())
+    assert_same_rows(
+        read_invoice_folder(spark, str(source)).records.drop("loaded_at"),
+        [
+            ("leading", "\r1", *RECORD[1:]),
+            ("quoted", *RECORD[:7], "UK\r"),
+            *[("surplus", *RECORD)] * 2,
+            ("long name", *RECORD),
+        ],
+    )
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1, 3])
+def test_every_file_is_loaded_or_reported_in_any_batches(
+    spark, source, warehouse, tmp_path, files_per_batch
+):
+    (source / "may/first week").mkdir(parents=True)
+    for name in ("a.csv", "_late.csv", "may/first week/a.csv"):
+        (source / name).write_bytes(csv_bytes([RECORD]))
+    write_workbook(source / "a.xlsx", ["<c><v>1</v></c>"])
+    if files_per_batch:
+        loader = FileLoader(spark, str(tmp_path / "job"), str(source))
+        staging, rejected = loader.catch_up(loader.watch(files_per_batch)), loader.rejected_files()
+    else:
+        result = load_transactions(str(source), warehouse)
+        staging, rejected = result.staging, result.rejected_files
+    assert_same_rows(staging.drop("file_id", "loaded_at"), [STAGED] * 2)
+    assert_same_rows(rejected, [("_late.csv", "hidden", None), ("a.xlsx", "other_format", None)])
+
+
+def test_a_load_warns_of_dates_that_it_cannot_read(source, warehouse, caplog):
+    (source / "a.csv").write_bytes(csv_bytes([(*RECORD[:4], "3/7/2011 9:05", *RECORD[5:])] * 2))
+    told = load_transactions(str(source), warehouse, Settings(date_formats=("M/d/yyyy H:mm",)))
+    assert told.date_range == (STAGED[4], STAGED[4]) and "could not be read" not in caplog.text
+    load_transactions(str(source), warehouse)
+    assert "2 value(s) of invoice_date" in caplog.text and "--date-format" in caplog.text
 
 
 @pytest.mark.parametrize("name", [".", "absent"])
@@ -170,19 +222,25 @@ def test_a_workbook_loads_like_its_csv_export(source, warehouse):
     write_workbook(source / "sales.xlsx", [sale, '<c r="A3"/>', sparse], texts)
     from_1904 = '<workbookPr date1904="1"/>'
     write_workbook(source / "older.XLSX", ['<c r="E2"><v>1.5</v></c>'], properties=from_1904)
+    result = load_transactions(str(source), warehouse, Settings(source_format="xlsx"))
     assert_same_rows(
-        load_transactions(str(source), warehouse).staging,
+        result.staging.drop("loaded_at"),
         [STAGED, (*[None] * 6, "\u5ba2", None), (*[None] * 4, at("1904-01-02 12:00"), *[None] * 3)],
     )
 
 
-def test_a_csv_copy_wins_over_its_workbook_and_a_false_workbook_is_rejected(source, warehouse):
-    write_workbook(source / "May Sales.xlsx", ["<c><v>1</v></c>"])
-    (source / "may_sales.csv").write_bytes(csv_bytes([RECORD]))
-    (source / "false.xlsx").write_bytes(csv_bytes([RECORD]))
-    result = load_transactions(str(source), warehouse)
-    assert_same_rows(result.staging, [STAGED])
-    assert {row.file_name: row.status for row in result.rejected_files.collect()} == {
-        "May Sales.xlsx": "converted",
-        "false.xlsx": "missing_columns",
-    }
+@pytest.mark.parametrize(
+    ("source_format", "invoices", "rejected"),
+    [
+        ("csv", ["1"], {"may.xlsx": "other_format", "false.xlsx": "other_format"}),
+        ("xlsx", ["2"], {"may.csv": "other_format", "false.xlsx": "unreadable"}),
+        ("both", ["1", "2"], {"false.xlsx": "unreadable"}),
+    ],
+)
+def test_the_caller_chooses_the_format(source, warehouse, source_format, invoices, rejected):
+    write_workbook(source / "may.xlsx", ["<c><v>2</v></c>"])
+    for name in ("may.csv", "false.xlsx"):
+        (source / name).write_bytes(csv_bytes([RECORD]))
+    result = load_transactions(str(source), warehouse, Settings(source_format=source_format))
+    assert sorted(row.invoice_no for row in result.staging.collect()) == invoices
+    assert {row.file_name: row.status for row in result.rejected_files.collect()} == rejected

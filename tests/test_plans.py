@@ -9,7 +9,8 @@ from repeatbuyer.analytics import campaigns, cancellations, cohorts, revisions,
 from repeatbuyer.analytics.customers import customer_metrics
 from repeatbuyer.operators import joins
 from repeatbuyer.queries import scoring
-from repeatbuyer.queries.common import read_lines
+from repeatbuyer.queries.common import landed_files, read_lines
+from repeatbuyer.sources.invoice_files import read_invoice_folder
 from repeatbuyer.sources.tables import read_input
 from tests.compare import assert_matches_definition
 
@@ -19,16 +20,6 @@ def lines(spark, dirty_data):
     return read_lines(spark, dirty_data)
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        capsys.readouterr()
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize(
     "analysis",
     [customer_metrics, cohorts.cohort_orders, cohorts.cohort_retention, campaigns.campaign_uplift],
@@ -60,11 +51,24 @@ def test_typing_stays_in_the_jvm(spark, dirty_data, plan_of):
 def test_campaigns_meet_lines_in_an_equi_join(spark, lines, dirty_data, plan_of):
     uplift = campaigns.all_campaigns_uplift(lines, read_input(spark, dirty_data, "campaigns"))
     assert not re.search("NestedLoop|Cartesian", plan_of(uplift))
+    assert "GreaterThanOrEqual(invoice_date,2011-01-01" in plan_of(uplift)
+    assert "LessThan(invoice_date,2012-01-01" in plan_of(uplift)
 
 
-def test_a_side_is_broadcast_by_its_measured_bytes(spark, configure, plan_of):
+def test_delivered_records_are_neither_joined_nor_shuffled(spark, dirty_data, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(read_invoice_folder(spark, landed_files(spark, dirty_data)).records)
+    after_opening_the_files, _ = plan.split("MapInArrow", 1)
+    assert "Generate" in after_opening_the_files
+    assert not re.search("Exchange|Join", after_opening_the_files)
+
+
+@pytest.mark.parametrize(
+    "payload", ["repeat('x', 1000)", "sequence(1, 70)", "map(1, struct(array(repeat('x', 1000))))"]
+)
+def test_a_side_is_broadcast_by_its_measured_bytes(spark, configure, plan_of, payload):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    side = spark.range(100).withColumn("text", F.lit("x" * 1_000))
+    side = spark.range(100).withColumn("payload", F.expr(payload))
     for limit, is_broadcast in ((200_000, True), (50_000, False)):
         joined = spark.range(10).join(joins.broadcast_if_small(side, limit), "id")
         assert ("Broadcast" in plan_of(joined)) == is_broadcast

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from repeatbuyer import session
 from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable, Ledger
@@ -74,6 +75,19 @@ def test_a_keyed_table_shows_the_newest_rows_before_and_after_compaction(spark,
     assert_same_rows(table.read(frame(spark, [("b",), ("z",)], "key string")), [("b", 3)])
 
 
+@pytest.mark.parametrize("kind", [KeyedTable, Ledger])
+@pytest.mark.parametrize("keys", ["id % 40000 = 0", "id BETWEEN 1200000 AND 1205000"])
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path, configure, kind, keys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    history = spark.range(1_000_000, 2_000_000).selectExpr("string(id) AS key", "id AS value", "id")
+    table = kind(spark, str(tmp_path), PAIRS, ["key"])
+    table.commit(0, history.repartition(1, "key").sortWithinPartitions(F.hash("id")))
+    found = table.read(history.where(keys))
+    assert_same_rows(found, history.where(keys).drop("id"))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 60_000
+
+
 def test_a_ledger_keeps_the_rows_of_all_batches(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), PAIRS, ["key"])
     for batch in range(2):
