@@ -1,17 +1,21 @@
 """Keeping a stored customer table current by merging in new loads instead of rebuilding it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repeatbuyer.analytics.customers import CUSTOMER_COLUMNS, with_derived_metrics
 from repeatbuyer.analytics.increments import SIGHTING_KEYS, accumulated, increments, sightings
-from repeatbuyer.functions.dates import from_micros, month_start, to_micros
+from repeatbuyer.functions.dates import day_of, midnight, on_days
+from repeatbuyer.functions.lines import is_clean
 from repeatbuyer.functions.money import TICKS_TYPE
+from repeatbuyer.operators.frames import local_frame
+from repeatbuyer.operators.repeat import repeat_rows
 from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
-from repeatbuyer.sources.batch_tables import KeyedTable, Ledger
+from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable, Ledger
 
 _TOTALS = (
     "first_purchase_date timestamp_ntz, last_purchase_date timestamp_ntz, "
@@ -19,75 +23,145 @@ _TOTALS = (
 )
 _CUSTOMERS = (
     f"customer_id string, {_TOTALS}, frequency bigint, unique_products bigint, "
-    "countries_count bigint, first_batch bigint, last_batch bigint"
+    "countries_count bigint, first_month bigint, last_month bigint"
 )
 _SIGHTINGS = f"customer_id string, metric string, value string, period bigint, {_TOTALS}"
+_PURCHASES = (
+    "invoice_no string, stock_code string, quantity bigint, invoice_date timestamp_ntz, "
+    "unit_price double, customer_id string, country string, loaded_at timestamp_ntz"
+)
+_DAYS = "day date, purchases bigint, hash_sum decimal(38,0)"
+
+# A batch is numbered like 3201105: by its run, and then by the month of its loads.
+_RUN = 1_000_000
+
+
+class ChangedLoadError(RuntimeError):
+    """Purchases that have been merged are no longer in their load."""
 
 
 class CustomerTable(KeyedTable):
     """Every customer's running totals, in ``<folder>/customers``.
 
-    An invoice, product or country must count once however many batches show it, so a ledger of
-    those already counted lies beside the table. It has a row per value rather than a set per
-    customer, which spreads the largest customer over all tasks.
-
     Recency, age and the churn label are derived when the table is read. They change with the day
     even for customers who do nothing, so storing them would mean rewriting every row.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, f"{folder}/customers", _CUSTOMERS, keys=["customer_id"])
-        self._ledger = Ledger(spark, f"{folder}/sightings", _SIGHTINGS, SIGHTING_KEYS)
 
-    def merge(self, lines: DataFrame, batch_of_line: Column, batches: Sequence[int]) -> None:
+    def merge(self, first_sightings: DataFrame, batches: Sequence[int]) -> None:
         """Insert the new and update the touched customers of each of ``batches`` in turn.
 
-        The batches must follow those already applied. Their lines are read once for all of them.
+        The batches must follow those already applied, and be the periods of the sightings.
         """
-        changes = increments(self._first_sightings(lines, batch_of_line.cast("bigint")))
-        steps = changes.selectExpr("*", "period AS first_batch", "period AS last_batch")
+        month = F.col("period") % _RUN
+        steps = increments(first_sightings).withColumns({"first_month": month, "last_month": month})
         if self.batches():
             steps = pin(steps)
             steps = steps.unionByName(self.read(steps), allowMissingColumns=True)
 
-        so_far = Window.partitionBy("customer_id").orderBy("last_batch")
-        totals = {**accumulated(), "first_batch": F.min("first_batch")}
-        states = steps.withColumns({name: total.over(so_far) for name, total in totals.items()})
-        self.commit_each(batches, states.where(f"last_batch >= {min(batches)}"), "last_batch")
+        so_far = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("period"))
+        months = {"first_month": F.min("first_month"), "last_month": F.max("last_month")}
+        totals = {name: total.over(so_far) for name, total in (accumulated() | months).items()}
+        self.commit_each(batches, steps.withColumns(totals).where("period IS NOT NULL"), "period")
 
     def metrics(self, settings: Settings = DEFAULTS) -> DataFrame:
-        """The customer table, with the first and the last batch that touched each row."""
+        """The customer table, with the months of the first and last loads that touched each row."""
+        months = (
+            midnight(F.expr(f"make_date({month} div 100, {month} % 100, 1)")).alias(name)
+            for name, month in (("first_batch", "first_month"), ("last_batch", "last_month"))
+        )
         described = with_derived_metrics(self.read(), settings.as_of, settings)
-        return described.select(*CUSTOMER_COLUMNS, "first_batch", "last_batch")
-
-    def _first_sightings(self, lines: DataFrame, batch_of_line: Column) -> DataFrame:
-        """Enter what the lines show for the first time in the ledger, and return that entry."""
-        seen = sightings(lines, batch_of_line)
-        if applied := self.batches():
-            seen = pin(seen)
-            # A stopped run may have entered batches in the ledger that it never merged.
-            counted = self._ledger.read(seen).where(f"period <= {applied[-1]}")
-            seen = seen.join(counted, list(SIGHTING_KEYS), "anti")
-        entry = len(self._ledger.batches())
-        self._ledger.commit(entry, seen)
-        return self._ledger.read_batches([entry])
+        return described.select(*CUSTOMER_COLUMNS, *months)
 
 
 def upsert_customers(lines: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge the loads that are new since the last run into the customer table in ``folder``.
+    """Merge into the customer table in ``folder`` whatever ``lines`` hold that it does not yet.
+
+    Loads are merged in batches of one calendar month of ``loaded_at``, oldest first. Beside the
+    table lie a journal of the merged purchases and a fingerprint of each day's loads. Only days
+    whose fingerprint differs are looked at further, so the rest of a load that was merged while it
+    was still arriving, or a load that turns up late, is simply a later batch.
 
-    Loads are merged in batches of one calendar month of ``loaded_at``, oldest first. A batch is
-    numbered by the time of its last load, so the table itself records how far it has got, and the
-    rest of a month that was merged early is simply a later batch.
+    Days that ``lines`` do not show are left as they are, so it is enough to pass recent whole days.
+    If a merged purchase has gone from its day, ``ChangedLoadError`` is raised and nothing changes.
     """
-    customers = CustomerTable(lines.sparkSession, folder)
-    if applied := customers.batches():
-        lines = lines.where(F.col("loaded_at") > from_micros(F.lit(applied[-1])))
-    months = lines.groupBy(month_start("loaded_at")).agg(F.max("loaded_at").alias("last_load"))
-    last_loads = dict(sorted(months.select(to_micros("last_load"), "last_load").collect()))
-    if last_loads:
-        cases = (f"WHEN loaded_at <= TIMESTAMP_NTZ '{t}' THEN {n}" for n, t in last_loads.items())
-        customers.merge(lines, F.expr(f"CASE {' '.join(cases)} END"), list(last_loads))
-    return customers.metrics(settings).withColumns(
-        {name: month_start(from_micros(F.col(name))) for name in ("first_batch", "last_batch")}
+    spark = lines.sparkSession
+    customers = CustomerTable(spark, folder)
+    journal = AppendTable(spark, f"{folder}/purchases", _PURCHASES)
+    days = AppendTable(spark, f"{folder}/days", _DAYS)
+    # A stopped run may have left batches in the other tables that it never merged.
+    applied = customers.batches()
+
+    sums = days.read_batches(applied).groupBy("day").sum("purchases", "hash_sum")
+    merged = {row.day: row[1:] for row in sums.collect()}
+    offered = _fingerprints(lines.select(journal.columns)).collect()
+    pending = {row.day for row in offered if merged.get(row.day) != row[1:]}
+    if None in pending:
+        raise ValueError("Lines without loaded_at belong to no batch")
+    if pending:
+        purchases = lines.where(is_clean()).select(journal.columns)
+        new = purchases.where(_loaded_on(pending - merged.keys()))
+        if reopened := pending & merged.keys():
+            known = journal.read_batches(applied).where(_loaded_on(reopened))
+            new = new.union(_remainder(purchases.where(_loaded_on(reopened)), known))
+
+        run = (max(journal.batches(), default=0) // _RUN + 1) * _RUN
+        batches = sorted({run + 100 * day.year + day.month for day in pending})
+        journal.commit_each(batches, new.withColumn("number", _batch(run, "loaded_at")), "number")
+        entered = journal.read_batches(batches)
+        every_day = local_frame(spark, [(day, 0, 0) for day in pending], _DAYS).coalesce(1)
+        fingerprints = _fingerprints(entered).union(every_day)
+        days.commit_each(batches, fingerprints.withColumn("number", _batch(run, "day")), "number")
+        seen = sightings(entered, _batch(run, "loaded_at"))
+        customers.merge(_first_sightings(seen, folder, applied), batches)
+    return customers.metrics(settings)
+
+
+def _batch(run: int, moment: str) -> Column:
+    return run + (100 * F.year(day_of(moment)) + F.month(day_of(moment))).cast("bigint")
+
+
+def _loaded_on(days: Collection[date]) -> Column:
+    if not days:
+        return F.lit(False)
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return on_days("loaded_at", min(days), max(days)) & F.expr(f"date(loaded_at) IN ({listed})")
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """The number of each day's purchases, and a hash of them that ignores their order."""
+    own_hash = F.when(is_clean(), F.xxhash64(*lines.columns)).cast("decimal(28,0)")
+    return lines.groupBy(day_of("loaded_at").alias("day")).agg(
+        F.count(own_hash).alias("purchases"), F.zeroifnull(F.sum(own_hash)).alias("hash_sum")
     )
+
+
+def _remainder(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The copies of each purchase that are offered beyond those known."""
+    signed = offered.withColumn("copies", F.lit(1)).union(known.withColumn("copies", F.lit(-1)))
+    surplus = signed.groupBy(offered.columns).agg(F.sum("copies").alias("copies"))
+    surplus = pin(surplus.where("copies != 0"))
+    if gone := surplus.where("copies < 0").first():
+        raise ChangedLoadError(
+            f"A merged line of invoice {gone.invoice_no} is no longer in the load of "
+            f"{gone.loaded_at}. It cannot be taken back; build the table anew in another folder"
+        )
+    return repeat_rows(surplus, "copies")
+
+
+def _first_sightings(seen: DataFrame, folder: str, applied: Sequence[int]) -> DataFrame:
+    """Enter in a ledger what no applied batch has shown, and return that entry.
+
+    An invoice, product or country must count once however many batches show it. The ledger has a
+    row per value rather than a set per customer, which spreads the largest customer over all tasks.
+    """
+    ledger = Ledger(seen.sparkSession, f"{folder}/sightings", _SIGHTINGS, SIGHTING_KEYS)
+    if applied:
+        seen = pin(seen)
+        counted = ledger.read(seen).where(f"period IN ({', '.join(map(str, applied))})")
+        seen = seen.join(counted, list(SIGHTING_KEYS), "anti")
+    entry = len(ledger.batches())
+    ledger.commit(entry, seen)
+    return ledger.read_batches([entry])

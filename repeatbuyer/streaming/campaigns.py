@@ -45,7 +45,8 @@ class CampaignTracker(StreamJob):
             spark,
             f"{self.folder}/visits",
             "campaign_id bigint, customer_id string, sale_date date",
-            keys=_VISIT,
+            # With the day first, a lookup skips the pages of finished campaigns.
+            keys=["sale_date", *_MEMBER],
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -55,9 +56,7 @@ class CampaignTracker(StreamJob):
             .groupBy(*_MEMBER, day_of("invoice_date").alias("sale_date"))
             .agg(F.count("*").alias("line_count"), F.sum(line_revenue()).alias("revenue"))
         )
-        # The ledger is sorted by day, so naming the days lets its scan skip finished campaigns.
-        days = [row.sale_date for row in arrived.select("sale_date").distinct().collect()]
-        known = self.visits.read(arrived).where(F.col("sale_date").isin(days))
+        known = self.visits.read(arrived)
         visits = pin(
             arrived.join(known.withColumn("buyers", F.lit(0)), _VISIT, "left")
             .join(arm_members(having_keys(self.assignments, arrived, _MEMBER)), _MEMBER, "left")
@@ -70,7 +69,7 @@ class CampaignTracker(StreamJob):
             .agg(*(F.sum(name).alias(name) for name in ("buyers", "line_count", "revenue")))
         )
         self.figures.commit(batch, figures)
-        self.visits.commit(batch, visits.where("buyers = 1").sortWithinPartitions("sale_date"))
+        self.visits.commit(batch, visits.where("buyers = 1"))
 
     def read(self) -> DataFrame:
         return self.figures.read()

@@ -5,29 +5,41 @@ from pyspark.sql import functions as F
 
 from repeatbuyer.analytics import activity, cohorts
 from repeatbuyer.analytics.customers import CUSTOMER_COLUMNS
+from repeatbuyer.analytics.increments import sightings
+from repeatbuyer.functions.dates import month_start
+from repeatbuyer.functions.lines import is_clean_and_dated
 from repeatbuyer.plans.customer_upsert import CustomerTable
 from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import KeyedTable, SnapshotTable
-from repeatbuyer.streaming.job import StreamJob
+from repeatbuyer.streaming.job import StreamJob, batch_stamp
+
+# Over this many tasks at most, the lines of one customer and month are spread.
+_SALTS = 256
 
 
 class CustomerMetrics(StreamJob):
-    """Keeps the customer table current, writing only the customers that a batch touches."""
+    """Keeps the customer table current, writing only the customers that a batch touches.
+
+    The invoices, products and countries that have been counted are Spark's state, a row for each.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         self.customers = self.last_table = CustomerTable(spark, self.folder)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return sightings(stream, batch_stamp()).where("period = last_period")
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.customers.merge(rows, F.lit(batch), [batch])
+        self.customers.merge(rows.withColumn("period", F.lit(batch).cast("bigint")), [batch])
 
     def read(self) -> DataFrame:
         return self.customers.metrics(self.settings).select(*CUSTOMER_COLUMNS)
 
 
 class CohortRetention(StreamJob):
-    """Keeps the retention table current, beside each customer's list of active months.
+    """Keeps the retention table current, with each customer's active months as Spark's state.
 
     A customer who gains a month is taken out of all their old cells and put into their new ones.
     That also moves them when a late line reveals an earlier cohort, and drops the cells that this
@@ -36,42 +48,39 @@ class CohortRetention(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.retention = SnapshotTable(spark, f"{self.folder}/retention", cohorts.RETENTION_SCHEMA)
-        self.months = self.last_table = KeyedTable(
-            spark,
-            f"{self.folder}/active_months",
-            "customer_id string, months array<timestamp_ntz>",
-            keys=["customer_id"],
-        )
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        by_customer = cohorts.active_months(rows).groupBy("customer_id")
-        arrived = pin(by_customer.agg(F.collect_list("order_month").alias("arrived")))
-        changed = pin(
-            arrived.join(self.months.read(arrived), "customer_id", "left")
+        self.last_table = SnapshotTable(spark, f"{self.folder}/retention", cohorts.RETENTION_SCHEMA)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        sighting = {
+            "month": month_start("invoice_date"),
+            "salt": F.spark_partition_id() % _SALTS,
+            "stamp": batch_stamp(),
+        }
+        return (
+            stream.where(is_clean_and_dated())
+            .select("customer_id", *(value.alias(name) for name, value in sighting.items()))
+            .dropDuplicates(["customer_id", "month", "salt"])
+            .groupBy("customer_id")
+            .agg(F.expr("collect_set(struct(month, stamp)) AS seen"), F.max("stamp").alias("now"))
             .selectExpr(
-                "customer_id",
-                "coalesce(months, array()) AS known",
-                "array_sort(array_union(known, arrived)) AS months",
+                "array_distinct(filter(seen, entry -> entry.stamp < now).month) AS known",
+                "array_distinct(seen.month) AS months",
             )
             .where("size(months) > size(known)")
         )
-        leaving = changed.selectExpr("known AS months", "-1L AS active_customers")
-        entering = changed.selectExpr("months", "1L AS active_customers")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        moves = rows.selectExpr("stack(2, known, -1L, months, 1L) AS (months, active_customers)")
         columns = [*cohorts.CELL_KEYS, "active_customers"]
         cells = (
-            cohorts.explode_months(leaving.unionByName(entering))
+            cohorts.explode_months(moves)
             .select(*columns)
-            .unionByName(self.retention.read().select(*columns))
+            .unionByName(self.read().select(*columns))
             .groupBy(*cohorts.CELL_KEYS)
             .agg(F.sum("active_customers").alias("active_customers"))
             .where("active_customers > 0")
         )
-        self.retention.commit(batch, cohorts.retention_table(cells))
-        self.months.commit(batch, changed)
-
-    def read(self) -> DataFrame:
-        return self.retention.read()
+        self.last_table.commit(batch, cohorts.retention_table(cells))
 
 
 class ChurnSpells(StreamJob):

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repeatbuyer.functions.dates import utc_time
 from repeatbuyer.session import SHUFFLE_SETTING
 from repeatbuyer.settings import DEFAULTS, Settings
-from repeatbuyer.sources.batch_tables import AppendTable
+from repeatbuyer.sources.batch_tables import AppendTable, MergedTable
 from repeatbuyer.sources.folders import escape_glob
 from repeatbuyer.sources.tables import read_table
 
@@ -42,13 +41,13 @@ def stream_table(
 
 
 def batch_stamp() -> Column:
-    """A value that tells micro-batches apart: the time at which Spark planned this one.
+    """A number that tells micro-batches apart: the time at which Spark planned this one.
 
     Spark logs it with the batch's offsets, so a replayed batch has the same. A key whose least and
     greatest stamp are equal is new in this batch. Finding new keys by such an aggregation, unlike
     by ``dropDuplicates``, collapses copies before the shuffle, so a hot key cannot overload a task.
     """
-    return utc_time(F.current_timestamp())
+    return F.unix_micros(F.current_timestamp())
 
 
 class StreamJob(ABC):
@@ -62,7 +61,7 @@ class StreamJob(ABC):
     and is kept in RocksDB, off the heap, unless the session names another store.
     """
 
-    last_table: AppendTable
+    last_table: AppendTable | MergedTable
 
     # Spark opens a state store per shuffle partition. A job whose state is small asks for fewer.
     state_partitions: int | None = None
@@ -115,6 +114,8 @@ def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Itera
     """Change the session just long enough for a stream to copy its settings as it starts."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        # Spark opens a state store per shuffle partition, and would otherwise open 200.
+        SHUFFLE_SETTING: spark.sparkContext.defaultParallelism,
         # Spark would otherwise start one task for each file of a batch, just to look it up.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
             spark.sparkContext.defaultParallelism

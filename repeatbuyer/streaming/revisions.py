@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatbuyer.analytics.revisions import valid_revisions, winning, with_invoice_figures
-from repeatbuyer.session import SHUFFLE_SETTING, pin
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import KeyedTable
-from repeatbuyer.streaming.job import StreamJob, batch_stamp
+from repeatbuyer.streaming.job import StreamJob
 
 _STATE = ("revision_id", "revised_at", "change_type", "customer_id", "line_count", "invoice_value")
 
@@ -15,39 +14,29 @@ _STATE = ("revision_id", "revised_at", "change_type", "customer_id", "line_count
 class LatestRevisions(StreamJob):
     """Keeps one row per revised invoice: its winning revision, and how many valid ones it has had.
 
-    A voided invoice keeps its row, which is what stops an older revision from reviving it.
+    The winners are also Spark's state, so a batch reads nothing of the table. A voided invoice
+    keeps its row, which is what stops an older revision from reviving it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self.invoices = self.last_table = KeyedTable(
+        self.last_table = KeyedTable(
             spark,
             f"{self.folder}/revised_invoices",
             "invoice_no string, revision_id bigint, revised_at timestamp_ntz, change_type string, "
             "customer_id string, line_count bigint, invoice_value double, revisions bigint",
             keys=["invoice_no"],
         )
-        if spark.conf.get(SHUFFLE_SETTING, None) is None:
-            self.state_partitions = spark.sparkContext.defaultParallelism
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             with_invoice_figures(valid_revisions(stream))
-            .withColumn("stamp", batch_stamp())
-            .groupBy("invoice_no", *_STATE)
-            .agg((F.min("stamp") == F.max("stamp")).alias("is_new"))
-            .where("is_new")
-            .select("invoice_no", *_STATE, F.lit(1).alias("revisions"))
+            .select("invoice_no", *_STATE)
+            .dropDuplicates(["invoice_no", "revision_id"])
+            .groupBy("invoice_no")
+            .agg(winning(*_STATE).alias("winner"), F.count("*").alias("revisions"))
+            .select("invoice_no", "winner.*", "revisions")
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = pin(_per_invoice(rows))
-        self.invoices.commit(batch, _per_invoice(self.invoices.read(arrived).unionByName(arrived)))
-
-
-def _per_invoice(states: DataFrame) -> DataFrame:
-    return (
-        states.groupBy("invoice_no")
-        .agg(winning(*_STATE).alias("winner"), F.sum("revisions").alias("revisions"))
-        .select("invoice_no", "winner.*", "revisions")
-    )
+        self.last_table.commit(batch, rows)

@@ -1,19 +1,24 @@
 """The batch jobs: what they store, and that a rerun or a restart ends with the same."""
 
 from datetime import date
+from itertools import batched, count
 
 import pytest
+from pyspark.sql import functions as F
 
 from repeatbuyer import Settings
+from repeatbuyer.analytics.cohorts import cohort_retention
+from repeatbuyer.analytics.customers import customer_metrics
 from repeatbuyer.plans import checks, corrections, export, marts, training
-from repeatbuyer.plans.customer_upsert import CustomerTable, upsert_customers
+from repeatbuyer.plans.customer_upsert import ChangedLoadError, CustomerTable, upsert_customers
 from repeatbuyer.plans.load import STAGING_TABLE
 from repeatbuyer.plans.refresh import full_refresh
 from repeatbuyer.plans.segment_history import update_segment_history
 from repeatbuyer.queries import maintenance
 from repeatbuyer.queries.common import landed_files, read_lines
 from repeatbuyer.sources.extracts import read_extract
-from repeatbuyer.sources.schemas import STAGING_COLUMNS
+from repeatbuyer.sources.folders import Folder
+from repeatbuyer.sources.schemas import INVOICE_REVISIONS, STAGING_COLUMNS
 from repeatbuyer.sources.tables import MissingColumnsError, Warehouse, input_path, read_input
 from tests import brute_force
 from tests.builders import add_file, at, frame, line
@@ -40,9 +45,31 @@ def test_a_stopped_build_is_exposed_by_the_checks_and_mended_by_a_rerun(
         assert_matches_definition(warehouse.read(table), dirty_data, table)
 
 
+@pytest.mark.parametrize(
+    "change", ["unit_price * 2 unit_price", "invoice_date + INTERVAL 1 MICROSECOND invoice_date"]
+)
+def test_the_checks_expose_a_mix_with_equal_counts(lines, warehouse, dirty_data, change):
+    marts.build_marts(input_path(dirty_data, "invoice_lines"), warehouse)
+    corrected = lines.withColumn(change.split()[-1], F.expr(change))
+    same_build = warehouse.build_of(marts.CUSTOMERS_TABLE)
+    warehouse.replace(marts.CUSTOMERS_TABLE, customer_metrics(corrected), same_build)
+    warehouse.replace(marts.UPLIFT_TABLE, warehouse.read(marts.UPLIFT_TABLE), "another")
+    failed = {row[:2] for row in checks.reconcile_marts(warehouse).where("NOT passed").collect()}
+    assert (marts.UPLIFT_TABLE, "other_builds") in failed
+    assert (marts.SEGMENTS_TABLE, "customers_hash") in failed
+    assert (marts.SEGMENTS_TABLE, "customers") not in failed
+
+
+def test_the_retention_table_and_its_extract_are_in_order(spark, lines, tmp_path, many_partitions):
+    retention = cohort_retention(lines)
+    export.export_tables(spark, {marts.RETENTION_TABLE: retention.repartition(3)}, str(tmp_path))
+    extract = read_extract(spark, str(tmp_path / marts.RETENTION_TABLE), retention.schema)
+    assert retention.collect() == extract.collect() == sorted(retention.collect())
+
+
 def test_empty_tables_agree_with_each_other(spark, idle_data):
     findings = maintenance.reconcile_marts(spark, idle_data).collect()
-    assert [finding.passed for finding in findings] == [True] * 7
+    assert [finding.passed for finding in findings] == [True] * 17
 
 
 def test_a_build_stops_before_writing_if_a_column_is_missing(lines, warehouse):
@@ -126,6 +153,45 @@ def test_revisions_merge_whole_or_not_at_all_and_only_once(
     assert len({row.reason for row in rejected}) == 3
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_revisions_may_come_in_any_order_over_several_runs(
+    spark, shop, lines, dirty_data, warehouse, newest_first
+):
+    ordered = sorted(shop["invoice_revisions"], key=lambda r: (r[2], r[0]), reverse=newest_first)
+    warehouse.replace(STAGING_TABLE, lines)
+    for some in batched(ordered, 32):
+        merged = corrections.merge_revisions(frame(spark, some, INVOICE_REVISIONS), warehouse)
+    assert_matches_definition(merged, dirty_data, "merge_invoice_revisions")
+
+
+@pytest.mark.parametrize("fatal_rename", range(5))
+def test_a_merge_keeps_untouched_files_and_survives_a_stop_at_any_rename(
+    spark, warehouse, monkeypatch, fatal_rename
+):
+    def invoices():
+        return sorted(row[:2] for row in warehouse.read(STAGING_TABLE).collect())
+
+    files = [frame(spark, [line(invoice=number)]) for number in "112"]
+    staging = warehouse.replace(STAGING_TABLE, files[0].union(files[1]).union(files[2]))
+    (untouched,) = staging.where("invoice_no = '2'").select("_metadata.file_name").first()
+    revision = (1, "1", at("2011-12-02"), "replace", None, "1", None, [line(stock_code="Q")])
+    revisions = frame(spark, [revision], INVOICE_REVISIONS)
+    rename, renames = Folder.move_to, count()
+
+    def rename_or_die(folder, target):
+        if STAGING_TABLE in target and next(renames) == fatal_rename:
+            raise OSError("stopped by the test")
+        rename(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(Folder, "move_to", rename_or_die)
+        corrections.merge_revisions(revisions, warehouse)
+    before, after = [("1", "P"), ("1", "P"), ("2", "P")], [("1", "Q"), ("2", "P")]
+    assert invoices() == (after if fatal_rename else before)
+    merged = corrections.merge_revisions(revisions, warehouse)
+    assert invoices() == after and any(untouched in path for path in merged.inputFiles())
+
+
 def test_a_restatement_moves_a_customer_to_their_earlier_cohort(spark, warehouse):
     late = line("b", when="2011-01-20", loaded_at=at("2011-12-10"))
     lines = frame(spark, [line("a", when="2011-01-05"), line("b", when="2011-02-05"), late])
@@ -153,8 +219,7 @@ def test_upserts_resume_after_a_stop_and_within_a_month(
         return lines.where(f"loaded_at < TIMESTAMP_NTZ '{day}'")
 
     upsert_customers(loaded_by("2011-03-15"), folder)
-    # Batches are numbered in microseconds; the one that ends in late May starts with these digits.
-    with stopping_at("customers/batch=1306"):
+    with stopping_at("customers/batch=2201105"):
         upsert_customers(loaded_by("2011-08-10"), folder)
     stored = upsert_customers(loaded_by("2011-03-15"), folder)
     assert max(row.last_batch for row in stored.collect()) == at("2011-04-01")
@@ -166,6 +231,21 @@ def test_upserts_resume_after_a_stop_and_within_a_month(
     assert CustomerTable(spark, folder).batches() == applied
 
 
+def test_upserts_in_the_middle_of_loads_lose_nothing(spark, shop, dirty_data, tmp_path):
+    rows = shop["invoice_lines"]
+    for arrived in (rows[:500], rows[:501], rows):
+        customers = upsert_customers(frame(spark, arrived), str(tmp_path))
+    assert_matches_definition(customers, dirty_data, "upsert_customers")
+
+
+def test_an_upsert_needs_only_recent_days_but_refuses_a_changed_one(spark, tmp_path):
+    upsert_customers(frame(spark, [line(price=1.0)]), str(tmp_path))
+    with pytest.raises(ChangedLoadError, match="2011-12-01"):
+        upsert_customers(frame(spark, [line(price=2.0)]), str(tmp_path))
+    next_day = frame(spark, [line(price=4.0, loaded_at=at("2011-12-02"))])
+    assert upsert_customers(next_day, str(tmp_path)).first().monetary == 5
+
+
 def test_an_upsert_writes_only_the_customers_it_touches(spark, tmp_path):
     january, february = at("2011-01-31 23:00"), at("2011-02-01")
     arrivals = [("a", january), ("b", january), ("b", february)]

@@ -5,14 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from repeatbuyer.sources.schemas import INPUT_TABLES, INVOICE_LINES
+from repeatbuyer.sources import batch_tables
+from repeatbuyer.sources.schemas import INPUT_TABLES, INVOICE_LINES, INVOICE_REVISIONS
 from repeatbuyer.sources.tables import MissingColumnsError, input_path, read_input
 from repeatbuyer.streaming.campaigns import CampaignTracker
 from repeatbuyer.streaming.customers import ChurnSpells, CohortRetention, CustomerMetrics
 from repeatbuyer.streaming.ingest import DistinctLines, FileLoader, QualityMonitor
 from repeatbuyer.streaming.job import stream_table
 from repeatbuyer.streaming.revisions import LatestRevisions
-from tests.builders import add_file, csv_bytes, line
+from tests.builders import add_file, at, csv_bytes, line
 from tests.compare import assert_matches_definition
 
 JOBS = {
@@ -53,7 +54,7 @@ def test_batches_stops_and_replays_change_nothing(
         return stream_table(spark, path, INPUT_TABLES[table], files_per_batch=1)
 
     arrive(0)
-    with stopping_at(f"{new_job().last_table.folder.path}/batch=1"):
+    with stopping_at(new_job().last_table.folder.path, "batch=1"):
         new_job().catch_up(arrive(1))
     stop_after_storing(new_job(), arrive(2))
     assert_matches_definition(new_job().catch_up(arrive(3)), dirty_data, name)
@@ -84,6 +85,37 @@ def test_a_late_line_empties_the_cohort_that_its_customer_leaves(spark, tmp_path
     assert cells == [[("Mar 2011", 0)], [("Mar 2011", 0)], [("Jan 2011", 0), ("Jan 2011", 2)]]
 
 
+def test_a_revision_is_valued_with_all_digits_of_any_price(spark, tmp_path):
+    worth = {
+        123.45: [(1_000, 0.12345)],
+        40.0: [(1_000_000, 0.00004)],
+        3e14: [(3, 1e14), (None, 1.0), (1, None)],
+        0.3: [(2**62, 1e300), (3, 0.1), (-(2**62), 1e300)],
+    }
+    new_lines = ([line(quantity=n, price=price) for n, price in own] for own in worth.values())
+    head = (at("2011-12-01"), "replace", None, None, None)
+    revisions = [(number, str(number), *head, own) for number, own in enumerate(new_lines)]
+    path = add_file(tmp_path, "invoice_revisions", revisions)
+    stream = stream_table(spark, path, INVOICE_REVISIONS)
+    invoices = LatestRevisions(spark, str(tmp_path / "job")).catch_up(stream)
+    assert [row.invoice_value for row in sorted(invoices.collect())] == list(worth)
+
+
+def test_distinct_lines_stay_collapsed_and_only_files_with_a_copy_are_rewritten(
+    spark, tmp_path, monkeypatch, plan_of
+):
+    monkeypatch.setattr(batch_tables, "SMALL_FILE_BYTES", 0)
+    job = DistinctLines(spark, str(tmp_path / "job"))
+    sold = [line(when=f"2011-0{month}-05") for month in (1, 2, 3)]
+    tables = results_after_each(spark, job, tmp_path, sold, [sold[0], sold[1] | {"quantity": 2}])
+    next(tables)
+    first_files = set(job.read().inputFiles())
+    assert [row.copies for row in next(tables)] == [2, 1, 1, 1]
+    (replaced,) = first_files - set(job.read().inputFiles())
+    assert "2011-01" in replaced and "Exchange" not in plan_of(job.read())
+    assert spark.read.parquet(job.last_table.folder.path).count() == 4
+
+
 def test_small_state_gets_few_stores_and_leaves_the_session_as_it_was(spark, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": "300"})
     before = spark.conf.getAll
