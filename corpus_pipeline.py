@@ -1,10 +1,14 @@
 """From raw documents to token ids: clean, deduplicate, decontaminate, mask and encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``, and drop any others. Nulls in a column
-other than the text pass through, texts of any length are processed whole, and no rows give no rows.
+tables. All but the last return the columns of ``documents``, and drop any others. A stage that
+rewrites texts counts ``n_chars`` anew; nulls in the other columns pass through. Texts of any length
+are processed whole, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,9 @@ from repeatbuyer.llm.pii import find_personal_data
 from repeatbuyer.llm.quality_rules import apply_quality_rules
 from repeatbuyer.llm.queries import encode_and_decode, read
 from repeatbuyer.llm.scratch import stored, working_tables
+from repeatbuyer.session import size_shuffles, start_session
+from repeatbuyer.sources.folders import Folder
+from repeatbuyer.sources.tables import input_path, replace_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -56,16 +63,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``; each is written to the shared folder and read again.
+
+    The last one's table stays, at ``output`` if that is given.
+    """
     docs = read(spark, sf_dir, "documents")
     *earlier, (last_name, last_stage) = STAGES
     with working_tables(spark, "corpus") as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+        result = last_stage(spark, docs, sf_dir)
+        return replace_table(result, output) if output else stored(result, last_name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to store the token ids as Parquet")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args(argv)
+    spark = start_session(args.local)
+    size_shuffles(spark, Folder(spark, input_path(args.data, "documents")).size())
+    run(spark, args.data, args.output)
 
 
 def _rewritten(docs: DataFrame, new_text: str) -> DataFrame:
     changes = {"text": F.col(new_text), "n_chars": F.length(new_text).cast("bigint")}
     return docs.withColumns(changes).select(*COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
