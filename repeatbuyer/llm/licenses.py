@@ -32,7 +32,7 @@ MIN_COVERAGE = 0.7
 NAME_SCORE = 0.5
 
 # Words that few templates have but nearly every English text does. They count as in all templates.
-FUNCTION_WORDS = frozenset("a all and any are as by for in into is it not of or that the to with".split())
+FUNCTION_WORDS = "a all and any are as by for in into is it not of or that the to with".split()
 
 _POSTINGS = "map<string, array<struct<template: int, position: int>>>"
 _CATALOGUE = (

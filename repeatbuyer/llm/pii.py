@@ -5,6 +5,7 @@ and the words next to a span raise or lower its score. Every pattern runs in lin
 recursion, so a text that is one endless number costs no more than any other.
 """
 
+import codecs
 import operator
 from collections.abc import Callable, Sequence
 from itertools import groupby
@@ -33,7 +34,7 @@ class Recognizer(NamedTuple):
         clue: A simple pattern without which a text cannot match, and is not searched.
         score: The score of a confirmed span, before context.
         context: Words, as alternatives of a pattern, that speak for this kind.
-        confirm: Tells whether a match is valid. One that is not is dropped whole.
+        confirm: Is true for a valid match. Any other is dropped whole.
     """
 
     kind: str
@@ -71,7 +72,7 @@ def _digits(match: Column) -> Column:
 
 
 def _is_ip(match: Column) -> Column:
-    return F.forall(F.split(match, r"\."), lambda part: F.nvl(part.try_cast("int"), F.lit(256)) < 256)
+    return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
 def _is_card(match: Column) -> Column:
@@ -99,7 +100,7 @@ def _looks_random(match: Column) -> Column:
 RECOGNIZERS = (
     Recognizer(
         "email",
-        # Trying only where a run of name characters starts, or the last match ended, finds the same.
+        # Trying only where a run of name characters starts or the last match ended finds the same.
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         clue="@",
         score=0.85,
@@ -240,8 +241,8 @@ def _redacted(text: Column, spans: Column) -> Column:
     def masked(wide: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # A decoder swallows a leading byte order mark, so it is given one of its own.
-            part = F.concat(F.lit(b"\x00\x00\xfe\xff"), wide.substr(4 * start + 1, 4 * (end - start)))
-            return F.decode(part, "UTF-32")
+            part = wide.substr(4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         def up_to(span: Column, i: Column) -> Column:
             reached = F.zeroifnull(F.get(covered, i - 1))
@@ -251,5 +252,5 @@ def _redacted(text: Column, spans: Column) -> Column:
         rest = between(F.array_max(covered), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    ends = running(spans.end, F.greatest)
-    return let(F.encode(text, "UTF-32"), lambda wide: let(ends, lambda covered: masked(wide, covered)))
+    encoded, ends = F.encode(text, "UTF-32"), running(spans.end, F.greatest)
+    return let(encoded, lambda wide: let(ends, lambda covered: masked(wide, covered)))

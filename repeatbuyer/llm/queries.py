@@ -121,12 +121,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of tokens, with digests of their ids and of their decoding."""
     return encode_and_decode(read(spark, data_dir, "documents")).drop("token_ids")
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """Each document's token ids under the default tokenizer, and the digests that vouch for them."""
+    """Each document's token ids under the default tokenizer, and digests that vouch for them."""
     tokenizer = bpe.load_tokenizer()
     return bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer).select(
         "doc_id",

@@ -36,8 +36,8 @@ def judge_urls(
     A rule (action, host, path) fits its host and all subdomains, if the path starts with its own.
     It is named by host and path together, and the longest name wins. A tie goes to the longer host,
     and then to ``block``. Without a fitting rule, as with an empty list, ``rule`` is null and the
-    verdict is ``default``. A rule's null path is empty; one without a host is ignored, and so is one
-    that neither allows nor blocks. Repeated rows are each judged, and no rows give no rows.
+    verdict is ``default``. A rule's null path is empty; a rule is ignored if it has no host, or
+    neither allows nor blocks. Repeated rows are each judged, and no rows give no rows.
 
     The rows are shuffled once, so select only the columns that are needed afterwards.
     """
@@ -74,7 +74,10 @@ def _host_key(host: Column) -> Column:
 def _intervals(rules: DataFrame) -> DataFrame:
     host, path = ascii_lower(text_or_empty("host")), text_or_empty("path")
     return rules.where((host != "") & F.col("action").isin(ALLOW, BLOCK)).select(
-        _host_key(host).alias("key"), path.alias("path"), F.concat(host, path).alias("rule"), "action"
+        _host_key(host).alias("key"),
+        path.alias("path"),
+        F.concat(host, path).alias("rule"),
+        "action",
     )
 
 
