@@ -6,14 +6,16 @@ are joined back to the positions where it stands.
 
 Word counts are as skewed as any key can be, so that join is made in two parts. The most frequent
 words, up to a fixed size, are broadcast. Only occurrences of the others are shuffled, and none of
-those is hot. Decoding joins ids to the broadcast vocabulary. Both broadcast joins work on the
+those is hot. A document goes to meet them not as text but as the ranks of its words, which take a
+third of the bytes. Decoding joins ids to the broadcast vocabulary. Both broadcast joins work on the
 arrays as they lie, because exploding them would take a shuffle of every token to undo.
 """
 
+import operator
 import os
 import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -25,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from repeatbuyer.llm.batches import bound_batches, offsets_of, spread
-from repeatbuyer.llm.columns import row_key, text_or_empty, with_lookup
+from repeatbuyer.llm.batches import bound_batches, offsets_of
+from repeatbuyer.llm.columns import row_key, spare_name, text_or_empty, with_lookup
 from repeatbuyer.llm.scratch import stored, working_tables
 from repeatbuyer.operators.frames import local_frame
 
@@ -85,21 +87,29 @@ def encode(
     with working_tables(spark, "word-table") as store:
         table = store(word_table(occurrences, tokenizer))
         is_frequent = F.col("count") > _highest_rare_count(table, frequent_bytes)
-        frequent = table.where(is_frequent).select("word", "ids")
         rare = (
-            occurrences.join(F.broadcast(frequent.select("word")), "word", "left_anti")
+            occurrences.join(F.broadcast(table.where(is_frequent)), "word", "left_anti")
             .join(table.where(~is_frequent), "word")
             .groupBy("key")
-            .agg(F.collect_set(F.struct("position", "ids")).alias("words"))
+            .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("ids"))
         )
-        rows, entry = with_lookup(docs, key, stored(rare, "rare-words"))
-        shipped = spark.sparkContext.broadcast(frequent.toArrow().to_struct_array().combine_chunks())
+        rare, frequent = stored(rare, "rare-words"), table.where(is_frequent).toArrow()
+    by_rank = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    known_words, known_ids = (
+        spark.sparkContext.broadcast(by_rank[name].combine_chunks()) for name in ("word", "ids")
+    )
+
+    def rank_words(words: pa.Array) -> pa.Array:
+        return _packed_ranks(known_words.value, words)
 
-    def join_by_position(words: pa.Array, rare_words: pa.Array) -> pa.Array:
-        return _join_by_position(shipped.value, words, rare_words)
+    def join_by_position(ranks: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        return _join_by_position(known_ids.value, ranks, rare_ids)
 
-    token_ids = F.arrow_udf(join_by_position, "array<int>")(words, f"{entry}.words")
-    return rows.withColumn("token_ids", token_ids).drop(entry)
+    ranks = spare_name()
+    ranked = docs.withColumn(ranks, F.arrow_udf(rank_words, "binary")(words))
+    rows, entry = with_lookup(ranked, key, rare)
+    token_ids = F.arrow_udf(join_by_position, "array<int>")(ranks, f"{entry}.ids")
+    return rows.withColumn("token_ids", token_ids).drop(ranks, entry)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
@@ -121,9 +131,10 @@ def split_words(spark: SparkSession, text: Column, tokenizer: Tokenizer) -> Colu
     """The words of a text as the tokenizer splits them; a special token is one word."""
     letter, number = _character_classes(spark, tokenizer)
     # The split pattern of byte-level BPE: contractions, letters, numbers, other signs, white space.
+    # The first branch matches nothing that the third would not, but is quicker on plain letters.
     pattern = F.lit(
-        rf"(?U) ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+| ?[^\s{letter}{number}]+"
-        r"|\s+(?!\S)|\s+"
+        rf"(?U) ?+[A-Za-z]+[{letter}]*|'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{number}]+"
+        rf"| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
     )
     plain = F.regexp_extract_all(text, pattern, 0)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
@@ -135,7 +146,8 @@ def split_words(spark: SparkSession, text: Column, tokenizer: Tokenizer) -> Colu
         F.regexp_extract_all(text, F.lit(special), 0),
         lambda before, token: F.array_append(F.regexp_extract_all(before, pattern, 0), token),
     )
-    return F.when(text.rlike(special), F.array_compact(F.flatten(stretches))).otherwise(plain)
+    has_special = reduce(operator.or_, map(text.contains, added))
+    return F.when(has_special, F.array_compact(F.flatten(stretches))).otherwise(plain)
 
 
 def word_table(occurrences: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -212,14 +224,38 @@ def _lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-def _join_by_position(frequent: pa.StructArray, words: pa.Array, rare_words: pa.Array) -> pa.Array:
-    first_words, rare = offsets_of(_lengths(words)), rare_words.flatten()
-    entries = pc.index_in(words.flatten(), frequent.field("word")).fill_null(-1).to_numpy().copy()
-    owner, _ = spread(_lengths(rare_words))
-    rare_places = first_words[owner] + rare.field("position").to_numpy()
-    entries[rare_places] = len(frequent) + np.arange(len(rare))
-    table = [part.field("ids").cast(pa.list_(pa.int32())) for part in (frequent, rare)]
-    ids = pa.concat_arrays(table).take(entries)
+def _packed_ranks(known_words: pa.Array, words: pa.Array) -> pa.Array:
+    """Each word's rank among the known ones, from 1, or else 0.
+
+    A rank takes as many bytes as it needs, at seven bits each; the eighth says that more follow.
+    """
+    ranks = pc.index_in(words.flatten(), known_words).fill_null(-1).to_numpy() + 1
+    starts = offsets_of(sum((ranks >= 2**bits).view(np.int8) for bits in (7, 14, 21, 28)) + 1)
+    packed, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(at):
+        goes_on = ranks > 127
+        packed[at] = ranks.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        at, ranks = at[goes_on] + 1, ranks[goes_on] >> 7
+    rows = np.split(packed, starts[offsets_of(_lengths(words))[1:-1]])
+    return pa.array([row.tobytes() for row in rows])
+
+
+def _join_by_position(known_ids: pa.Array, packed_ranks: pa.Array, rare_ids: pa.Array) -> pa.Array:
+    """Each row's ids: those of a known word by its rank, and the next rare ones for each 0."""
+    packed = np.frombuffer(b"".join(packed_ranks.to_pylist()), np.uint8)
+    starts = np.concatenate([[0], np.flatnonzero(packed < 128) + 1])
+    first_bytes = packed[starts[:-1]]
+    ranks, longer = (first_bytes & 127).astype(np.int32), np.flatnonzero(first_bytes > 127)
+    for place in range(1, 5):
+        more = packed[starts[longer] + place]
+        ranks[longer] |= (more & 127).astype(np.int32) << 7 * place
+        longer = longer[more > 127]
+
+    rare = rare_ids.flatten()
+    ranks[ranks == 0] = len(known_ids) + 1 + np.arange(len(rare))
+    table = pa.concat_arrays([part.cast(pa.list_(pa.int32())) for part in (known_ids, rare)])
+    ids = table.take(ranks - 1)
+    first_words = np.searchsorted(starts, offsets_of(pc.binary_length(packed_ranks).to_numpy()))
     return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 

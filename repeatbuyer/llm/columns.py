@@ -80,11 +80,12 @@ def with_lookup(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFra
     """Join to each row its entry of a stored ``table`` that has one row for each ``key``.
 
     Returns the rows and the name of the added struct column, which is null without an entry. The
-    table is broadcast if it measures small enough, and otherwise the rows are shuffled once.
+    table is broadcast if it measures small enough, and otherwise the rows are shuffled once, with
+    only those columns that are used afterwards.
     """
     name, key_name = spare_name(), spare_name()
     fields = [column for column in table.columns if column != "key"]
     entries = broadcast_if_small(table).select(
         F.col("key").alias(key_name), F.struct(*fields).alias(name)
     )
-    return rows.join(entries, key == F.col(key_name), "left").drop(key_name), name
+    return rows.withColumn(key_name, key).join(entries, key_name, "left").drop(key_name), name
