@@ -49,9 +49,9 @@ def retention_from_orders(orders: DataFrame) -> DataFrame:
 def retention_table(cells: DataFrame) -> DataFrame:
     """Complete counts of ``active_customers`` per cohort and period with label, size and rate.
 
-    The rows, which do not grow with the data, are in order of cohort and period.
+    The table does not grow with the data, so it is one partition, in order of cohort and period.
     """
-    ordered = _with_cohort_size(cells).orderBy(*CELL_KEYS)
+    ordered = _with_cohort_size(cells).coalesce(1).sortWithinPartitions(*CELL_KEYS)
     return ordered.select(
         "cohort_month",
         F.date_format(day_of("cohort_month"), "MMM yyyy").alias("cohort_label"),

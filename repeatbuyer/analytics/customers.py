@@ -1,6 +1,6 @@
 """The customer table: one row per customer with recency, frequency, spend and churn label."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ DISTINCT_COUNTS = {
     "unique_products": "stock_code",
     "countries_count": "country",
 }
+ALL_COUNTS = tuple(DISTINCT_COUNTS)
 
 CUSTOMER_COLUMNS = (
     "customer_id",
@@ -35,9 +36,7 @@ CUSTOMER_COLUMNS = (
 
 
 def customer_metrics(
-    lines: DataFrame,
-    settings: Settings = DEFAULTS,
-    count_distinct: Callable[[str], Column] = F.count_distinct,
+    lines: DataFrame, settings: Settings = DEFAULTS, counts: Sequence[str] = ALL_COUNTS
 ) -> DataFrame:
     """One row per customer with a clean line.
 
@@ -45,21 +44,45 @@ def customer_metrics(
     not churned. ``avg_order_value`` is the mean revenue of a *line*; see ``invoice_totals`` for the
     value of whole orders.
 
-    Spark shuffles a distinct count by customer *and* value before it counts, so even the largest
-    customer is spread over all tasks. Counts that the caller drops are not computed.
+    Each of the distinct ``counts`` is shuffled by customer *and* value first, so even the largest
+    customer is spread over all tasks. Sums and dates travel with the invoices, so ``frequency``
+    must be among them.
     """
+    facts = ["customer_id", "invoice_date", "quantity", "unit_price"]
     totals = (
         lines.where(is_clean())
+        .selectExpr(*facts, *(f"{DISTINCT_COUNTS[name]} AS {name}" for name in counts))
+        .unpivot(facts, None, "metric", "value")
+        .where("value IS NOT NULL")
+        .groupBy("customer_id", "metric", "value")
+        .agg(*line_totals("metric = 'frequency'"))
         .groupBy("customer_id")
         .agg(
-            F.min("invoice_date").alias("first_purchase_date"),
-            F.max("invoice_date").alias("last_purchase_date"),
-            F.count("*").alias("line_count"),
-            revenue_ticks().alias("spend_ticks"),
-            *(count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()),
+            *(total.alias(name) for name, total in accumulated(()).items()),
+            *(F.expr(f"count_if(metric = '{name}') AS {name}") for name in counts),
         )
     )
-    return with_derived_metrics(totals, settings.as_of, settings).select(*CUSTOMER_COLUMNS)
+    described = with_derived_metrics(totals, settings.as_of, settings)
+    return described.select(*(name for name in CUSTOMER_COLUMNS if name in described.columns))
+
+
+def line_totals(where: str = "true") -> list[Column]:
+    """Aggregates: the dates, number and exact spend of the clean lines that meet ``where``."""
+    return [
+        F.expr(f"min(if({where}, invoice_date, NULL)) AS first_purchase_date"),
+        F.expr(f"max(if({where}, invoice_date, NULL)) AS last_purchase_date"),
+        F.expr(f"count_if({where}) AS line_count"),
+        revenue_ticks(where).alias("spend_ticks"),
+    ]
+
+
+def accumulated(counts: Sequence[str] = ALL_COUNTS) -> dict[str, Column]:
+    """The aggregates that add ``line_totals`` and counts up, by the column that each one fills."""
+    return {
+        "first_purchase_date": F.min("first_purchase_date"),
+        "last_purchase_date": F.max("last_purchase_date"),
+        **{name: F.sum(name) for name in ("line_count", "spend_ticks", *counts)},
+    }
 
 
 def with_derived_metrics(totals: DataFrame, as_of: Column | date, settings: Settings) -> DataFrame:

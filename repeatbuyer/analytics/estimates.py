@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from repeatbuyer.analytics import cohorts, rfm
 from repeatbuyer.analytics.activity import IDLE_LIMITS, trading_calendar
-from repeatbuyer.analytics.customers import customer_metrics
+from repeatbuyer.analytics.customers import (
+    CUSTOMER_COLUMNS,
+    DISTINCT_COUNTS,
+    customer_metrics,
+    line_totals,
+    with_derived_metrics,
+)
 from repeatbuyer.analytics.staging import invoice_totals
 from repeatbuyer.functions.dates import day_of, month_start, on_days
 from repeatbuyer.functions.lines import is_clean, is_clean_and_dated
@@ -34,13 +40,15 @@ ORDER_VALUE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 def approx_customer_metrics(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The customer table with estimated distinct counts: one shuffle by customer, not by value."""
-    return customer_metrics(lines, settings, lambda column: _estimate(_sketch(column)))
+    counts = (_estimate(_sketch(column)).alias(name) for name, column in DISTINCT_COUNTS.items())
+    totals = lines.where(is_clean()).groupBy("customer_id").agg(*line_totals(), *counts)
+    return with_derived_metrics(totals, settings.as_of, settings).select(*CUSTOMER_COLUMNS)
 
 
 def approx_rfm_scores(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """RFM scores from estimated cut points, found in one pass. Equal values get equal scores."""
     customers = pin(
-        customer_metrics(lines, settings).select(
+        customer_metrics(lines, settings, ["frequency"]).select(
             "customer_id", "recency_days", "frequency", "monetary"
         )
     )

@@ -92,8 +92,8 @@ def segmented_customers(
 
     ``unique_products`` costs more than all other metrics together, so it is there only on request.
     """
-    unused = ["countries_count"] if count_products else ["countries_count", "unique_products"]
-    return with_segments(pin(customer_metrics(lines, settings).drop(*unused)), settings)
+    counts = ["frequency", "unique_products"] if count_products else ["frequency"]
+    return with_segments(pin(customer_metrics(lines, settings, counts)), settings)
 
 
 def rfm_scores(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repeatbuyer.analytics.customers import with_derived_metrics
-from repeatbuyer.analytics.increments import accumulated, increments, sightings
+from repeatbuyer.analytics.customers import accumulated, with_derived_metrics
+from repeatbuyer.analytics.increments import increments, sightings
 from repeatbuyer.analytics.rfm import SEGMENTS, with_segments
 from repeatbuyer.functions.dates import day_of, midnight
 from repeatbuyer.functions.money import percent

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repeatbuyer.analytics.customers import CUSTOMER_COLUMNS, with_derived_metrics
-from repeatbuyer.analytics.increments import SIGHTING_KEYS, accumulated, increments, sightings
+from repeatbuyer.analytics.customers import CUSTOMER_COLUMNS, accumulated, with_derived_metrics
+from repeatbuyer.analytics.increments import SIGHTING_KEYS, increments, sightings
 from repeatbuyer.functions.dates import day_of, midnight, on_days
 from repeatbuyer.functions.lines import is_clean
 from repeatbuyer.functions.money import TICKS_TYPE

@@ -17,14 +17,14 @@ def churn_features(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def churn_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Size and churn share of the population that the model is trained on."""
-    return churn.churn_rate(customer_metrics(read_lines(spark, data_dir), settings))
+    return churn.churn_rate(customer_metrics(read_lines(spark, data_dir), settings, ["frequency"]))
 
 
 def churn_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The repeatable, stratified split into training and test customers."""
-    customers = customer_metrics(read_lines(spark, data_dir), settings).where(churn.has_history())
-    labelled = pin(customers.selectExpr("customer_id", "is_churned AS label"))
-    return churn.with_split(labelled, settings)
+    customers = customer_metrics(read_lines(spark, data_dir), settings, ["frequency"])
+    labelled = customers.where(churn.has_history()).selectExpr("customer_id", "is_churned AS label")
+    return churn.with_split(pin(labelled), settings)
 
 
 def scaled_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
