@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from repeatbuyer.llm.batches import bound_batches, offsets_of
-from repeatbuyer.llm.columns import row_key, spare_name, text_or_empty, with_lookup
+from repeatbuyer.llm.columns import spare_name, text_or_empty
 from repeatbuyer.llm.scratch import stored, working_tables
 from repeatbuyer.operators.frames import local_frame
 
@@ -65,51 +65,48 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 def encode(
     docs: DataFrame,
     tokenizer: Tokenizer,
-    id_column: str = "doc_id",
     text_column: str = "text",
     frequent_bytes: int = FREQUENT_BYTES,
 ) -> DataFrame:
-    """Add ``token_ids``: the ids that the tokenizer gives the whole text, however long.
+    """Replace the text by ``token_ids``: those that the tokenizer gives it whole, however long.
 
     No special token is added, but one that is spelled out in a text becomes its id. A null or empty
-    text has no ids. Repeated rows are each encoded, ids may be null or repeat, and no rows give no
-    rows. ``frequent_bytes`` bounds the broadcast part of the word table, and changes no result.
+    text has no ids. Repeated rows are each encoded, and no rows give no rows. ``frequent_bytes``
+    bounds the broadcast part of the word table, and changes no result. The other columns are stored
+    and shuffled once, so select only those that are needed afterwards.
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    text = text_or_empty(text_column)
-    key, words = row_key(id_column, text), split_words(spark, text, tokenizer)
-    occurrences = (
-        docs.select(key.alias("key"), words.alias("words"))
-        .select("key", F.posexplode_outer("words").alias("position", "word"))
-        .where("word IS NOT NULL")
-    )
+    words = split_words(spark, text_or_empty(text_column), tokenizer)
+    row, ranked, rare_ids = spare_name(), spare_name(), spare_name()
     with working_tables(spark, "word-table") as store:
-        table = store(word_table(occurrences, tokenizer))
+        table = store(word_table(docs.select(words.alias("words")), tokenizer))
         is_frequent = F.col("count") > _highest_rare_count(table, frequent_bytes)
-        rare = (
-            occurrences.join(F.broadcast(table.where(is_frequent)), "word", "left_anti")
+        frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
+        known_words = spark.sparkContext.broadcast(frequent["word"].combine_chunks())
+        known_ids = spark.sparkContext.broadcast(frequent["ids"].combine_chunks())
+
+        @F.arrow_udf("struct<ranks: binary, rare: array<string>>")
+        def rank_words(own: pa.Array) -> pa.Array:
+            return _rank_words(known_words.value, own)
+
+        columns = {row: F.monotonically_increasing_id(), ranked: rank_words(words)}
+        rows = stored(docs.withColumns(columns).drop(text_column), "ranked-words")
+        answers = store(
+            rows.select(row, F.posexplode(f"{ranked}.rare").alias("position", "word"))
             .join(table.where(~is_frequent), "word")
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("ids"))
+            .select(row, F.struct("position", "ids").alias("answer"))
         )
-        rare, frequent = stored(rare, "rare-words"), table.where(is_frequent).toArrow()
-    by_rank = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    known_words, known_ids = (
-        spark.sparkContext.broadcast(by_rank[name].combine_chunks()) for name in ("word", "ids")
-    )
+        in_order = F.sort_array(F.collect_list("answer")).ids.alias(rare_ids)
+        rare = stored(answers.groupBy(row).agg(in_order), "rare-words")
 
-    def rank_words(words: pa.Array) -> pa.Array:
-        return _packed_ranks(known_words.value, words)
+    @F.arrow_udf("array<int>")
+    def join_by_position(ranks: pa.Array, own_rare_ids: pa.Array) -> pa.Array:
+        return _join_by_position(known_ids.value, ranks, own_rare_ids)
 
-    def join_by_position(ranks: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        return _join_by_position(known_ids.value, ranks, rare_ids)
-
-    ranks = spare_name()
-    ranked = docs.withColumn(ranks, F.arrow_udf(rank_words, "binary")(words))
-    rows, entry = with_lookup(ranked, key, rare)
-    token_ids = F.arrow_udf(join_by_position, "array<int>")(ranks, f"{entry}.ids")
-    return rows.withColumn("token_ids", token_ids).drop(ranks, entry)
+    joined = rows.withColumn(ranked, F.col(ranked).ranks).join(rare, row, "left")
+    token_ids = join_by_position(ranked, rare_ids)
+    return joined.withColumn("token_ids", token_ids).drop(row, ranked, rare_ids)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
@@ -131,10 +128,9 @@ def split_words(spark: SparkSession, text: Column, tokenizer: Tokenizer) -> Colu
     """The words of a text as the tokenizer splits them; a special token is one word."""
     letter, number = _character_classes(spark, tokenizer)
     # The split pattern of byte-level BPE: contractions, letters, numbers, other signs, white space.
-    # The first branch matches nothing that the third would not, but is quicker on plain letters.
     pattern = F.lit(
-        rf"(?U) ?+[A-Za-z]+[{letter}]*|'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{number}]+"
-        rf"| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
+        rf"(?U) ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+| ?[^\s{letter}{number}]+"
+        r"|\s+(?!\S)|\s+"
     )
     plain = F.regexp_extract_all(text, pattern, 0)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
@@ -150,10 +146,10 @@ def split_words(spark: SparkSession, text: Column, tokenizer: Tokenizer) -> Colu
     return F.when(has_special, F.array_compact(F.flatten(stretches))).otherwise(plain)
 
 
-def word_table(occurrences: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each distinct ``word`` with its ``count`` and its token ``ids``."""
-    definition = occurrences.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    counted = occurrences.groupBy("word").count()
+def word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each distinct ``word`` of the arrays ``words``, with its ``count`` and its token ``ids``."""
+    definition = texts.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    counted = texts.select(F.explode_outer("words").alias("word")).dropna().groupBy("word").count()
     schema = "word string, count bigint, ids array<int>"
     return counted.mapInArrow(partial(_encode_words, definition), schema)
 
@@ -224,20 +220,24 @@ def _lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-def _packed_ranks(known_words: pa.Array, words: pa.Array) -> pa.Array:
-    """Each word's rank among the known ones, from 1, or else 0.
+def _rank_words(known_words: pa.Array, words: pa.Array) -> pa.Array:
+    """Each word's rank among the known ones, from 1; a ``rare`` one has 0, and is listed.
 
     A rank takes as many bytes as it needs, at seven bits each; the eighth says that more follow.
     """
     ranks = pc.index_in(words.flatten(), known_words).fill_null(-1).to_numpy() + 1
+    first_words, unknown = offsets_of(_lengths(words)), np.flatnonzero(ranks == 0)
+    first_rare = pa.array(np.searchsorted(unknown, first_words), pa.int32())
+    rare = pa.ListArray.from_arrays(first_rare, words.flatten().take(unknown))
+
     starts = offsets_of(sum((ranks >= 2**bits).view(np.int8) for bits in (7, 14, 21, 28)) + 1)
     packed, at = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(at):
         goes_on = ranks > 127
         packed[at] = ranks.astype(np.uint8) | goes_on.view(np.uint8) << 7
         at, ranks = at[goes_on] + 1, ranks[goes_on] >> 7
-    rows = np.split(packed, starts[offsets_of(_lengths(words))[1:-1]])
-    return pa.array([row.tobytes() for row in rows])
+    rows = pa.array([own.tobytes() for own in np.split(packed, starts[first_words[1:-1]])])
+    return pa.StructArray.from_arrays([rows, rare], ["ranks", "rare"])
 
 
 def _join_by_position(known_ids: pa.Array, packed_ranks: pa.Array, rare_ids: pa.Array) -> pa.Array:

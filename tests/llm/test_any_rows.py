@@ -39,7 +39,8 @@ WORKING_NAMES = (
 
 def round_trip(rows):
     tokenizer = bpe.load_tokenizer()
-    return bpe.decode(bpe.encode(rows, tokenizer, text_column="body", frequent_bytes=0), tokenizer)
+    encoded = bpe.encode(rows.withColumn("copy", rows.body), tokenizer, "copy", frequent_bytes=0)
+    return bpe.decode(encoded, tokenizer)
 
 
 def contamination(rows):
