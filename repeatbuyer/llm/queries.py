@@ -8,6 +8,7 @@ from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from repeatbuyer.llm import bpe
 from repeatbuyer.llm.contamination import find_contamination
@@ -48,7 +49,10 @@ BENCHMARK_OVERLAP_SQL = (files(__package__) / "sql/benchmark_overlap.sql").read_
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(spark, input_path(data_dir, table), TABLES[table])
+    """Those declared columns of an input table that it has, as their declared types."""
+    rows = read_table(spark, input_path(data_dir, table))
+    declared = [field for field in StructType.fromDDL(TABLES[table]) if field.name in rows.columns]
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
