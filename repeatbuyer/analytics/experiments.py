@@ -1,9 +1,13 @@
 """Campaigns as controlled experiments: treatment against control."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatbuyer.analytics.campaigns import all_campaigns_uplift, fully_dated
+from repeatbuyer.analytics.snapshots import customer_snapshots
+from repeatbuyer.operators.joins import broadcast_if_small
 from repeatbuyer.settings import DEFAULTS, Settings
 
 ARMS = ("treatment", "control")
@@ -19,6 +23,12 @@ _ARM_FIGURES = {
     "covariance": "covar_samp(pre_revenue, post_revenue)",
 }
 
+_BALANCE_FIGURES = {
+    "customers": "count(value)",
+    "mean": "avg(value)",
+    "variance": "var_samp(value)",
+}
+
 
 def arm_members(assignments: DataFrame) -> DataFrame:
     """One row per campaign and customer who is listed under exactly one of its two arms."""
@@ -77,26 +87,68 @@ def adjusted_uplift(
     )
 
 
+def arm_balance(
+    lines: DataFrame, campaigns: DataFrame, assignments: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How alike each campaign's arms were in recency, frequency and spend when it was launched.
+
+    Only lines dated before the launch count. A member without any has no recency, and zero orders
+    and spend. ``standardised_difference`` is the gap between the means in pooled standard
+    deviations; beyond about 0.1 the uplift should not be read as causal without adjustment. It is
+    null if an arm has fewer than two values, or if nothing varies.
+    """
+    calendar = fully_dated(campaigns).select("campaign_id", "post_start")
+    launches = calendar.select("post_start").distinct().collect()
+    eves = [launch - timedelta(days=1) for (launch,) in launches] or [settings.as_of]
+    at_launch = customer_snapshots(lines, eves, settings).selectExpr(
+        "customer_id",
+        "date_add(as_of_date, 1) AS post_start",
+        "double(recency_days + 1) AS recency_days",
+        "double(frequency) AS frequency",
+        "monetary",
+    )
+    pooled_deviation = F.sqrt(_both_arms("{arm}_variance") / 2)
+    return (
+        arm_members(assignments)
+        .join(broadcast_if_small(calendar), "campaign_id")
+        .join(at_launch, ["customer_id", "post_start"], "left")
+        .fillna(0, ["frequency", "monetary"])
+        .unpivot(["campaign_id", "arm"], at_launch.columns[2:], "feature", "value")
+        .groupBy("campaign_id", "feature")
+        .agg(*_for_each_arm(_BALANCE_FIGURES))
+        .select(
+            "campaign_id",
+            "feature",
+            *(f"{arm}_{name}" for name in ("customers", "mean") for arm in ARMS),
+            F.try_divide(_difference("mean"), pooled_deviation).alias("standardised_difference"),
+        )
+    )
+
+
 def _arm_figures(
     lines: DataFrame, campaigns: DataFrame, assignments: DataFrame, settings: Settings
 ) -> DataFrame:
     """One row per fully dated campaign that has members, with ``<arm>_<figure>`` for both arms."""
     purchases = all_campaigns_uplift(lines, campaigns, settings)
-    figures = (
-        F.expr(f"{figure} FILTER (WHERE arm = '{arm}') AS {arm}_{name}")
-        for arm in ARMS
-        for name, figure in _ARM_FIGURES.items()
-    )
     return (
         arm_members(assignments)
         .join(purchases, ["campaign_id", "customer_id"], "left")
         .fillna(0, ["pre_revenue", "post_orders", "post_revenue", "revenue_uplift"])
         .groupBy("campaign_id")
-        .agg(*figures)
+        .agg(*_for_each_arm(_ARM_FIGURES))
         .join(fully_dated(campaigns), "campaign_id", "left_semi")
     )
 
 
+def _for_each_arm(figures: dict[str, str]) -> list[Column]:
+    """Each named SQL aggregate over each arm's rows, as ``<arm>_<name>``."""
+    return [
+        F.expr(f"{figure} FILTER (WHERE arm = '{arm}') AS {arm}_{name}")
+        for arm in ARMS
+        for name, figure in figures.items()
+    ]
+
+
 def _difference(figure: str) -> Column:
     return F.expr(f"treatment_{figure} - control_{figure}")
 

@@ -23,6 +23,8 @@ FEATURES = (
 
 PREDICTION_COLUMNS = ("customer_id", "churn_probability", "churn_predicted", "churn_actual")
 
+_PUSH = "struct<sort_key double, feature string, feature_value double, contribution double>"
+
 
 def has_history() -> Column:
     """Whether the customer first bought before the day of the analysis, and so can be modelled."""
@@ -102,6 +104,31 @@ def predictions(features: DataFrame, model: LinearModel, *keep: str) -> DataFram
     return scored.select(*PREDICTION_COLUMNS, *keep)
 
 
+def churn_drivers(features: DataFrame, model: LinearModel) -> DataFrame:
+    """One row per customer and model input, with what it adds to their log-odds of churn.
+
+    ``driver_rank`` 1 pushes hardest toward churn, and ties go by the feature's name. The few inputs
+    are ranked within the customer's row, so nothing is shuffled.
+    """
+    pushes = (
+        F.struct(-push, F.lit(feature), F.col(feature), push).cast(_PUSH)
+        for feature, push in model.contributions().items()
+    )
+    ranked = F.sort_array(F.array(*pushes).cast(f"array<{_PUSH}>"))
+    return features.select(
+        "customer_id",
+        model.probability().alias("churn_probability"),
+        F.posexplode(ranked).alias("place", "push"),
+    ).selectExpr(
+        "customer_id",
+        "push.feature",
+        "push.feature_value",
+        "push.contribution",
+        "place + 1L AS driver_rank",
+        "churn_probability",
+    )
+
+
 def ranked_terms(model: LinearModel) -> list[Term]:
     """The terms by how much they raise the odds of churn, in descending order."""
     return sorted(model.terms, key=lambda term: (-term.coefficient, term.feature))

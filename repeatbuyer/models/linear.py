@@ -7,6 +7,7 @@ stays in the JVM and fuses with the scan.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -33,6 +34,11 @@ class Term(NamedTuple):
     spread: float
     coefficient: float
 
+    def sql(self) -> str:
+        """What the term adds to a row's value. A spread of 0 counts as 1."""
+        offset = f"{feature_sql(self.feature)} - {self.center!r}D"
+        return f"{self.coefficient!r}D * ({offset}) / {self.spread or 1.0!r}D"
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -43,11 +49,12 @@ class LinearModel:
 
     def value(self) -> Column:
         """The weighted sum; for a logistic model, the log-odds."""
-        parts = [
-            f"{coefficient!r}D * ({feature_sql(feature)} - {center!r}D) / {spread or 1.0!r}D"
-            for feature, center, spread, coefficient in sorted(self.terms)
-        ]
-        return F.expr(" + ".join([f"{self.intercept!r}D", *parts]))
+        return F.expr(" + ".join([f"{self.intercept!r}D", *map(Term.sql, sorted(self.terms))]))
+
+    def contributions(self) -> dict[str, Column]:
+        """What each feature adds to ``value``, with all of its terms."""
+        by_feature = groupby(sorted(self.terms), key=lambda term: term.feature)
+        return {feature: F.expr(" + ".join(map(Term.sql, terms))) for feature, terms in by_feature}
 
     def probability(self) -> Column:
         """The logistic function of ``value``."""

@@ -52,6 +52,11 @@ def ab_test_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return experiments.ab_test_uplift(*_experiment_tables(spark, data_dir), settings)
 
 
+def ab_test_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each campaign's two groups were alike in recency, frequency and spend at launch."""
+    return experiments.arm_balance(*_experiment_tables(spark, data_dir), settings)
+
+
 def ab_test_adjusted_uplift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -50,6 +50,13 @@ def churn_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return dashboard.churn_risk(_scored_customers(spark, data_dir, settings))
 
 
+def customer_churn_drivers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How much each feature raises or lowers each customer's churn risk, ranked."""
+    return churn.churn_drivers(_features(spark, data_dir, settings), _latest(spark, data_dir))
+
+
 def retention_targets(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
