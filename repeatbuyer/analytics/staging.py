@@ -9,6 +9,9 @@ from repeatbuyer.functions.money import line_revenue
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.schemas import SOURCE_COLUMNS, STAGING_COLUMNS
 
+# The columns whose text can be unreadable.
+PARSED_COLUMNS = ("quantity", "invoice_date", "unit_price")
+
 
 def normalise(
     export: DataFrame, settings: Settings = DEFAULTS, unreadable: Observation | None = None
@@ -26,6 +29,23 @@ def normalise(
     return present.withColumns(texts | typed).observe(unreadable, *losses).drop(*texts)
 
 
+def with_unreadable_fields(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """An export under its staging names, with the values that ``normalise`` would lose.
+
+    ``unreadable`` lists the ``column_name`` and ``raw_value`` of each.
+    """
+    typed = _typed_values(settings)
+    fields = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.when(typed[name].isNull(), F.col(name)).alias("raw_value"),
+        )
+        for name in PARSED_COLUMNS
+    )
+    lost = F.filter(F.array(*fields), lambda field: field.raw_value.isNotNull())
+    return _present_values(export).withColumn("unreadable", lost)
+
+
 def coercion_audit(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Count for each column how many values ``normalise`` finds missing, loses or alters.
 

@@ -18,6 +18,15 @@ def load_transactions(
     return load.load_transactions(landing, new_warehouse(spark), settings).staging.drop("loaded_at")
 
 
+def quarantine_unreadable_fields(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load the delivered files, and trace each unreadable date or number to its file and record."""
+    warehouse = new_warehouse(spark)
+    load.load_transactions(landed_files(spark, data_dir), warehouse, settings, quarantine=True)
+    return warehouse.read(load.QUARANTINE_TABLE).drop("file_name")
+
+
 def source_file_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

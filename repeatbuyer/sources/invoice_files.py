@@ -59,16 +59,24 @@ class InvoiceFiles(NamedTuple):
         report: One row per ``file_name`` with its ``status``: ``accepted``, ``hidden``, ``empty``,
             ``other_format``, ``unreadable`` (a workbook that is none) or ``missing_columns``, which
             the column of that name then lists.
-        records: One row per data record of the accepted files: ``file_name``, the eight source
-            columns as text, and as ``loaded_at`` the time in UTC at which the file landed. Missing
-            trailing fields are null; surplus fields are ignored.
+        located: The ``records``, each with the ``piece`` of its file that holds it, its ``place``
+            there from 1, and whether it ``ends_piece``. Pieces sort in the order of the file.
         n_files: How many files there are that are not hidden.
     """
 
     report: DataFrame
-    records: DataFrame
+    located: DataFrame
     n_files: int
 
+    @property
+    def records(self) -> DataFrame:
+        """One row per data record of the accepted files.
+
+        It has ``file_name``, the eight source columns as text, and as ``loaded_at`` the time in UTC
+        at which the file landed. Missing trailing fields are null; surplus fields are ignored.
+        """
+        return self.located.drop("piece", "place", "ends_piece")
+
 
 def read_invoice_folder(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, piece_bytes: int = PIECE_BYTES
@@ -102,15 +110,18 @@ def read_invoice_files(
         pieces = pieces.union(cut_files(texts.where(~fits), uri, piece_bytes, n_tasks))
     split = (
         pieces.repartition(n_tasks)
-        .mapInArrow(partial(_contents, uri), f"{origin}, content binary")
-        .select(*_ORIGIN, F.explode_outer(_records("content")).alias("record"))
-        .where("record IS NOT NULL")
+        .mapInArrow(partial(_contents, uri), f"{origin}, piece bigint, content binary")
+        .withColumn("records", _records("content"))
+        .transform(_one_by_one)
         .withColumn("fields", _fields(F.col("record")))
     )
     records = _source_columns(split, _unquoted)
     if n_workbooks:
         workbooks = accepted.where("format = 'xlsx'").repartition(n_workbooks)
-        cells = workbooks.mapInArrow(partial(_sheet_fields, uri), f"{origin}, fields array<string>")
+        sheets = workbooks.mapInArrow(
+            partial(_sheet_pieces, uri), f"{origin}, piece bigint, records array<array<string>>"
+        )
+        cells = _one_by_one(sheets).withColumnRenamed("record", "fields")
         records = records.union(_source_columns(cells, lambda cell: cell))
     return InvoiceFiles(layouts.select("file_name", "status", "missing_columns"), records, n_files)
 
@@ -148,6 +159,13 @@ def _records(content: str) -> Column:
     return F.regexp_extract_all(F.decode(content, _ENCODING), F.lit(_RECORD), 0)
 
 
+def _one_by_one(pieces: DataFrame) -> DataFrame:
+    """A row for each of a piece's ``records``."""
+    sized = pieces.select(*_ORIGIN, "piece", F.size("records").alias("n_records"), "records")
+    numbered = sized.select("*", F.posexplode_outer("records").alias("n_before", "record"))
+    return numbered.drop("records").where("record IS NOT NULL")
+
+
 def _fields(record: Column) -> Column:
     """The fields of a record, still in their quotes. Most records have none and are just split."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
@@ -164,7 +182,14 @@ def _source_columns(rows: DataFrame, text_of: Callable[[Column], Column]) -> Dat
         text_of(F.expr(f"get(fields, positions[{number}] - 1)")).alias(name)
         for number, name in enumerate(SOURCE_COLUMNS)
     )
-    return rows.select("file_name", *columns, from_micros(F.col("landed")).alias("loaded_at"))
+    return rows.select(
+        "file_name",
+        *columns,
+        from_micros(F.col("landed")).alias("loaded_at"),
+        "piece",
+        F.expr("n_before + 1L AS place"),
+        F.expr("n_before + 1 = n_records AS ends_piece"),
+    )
 
 
 def _with_headers(uri: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,15 +219,18 @@ def _contents(uri: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             start = max(piece["start"], piece["header_bytes"])
             with files.open_input_file(f"{root}/{piece['file_name']}") as file:
                 content = file.read_at(max(piece["stop"] - start, 0), start)
-            yield listing.select(_ORIGIN).take([row]).append_column("content", pa.array([content]))
+            origin = listing.select([*_ORIGIN, "start"]).rename_columns([*_ORIGIN, "piece"])
+            yield origin.take([row]).append_column("content", pa.array([content]))
 
 
-def _sheet_fields(uri: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sheet_pieces(uri: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = fs.FileSystem.from_uri(uri)
     for listing in listings:
         for row, name in enumerate(listing["file_name"].to_pylist()):
             with files.open_input_file(f"{root}/{name}") as file:
                 records = islice(sheet_rows(file, _DATE_COLUMN), 1, None)
-                for some in batched(records, _ROWS_PER_BATCH):
-                    origins = listing.select(_ORIGIN).take([row] * len(some))
-                    yield origins.append_column("fields", pa.array(some, pa.list_(pa.string())))
+                origin = listing.select(_ORIGIN).take([row])
+                for number, some in enumerate(batched(records, _ROWS_PER_BATCH)):
+                    piece = origin.append_column("piece", pa.array([number]))
+                    cells = pa.array([some], pa.list_(pa.list_(pa.string())))
+                    yield piece.append_column("records", cells)
