@@ -94,6 +94,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.row_counts: dict[str, int] = {}
+        self._is_registered = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -111,6 +112,8 @@ class Warehouse:
         stored = replace_table(counted, self.path(name), build)
         self.row_counts[name] = written.get["n"]
         log.info("%s holds %d rows", name, self.row_counts[name])
+        if self._is_registered:
+            stored.createOrReplaceTempView(name)
         return stored
 
     def build_of(self, name: str) -> str | None:
@@ -120,10 +123,12 @@ class Warehouse:
         return next((mark.removeprefix(_BUILD_PREFIX) for mark in marks), None)
 
     def register(self) -> list[str]:
-        """Put the tables as they are now into the session's catalog, and return their names.
+        """Put the stored tables into the session's catalog, and return their names.
 
-        ``spark.sql`` and ``spark.table`` then find them by name. Other folders are passed over.
+        ``spark.sql`` and ``spark.table`` then find them by name, and follow every ``replace`` by
+        this object. Other folders are passed over.
         """
+        self._is_registered = True
         root = Folder(self.spark, self.root)
         names = [
             name
