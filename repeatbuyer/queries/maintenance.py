@@ -8,7 +8,16 @@ from repeatbuyer.analytics.cohorts import cohort_retention
 from repeatbuyer.analytics.rfm import rfm_segments
 from repeatbuyer.models import churn
 from repeatbuyer.models.registry import latest_model
-from repeatbuyer.plans import checks, corrections, customer_upsert, export, marts, refresh
+from repeatbuyer.plans import (
+    catalog,
+    checks,
+    corrections,
+    customer_upsert,
+    export,
+    marts,
+    monthly_refresh,
+    refresh,
+)
 from repeatbuyer.plans.load import STAGING_TABLE
 from repeatbuyer.plans.training import PREDICTIONS_TABLE
 from repeatbuyer.queries.common import landed_files, new_warehouse, read_lines
@@ -52,6 +61,21 @@ def full_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return refresh.full_refresh(landing, new_warehouse(spark), exports, settings)
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge each month's lines and corrections into a warehouse, and log every customer change."""
+    lines, corrected = read_lines(spark, data_dir), read_input(spark, data_dir, "invoice_revisions")
+    return monthly_refresh.incremental_refresh(lines, corrected, new_warehouse(spark), settings)
+
+
+def publish_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish every warehouse table under its name, and return the data dictionary."""
+    lines, models = (input_path(data_dir, name) for name in ("invoice_lines", "saved_models"))
+    exports = scratch_folder(spark, "exports")
+    return catalog.publish_catalog(lines, models, new_warehouse(spark), exports, settings)
+
+
 def upsert_customers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
