@@ -29,7 +29,10 @@ def fit_forest(
     forest = RandomForestClassifier(
         numTrees=TREES, maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_LEAF_ROWS, seed=settings.seed
     )
-    return forest.fit(_with_vector(repeatable_layout(training, training.count())))
+    fitted = forest.fit(_with_vector(repeatable_layout(training, training.count())))
+    # A copy has no training summary. That holds the session, which cannot be sent to the tasks
+    # that score once it has observed a metric.
+    return fitted.copy()
 
 
 def forest_comparison(split_features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

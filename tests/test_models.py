@@ -227,6 +227,11 @@ def test_every_rfm_weighting_is_judged_on_the_later_snapshot(snapshots, exact_sn
     assert_close(judged["learnt"][3], learnt, 1e-3)
 
 
+def test_the_forest_scores_in_a_session_that_has_stored_a_table(spark, warehouse, tiny_data):
+    warehouse.replace("numbers", spark.range(3))
+    assert modelling.churn_forest_comparison(spark, tiny_data).first().forest_auc is not None
+
+
 def test_the_forest_keeps_up_with_the_logistic_model_on_any_partitioning(split_features):
     compared = forest.forest_comparison(split_features)
     scored = compared.toPandas()
