@@ -18,6 +18,9 @@ MENU_SEPARATOR = "[|»›•·]| [>/] "
 EXCLAIMING = "[!?]{2,}"
 SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*+(?!\S)|[。！？؟।]"""
 
+# Every menu separator, symbol and exclaiming run holds one of these characters.
+_PART_OF_MARK = "[|»›•·/#*$%&<>!?]"
+
 # Phrases that mark a short line as a notice of the site rather than as a part of its text.
 BOILERPLATE = (
     "all rights reserved",
@@ -90,25 +93,30 @@ def apply_quality_rules(
 
 
 def _judged_line(line: Column, number: Column, rules: QualityRules) -> Column:
-    """A line with the first rule that it fails, if any. A blank line fails none."""
+    """A line with the first rule that it fails, if any. A blank line fails none.
+
+    Counting is the costly part, so marks and words are counted only in lines that show a mark.
+    """
+
+    def is_full_of(mark: str) -> Column:
+        limit = rules.max_marks_per_word * F.regexp_count(line, F.lit(WORD))
+        return let(F.regexp_count(line, F.lit(mark)), lambda n: (n >= 2) & (n >= limit))
 
-    def failed_rule(n_words: Column) -> Column:
-        def is_full_of(mark: str) -> Column:
-            limit = F.greatest(rules.max_marks_per_word * n_words, F.lit(2))
-            return F.regexp_count(line, F.lit(mark)) >= limit
+    is_short = ~line.rlike(rf"\A\s*+(?:\S++\s++){{{rules.max_notice_words}}}\S")
+    phrases = F.lit([phrase.lower() for phrase in rules.boilerplate]).cast("array<string>")
+    has_phrase = let(F.lower(line), lambda low: F.exists(phrases, lambda p: low.contains(p)))
 
-        phrases = F.lit([phrase.lower() for phrase in rules.boilerplate]).cast("array<string>")
-        has_phrase = let(F.lower(line), lambda low: F.exists(phrases, lambda p: low.contains(p)))
+    def failed_rule(is_marked: Column) -> Column:
         return (
-            F.when(n_words == 0, None)
-            .when(is_full_of(MENU_SEPARATOR), "navigation")
-            .when((n_words <= rules.max_notice_words) & has_phrase, "boilerplate")
-            .when(is_full_of(SYMBOL), "symbols")
-            .when(is_full_of(EXCLAIMING), "exclaiming")
+            F.when(~line.rlike(WORD), None)
+            .when(is_marked & is_full_of(MENU_SEPARATOR), "navigation")
+            .when(is_short & has_phrase, "boilerplate")
+            .when(is_marked & is_full_of(SYMBOL), "symbols")
+            .when(is_marked & is_full_of(EXCLAIMING), "exclaiming")
             .when(~line.rlike(SENTENCE_END), "unpunctuated")
         )
 
-    rule = let(F.regexp_count(line, F.lit(WORD)), failed_rule)
+    rule = let(line.rlike(_PART_OF_MARK), failed_rule)
     return F.struct(number.alias("number"), rule.alias("rule"), line.alias("text"))
 
 

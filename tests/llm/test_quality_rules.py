@@ -63,6 +63,16 @@ def test_a_long_line_may_mention_boilerplate(spark):
     assert apply_quality_rules(documents(spark, [text])).first().clean_text == text
 
 
+def test_each_mark_counts_alone_and_a_notice_has_at_most_thirty_words(spark):
+    marks = dict.fromkeys("|»›•·/>", "navigation") | dict.fromkeys("#*$%&<", "symbols")
+    marks |= {"!!": "exclaiming", "??": "exclaiming"}
+    expected = {f"a {mark} b {mark} c.": [(0, rule)] for mark, rule in marks.items()}
+    expected[" \tClick here" + " now." * 28 + " "] = [(0, "boilerplate")]
+    expected[" \tClick here" + " now." * 29] = []
+    judged = apply_quality_rules(documents(spark, list(expected)))
+    assert by_id(judged, "removed_lines") == list(expected.values())
+
+
 def test_a_document_may_lose_half_of_its_text_but_no_more(spark):
     texts = ["Stay.\nabcde", "Stay.\nabcdef"]
     judged = apply_quality_rules(documents(spark, texts), QualityRules(min_words=1))
