@@ -59,7 +59,7 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(counts)[run]
 
 
-def as_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as one list each."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), pa.array(values))
 

@@ -8,6 +8,7 @@ A bucket of candidates can hold a third of the corpus, so its pairs are never li
 tiles, in which each class nominates only its most promising partners. Nominees are verified on the
 texts, the classes merge, and buckets that still hold several classes nominate again with a larger
 quota. This ends only when no class has had more candidates than its quota, so no link is lost.
+A bucket that is still crowded after the first merges is dispersed by the texts' rare shingles.
 """
 
 import heapq
@@ -26,6 +27,7 @@ from repeatbuyer.llm.bag_minhash import parity_maps, shingle_bags, signatures
 from repeatbuyer.llm.batches import as_lists, by_portion
 from repeatbuyer.llm.columns import row_key, text_key, text_or_empty, with_fields, with_lookup
 from repeatbuyer.llm.components import connected_components
+from repeatbuyer.llm.crowds import disperse
 from repeatbuyer.llm.scratch import Store, stored, working_tables
 from repeatbuyer.llm.words import gram_hashes
 from repeatbuyer.operators.joins import broadcast_if_small, having_keys
@@ -40,7 +42,11 @@ class Similarity(NamedTuple):
         threshold: The least weighted Jaccard similarity of a link.
         shingle_words: The words in a shingle.
         bands, band_slots: A signature is this many bands of this many slots.
-        block_texts: A tile compares two blocks of about this many texts. It changes no result.
+        block_texts: A tile compares two blocks of about this many texts.
+        crowd_texts: A bucket is crowded with more than this many texts beside its main class.
+        rare_texts: A shingle is rare if at most this many texts of crowded buckets have it.
+
+    The last three spread the work, and lose no link at any value.
     """
 
     threshold: float = 0.8
@@ -48,6 +54,8 @@ class Similarity(NamedTuple):
     bands: int = 32
     band_slots: int = 4
     block_texts: int = 256
+    crowd_texts: int = 2048
+    rare_texts: int = 64
 
 
 def near_duplicate_classes(
@@ -127,8 +135,8 @@ def _link_texts(
     buckets = store(banded.groupBy("bucket").agg(F.count("*").alias("n_rest")).where("n_rest > 1"))
     members = store(having_keys(banded, buckets, ["bucket"]))
     sketches = store(having_keys(texts, members, ["node"]).select("key", "node", "size", "parity"))
-    wanted = broadcast_if_small(sketches.select("key", "node"))
-    wording = store(keyed.join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
+    wanted = keyed.join(broadcast_if_small(sketches.drop("parity")), "key")
+    wording = store(wanted.select("node", "size", "text").dropDuplicates(["node"]))
 
     members = members.withColumn("label", F.col("node"))
     buckets = buckets.withColumns({"n_main": F.lit(0), "main": F.lit(None).cast("bigint")})
@@ -146,6 +154,26 @@ def _link_texts(
         members = candidates.drop("label").join(broadcast_if_small(labels), "node", "left")
         members = store(members.select("bucket", "node", F.nvl("label", "node").alias("label")))
         buckets = store(_contested_buckets(members, similarity.block_texts))
+        crowded = buckets.where(F.col("n_rest") > similarity.crowd_texts).select("bucket")
+        if attempt == 0 and not crowded.isEmpty():
+            members = store(_without_crowds(members, crowded, wording, similarity, store))
+            buckets = store(_contested_buckets(members, similarity.block_texts))
+
+
+def _without_crowds(
+    members: DataFrame, crowded: DataFrame, wording: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """The members of all buckets, with those of the ``crowded`` ones dispersed."""
+    crowded = broadcast_if_small(crowded)
+    dispersed = disperse(
+        store(members.join(crowded, "bucket", "semi")),
+        wording,
+        similarity.threshold,
+        similarity.shingle_words,
+        similarity.rare_texts,
+        store,
+    )
+    return members.join(crowded, "bucket", "anti").unionByName(dispersed)
 
 
 def _contested_buckets(members: DataFrame, block_texts: int) -> DataFrame:
@@ -214,7 +242,8 @@ def _nominees(tiles: DataFrame, threshold: float, limit: int) -> DataFrame:
 def _verified(pairs: DataFrame, wording: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose texts really overlap enough."""
     pairs = broadcast_if_small(pairs.select("label", "a", "b"))
-    left, right = (wording.toDF(end, f"text_{end}").join(pairs, end) for end in "ab")
+    texts = wording.select("node", "text")
+    left, right = (texts.toDF(end, f"text_{end}").join(pairs, end) for end in "ab")
     overlap = by_portion(
         partial(_weighted_jaccard, similarity), "double", F.col("text_a"), F.col("text_b")
     )

@@ -11,6 +11,7 @@ import pytest
 from repeatbuyer.llm import queries
 from repeatbuyer.llm.bag_minhash import Bags, shingle_bags, signatures
 from repeatbuyer.llm.components import connected_components
+from repeatbuyer.llm.crowds import disperse
 from repeatbuyer.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from repeatbuyer.llm.scratch import working_tables
 from tests.builders import frame
@@ -73,8 +74,16 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_portion():
         assert (signatures(shingle_bags(pa.array([text], pa.string()), 5), 128) == expected).all()
 
 
-@pytest.mark.parametrize("block_texts", [8, 256])
-def test_clouds_chains_and_shared_passages_give_the_exact_classes(spark, block_texts):
+@pytest.mark.parametrize(
+    "similarity",
+    [
+        Similarity(),
+        Similarity(block_texts=8),
+        Similarity(block_texts=4, crowd_texts=1, rare_texts=9),
+    ],
+    ids=["whole buckets", "tiles", "crowds"],
+)
+def test_clouds_chains_and_shared_passages_give_the_exact_classes(spark, similarity):
     draw = random.Random(11)
     cloud = [altered(draw, prose(1, 120), draw.randint(1, 4)) for _ in range(120)]
     chain = [prose(2, 100)]
@@ -85,10 +94,31 @@ def test_clouds_chains_and_shared_passages_give_the_exact_classes(spark, block_t
     texts = [*cloud, *chain, *sharing, *chants, *cloud[:9], *ODD_TEXTS * 2]
     texts += ["Two words", "two, words"]
     draw.shuffle(texts)
-    classes = near_duplicate_classes(documents(spark, texts), Similarity(block_texts=block_texts))
+    classes = near_duplicate_classes(documents(spark, texts), similarity)
     assert by_id(classes, "class_id", "class_size") == plain_classes(texts)
 
 
+def mates_after_dispersing(spark, texts):
+    """The pairs that still share a bucket, of texts that all were in one."""
+    rows = [(node, len(words_of(text)) - 4, text) for node, text in enumerate(texts)]
+    with working_tables(spark, "crowd") as store:
+        wording = store(frame(spark, rows, "node bigint, size bigint, text string"))
+        members = wording.selectExpr("-1L AS bucket", "node", "node AS label")
+        dispersed = disperse(members, wording, 0.8, 5, 4, store).toPandas()
+    return {p for _, own in dispersed.groupby("bucket") for p in combinations(sorted(own.node), 2)}
+
+
+def test_texts_that_share_only_a_passage_are_not_compared(spark):
+    texts = [f"{prose(1, 104)} {seed} {prose(seed, 12 + seed % 80)}" for seed in range(2, 500)]
+    assert mates_after_dispersing(spark, [f"{texts[60]} more", *texts]) == {(0, 61)}
+
+
+def test_a_crowd_keeps_the_texts_that_the_passage_alone_links(spark):
+    tails = [prose(2, 25), prose(3, 26), *(prose(seed, 50) for seed in range(4, 20))]
+    texts = [prose(1, 104), *(f"{prose(1, 104)} {tail}" for tail in tails)]
+    assert mates_after_dispersing(spark, texts) == {(0, 1)}
+
+
 def test_the_threshold_counts_as_reached_and_the_end_of_a_long_text_matters(spark):
     one, other, long = words_of(prose(1, 104)), words_of(prose(2, 104)), prose(3, 60_000)
     texts = [" ".join(words) for words in (one, one[:84], other, other[:83])]
