@@ -10,7 +10,7 @@ from repeatbuyer.sources.tables import input_path, read_input
 from repeatbuyer.streaming.campaigns import CampaignTracker
 from repeatbuyer.streaming.customers import ChurnSpells, CohortRetention, CustomerMetrics
 from repeatbuyer.streaming.ingest import FILES_PER_BATCH, DistinctLines, FileLoader, QualityMonitor
-from repeatbuyer.streaming.job import stream_table
+from repeatbuyer.streaming.job import StreamJob, stream_table
 from repeatbuyer.streaming.revisions import LatestRevisions
 
 
@@ -37,7 +37,7 @@ def stream_distinct_lines(
 ) -> DataFrame:
     """Each distinct invoice line once, with a count of its copies."""
     job = DistinctLines(spark, scratch_folder(spark, "stream"), settings)
-    return job.catch_up(_stream(spark, data_dir, "invoice_lines"))
+    return _catch_up(job, data_dir, "invoice_lines")
 
 
 def stream_customer_metrics(
@@ -82,5 +82,10 @@ def stream_campaign_tracking(
     return job.catch_up(_stream(spark, data_dir, "invoice_lines"))
 
 
+def _catch_up(job: StreamJob, data_dir: str, name: str) -> DataFrame:
+    n_rows = read_input(job.spark, data_dir, name).count()
+    return job.catch_up(_stream(job.spark, data_dir, name), n_rows)
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, input_path(data_dir, name), INPUT_TABLES[name])

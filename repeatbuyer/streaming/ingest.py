@@ -4,14 +4,13 @@ import operator
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatbuyer.analytics.staging import normalise
 from repeatbuyer.functions.dates import day_of, on_days
 from repeatbuyer.functions.lines import quality_status
 from repeatbuyer.plans.load import report_rejections
-from repeatbuyer.session import pin
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable, MergedTable
 from repeatbuyer.sources.deliveries import is_hidden, landed_file_id, list_files
@@ -63,8 +62,8 @@ class FileLoader(StreamJob):
         reports = self.files.read().unionByName(unseen, allowMissingColumns=True)
         return reports.where("status != 'accepted'")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        staging = super().catch_up(stream)
+    def catch_up(self, stream: DataFrame, n_rows: int = 0) -> DataFrame:
+        staging = super().catch_up(stream, n_rows)
         report_rejections(self.rejected_files())
         return staging
 
@@ -115,14 +114,10 @@ class DistinctLines(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        per_load = rows.groupBy(*STAGING_COLUMNS, "loaded_at").count()
-        tallies = per_load.groupBy(*STAGING_COLUMNS).agg(
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.sum("count").alias("copies"),
-            (F.sum("count") - F.min_by("count", "loaded_at")).alias("resent_copies"),
+        tallies = rows.selectExpr(
+            *STAGING_COLUMNS, "loaded_at AS first_loaded_at", "1L AS copies", "0L AS resent_copies"
         )
-        arrived = pin(tallies)
-        self.last_table.merge(batch, arrived, _on_days_of(arrived), _add_tallies)
+        self.last_table.merge(batch, tallies, _on_days_of, _add_tallies)
 
 
 def _on_days_of(lines: DataFrame) -> Column:
@@ -137,14 +132,11 @@ def _on_days_of(lines: DataFrame) -> Column:
 
 def _add_tallies(tallies: DataFrame) -> DataFrame:
     """One tally per line from several. All copies of a tally that starts later were re-sent."""
-    earliest = F.min("first_loaded_at").over(Window.partitionBy(*STAGING_COLUMNS))
-    resent = F.expr("if(first_loaded_at = earliest, resent_copies, copies)")
-    return (
-        tallies.withColumn("earliest", earliest)
-        .groupBy(*STAGING_COLUMNS)
-        .agg(
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.sum("copies").alias("copies"),
-            F.sum(resent).alias("resent_copies"),
-        )
+    per_load = tallies.groupBy(*STAGING_COLUMNS, "first_loaded_at").agg(
+        F.sum("copies").alias("copies"), F.expr("sum(copies - resent_copies) AS original")
+    )
+    return per_load.groupBy(*STAGING_COLUMNS).agg(
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.sum("copies").alias("copies"),
+        (F.sum("copies") - F.min_by("original", "first_loaded_at")).alias("resent_copies"),
     )

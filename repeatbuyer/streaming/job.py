@@ -1,7 +1,7 @@
 """What all streaming jobs share: how they read, start, and survive a restart."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repeatbuyer.session import SHUFFLE_SETTING
+from repeatbuyer.session import SHUFFLE_SETTING, configured, task_limits
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import AppendTable, MergedTable
 from repeatbuyer.sources.folders import escape_glob
@@ -77,14 +77,17 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Merge one micro-batch into the stored tables, evaluating ``rows`` once."""
+        """Merge one micro-batch into the stored tables. A job with state evaluates ``rows`` once."""
 
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
         return self.last_table.read()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job: at an interval like ``5 minutes``, or else until the input is used up."""
+    def start(self, stream: DataFrame, every: str | None = None, n_rows: int = 0) -> StreamingQuery:
+        """Start the job: at an interval like ``5 minutes``, or else until the input is used up.
+
+        Shuffles are sized for a history of ``n_rows``. State keeps the size of the first start.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(stream)
@@ -93,12 +96,12 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
-        with _stream_settings(stream.sparkSession, self.state_partitions):
+        with _stream_settings(stream.sparkSession, self.state_partitions, n_rows):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, n_rows: int = 0) -> DataFrame:
         """Process all input that has not been processed yet, then stop and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, n_rows=n_rows).awaitTermination()
         return self.read()
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
@@ -110,7 +113,9 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+def _stream_settings(
+    spark: SparkSession, state_partitions: int | None, n_rows: int
+) -> Iterator[None]:
     """Change the session just long enough for a stream to copy its settings as it starts."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -123,19 +128,6 @@ def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Itera
     }
     with _starting_stream:
         changes = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-        if state_partitions:
-            changes[SHUFFLE_SETTING] = state_partitions
-        before = {key: spark.conf.get(key, None) for key in changes}
-        _configure(spark, changes)
-        try:
+        own = {SHUFFLE_SETTING: state_partitions} if state_partitions else {}
+        with configured(spark, changes), configured(spark, task_limits(spark, n_rows) | own):
             yield
-        finally:
-            _configure(spark, before)
-
-
-def _configure(spark: SparkSession, settings: Mapping[str, str | int | None]) -> None:
-    for key, value in settings.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)

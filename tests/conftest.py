@@ -119,3 +119,21 @@ def plan_of(capsys):
         return capsys.readouterr().out
 
     return explain
+
+
+@pytest.fixture
+def stages_of(spark):
+    """Run a job, and return Spark's figures of the stages that it completed."""
+    context = spark.sparkContext._jsc.sc()
+
+    def run(job):
+        first = context.dagScheduler().nextStageId()
+        job()
+        context.listenerBus().waitUntilEmpty()
+        numbers = range(first, context.dagScheduler().nextStageId())
+        # Spark soon forgets the stages that it has skipped.
+        known = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
+        stages = map(context.statusStore().lastStageAttempt, known)
+        return [stage for stage in stages if stage.numCompleteTasks()]
+
+    return run

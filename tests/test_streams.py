@@ -171,3 +171,17 @@ def test_a_stream_needs_its_table_but_may_start_before_the_first_file(spark, dir
     (tmp_path / "lines").mkdir()
     waiting = stream_table(spark, str(tmp_path / "lines"), INVOICE_LINES)
     assert CustomerMetrics(spark, str(tmp_path / "job")).catch_up(waiting).isEmpty()
+
+
+def test_lines_are_shuffled_once_and_a_flood_of_copies_is_collapsed_first(
+    spark, tmp_path, monkeypatch, stages_of
+):
+    monkeypatch.setattr(batch_tables, "HOT_KEY_ROWS", 1_000, raising=False)
+    flood = [line(invoice="flood", loaded_at=at(f"2011-12-0{day}")) for day in (2, 1, 3)] * 1_000
+    path = add_file(tmp_path, "invoice_lines", [line(invoice=str(n)) for n in range(2_000)] + flood)
+    job = DistinctLines(spark, str(tmp_path / "job"))
+    stages = stages_of(lambda: job.catch_up(stream_table(spark, path, INVOICE_LINES)))
+    assert 2_000 < sum(stage.shuffleWriteRecords() for stage in stages) < 2_500
+    tallies = job.read().groupBy("first_loaded_at", "copies", "resent_copies").count()
+    first = at("2011-12-01")
+    assert sorted(tallies.collect()) == [(first, 1, 0, 2_000), (first, 3_000, 2_000, 1)]
