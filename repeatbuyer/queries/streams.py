@@ -10,7 +10,7 @@ from repeatbuyer.sources.tables import input_path, read_input
 from repeatbuyer.streaming.campaigns import CampaignTracker
 from repeatbuyer.streaming.customers import ChurnSpells, CohortRetention, CustomerMetrics
 from repeatbuyer.streaming.ingest import FILES_PER_BATCH, DistinctLines, FileLoader, QualityMonitor
-from repeatbuyer.streaming.job import StreamJob, stream_table
+from repeatbuyer.streaming.job import StreamJob, count_rows, stream_table
 from repeatbuyer.streaming.revisions import LatestRevisions
 
 
@@ -29,7 +29,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Each day's incoming lines by quality status and lateness."""
     job = QualityMonitor(spark, scratch_folder(spark, "stream"), settings)
-    return job.catch_up(_stream(spark, data_dir, "invoice_lines"))
+    return _catch_up(job, data_dir, "invoice_lines")
 
 
 def stream_distinct_lines(
@@ -45,7 +45,7 @@ def stream_customer_metrics(
 ) -> DataFrame:
     """The customer table, kept current from the stream of lines."""
     job = CustomerMetrics(spark, scratch_folder(spark, "stream"), settings)
-    return job.catch_up(_stream(spark, data_dir, "invoice_lines"))
+    return _catch_up(job, data_dir, "invoice_lines")
 
 
 def stream_cohort_retention(
@@ -53,7 +53,7 @@ def stream_cohort_retention(
 ) -> DataFrame:
     """The retention table, kept current from the stream of lines."""
     job = CohortRetention(spark, scratch_folder(spark, "stream"), settings)
-    return job.catch_up(_stream(spark, data_dir, "invoice_lines"))
+    return _catch_up(job, data_dir, "invoice_lines")
 
 
 def stream_churn_spells(
@@ -61,7 +61,7 @@ def stream_churn_spells(
 ) -> DataFrame:
     """Each customer's spells of activity, and how each one ended."""
     job = ChurnSpells(spark, scratch_folder(spark, "stream"), settings)
-    return job.catch_up(_stream(spark, data_dir, "invoice_lines"))
+    return _catch_up(job, data_dir, "invoice_lines")
 
 
 def stream_latest_revisions(
@@ -69,7 +69,7 @@ def stream_latest_revisions(
 ) -> DataFrame:
     """The latest state of each corrected invoice."""
     job = LatestRevisions(spark, scratch_folder(spark, "stream"), settings)
-    return job.catch_up(_stream(spark, data_dir, "invoice_revisions"))
+    return _catch_up(job, data_dir, "invoice_revisions")
 
 
 def stream_campaign_tracking(
@@ -79,13 +79,9 @@ def stream_campaign_tracking(
     campaigns = read_input(spark, data_dir, "campaigns")
     assignments = read_input(spark, data_dir, "campaign_assignments")
     job = CampaignTracker(spark, scratch_folder(spark, "stream"), campaigns, assignments, settings)
-    return job.catch_up(_stream(spark, data_dir, "invoice_lines"))
+    return _catch_up(job, data_dir, "invoice_lines")
 
 
 def _catch_up(job: StreamJob, data_dir: str, name: str) -> DataFrame:
-    n_rows = read_input(job.spark, data_dir, name).count()
-    return job.catch_up(_stream(job.spark, data_dir, name), n_rows)
-
-
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, input_path(data_dir, name), INPUT_TABLES[name])
+    table = job.spark, input_path(data_dir, name), INPUT_TABLES[name]
+    return job.catch_up(stream_table(*table), count_rows(*table))

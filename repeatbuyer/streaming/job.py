@@ -40,6 +40,11 @@ def stream_table(
     return reader.parquet(escape_glob(path.rstrip("/")) + "{}")
 
 
+def count_rows(spark: SparkSession, path: str, schema: str) -> int:
+    """The rows that the table of ``stream_table`` holds so far, by which a job is sized."""
+    return spark.read.schema(schema).parquet(escape_glob(path)).count()
+
+
 def batch_stamp() -> Column:
     """A number that tells micro-batches apart: the time at which Spark planned this one.
 
@@ -77,7 +82,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Merge one micro-batch into the stored tables. A job with state evaluates ``rows`` once."""
+        """Merge one micro-batch into the stored tables. With state, evaluate ``rows`` once."""
 
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
@@ -99,9 +104,17 @@ class StreamJob(ABC):
         with _stream_settings(stream.sparkSession, self.state_partitions, n_rows):
             return writer.start()
 
+    def follow(self, stream: DataFrame, every: str | None = None, n_rows: int = 0) -> None:
+        """``start`` the job and wait for its end, with the files of each batch read in small tasks.
+
+        Spark splits them by the settings of the session itself, not by the stream's copy.
+        """
+        with configured(stream.sparkSession, task_limits(stream.sparkSession, 0)):
+            self.start(stream, every, n_rows).awaitTermination()
+
     def catch_up(self, stream: DataFrame, n_rows: int = 0) -> DataFrame:
         """Process all input that has not been processed yet, then stop and return the result."""
-        self.start(stream, n_rows=n_rows).awaitTermination()
+        self.follow(stream, n_rows=n_rows)
         return self.read()
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
