@@ -13,7 +13,7 @@ from repeatbuyer.functions.lines import is_clean
 from repeatbuyer.functions.money import TICKS_TYPE
 from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.operators.repeat import repeat_rows
-from repeatbuyer.session import pin
+from repeatbuyer.session import pin, small_tasks
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable, Ledger
 
@@ -109,13 +109,17 @@ def upsert_customers(lines: DataFrame, folder: str, settings: Settings = DEFAULT
 
         run = (max(journal.batches(), default=0) // _RUN + 1) * _RUN
         batches = sorted({run + 100 * day.year + day.month for day in pending})
-        journal.commit_each(batches, new.withColumn("number", _batch(run, "loaded_at")), "number")
+        numbered = new.withColumn("number", _batch(run, "loaded_at"))
+        # A row group cannot be shared by tasks, so the journal is written in small pieces too.
+        with small_tasks(lines):
+            journal.commit_each(batches, numbered, "number")
         entered = journal.read_batches(batches)
         every_day = local_frame(spark, [(day, 0, 0) for day in pending], _DAYS).coalesce(1)
         fingerprints = _fingerprints(entered).union(every_day)
         days.commit_each(batches, fingerprints.withColumn("number", _batch(run, "day")), "number")
         seen = sightings(entered, _batch(run, "loaded_at"))
-        customers.merge(_first_sightings(seen, folder, applied), batches)
+        with small_tasks(entered):
+            customers.merge(_first_sightings(seen, folder, applied), batches)
     return customers.metrics(settings)
 
 
@@ -142,7 +146,8 @@ def _remainder(offered: DataFrame, known: DataFrame) -> DataFrame:
     """The copies of each purchase that are offered beyond those known."""
     signed = offered.withColumn("copies", F.lit(1)).union(known.withColumn("copies", F.lit(-1)))
     surplus = signed.groupBy(offered.columns).agg(F.sum("copies").alias("copies"))
-    surplus = pin(surplus.where("copies != 0"))
+    with small_tasks(signed):
+        surplus = pin(surplus.where("copies != 0"))
     if gone := surplus.where("copies < 0").first():
         raise ChangedLoadError(
             f"A merged line of invoice {gone.invoice_no} is no longer in the load of "

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from typing import Any
 from urllib.parse import urlparse
@@ -97,6 +97,11 @@ def configured(spark: SparkSession, changes: Mapping[str, str | int]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def small_tasks(lines: DataFrame) -> AbstractContextManager[None]:
+    """A context whose actions keep the ``task_limits`` for these lines, which are counted."""
+    return configured(lines.sparkSession, task_limits(lines.sparkSession, lines.count()))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder inside the one that ``spark.checkpoint.dir`` names.
 

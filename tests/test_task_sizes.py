@@ -3,7 +3,7 @@
 import pytest
 
 from repeatbuyer import session
-from repeatbuyer.queries import streams
+from repeatbuyer.queries import maintenance, streams
 from tests.builders import add_file, line
 
 TASK_LINES = 100
@@ -41,3 +41,7 @@ def test_scans_are_cut_small_and_stricter_settings_stay(spark, configure):
     assert session.task_limits(spark, 0)[split] == 8 * 1024**2
     configure({split: "1m", session.SHUFFLE_SETTING: "500"})
     assert not session.task_limits(spark, 10**8).keys() & {split, session.SHUFFLE_SETTING}
+
+
+def test_an_upsert_is_spread_by_its_loads(assert_small_tasks):
+    assert_small_tasks(maintenance.upsert_customers)
