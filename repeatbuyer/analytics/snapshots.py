@@ -13,7 +13,7 @@ from repeatbuyer.analytics.rfm import SEGMENTS, with_segments
 from repeatbuyer.functions.dates import day_of, midnight
 from repeatbuyer.functions.money import percent
 from repeatbuyer.operators.frames import local_frame
-from repeatbuyer.session import pin
+from repeatbuyer.session import pin, small_tasks
 from repeatbuyer.settings import DEFAULTS, Settings
 
 NOT_YET_ACQUIRED = "Not Yet Acquired"
@@ -29,7 +29,7 @@ def customer_snapshots(
 
     One row per ``as_of_date`` and customer known on it. The lines are read and shuffled once,
     however many days there are: each falls into the period that ends with the next snapshot, and a
-    window over a customer's periods (at most one row per day) adds them up.
+    window over a customer's periods (at most one row per day) adds them up. Those sums are pinned.
     """
     if not days:
         raise ValueError("There is no day to take a snapshot on")
@@ -45,6 +45,8 @@ def customer_snapshots(
         F.lead("period", default=len(days)).over(history).alias("next_period"),
         *(total.over(history).alias(name) for name, total in accumulated(counts).items()),
     )
+    with small_tasks(lines):
+        totals = pin(totals)
     unchanged_days = F.slice(F.lit(days), F.col("period") + 1, F.expr("next_period - period"))
     daily = totals.withColumn("as_of_date", F.explode(unchanged_days)).drop("period", "next_period")
     return with_derived_metrics(daily, F.col("as_of_date"), settings)

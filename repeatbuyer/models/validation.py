@@ -19,7 +19,7 @@ from repeatbuyer.models.linear import LinearModel, Scaler
 from repeatbuyer.models.logistic import Trial, fit_classifier, fit_trials
 from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.operators.running import with_running_sums
-from repeatbuyer.session import concurrently, pin
+from repeatbuyer.session import concurrently, pin, small_tasks
 from repeatbuyer.settings import DEFAULTS, Settings
 
 FOLDS = (1, 2, 3, 4, 5)
@@ -96,7 +96,10 @@ def past_snapshots(lines: DataFrame, settings: Settings = DEFAULTS) -> Snapshots
         F.col("future_spend").isNull().alias("label"),
         F.zeroifnull("future_spend").alias("future_spend"),
     )
-    features = with_segments(pin(labelled), settings, group="as_of_date").where(has_history())
+    with small_tasks(lines):
+        labelled = pin(labelled)
+    with small_tasks(labelled):
+        features = with_segments(labelled, settings, group="as_of_date").where(has_history())
     return Snapshots(*(features.where(F.col("as_of_date") == day) for day in (earlier, later)))
 
 

@@ -3,7 +3,9 @@
 import pytest
 
 from repeatbuyer import session
+from repeatbuyer.models.validation import past_snapshots
 from repeatbuyer.queries import maintenance, streams
+from repeatbuyer.queries.common import read_lines
 from tests.builders import add_file, line
 
 TASK_LINES = 100
@@ -45,3 +47,7 @@ def test_scans_are_cut_small_and_stricter_settings_stay(spark, configure):
 
 def test_an_upsert_is_spread_by_its_loads(assert_small_tasks):
     assert_small_tasks(maintenance.upsert_customers)
+
+
+def test_snapshots_are_spread_by_their_lines(assert_small_tasks):
+    assert_small_tasks(lambda spark, data: past_snapshots(read_lines(spark, data)))
