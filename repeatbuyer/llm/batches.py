@@ -24,8 +24,15 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def portions(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of rows with about ``PORTION_BYTES`` of text. No text is cut."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    """Cut a batch into runs of rows with about ``PORTION_BYTES`` of text. No text is cut.
+
+    A text may also be given as bytes, or as a list of numbers.
+    """
+    if isinstance(texts, (pa.ListArray, pa.LargeListArray)):
+        lengths, width = pc.list_value_length(texts), texts.type.value_type.byte_width
+    else:
+        lengths, width = pc.binary_length(texts), 1
+    ends = width * np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
         reach = (ends[start - 1] if start else 0) + PORTION_BYTES
@@ -61,7 +68,7 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as one list each."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
 def bit_lengths(values: np.ndarray) -> np.ndarray:

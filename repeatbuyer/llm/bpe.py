@@ -8,7 +8,8 @@ Word counts are as skewed as any key can be, so that join is made in two parts.
 words, up to a fixed size, are broadcast. Only occurrences of the others are shuffled, and none of
 those is hot. A document goes to meet them not as text but as the ranks of its words, which take a
 third of the bytes. Decoding joins ids to the broadcast vocabulary. Both broadcast joins work on the
-arrays as they lie, because exploding them would take a shuffle of every token to undo.
+arrays as they lie, because exploding them would take a shuffle of every token to undo. They
+go through a batch in portions, as ranks and ids unfold to many times their size.
 """
 
 import operator
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from repeatbuyer.llm.batches import bound_batches, offsets_of
+from repeatbuyer.llm.batches import as_lists, bound_batches, by_portion, offsets_of, portions
 from repeatbuyer.llm.columns import spare_name, text_or_empty
 from repeatbuyer.llm.scratch import stored, working_tables
 from repeatbuyer.operators.frames import local_frame
@@ -100,12 +101,11 @@ def encode(
         in_order = F.sort_array(F.collect_list("answer")).ids.alias(rare_ids)
         rare = stored(answers.groupBy(row).agg(in_order), "rare-words")
 
-    @F.arrow_udf("array<int>")
     def join_by_position(ranks: pa.Array, own_rare_ids: pa.Array) -> pa.Array:
         return _join_by_position(known_ids.value, ranks, own_rare_ids)
 
     joined = rows.withColumn(ranked, F.col(ranked).ranks).join(rare, row, "left")
-    token_ids = join_by_position(ranked, rare_ids)
+    token_ids = by_portion(join_by_position, "array<int>", F.col(ranked), F.col(rare_ids))
     return joined.withColumn("token_ids", token_ids).drop(row, ranked, rare_ids)
 
 
@@ -115,13 +115,12 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids")
     Null and unknown ids stand for nothing, and so does a null array. Bytes that are not UTF-8, as
     at the edges of a cut sequence, become U+FFFD.
     """
-    bound_batches(rows.sparkSession)
     shipped = rows.sparkSession.sparkContext.broadcast(_pieces(tokenizer))
 
     def join_pieces(token_ids: pa.Array) -> pa.Array:
         return _join_pieces(shipped.value, token_ids)
 
-    return rows.withColumn("decoded", F.arrow_udf(join_pieces, "string")(ids_column))
+    return rows.withColumn("decoded", by_portion(join_pieces, "string", F.col(ids_column)))
 
 
 def split_words(spark: SparkSession, text: Column, tokenizer: Tokenizer) -> Column:
@@ -221,11 +220,16 @@ def _lengths(lists: pa.Array) -> np.ndarray:
 
 
 def _rank_words(known_words: pa.Array, words: pa.Array) -> pa.Array:
-    """Each word's rank among the known ones, from 1; a ``rare`` one has 0, and is listed.
+    """Each word's rank among the known ones, from 1; a ``rare`` one has 0, and is listed."""
+    # Every lookup indexes all known words anew, so one serves the whole batch.
+    places = as_lists(pc.index_in(words.flatten(), known_words), _lengths(words))
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays([_pack_ranks(places[rows], words[rows]) for rows in portions(places)])
 
-    A rank takes as many bytes as it needs, at seven bits each; the eighth says that more follow.
-    """
-    ranks = pc.index_in(words.flatten(), known_words).fill_null(-1).to_numpy() + 1
+
+def _pack_ranks(places: pa.Array, words: pa.Array) -> pa.Array:
+    """A rank takes as many bytes as it needs, at seven bits each; the eighth says more follow."""
+    ranks = places.flatten().fill_null(-1).to_numpy() + 1
     first_words, unknown = offsets_of(_lengths(words)), np.flatnonzero(ranks == 0)
     first_rare = pa.array(np.searchsorted(unknown, first_words), pa.int32())
     rare = pa.ListArray.from_arrays(first_rare, words.flatten().take(unknown))

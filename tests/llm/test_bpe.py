@@ -3,10 +3,12 @@
 import os
 import random
 import sys
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from repeatbuyer.llm import bpe, queries
+from repeatbuyer.llm import batches, bpe, queries
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, digest, document_rows, documents, prose, read_rows
@@ -63,3 +65,22 @@ def test_the_query_reports_digests_of_ids_and_text(spark, tokenizer, tiny_data,
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_a_large_batch_is_ranked_with_the_working_arrays_of_one_portion():
+    known, words = pa.array([" a", " b"]), pa.array([[" a", " b", " c", " a"] * 250] * 2_000)
+    tracemalloc.start()
+    try:
+        ranked = bpe._rank_words(known, words)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * batches.PORTION_BYTES
+    assert ranked.to_pylist() == [{"ranks": b"\1\2\0\1" * 250, "rare": [" c"] * 250}] * 2_000
+
+
+def test_a_batch_of_several_portions_gives_the_same_ids_and_the_text_back(spark, tokenizer):
+    texts = [*(f"{' a b' * 70_000} {prose(seed, 30)}" for seed in range(5)), None, "end"]
+    encoded = bpe.encode(documents(spark, texts).coalesce(1), tokenizer, frequent_bytes=200)
+    expected = [(ids_of(tokenizer, text), text or "") for text in texts]
+    assert by_id(bpe.decode(encoded, tokenizer), "token_ids", "decoded") == expected
