@@ -6,9 +6,10 @@ a band of their signatures are candidates; the default bands miss a pair at 0.8
 
 A bucket of candidates can hold a third of the corpus, so its pairs are never listed. It is cut into
 tiles, in which each class nominates only its most promising partners. Nominees are verified on the
-texts, the classes merge, and buckets that still hold several classes nominate again with a larger
+texts, the classes merge, and buckets with a nominee left waiting nominate again with a larger
 quota. This ends only when no class has had more candidates than its quota, so no link is lost.
-A bucket that is still crowded after the first merges is dispersed by the texts' rare shingles.
+Tiles repeat a text for each block that it must meet, which costs the square of a bucket's size. So
+a bucket whose tiles would be crowded after the first merges is dispersed by rare shingles instead.
 """
 
 import heapq
@@ -20,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repeatbuyer.llm.bag_minhash import parity_maps, shingle_bags, signatures
@@ -43,7 +44,8 @@ class Similarity(NamedTuple):
         shingle_words: The words in a shingle.
         bands, band_slots: A signature is this many bands of this many slots.
         block_texts: A tile compares two blocks of about this many texts.
-        crowd_texts: A bucket is crowded with more than this many texts beside its main class.
+        crowd_texts: A bucket is crowded if its tiles would hold more than this many texts, repeats
+            included, beside one copy of its main class.
         rare_texts: A shingle is rare if at most this many texts of crowded buckets have it.
 
     The last three spread the work, and lose no link at any value.
@@ -146,20 +148,40 @@ def _link_texts(
         candidates = members.join(broadcast_if_small(buckets), "bucket")
         tiles = _tiles(candidates, similarity.block_texts, across_blocks=attempt > 0)
         tiles = tiles.join(broadcast_if_small(sketches.drop("key")), "node")
-        nominees = store(_nominees(tiles, similarity.threshold, quota + 1))
-        links.append(store(_verified(nominees.where(F.col("rank") <= quota), wording, similarity)))
+        nominees = _nominees(tiles, similarity.threshold, quota + 1)
+        nominees = store(nominees) if attempt > 0 else nominees
+        chosen = store(_best_of_each_class(nominees, quota))
+        links.append(store(_verified(chosen, wording, similarity)))
         labels = connected_components(reduce(DataFrame.union, links), store)
-        if attempt > 0 and nominees.where(F.col("rank") > quota).isEmpty():
-            return labels
+        if attempt > 0:
+            # A tile names one pair beyond the quota, so it shows whether it has any unverified.
+            waiting = nominees.join(broadcast_if_small(chosen), chosen.columns, "anti")
+            unsettled = store(waiting.select("bucket").distinct())
+            if unsettled.isEmpty():
+                return labels
+            candidates = having_keys(candidates, unsettled, ["bucket"])
         members = candidates.drop("label").join(broadcast_if_small(labels), "node", "left")
         members = store(members.select("bucket", "node", F.nvl("label", "node").alias("label")))
         buckets = store(_contested_buckets(members, similarity.block_texts))
-        crowded = buckets.where(F.col("n_rest") > similarity.crowd_texts).select("bucket")
-        if attempt == 0 and not crowded.isEmpty():
+        if attempt == 0 and not buckets.where(_is_crowded(similarity)).isEmpty():
+            # A crowd fills buckets in many bands. Its shingles are counted once for all of them.
+            has_repeats = sum(_block_counts(similarity.block_texts)) > 1
+            crowded = buckets.where(_is_crowded(similarity) | has_repeats).select("bucket")
             members = store(_without_crowds(members, crowded, wording, similarity, store))
             buckets = store(_contested_buckets(members, similarity.block_texts))
 
 
+def _is_crowded(similarity: Similarity) -> Column:
+    rest_blocks, main_blocks = _block_counts(similarity.block_texts)
+    tiled = F.col("n_rest") * (rest_blocks + main_blocks) + F.col("n_main") * (rest_blocks - 1)
+    return tiled > similarity.crowd_texts
+
+
+def _block_counts(block_texts: int) -> list[Column]:
+    """Into how many blocks the rest of a bucket is dealt, and its main class."""
+    return [F.ceil(F.col(n) / block_texts) for n in ("n_rest", "n_main")]
+
+
 def _without_crowds(
     members: DataFrame, crowded: DataFrame, wording: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
@@ -205,7 +227,7 @@ def _tiles(candidates: DataFrame, block_texts: int, across_blocks: bool) -> Data
     The main class has blocks of its own, which need not meet each other. At first a block meets
     only itself, which is enough to bring most of a large group of copies into one class.
     """
-    rest_blocks, main_blocks = (F.ceil(F.col(n) / block_texts) for n in ("n_rest", "n_main"))
+    rest_blocks, main_blocks = _block_counts(block_texts)
     in_main = F.col("label").eqNullSafe(F.col("main"))
     lot = F.xxhash64("bucket", "node")
     block = F.when(in_main, rest_blocks + F.pmod(lot, main_blocks))
@@ -223,22 +245,23 @@ def _tiles(candidates: DataFrame, block_texts: int, across_blocks: bool) -> Data
 
 
 def _nominees(tiles: DataFrame, threshold: float, limit: int) -> DataFrame:
-    """The ``limit`` most promising pairs (a, b) of each class, with their ``rank``."""
+    """The ``limit`` most promising pairs (a, b) of each class in each tile, with their bucket."""
     tile = ["bucket", "low", "high"]
-    best_first = Window.partitionBy("label").orderBy(F.desc("bound"), F.desc("a"), F.desc("b"))
+    schema = "label bigint, bound double, a bigint, b bigint, bucket bigint"
     return (
         tiles.select(*tile, *_Member._fields)
         .repartition(*tile)
         .sortWithinPartitions(*tile, "size")
-        .mapInArrow(
-            partial(_nominate, threshold, limit), "label bigint, bound double, a bigint, b bigint"
-        )
-        .withColumn("rank", F.dense_rank().over(best_first))
-        .where(F.col("rank") <= limit)
-        .distinct()
+        .mapInArrow(partial(_nominate, threshold, limit), schema)
     )
 
 
+def _best_of_each_class(nominees: DataFrame, quota: int) -> DataFrame:
+    best_first = Window.partitionBy("label").orderBy(F.desc("bound"), F.desc("a"), F.desc("b"))
+    ranked = nominees.withColumn("rank", F.dense_rank().over(best_first))
+    return ranked.where(F.col("rank") <= quota).select("label", "a", "b").distinct()
+
+
 def _verified(pairs: DataFrame, wording: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose texts really overlap enough."""
     pairs = broadcast_if_small(pairs.select("label", "a", "b"))
@@ -303,13 +326,13 @@ def _nominate(
     """The best pairs of each class in each tile. A pair counts for the rarer of its two classes."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     found = []
-    for (_, low, high), tile in groupby(rows, lambda row: row[:3]):
+    for (bucket, low, high), tile in groupby(rows, lambda row: row[:3]):
         members = [_Member(*row[3:]) for row in tile]
         presence = Counter(member.label for member in members)
         pairs = defaultdict(list)
         for bound, one, other in _possible_links(members, threshold, low == high):
             _, label = min((presence[one.label], one.label), (presence[other.label], other.label))
-            pairs[label].append((bound, *sorted((one.node, other.node))))
+            pairs[label].append((bound, *sorted((one.node, other.node)), bucket))
         found += [(label, *pair) for label in pairs for pair in heapq.nlargest(limit, pairs[label])]
         if len(found) >= 10_000:
             yield _nominee_batch(found)
@@ -319,7 +342,7 @@ def _nominate(
 
 
 def _nominee_batch(found: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch(list(map(pa.array, zip(*found))), ["label", "bound", "a", "b"])
+    return pa.record_batch(list(map(pa.array, zip(*found))), ["label", "bound", "a", "b", "bucket"])
 
 
 def _possible_links(

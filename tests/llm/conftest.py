@@ -1,5 +1,6 @@
 import pytest
 
+from repeatbuyer.llm import near_duplicates
 from tests.llm.corpus import write_table
 
 
@@ -13,3 +14,18 @@ def data_with(tmp_path):
         return str(tmp_path)
 
     return write
+
+
+@pytest.fixture
+def tiled_texts(monkeypatch):
+    """How many texts each search for near duplicates has sent to tiles across blocks."""
+    tiles, counts = near_duplicates._tiles, []
+
+    def counted(candidates, block_texts, across_blocks):
+        dealt = tiles(candidates, block_texts, across_blocks)
+        if across_blocks:
+            counts.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    return counts

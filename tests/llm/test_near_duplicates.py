@@ -151,3 +151,10 @@ def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
     expected = smallest_connected({node for link in links for node in link}, links)
     assert {node: expected[label] for node, label in labels.items()} == expected
     assert len(set(labels.values())) == len(set(expected.values()))
+
+
+def test_a_bucket_of_a_few_blocks_is_dispersed_before_tiles_multiply_it(spark, tiled_texts):
+    texts = [f"{prose(1, 104)} {seed} {prose(seed, 30)}" for seed in range(2, 2_000)]
+    classes = near_duplicate_classes(documents(spark, [*texts, f"{texts[7]} more"]))
+    assert by_id(classes, "class_id") == [*range(len(texts)), 7]
+    assert sum(tiled_texts) < Similarity().bands * len(texts) / 2
