@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from repeatbuyer.llm import bpe, queries
+from repeatbuyer.llm import bpe, near_duplicates, queries
 from tests.builders import frame
 from tests.llm.corpus import document_rows, prose
 
@@ -49,3 +49,13 @@ def test_a_stage_takes_nulls_repeats_and_foreign_columns(spark, data_with, numbe
     result = stage(spark, docs.withColumns(foreign), data_with(benchmark=BENCHMARK))
     assert len(result.collect()) == n_kept
     assert result.dtypes == docs.dtypes or stage is corpus_pipeline.tokenize
+
+
+def test_deduplication_does_not_search_settled_buckets_again(spark, monkeypatch, tiled_texts):
+    monkeypatch.setattr(near_duplicates, "QUOTA_GROWTH", 4)
+    unlike = [f"{prose(1, 104)} {seed} {prose(seed, 40)}" for seed in range(10, 600)]
+    nearly_alike = [f"{prose(2, 204)} {seed} {prose(seed, 25)}" for seed in range(600, 612)]
+    docs = frame(spark, document_rows(unlike + nearly_alike), DOCUMENTS)
+    assert corpus_pipeline.deduplicate(spark, docs, "").count() == docs.count()
+    first, *later = tiled_texts
+    assert 0 < sum(later) < first / 4
