@@ -50,13 +50,14 @@ class CustomerTable(KeyedTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, f"{folder}/customers", _CUSTOMERS, keys=["customer_id"])
 
-    def merge(self, first_sightings: DataFrame, batches: Sequence[int]) -> None:
+    def merge(self, added: DataFrame, batches: Sequence[int]) -> None:
         """Insert the new and update the touched customers of each of ``batches`` in turn.
 
-        The batches must follow those already applied, and be the periods of the sightings.
+        The batches must follow those already applied, and be the periods of ``added``, the
+        ``increments`` of their first sightings.
         """
         month = F.col("period") % _RUN
-        steps = increments(first_sightings).withColumns({"first_month": month, "last_month": month})
+        steps = added.withColumns({"first_month": month, "last_month": month})
         if self.batches():
             steps = pin(steps)
             steps = steps.unionByName(self.read(steps), allowMissingColumns=True)
@@ -119,7 +120,7 @@ def upsert_customers(lines: DataFrame, folder: str, settings: Settings = DEFAULT
         days.commit_each(batches, fingerprints.withColumn("number", _batch(run, "day")), "number")
         seen = sightings(entered, _batch(run, "loaded_at"))
         with small_tasks(entered):
-            customers.merge(_first_sightings(seen, folder, applied), batches)
+            customers.merge(increments(_first_sightings(seen, folder, applied)), batches)
     return customers.metrics(settings)
 
 

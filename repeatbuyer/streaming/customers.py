@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repeatbuyer.analytics import activity, cohorts
 from repeatbuyer.analytics.customers import CUSTOMER_COLUMNS
-from repeatbuyer.analytics.increments import sightings
+from repeatbuyer.analytics.increments import increments, sightings
 from repeatbuyer.functions.dates import month_start
 from repeatbuyer.functions.lines import is_clean_and_dated
 from repeatbuyer.plans.customer_upsert import CustomerTable
@@ -32,7 +32,9 @@ class CustomerMetrics(StreamJob):
         return sightings(stream, batch_stamp()).where("period = last_period")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.customers.merge(rows.withColumn("period", F.lit(batch).cast("bigint")), [batch])
+        # A batch is one period. Grouped by customer alone, its rows lie as the merge needs them.
+        added = increments(rows, keys=["customer_id"])
+        self.customers.merge(added.withColumn("period", F.lit(batch).cast("bigint")), [batch])
 
     def read(self) -> DataFrame:
         return self.customers.metrics(self.settings).select(*CUSTOMER_COLUMNS)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from repeatbuyer.analytics.customers import customer_metrics
 from repeatbuyer.sources import batch_tables
 from repeatbuyer.sources.schemas import INPUT_TABLES, INVOICE_LINES, INVOICE_REVISIONS
 from repeatbuyer.sources.tables import MissingColumnsError, input_path, read_input
@@ -13,7 +14,7 @@ from repeatbuyer.streaming.customers import ChurnSpells, CohortRetention, Custom
 from repeatbuyer.streaming.ingest import DistinctLines, FileLoader, QualityMonitor
 from repeatbuyer.streaming.job import stream_table
 from repeatbuyer.streaming.revisions import LatestRevisions
-from tests.builders import add_file, at, csv_bytes, line
+from tests.builders import add_file, at, csv_bytes, frame, line
 from tests.compare import assert_matches_definition
 
 JOBS = {
@@ -67,6 +68,33 @@ def results_after_each(spark, job, tmp_path, *batches):
         yield sorted(job.catch_up(stream_table(spark, path, INVOICE_LINES)).collect())
 
 
+def test_new_customers_are_shuffled_twice_and_under_short_keys(spark, tmp_path, stages_of):
+    path = add_file(tmp_path, "invoice_lines", [line(str(n)) for n in range(100)] * 5)
+    job = CustomerMetrics(spark, str(tmp_path / "job"))
+    job.state_partitions = 1
+    stages = stages_of(lambda: job.catch_up(stream_table(spark, path, INVOICE_LINES)))
+    shuffled = [stage.shuffleWriteRecords() for stage in stages if stage.shuffleWriteRecords()]
+    # An invoice, a product, a country and the totals go to the state, and one row leaves it.
+    assert shuffled == [400, 100]
+    state = spark.read.format("statestore").load(str(tmp_path / "job/checkpoint"))
+    assert len(state.select("key.*").columns) == 2
+
+
+def test_streamed_customers_equal_built_ones_on_odd_and_repeated_lines(spark, tmp_path):
+    # Made up for the test: equal, empty and missing values in all counted columns.
+    odd = [
+        line("a", "x", stock_code="x", country="x"),
+        line("a", "px", stock_code="ix", country="\U0001f600"),
+        line("", "", stock_code="", country=""),
+        line("b", when=None, stock_code=None, country=None),
+    ]
+    unclean = [line(None), line("c", None), line("c", quantity=None), line("c", price=None)]
+    job = CustomerMetrics(spark, str(tmp_path / "job"))
+    nobody, _, customers = results_after_each(spark, job, tmp_path, unclean, odd[1:], odd * 2)
+    assert nobody == []
+    assert customers == sorted(customer_metrics(frame(spark, odd[1:] + odd * 2)).collect())
+
+
 def test_a_late_line_joins_two_spells(spark, tmp_path):
     job = ChurnSpells(spark, str(tmp_path / "job"))
     apart, between = [line(when="2011-01-01"), line(when="2011-06-30")], [line(when="2011-04-01")]
