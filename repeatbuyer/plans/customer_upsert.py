@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from repeatbuyer.functions.lines import is_clean
 from repeatbuyer.functions.money import TICKS_TYPE
 from repeatbuyer.operators.frames import local_frame
 from repeatbuyer.operators.repeat import repeat_rows
-from repeatbuyer.session import pin, small_tasks
+from repeatbuyer.session import configured, pin, small_tasks, task_limits
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.batch_tables import AppendTable, KeyedTable, Ledger
 
@@ -97,8 +98,8 @@ def upsert_customers(lines: DataFrame, folder: str, settings: Settings = DEFAULT
 
     sums = days.read_batches(applied).groupBy("day").sum("purchases", "hash_sum")
     merged = {row.day: row[1:] for row in sums.collect()}
-    offered = _fingerprints(lines.select(journal.columns)).collect()
-    pending = {row.day for row in offered if merged.get(row.day) != row[1:]}
+    offered = {row.day: row[1:] for row in _fingerprints(lines.select(journal.columns)).collect()}
+    pending = {day for day in offered if merged.get(day) != offered[day]}
     if None in pending:
         raise ValueError("Lines without loaded_at belong to no batch")
     if pending:
@@ -111,15 +112,13 @@ def upsert_customers(lines: DataFrame, folder: str, settings: Settings = DEFAULT
         run = (max(journal.batches(), default=0) // _RUN + 1) * _RUN
         batches = sorted({run + 100 * day.year + day.month for day in pending})
         numbered = new.withColumn("number", _batch(run, "loaded_at"))
+        gains = [(day, *_gain(offered[day], merged.get(day, (0, 0)))) for day in pending]
+        fingerprints = local_frame(spark, gains, _DAYS).withColumn("number", _batch(run, "day"))
         # A row group cannot be shared by tasks, so the journal is written in small pieces too.
-        with small_tasks(lines):
+        with configured(spark, task_limits(spark, sum(n_new for _, n_new, _ in gains))):
             journal.commit_each(batches, numbered, "number")
-        entered = journal.read_batches(batches)
-        every_day = local_frame(spark, [(day, 0, 0) for day in pending], _DAYS).coalesce(1)
-        fingerprints = _fingerprints(entered).union(every_day)
-        days.commit_each(batches, fingerprints.withColumn("number", _batch(run, "day")), "number")
-        seen = sightings(entered, _batch(run, "loaded_at"))
-        with small_tasks(entered):
+            days.commit_each(batches, fingerprints.coalesce(1), "number")
+            seen = sightings(journal.read_batches(batches), _batch(run, "loaded_at"))
             customers.merge(increments(_first_sightings(seen, folder, applied)), batches)
     return customers.metrics(settings)
 
@@ -143,6 +142,13 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
+def _gain(offered: tuple, merged: tuple) -> tuple[int, Decimal]:
+    """The fingerprint of a day's new purchases. Fingerprints are sums, so this takes no scan."""
+    # Python rounds a difference of decimals to 28 digits, but not one of integers.
+    purchases, hash_sum = (int(now) - int(before) for now, before in zip(offered, merged))
+    return purchases, Decimal(hash_sum)
+
+
 def _remainder(offered: DataFrame, known: DataFrame) -> DataFrame:
     """The copies of each purchase that are offered beyond those known."""
     signed = offered.withColumn("copies", F.lit(1)).union(known.withColumn("copies", F.lit(-1)))

@@ -257,6 +257,26 @@ def test_an_upsert_writes_only_the_customers_it_touches(spark, tmp_path):
     assert written.collect() == [("b", 2, 1)]
 
 
+def test_an_upsert_reads_its_lines_twice_and_its_journal_once(spark, tmp_path, stages_of):
+    lines = spark.read.parquet(add_file(tmp_path, "invoice_lines", [line()] * 1_000))
+    stages = stages_of(lambda: upsert_customers(lines, str(tmp_path / "target")))
+    assert sum(stage.inputRecords() == 1_000 for stage in stages) == 3
+
+
+def test_fingerprints_add_up_over_runs_with_odd_and_repeated_lines(spark, tmp_path):
+    # Made up for the test: purchases with missing or empty fields, and a day without purchases.
+    odd = [line("", "", when=None, stock_code=None, country=None), line(), line(price=None)]
+    guest = line(None, loaded_at=at("2011-12-02"))
+    for copies in (1, 3, 3):
+        customers = upsert_customers(frame(spark, [*odd * copies, guest]), str(tmp_path))
+    totals = customers.select("customer_id", "frequency", "unique_products", "monetary")
+    assert sorted(totals.collect()) == [("", 1, 0, 3.0), ("1", 1, 1, 3.0)]
+    assert len(CustomerTable(spark, str(tmp_path)).batches()) == 2
+    days = spark.read.parquet(str(tmp_path / "days")).groupBy("batch", "day")
+    *_, purchases, hashes = zip(*sorted(days.sum("purchases", "hash_sum").collect()))
+    assert purchases == (2, 0, 4) and hashes[1:] == (0, 2 * hashes[0])
+
+
 def test_a_month_without_purchases_is_recorded_as_applied(spark, tmp_path):
     guests = [line(None, loaded_at=at(day)) for day in ("2011-01-05", "2011-02-05")]
     assert upsert_customers(frame(spark, guests), str(tmp_path)).isEmpty()
