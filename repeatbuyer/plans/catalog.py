publish_catalog: bound the lines that a task groups

Symptom: Tasks grew with the input until they spilled: 141 MB went to disk on 21.0 M lines.
Evidence: The customer table's distinct counts hold about a group for each line of a task. On 7.0 M lines that was 151 MB in a scan task and 126 MB after the shuffle. Nothing sized the staging files, the splits or the partitions by lines.
Fix: Staging is stored in files of at most 500,000 lines. The analytics tables are built in small splits, with a partition for each 500,000 lines, from the count that the staging write already gives.
Effect: at 1 GB of input CPU 1144 -> 1063 s, shuffle 3.36 -> 3.76 GB, spill 1.29 -> 0.00 GB, read 3.49 -> 3.66 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 772 -> 201 MB; at 6 GB of input CPU 5041 -> 5106 s, shuffle 22.91 -> 25.18 GB, spill 9.16 -> 0.00 GB, read 21.25 -> 22.40 GB, longest task 50 -> 20 s, peak JVM execution memory of a task 805 -> 243 MB; with hot keys, at 1 GB of input CPU 1176 -> 1220 s, shuffle 3.49 -> 3.93 GB, spill 1.20 -> 0.00 GB, read 3.58 -> 3.72 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 772 -> 218 MB.

@@ -10,6 +10,7 @@ from repeatbuyer.plans.export import export_tables
 from repeatbuyer.plans.load import STAGING_TABLE
 from repeatbuyer.plans.marts import MARTS, RETENTION_TABLE, SEGMENTS_TABLE, build_marts
 from repeatbuyer.plans.training import PREDICTIONS_TABLE, score_customers
+from repeatbuyer.session import configured, small_files, task_limits
 from repeatbuyer.settings import DEFAULTS, Settings
 from repeatbuyer.sources.schemas import STAGING
 from repeatbuyer.sources.tables import Warehouse, read_table
@@ -27,8 +28,11 @@ def publish_catalog(
     rebuild, from ``Warehouse.register``.
     """
     spark = warehouse.spark
-    warehouse.replace(STAGING_TABLE, read_table(spark, lines, STAGING))
-    build_marts(warehouse.path(STAGING_TABLE), warehouse, settings)
+    with small_files(spark):
+        warehouse.replace(STAGING_TABLE, read_table(spark, lines, STAGING))
+    # The distinct counts hold about a group for each line of a task, before and after the shuffle.
+    with configured(spark, task_limits(spark, warehouse.row_counts[STAGING_TABLE])):
+        build_marts(warehouse.path(STAGING_TABLE), warehouse, settings)
     score_customers(warehouse.read(SEGMENTS_TABLE), models, warehouse)
     export_tables(spark, {RETENTION_TABLE: warehouse.read(RETENTION_TABLE)}, exports)
     warehouse.register()

@@ -102,6 +102,17 @@ def small_tasks(lines: DataFrame) -> AbstractContextManager[None]:
     return configured(lines.sparkSession, task_limits(lines.sparkSession, lines.count()))
 
 
+def small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A context in which no file is written with more than ``TASK_LINES`` rows.
+
+    Tasks cannot share a row group, so small splits alone do not bound what a scan task gets. A
+    stricter setting stays as it is.
+    """
+    setting = "spark.sql.files.maxRecordsPerFile"
+    is_stricter = 0 < int(spark.conf.get(setting)) < TASK_LINES
+    return configured(spark, {} if is_stricter else {setting: TASK_LINES})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder inside the one that ``spark.checkpoint.dir`` names.
 

@@ -49,5 +49,17 @@ def test_an_upsert_is_spread_by_its_loads(assert_small_tasks):
     assert_small_tasks(maintenance.upsert_customers)
 
 
+def test_published_tables_are_spread_by_their_lines(assert_small_tasks, shop, tmp_path):
+    add_file(tmp_path, "saved_models", shop["saved_models"])
+    assert_small_tasks(maintenance.publish_catalog)
+
+
+def test_a_stricter_limit_on_the_rows_of_a_file_stays(spark, configure):
+    setting = "spark.sql.files.maxRecordsPerFile"
+    configure({setting: "7"})
+    with session.small_files(spark):
+        assert spark.conf.get(setting) == "7"
+
+
 def test_snapshots_are_spread_by_their_lines(assert_small_tasks):
     assert_small_tasks(lambda spark, data: past_snapshots(read_lines(spark, data)))
